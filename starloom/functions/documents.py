@@ -38,13 +38,11 @@ def _once(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _entry(order_id: Column, amount: Column) -> Column:
-    return F.struct(order_id.alias("key"), amount.alias("value"))
-
-
 def _entries_of_any_text(payload: Column) -> Column:
     def unmarked(entry: Column) -> Column:
-        return _entry(F.substr(entry["key"], F.lit(2)), entry["value"].try_cast("double"))
+        # The parser hands back a number too large for a double as "Infinity", in quotes.
+        amount = F.btrim(entry["value"], F.lit('"')).try_cast("double")
+        return F.struct(F.substr(entry["key"], F.lit(2)).alias("key"), amount.alias("value"))
 
     def first_element(elements: Column) -> Column:
         is_whole = (F.size(elements) == 2) & F.map_contains_key(F.get(elements, 1), "end")

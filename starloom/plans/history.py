@@ -51,7 +51,7 @@ def backfill_wide(
     """
     history = history_of(warehouse, config.wide_table)
     if only_missing:
-        hours = set(hours).difference(history.hours())
+        hours = _missing(hours, history)
     for step in _steps(hours, hours_per_step):
         history.load(star_join(tables[config.fact.name], dimensions_of(config, tables), step), step)
         log.info("stored %d hours in %s", len(step), history.name)
@@ -63,13 +63,16 @@ def backfill_semantic(
     tables: Tables,
     hours: Sequence[str],
     *,
+    only_missing: bool = False,
     hours_per_step: int = HOURS_PER_STEP,
 ) -> None:
-    """Store every semantic table of the configuration for the given hours.
+    """Store every semantic table for the given hours, in steps as ``backfill_wide`` does.
 
     Tables of grouped totals also get a ``row_count``. They share one join, which reads only the
     columns that they need. A table with its own query has that query run on each hour.
     """
+    if only_missing:
+        hours = _missing(hours, *(history_of(warehouse, t.name) for t in config.semantic_tables))
     grouped = [table for table in config.semantic_tables if table.query is None]
     queried = [table for table in config.semantic_tables if table.query is not None]
     facts, dimensions = tables[config.fact.name], dimensions_of(config, tables)
@@ -103,6 +106,11 @@ def _store_grouped(
         side_by_side(warehouse.spark, store, groupings)
 
 
+def _missing(hours: Sequence[str], *histories: HourlyTable) -> list[str]:
+    stored = [set(history.hours()) for history in histories]
+    return [hour for hour in hours if not all(hour in done for done in stored)]
+
+
 def _steps(hours: Sequence[str], size: int) -> Iterator[list[str]]:
     """The hours in order, in groups. No hours still make one step, which creates the table."""
     ordered = sorted(set(hours))

@@ -7,6 +7,7 @@ catalog can be rebuilt from the files. Each table expects one writer at a time.
 
 from __future__ import annotations
 
+import json
 import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
@@ -37,11 +38,12 @@ class StoredTable(ABC):
 
     def attach(self) -> bool:
         """Register the table from its files if the catalog lacks it; false if it has none."""
-        return self.spark.catalog.tableExists(self.name) or self._register_files()
+        return self._location() is not None or self._register_files()
 
     def detach(self) -> None:
         """Forget the table's definition and keep its files."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        if self._location():
+            self.spark.sql(f"DROP TABLE {self.name}")
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -50,6 +52,16 @@ class StoredTable(ABC):
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def _location(self) -> str | None:
+        """Where the catalog has this table, after making sure that the entry is not another's."""
+        if not self.spark.catalog.tableExists(self.name):
+            return None
+        details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0])
+        location = details.get("location", "a view")
+        if self.folder.path not in (location, location.rpartition("/")[0]):
+            raise ValueError(f"the name {self.name} belongs to {location}, not {self.folder.path}")
+        return location
+
     @abstractmethod
     def _register_files(self) -> bool:
         """Create the catalog entry from the files alone; false if there are none."""
@@ -61,6 +73,9 @@ class StoredTable(ABC):
             f"OPTIONS (partitionOverwriteMode 'dynamic') LOCATION {sql_text(location.path)}"
         )
 
+    def _point_at(self, location: Folder) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(location.path)}")
+
 
 class ReplacedTable(StoredTable):
     """A table whose rows and schema are replaced as a whole, such as a wide or semantic table.
@@ -75,23 +90,18 @@ class ReplacedTable(StoredTable):
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of the current result, and return the table read back."""
-        in_use = self._side_in_use() if self.attach() else None
+        in_use = self._location().rpartition("/")[2] if self.attach() else None
         version = max(self._finished_sides(), default=0) + 1
         target = self.folder / next(side for side in self._SIDES if side != in_use)
         rows.write.mode("overwrite").parquet(target.path)
         target.write_text(f"{self._VERSION_MARK}{version}")
         if in_use and self.spark.table(self.name).dtypes == rows.dtypes:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(target.path)}")
+            self._point_at(target)
         else:
             self.detach()
             self._create(rows.schema, target)
         return self.read()
 
-    def _side_in_use(self) -> str:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        location = {row.col_name: row.data_type for row in details}["Location"]
-        return location.rpartition("/")[2]
-
     def _finished_sides(self) -> dict[int, str]:
         marks = self.folder.find(f"*/{self._VERSION_MARK}*")
         return {int(mark.rpartition("-")[2]): mark.partition("/")[0] for mark in marks}
@@ -122,7 +132,7 @@ class HourPartitionedTable(StoredTable):
 
     def expire(self, hour: str) -> None:
         """Drop an hour, such that attaching the table again does not bring it back."""
-        if self.spark.catalog.tableExists(self.name):
+        if self._location():
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({_hour_spec(hour)})")
         self.files.expire(hour)
 
@@ -210,9 +220,8 @@ class SinkTable(StoredTable):
 
     def writer(self, stream: DataFrame, partition_column: str) -> DataStreamWriter:
         """Create the table if need be, and return the stream's writer, ready to be started."""
-        if not self.spark.catalog.tableExists(self.name):
-            self.folder.create()
-            self._create(stream.schema, self.folder, [partition_column])
+        if not self._location():
+            self._define(stream.schema, partition_column)
         writer = stream.writeStream.format("parquet").partitionBy(partition_column)
         return writer.option("path", self.folder.path)
 
@@ -220,9 +229,15 @@ class SinkTable(StoredTable):
         partitions = self.folder.find("*=*")
         if partitions:
             rows = with_text_hour(self.spark.read.parquet(self.folder.path, mergeSchema=True))
-            self._create(rows.schema, self.folder, [partitions[0].partition("=")[0]])
+            self._define(rows.schema, partitions[0].partition("=")[0])
         return bool(partitions)
 
+    def _define(self, schema: StructType, partition_column: str) -> None:
+        # Spark discards the schema of a partitioned table that is created over a sink's log.
+        self.folder.create()
+        self._create(schema, self.folder / "_empty", [partition_column])
+        self._point_at(self.folder)
+
 
 def _hour_spec(hour: str) -> str:
     return f"{HOUR}='{check_hour(hour)}'"
