@@ -21,7 +21,7 @@ from starloom.plans.history import backfill_semantic, backfill_wide
 from starloom.plans.ingest import ingest, ingest_reruns
 from starloom.plans.reports import report_orders
 from starloom.plans.retention import expire_hours, folders_to_delete
-from starloom.plans.star_run import resume_hour, run_star_job, stored_tables
+from starloom.plans.star_run import check_semantic_tables, resume_hour, run_star_job, stored_tables
 from starloom.plans.transforms import transform_to_table
 from starloom.queries.catalogue import all_queries
 from starloom.session import build_session
@@ -59,6 +59,13 @@ def _resume(args: Namespace) -> None:
     resume_hour(*_open(args), args.hour)
 
 
+def _check(args: Namespace) -> None:
+    """Fail unless every table of totals adds up to the stored wide table."""
+    compared = check_semantic_tables(*_open(args)).collect()
+    if stale := sorted({row.semantic_table for row in compared if not row.agrees}):
+        raise ValueError(f"totals differ from the wide table in {', '.join(stale)}")
+
+
 def _ingest(args: Namespace) -> None:
     """Land and load many hours of every source table."""
     warehouse, config = _open(args)
@@ -185,6 +192,7 @@ def _parser() -> ArgumentParser:
     run = add(_run, "config", "root", "hour")
     run.add_argument("--data", help="the folder of the source tables, unless all are generated")
     add(_resume, "config", "root", "hour")
+    add(_check, "config", "root")
     add(_ingest, "config", "root", "data", "first", "last")
     backfill = add(_backfill, "config", "root", "first", "last")
     backfill.add_argument("--only-missing", action="store_true", help="skip hours already stored")

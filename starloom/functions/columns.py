@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 CODE_LENGTH = 10
 METRIC_RANGE = (1.0, 100.0)
 
+WEIGHT = "_weight"
+"""Name of the column that tells how many equal rows a row stands for. Without it, one."""
+
 
 def _family(rows: DataFrame, prefix: str) -> list[str]:
     names = [name for name in rows.columns if re.fullmatch(f"{prefix}[0-9]+", name, re.IGNORECASE)]
@@ -35,6 +38,16 @@ def metric_columns(rows: DataFrame) -> list[str]:
     return _family(rows, "metric_")
 
 
+def weighted_count(rows: DataFrame) -> Column:
+    """The aggregate that counts ``rows``, each as often as its ``WEIGHT`` says."""
+    return F.coalesce(F.sum(WEIGHT), F.lit(0)) if WEIGHT in rows.columns else F.count("*")
+
+
+def weighted_sum(rows: DataFrame, value: Column) -> Column:
+    """The aggregate that sums a value over ``rows``, each as often as its ``WEIGHT`` says."""
+    return F.sum(value * F.col(WEIGHT) if WEIGHT in rows.columns else value)
+
+
 def quoted(name: str) -> str:
     """A column name in backticks, so that dots and spaces in it are taken literally."""
     return "`" + name.replace("`", "``") + "`"

@@ -1,8 +1,8 @@
 """Order documents: JSON objects from order id to amount, such as ``{"1001": 301.27}``.
 
-``from_json`` does the parsing, but on its own it is too forgiving for money: it ignores text
-after the first value, keeps both copies of a repeated key, and cannot tell ``"5"`` from ``5``
-when it reads values as text. The expressions here close those gaps.
+Spark's JSON parsers do the parsing, but on their own they are too forgiving for money: they
+ignore text after the first value, refuse a repeated key or keep both copies, and take ``"5"``
+for ``5``. The expressions here close those gaps.
 
 Several of them mention their argument more than once, so pass a column and not a costly
 expression; ``starloom.operators.orders.parse_orders`` chains them in the right way.
@@ -10,6 +10,8 @@ expression; ``starloom.operators.orders.parse_orders`` chains them in the right
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,12 +35,14 @@ def _framed(payload: Column) -> Column:
     return F.concat(F.lit("["), marked, F.lit(f",{_END}]"))
 
 
-def _once(value: Column, use) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed a single time however often it is mentioned."""
     return F.transform(F.array(value), use)[0]
 
 
-def _entries_of_any_text(payload: Column) -> Column:
+def _written_entries(payload: Column) -> Column:
+    """The entries as written, repeated keys included, or null if the text is not one object."""
+
     def unmarked(entry: Column) -> Column:
         # The parser hands back a number too large for a double as "Infinity", in quotes.
         amount = F.btrim(entry["value"], F.lit('"')).try_cast("double")
@@ -52,18 +56,7 @@ def _entries_of_any_text(payload: Column) -> Column:
     return _once(elements, first_element)
 
 
-def written_entries(payload: Column) -> Column:
-    """The entries as written, repeated keys included: ``array<struct<key, value>>``.
-
-    A value that is not a JSON number is null. The array is null unless the payload is exactly
-    one standard JSON object. Plain documents are parsed straight into doubles, which is about
-    twice as fast as the way that handles any text.
-    """
-    plain = F.map_entries(F.from_json(payload, "map<string,double>", _STANDARD_JSON))
-    return F.when(payload.rlike(_PLAIN_OBJECT), plain).otherwise(_entries_of_any_text(payload))
-
-
-def last_per_key(entries: Column) -> Column:
+def _last_per_key(entries: Column) -> Column:
     """The entries with only the last value of every key.
 
     Repeats are found by sorting, so the cost stays near linear in the number of entries.
@@ -83,6 +76,18 @@ def last_per_key(entries: Column) -> Column:
     return F.when(has_repeats, deduplicated).otherwise(entries)
 
 
+def kept_entries(payload: Column) -> Column:
+    """The last value of every key, as ``array<struct<key, value>>`` in no particular order.
+
+    A value that is not a JSON number is null. The array is null unless the payload is exactly
+    one standard JSON object. Plain documents go through the variant parser, which is several
+    times faster; it refuses repeated keys, so those take the way that handles any text.
+    """
+    amounts = F.try_parse_json(payload).try_cast("map<string,double>")
+    plain = F.when(payload.rlike(_PLAIN_OBJECT), F.map_entries(amounts))
+    return F.coalesce(plain, _once(_written_entries(payload), _last_per_key))
+
+
 def is_json_value(payload: Column) -> Column:
     """Whether the text is exactly one standard JSON value of any kind."""
     elements = F.from_json(_framed(payload), "array<string>", _STANDARD_JSON)

@@ -8,6 +8,7 @@ falls into a daylight saving gap.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column
@@ -43,6 +44,12 @@ def shift_hour(key: str, hours: int) -> str:
     return f"{moment.year:04d}{moment:%m%d%H}"
 
 
+def is_hour_in(hours: Iterable[str]) -> Column:
+    """Whether a row's run key is one of ``hours``, in a form that prunes partitions and files."""
+    listed = ", ".join(f"'{check_hour(hour)}'" for hour in hours)
+    return F.expr(f"{HOUR} IN ({listed})") if listed else F.lit(False)
+
+
 def hour_key(timestamp: Column) -> Column:
     """The run key of a timestamp. Minutes and seconds are dropped."""
     day = F.year(timestamp) * 10_000 + F.month(timestamp) * 100 + F.dayofmonth(timestamp)

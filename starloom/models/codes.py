@@ -14,6 +14,7 @@ from starloom.models.scores import best_score
 
 # Added to every variance, relative to their mean, so that a constant metric cannot break the fit.
 _RIDGE = 1e-3
+_LEAST_VARIANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -46,12 +47,13 @@ def fit_code_model(
     codes = _common_codes(training, code, min_share)
     if not codes:
         return CodeModel(metrics, [], np.empty((0, len(metrics))), np.empty(0))
-    per_code = training.where(F.col(code).isin(codes)).groupBy(code).agg(*moment_columns(metrics))
+    common = training.where(F.col(code).isin(codes))
+    per_code = common.groupBy(code).agg(*moment_columns(common, metrics))
     fitted = {row[code]: Moments.from_row(row) for row in per_code.collect()}
     sizes = np.array([fitted[each].size for each in codes])
     means = np.array([fitted[each].mean for each in codes])
     shared = np.average([fitted[each].covariance for each in codes], axis=0, weights=sizes)
-    shared += np.eye(len(metrics)) * _RIDGE * (np.diag(shared).mean() or 1.0)
+    shared += np.eye(len(metrics)) * _RIDGE * max(np.diag(shared).mean(), _LEAST_VARIANCE)
     weights = np.linalg.solve(shared, means.T).T
     offsets = np.log(sizes / sizes.sum()) - (weights * means).sum(axis=1) / 2
     return CodeModel(metrics, codes, weights, offsets)

@@ -14,6 +14,58 @@ from starloom.sources.folders import staged
 # Keeps floating-point error from making outliers of equal values.
 _SLACK = 1e-6
 
+_GROUP = "_group"
+
+
+class _Clipping:
+    """One metric's columns in the table that holds the state of every group."""
+
+    def __init__(self, metric: str, deviations: float):
+        self.metric = metric
+        self.total, self.kept, self.mean, deviation, least, greatest = (
+            F.col(f"{metric}_{part}")
+            for part in ("total", "kept", "mean", "deviation", "least", "greatest")
+        )
+        self.lower_limit = self.mean - deviation * deviations
+        self.upper_limit = self.mean + deviation * deviations
+        self.low = F.greatest(least, self.lower_limit - _SLACK)
+        self.high = F.least(greatest, self.upper_limit + _SLACK)
+        self.has_outliers = (self.low > least) | (self.high < greatest)
+
+    def interval(self) -> Column:
+        """What a pass needs from the state, as a struct."""
+        fields = self.low.alias("low"), self.high.alias("high"), self.total.alias("total")
+        return F.struct(*fields).alias(f"{self.metric}_interval")
+
+    def survivor(self) -> Column:
+        """A row's value if it lies in its group's ``interval``, and otherwise null."""
+        value, interval = F.col(self.metric), F.col(f"{self.metric}_interval")
+        return F.when(value.between(interval["low"], interval["high"]), value)
+
+    def summary(self, *, first: bool) -> list[Column]:
+        """The aggregates that make the state from the values that are left."""
+        total = F.count(self.metric) if first else F.max(f"{self.metric}_interval.total")
+        parts = {
+            "total": total,
+            "kept": F.count(self.metric),
+            "mean": F.avg(self.metric),
+            "deviation": F.stddev_pop(self.metric),
+            "least": F.min(self.metric),
+            "greatest": F.max(self.metric),
+        }
+        return [aggregate.alias(f"{self.metric}_{part}") for part, aggregate in parts.items()]
+
+    def report(self) -> Column:
+        """The metric's row of the result, as a struct."""
+        return F.struct(
+            F.lit(self.metric).alias("metric"),
+            self.kept.alias("kept_count"),
+            (self.total - self.kept).alias("removed_count"),
+            self.mean.alias("mean_value"),
+            self.lower_limit.alias("lower_limit"),
+            self.upper_limit.alias("upper_limit"),
+        )
+
 
 def clipped_limits(
     facts: DataFrame,
@@ -31,62 +83,24 @@ def clipped_limits(
     the values themselves are never rewritten. That row also shows whether the next pass would
     remove anything, and groups for which it would not are left out of all further passes.
     """
-
-    def is_near(value: Column, metric: str) -> Column:
-        state = F.col(f"{metric}_state")
-        return F.abs(value - state["mean"]) <= state["deviation"] * deviations + _SLACK
-
-    def has_outliers(metric: str) -> Column:
-        state = F.col(f"{metric}_state")
-        return ~(is_near(state["low"], metric) & is_near(state["high"], metric))
-
-    def next_state(metric: str) -> Column:
-        state, value = F.col(f"{metric}_state"), F.col(metric)
-        survives = value.between(state["low"], state["high"]) & is_near(value, metric)
-        return _state(metric, F.when(survives, value), F.count(value))
-
-    unsettled = F.coalesce(any_of(map(has_outliers, metrics)), F.lit(False))
-    next_states = [next_state(metric) for metric in metrics]
-    values = facts.select(F.col(key).alias("_group"), *(finite(F.col(m)).alias(m) for m in metrics))
-    with cached(values):
-        first_states = (_state(metric, F.col(metric), F.count(metric)) for metric in metrics)
-        groups = values.groupBy(F.col("_group").alias(key)).agg(*first_states)
-        groups = staged(groups.withColumn("unsettled", unsettled))
+    states = [_Clipping(metric, deviations) for metric in metrics]
+    unsettled = F.coalesce(any_of(state.has_outliers for state in states), F.lit(False))
+    intervals = [state.interval() for state in states]
+    survivors = {state.metric: state.survivor() for state in states}
+    first_summary = [column for state in states for column in state.summary(first=True)]
+    later_summary = [column for state in states for column in state.summary(first=False)]
+
+    numbers = (finite(F.col(metric)).alias(metric) for metric in metrics)
+    with cached(facts.select(F.col(key).alias(_GROUP), *numbers)) as values:
+        groups = staged(values.groupBy(F.col(_GROUP).alias(key)).agg(*first_summary))
+        settled = groups.limit(0)
         for _ in range(max_passes):
-            pending = groups.where("unsettled")
+            pending = groups.where(unsettled).select(key, *intervals)
             if pending.isEmpty():
                 break
-            members = values.join(pending, F.col("_group").eqNullSafe(F.col(key)))
-            clipped = members.groupBy(key).agg(*next_states).withColumn("unsettled", unsettled)
-            groups = staged(groups.where("NOT unsettled").unionByName(clipped))
-    return _report(groups, key, metrics, deviations)
-
-
-def _state(metric: str, kept: Column, total: Column) -> Column:
-    return F.struct(
-        total.alias("total"),
-        F.count(kept).alias("kept"),
-        F.avg(kept).alias("mean"),
-        F.stddev_pop(kept).alias("deviation"),
-        F.min(kept).alias("low"),
-        F.max(kept).alias("high"),
-    ).alias(f"{metric}_state")
-
-
-def _report(groups: DataFrame, key: str, metrics: Sequence[str], deviations: float) -> DataFrame:
-    states = [F.col(f"{metric}_state").alias(metric) for metric in metrics]
-    state = F.col("state")
-    reach = state["deviation"] * deviations
-    return (
-        groups.unpivot(key, states, "metric", "state")
-        .where(state["total"] > 0)
-        .select(
-            key,
-            "metric",
-            state["kept"].alias("kept_count"),
-            (state["total"] - state["kept"]).alias("removed_count"),
-            state["mean"].alias("mean_value"),
-            (state["mean"] - reach).alias("lower_limit"),
-            (state["mean"] + reach).alias("upper_limit"),
-        )
-    )
+            settled = settled.unionByName(groups.where(~unsettled))
+            members = values.join(pending, F.col(_GROUP).eqNullSafe(F.col(key)))
+            groups = staged(members.withColumns(survivors).groupBy(key).agg(*later_summary))
+    reports = F.inline(F.array(*(state.report() for state in states)))
+    had_values = F.col("kept_count") + F.col("removed_count") > 0
+    return settled.unionByName(groups).select(key, reports).where(had_values)

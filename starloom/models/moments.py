@@ -1,4 +1,9 @@
-"""Counts, means and covariances of a few columns, from a single aggregation."""
+"""Counts, means and covariances of a few metrics, from a single aggregation.
+
+They are derived from plain sums of products. Spark's ``covar_pop`` keeps four numbers for each
+pair of columns, which soon is too many for code generation, and it takes no weights. Plain sums
+lose digits only if a column's mean is thousands of times its spread; centre such a column first.
+"""
 
 from __future__ import annotations
 
@@ -7,17 +12,20 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import weighted_count, weighted_sum
+
 
-def moment_columns(names: Sequence[str]) -> list[Column]:
+def moment_columns(rows: DataFrame, paths: Sequence[str]) -> list[Column]:
     """The aggregates that ``Moments.from_row`` reads. The named columns must not be null."""
-    pairs = combinations_with_replacement(names, 2)
+    values = [F.col(path).cast("double") for path in paths]
+    products = (first * second for first, second in combinations_with_replacement(values, 2))
     return [
-        F.count("*").alias("size"),
-        F.array(*map(F.avg, names)).alias("means"),
-        F.array(*(F.covar_pop(first, second) for first, second in pairs)).alias("covariances"),
+        weighted_count(rows).alias("size"),
+        F.array(*(weighted_sum(rows, value) for value in values)).alias("sums"),
+        F.array(*(weighted_sum(rows, product) for product in products)).alias("products"),
     ]
 
 
@@ -32,7 +40,8 @@ class Moments:
     @classmethod
     def from_row(cls, row: Row) -> Moments:
         """Unpack one aggregated row."""
-        width = len(row["means"])
-        upper = np.zeros((width, width))
-        upper[np.triu_indices(width)] = np.array(row["covariances"], dtype=float)
-        return cls(row["size"], np.array(row["means"], dtype=float), upper + np.triu(upper, 1).T)
+        size = max(row["size"], 1)
+        mean = np.array(row["sums"], dtype=float) / size
+        upper = np.zeros((len(mean), len(mean)))
+        upper[np.triu_indices(len(mean))] = np.array(row["products"], dtype=float) / size
+        return cls(row["size"], mean, upper + np.triu(upper, 1).T - np.outer(mean, mean))

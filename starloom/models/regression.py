@@ -7,7 +7,9 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starloom.functions.columns import all_of
 from starloom.models.moments import Moments, moment_columns
 from starloom.operators.totals import key_name
 
@@ -19,10 +21,10 @@ def least_squares(rows: DataFrame, target: str, inputs: Sequence[str]) -> DataFr
     makes them, are computed once and never cached. Rows with a null take no part. If inputs
     depend on each other the smallest coefficients are chosen; without rows they are null.
     """
-    names = [key_name(path) for path in [*inputs, target]]
-    complete = rows.select(*inputs, target).toDF(*names).dropna()
-    moments = Moments.from_row(complete.agg(*moment_columns(names)).first())
-    terms = ["intercept", *names[:-1]]
+    paths = [*inputs, target]
+    complete = rows.where(all_of(map(F.isnotnull, paths)))
+    moments = Moments.from_row(complete.agg(*moment_columns(complete, paths)).first())
+    terms = ["intercept", *map(key_name, inputs)]
     coefficients, rmse = _solve(moments) if moments.size else ([None] * len(terms), None)
     fit = pa.table(
         {

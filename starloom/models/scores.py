@@ -13,7 +13,7 @@ from starloom.functions.columns import quoted
 
 
 def best_score(names: Sequence[str], weights: np.ndarray, offsets: np.ndarray) -> Column:
-    """The index ``i`` for which ``weights[i] @ columns + offsets[i]`` is greatest, first on ties."""
+    """The first index ``i`` for which ``weights[i] @ columns + offsets[i]`` is greatest."""
 
     def score(row: np.ndarray, offset: float) -> str:
         terms = (f"{_double(weight)} * {quoted(name)}" for weight, name in zip(row, names))

@@ -1,4 +1,4 @@
-"""Audits of a star: what its join will drop or multiply, found without building wide rows.
+"""Audits of a star: missing or odd batches, what the join drops or multiplies, stale totals.
 
 Dimensions are numbered from 1 in the order given. Facts are reduced to one row per key before
 they meet a dimension wherever the question allows it, which takes the skew out of the join.
@@ -6,16 +6,16 @@ they meet a dimension wherever the question allows it, which takes the skew out
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import all_of, any_of, quoted
+from starloom.functions.columns import WEIGHT, all_of, any_of, metric_columns, quoted
 from starloom.functions.hours import HOUR, hour_key, parse_hour_key
-from starloom.operators.frames import splittable, stack
-from starloom.operators.star import Dimension, star_join
+from starloom.operators.frames import stack
+from starloom.operators.star import Dimension, weighted_join
+from starloom.operators.totals import ROW_COUNT, counts, total_name
 from starloom.sources.folders import staged
 
 
@@ -49,19 +49,64 @@ def _clock_hours(hours: DataFrame) -> DataFrame:
     return steps.where(moment <= last).select(hour_key(moment).alias(HOUR))
 
 
+def batch_sizes(
+    tables: Mapping[str, DataFrame], history: int = 5, factor: float = 1.5
+) -> DataFrame:
+    """Each table's rows per hour, beside the median of its ``history`` batches before that.
+
+    ``alert`` is ``short`` or ``swollen`` where the two differ by more than ``factor``, and null
+    otherwise. The window holds one row per hour, however large the tables are.
+    """
+    hours = stack({name: rows.select(HOUR) for name, rows in tables.items()}, "table_name")
+    earlier = Window.partitionBy("table_name").orderBy(HOUR).rowsBetween(-history, -1)
+    size, usual = F.col(ROW_COUNT), F.col("usual_rows")
+    alert = F.when(size * factor < usual, "short").when(size > usual * factor, "swollen")
+    return (
+        counts(hours, ["table_name", HOUR])
+        .withColumn("usual_rows", F.percentile(size, 0.5).over(earlier))
+        .withColumn("alert", alert)
+    )
+
+
+def reconcile_totals(
+    wide: DataFrame, semantic_tables: Mapping[str, DataFrame], tolerance: float = 1e-9
+) -> DataFrame:
+    """Per semantic table and metric that it totals, its grand total beside the wide table's.
+
+    ``agrees`` allows for rounding, by ``tolerance`` times the sum of the absolute values. A
+    table that is left over from another run than the wide table's does not agree.
+    """
+
+    def per_metric(rows: DataFrame, sums: Mapping[str, list[Column]]) -> DataFrame:
+        entries = (F.struct(F.lit(name).alias("metric"), *each) for name, each in sums.items())
+        return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+
+    def total(value: Column, name: str) -> Column:
+        return F.sum(value).cast("double").alias(name)
+
+    metrics = metric_columns(wide)
+    expected = {m: [total(F.col(m), "wide_total"), total(F.abs(m), "scale")] for m in metrics}
+    found = {}
+    for name, rows in semantic_tables.items():
+        if own := [metric for metric in metrics if total_name(metric) in rows.columns]:
+            sums = {metric: [total(F.col(total_name(metric)), "table_total")] for metric in own}
+            found[name] = per_metric(rows, sums)
+    if not found:
+        raise ValueError("none of the semantic tables totals a metric of the wide table")
+    in_wide, in_table = F.col("wide_total"), F.col("table_total")
+    is_close = F.coalesce(F.abs(in_wide - in_table) < F.col("scale") * tolerance, F.lit(False))
+    agrees = (in_wide.eqNullSafe(in_table) | is_close).alias("agrees")
+    compared = stack(found, "semantic_table").join(per_metric(wide, expected), "metric")
+    return compared.select("semantic_table", "metric", in_wide, in_table, agrees)
+
+
 def reconcile_join(facts: DataFrame, dimensions: Sequence[Dimension], metric: str) -> DataFrame:
     """Per hour, the rows and the amount of ``metric`` that go into the join and come out of it.
 
     A fact comes out as often as the product of its numbers of matches in the dimensions.
     """
-    counted = [
-        each.with_rows(splittable(each.rows.groupBy(HOUR, each.key).count())) for each in dimensions
-    ]
-    matches = (F.coalesce(f"{each.alias}.count", F.lit(0)) for each in dimensions)
-    factors = star_join(facts, counted, keep_unmatched=True).select(
-        HOUR, metric, math.prod(matches, start=F.lit(1)).alias("factor")
-    )
-    factor, value = F.col("factor"), F.col(metric)
+    factors = weighted_join(facts, dimensions, [], keep_unmatched=True)
+    factor, value = F.col(WEIGHT), F.col(metric)
 
     def total(amount: Column) -> Column:
         return F.coalesce(F.sum(amount), F.lit(0.0))

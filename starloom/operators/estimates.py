@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import finite
+from starloom.functions.columns import finite, weighted_count, weighted_sum
 from starloom.functions.draws import random_fraction
 from starloom.functions.hours import HOUR
 from starloom.operators.totals import ROW_COUNT, key_name
@@ -114,7 +114,8 @@ def sample_rows(stored: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
 
 def scaled_totals(sampled: DataFrame, key: str, metric: str, fraction: float) -> DataFrame:
     """Per group, the ``estimated_rows`` and ``estimated_total`` that a sample stands for."""
+    total = F.coalesce(weighted_sum(sampled, F.col(metric)), F.lit(0.0))
     return sampled.groupBy(F.col(key).alias(key_name(key))).agg(
-        F.round(F.count("*") / fraction).cast("bigint").alias("estimated_rows"),
-        (F.coalesce(F.sum(metric), F.lit(0.0)) / fraction).alias("estimated_total"),
+        F.round(weighted_count(sampled) / fraction).cast("bigint").alias("estimated_rows"),
+        (total / fraction).alias("estimated_total"),
     )

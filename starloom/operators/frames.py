@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
-
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null."""
@@ -19,13 +17,3 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def stack(parts: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """``union_all`` with a first column, ``label``, that tells which part a row came from."""
     return union_all(part.select(F.lit(name).alias(label), "*") for name, part in parts.items())
-
-
-def splittable(aggregate: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join, on its own keys, with rows that may have a hot key.
-
-    Spark would run such a join on the aggregate's partitions, and adaptive execution cannot
-    split those. This ``coalesce`` merges nothing but hides how the aggregate is partitioned,
-    so the join gets a shuffle of its own in which hot keys are split as usual.
-    """
-    return aggregate.coalesce(_ANY_NUMBER_OF_PARTITIONS)

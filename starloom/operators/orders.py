@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.documents import (
-    entries_total,
-    is_json_value,
-    last_per_key,
-    report_line,
-    written_entries,
-)
+from starloom.functions.documents import entries_total, is_json_value, kept_entries, report_line
 
 GOOD = "good"
 TOTAL = "total_order_value"
@@ -45,19 +39,15 @@ def parse_orders(documents: DataFrame, *, strict: bool = False) -> DataFrame:
     if strict:
         fault = F.raise_error(F.concat(F.lit("bad order document: "), fault))
     is_good = total.isNotNull()
-    parsed = (
-        documents.withColumn("_written", written_entries(payload))
-        .withColumn("_kept", last_per_key(F.col("_written")))
-        .withColumn("_total", entries_total(kept))
-    )
+    parsed = documents.withColumn("_kept", kept_entries(payload))
     judged = _with_computed(
-        parsed,
+        parsed.withColumn("_total", entries_total(kept)),
         status=F.when(is_good, GOOD).otherwise(fault),
         entries=F.when(is_good, kept),
         order_count=F.when(is_good, F.size(kept).cast("bigint")),
         total_order_value=total,
     )
-    return judged.drop("_written", "_kept", "_total")
+    return judged.drop("_kept", "_total")
 
 
 def explode_orders(parsed: DataFrame, *keep: str) -> DataFrame:
@@ -80,9 +70,9 @@ def order_report(parsed: DataFrame, *keys: Column | str) -> DataFrame:
     return summed.withColumn("report_line", report_line(F.col(TOTAL)))
 
 
-def order_sightings(documents: DataFrame) -> DataFrame:
+def order_sightings(documents: DataFrame, *keep: str) -> DataFrame:
     """Every mention of an order in a good document, in the layout that ``latest_amounts`` takes."""
-    entries = explode_orders(parse_orders(documents), "doc_id", "received_at")
+    entries = explode_orders(parse_orders(documents), "doc_id", "received_at", *keep)
     return entries.withColumn("first_received_at", F.col("received_at"))
 
 

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import quoted
-from starloom.functions.hours import HOUR
+from starloom.functions.columns import WEIGHT, quoted
+from starloom.functions.hours import HOUR, is_hour_in
 from starloom.operators.frames import stack, union_all
 from starloom.operators.snapshots import at_hours, hours_in, per_hour
+from starloom.operators.star import Dimension, weighted_join
+from starloom.operators.totals import key_name
 
 RERUN = "rerun_id"
 
+_SIDES = ("old", "new")
+
 Winners = Mapping[str, int]
 """The rerun that counts, for each hour that has one."""
 
@@ -52,7 +56,13 @@ def _as_table(rows: DataFrame, winners: Winners) -> DataFrame:
 
 def overlay_hours(rows: DataFrame, newer: DataFrame) -> DataFrame:
     """``rows`` with every hour that ``newer`` has replaced by it. Columns match by name."""
-    return union_all([rows.where(~F.col(HOUR).isin(hours_in(newer))), newer])
+    return union_all([rows.where(~is_hour_in(hours_in(newer))), newer])
+
+
+def _old_and_new(first: DataFrame, reruns: DataFrame, winners: Winners) -> DataFrame:
+    """The rows of the hours that were rerun, with ``_side`` telling ``old`` from ``new``."""
+    sides = {"old": at_hours(first, winners), "new": winning_rows(reruns, winners).drop(RERUN)}
+    return stack(sides, "_side")
 
 
 def row_changes(first: DataFrame, reruns: DataFrame, winners: Winners) -> DataFrame:
@@ -61,12 +71,11 @@ def row_changes(first: DataFrame, reruns: DataFrame, winners: Winners) -> DataFr
     An id is unchanged if both sides have the same rows for it, the same number of times. Copies
     are counted per distinct row, so the rows of an id are never gathered into a list.
     """
-    sides = {"old": at_hours(first, winners), "new": winning_rows(reruns, winners).drop(RERUN)}
-    both = stack(sides, "_side")
+    both = _old_and_new(first, reruns, winners)
     old, new = F.col("old_rows"), F.col("new_rows")
     differing = (
         both.groupBy(*map(quoted, both.drop("_side").columns))
-        .agg(*(F.count_if(F.col("_side") == side).alias(f"{side}_rows") for side in sides))
+        .agg(*(F.count_if(F.col("_side") == side).alias(f"{side}_rows") for side in _SIDES))
         .groupBy(HOUR, "id")
         .agg(
             F.sum(old).alias("old_rows"),
@@ -79,3 +88,29 @@ def row_changes(first: DataFrame, reruns: DataFrame, winners: Winners) -> DataFr
     return with_rerun_id(differing, winners).select(
         HOUR, "id", RERUN, change.alias("change"), old, new
     )
+
+
+def total_changes(
+    first: DataFrame,
+    reruns: DataFrame,
+    winners: Winners,
+    dimensions: Sequence[Dimension],
+    key: str,
+    metric: str,
+) -> DataFrame:
+    """Per rerun hour and group, the wide rows and total before and after the winning rerun.
+
+    A side without rows or values counts as 0. Both sides go through one join, which reads only
+    the hours that were rerun.
+    """
+    wide = weighted_join(_old_and_new(first, reruns, winners), dimensions, [key], sorted(winners))
+
+    def summed(side: str, amount: Column, name: str) -> Column:
+        total = F.sum(F.when(F.col("_side") == side, amount * F.col(WEIGHT)))
+        return F.coalesce(total, F.lit(0)).alias(f"{side}_{name}")
+
+    groups = wide.groupBy(HOUR, F.col(key).alias(key_name(key))).agg(
+        *(summed(side, F.lit(1), "rows") for side in _SIDES),
+        *(summed(side, F.col(metric), "total") for side in _SIDES),
+    )
+    return with_rerun_id(groups, winners).select(HOUR, RERUN, *groups.drop(HOUR).columns)

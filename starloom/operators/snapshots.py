@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.hours import HOUR, check_hour
+from starloom.functions.hours import HOUR, is_hour_in
 
 
 def hours_in(rows: DataFrame) -> list[str]:
@@ -30,7 +30,7 @@ def latest_hour(rows: DataFrame) -> str:
 
 def at_hours(rows: DataFrame, hours: Iterable[str]) -> DataFrame:
     """The rows of the given hours. On a partitioned table, no other folder is read."""
-    return rows.where(F.col(HOUR).isin([check_hour(hour) for hour in hours]))
+    return rows.where(is_hour_in(hours))
 
 
 def snapshot(rows: DataFrame, hour: str) -> DataFrame:
@@ -43,14 +43,6 @@ def current_snapshot(rows: DataFrame) -> DataFrame:
     return at_hours(rows, hours_in(rows)[-1:]).drop(HOUR)
 
 
-def gathered_by_hour(rows: DataFrame) -> DataFrame:
-    """Regroup rows before a write in which every task would otherwise add a file to every hour.
-
-    Small hours share a task, and a large hour is split over as many as its size calls for.
-    """
-    return rows.hint("rebalance", HOUR)
-
-
 def per_hour(spark: SparkSession, values: Mapping[str, Sequence], **types: str) -> DataFrame:
     """A broadcast lookup from hour to values, in columns with the given names and Arrow types."""
     schema = pa.schema({HOUR: "string", **types})

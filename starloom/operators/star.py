@@ -1,24 +1,26 @@
 """Star joins: facts with the matching row of each dimension nested as a struct.
 
-The joins carry no hints, because dimensions grow with the data. Spark broadcasts one whose
-size is under its threshold and shuffles the others. Both sides of each join are plain scans or
-earlier joins, which is the shape in which adaptive execution splits a hot key over many tasks.
+Dimensions grow with the data, so one is broadcast only while its size is within the session's
+limit, and is shuffled beyond that. Every shuffled join has the shape in which adaptive execution
+splits a hot key over many tasks; ``starloom.session`` has the settings that this needs.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.execution import side_by_side
-from starloom.functions.columns import quoted
+from starloom.functions.columns import WEIGHT, quoted
 from starloom.functions.hours import HOUR
-from starloom.operators.frames import splittable
+from starloom.operators.frames import stack
+from starloom.operators.sizing import as_lookup
 from starloom.operators.snapshots import at_hours, hours_in, per_hour, snapshot
 
 _MEMBER_KEY = "_member_key"
@@ -78,6 +80,46 @@ def star_join(
     return facts
 
 
+def _folded(dimension: Dimension, paths: Sequence[str], hours: Sequence[str] | None) -> Dimension:
+    """The dimension with only the columns that ``paths`` lead to, and equal rows counted."""
+    wanted = [f"{path.replace('`', '')}.".lower() for path in paths]
+
+    def is_needed(name: str) -> bool:
+        own = f"{dimension.alias}.{name}.".lower()
+        return any(path.startswith(own) or own.startswith(path) for path in wanted)
+
+    rows = dimension.rows if hours is None else at_hours(dimension.rows, hours)
+    attributes = filter(is_needed, rows.drop(dimension.key, HOUR).columns)
+    kept = [dimension.key, *map(quoted, attributes), HOUR]
+    size = F.count("*").alias(WEIGHT)
+    members = as_lookup(rows.select(kept), lambda narrow: narrow.groupBy(kept).agg(size))
+    return dimension.with_rows(members)
+
+
+def weighted_join(
+    facts: DataFrame,
+    dimensions: Sequence[Dimension],
+    paths: Sequence[str],
+    hours: Sequence[str] | None = None,
+    *,
+    keep_unmatched: bool = False,
+) -> DataFrame:
+    """A ``star_join`` for totals, which does not pair a key's facts with each copy of its member.
+
+    The structs hold only the key and the fields named in ``paths``, such as ``dim_1.code1``. A
+    member's rows that agree in those are counted before the join, and ``WEIGHT`` tells how many
+    wide rows a result row stands for: 0 for a fact that only ``keep_unmatched`` kept.
+    """
+    folded = [_folded(dimension, paths, hours) for dimension in dimensions]
+    structs = {each.alias: F.col(each.alias) for each in dimensions}
+    matches = (F.coalesce(struct[WEIGHT], F.lit(0)) for struct in structs.values())
+    return (
+        star_join(facts, folded, hours, keep_unmatched=keep_unmatched)
+        .withColumn(WEIGHT, math.prod(matches, start=F.lit(1)))
+        .withColumns({alias: struct.dropFields(WEIGHT) for alias, struct in structs.items()})
+    )
+
+
 def whole_table_join(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """Join all facts to all rows of the dimensions, with no condition on hours."""
     for dimension in dimensions:
@@ -109,11 +151,44 @@ def fallback_join(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFram
     return facts
 
 
+def _carried_forward(dimension: Dimension, facts: DataFrame) -> Dimension:
+    """For each hour and key that the facts use, the member's rows from where it was last seen."""
+    key, side = dimension.key, F.col("side")
+    sides = {
+        "used": facts.select(HOUR, F.col(dimension.foreign_key).alias(key)).dropna(),
+        "seen": dimension.rows.select(HOUR, key),
+    }
+    timeline = Window.partitionBy(key).orderBy(HOUR)
+    chosen = (
+        stack(sides, "side")
+        .groupBy(key, HOUR)
+        .agg(*(F.bool_or(side == name).alias(name) for name in sides))
+        .withColumn("last_seen", F.max(F.when(F.col("seen"), F.col(HOUR))).over(timeline))
+        .where(F.col("used"))
+        .select(key, "last_seen", HOUR)
+    )
+    members = dimension.rows.withColumnRenamed(HOUR, "last_seen")
+    return dimension.with_rows(members.join(chosen, [key, "last_seen"]))
+
+
+def last_known_join(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """Like ``star_join``, but a member that its hour lacks is taken from where it was last seen.
+
+    This rescues the facts that a snapshot cut short would drop. Each struct gains ``last_seen``,
+    the hour used, which is never later than the fact's. It is found once per member and hour, so
+    no window holds a member's facts and no range join pairs them with its history.
+    """
+    return star_join(facts, [_carried_forward(each, facts) for each in dimensions])
+
+
 def _one_row_per_member(dimension: Dimension) -> Dimension:
     keys = [HOUR, dimension.key]
     values = [F.min(quoted(n)).alias(n) for n in dimension.rows.columns if n not in keys]
-    members = dimension.rows.groupBy(*keys).agg(*values) if values else dimension.rows.distinct()
-    return dimension.with_rows(splittable(members))
+
+    def smallest_values(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*values) if values else rows.distinct()
+
+    return dimension.with_rows(as_lookup(dimension.rows, smallest_values))
 
 
 def deduplicated_join(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:

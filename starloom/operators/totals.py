@@ -2,7 +2,8 @@
 
 A key is a column or a path into a struct; ``dim_1.code1`` comes out as ``dim_1_code1``. Codes
 compare exactly and null is a group. Totals sum the fact's own metrics and skip nulls. Every
-operator aggregates before it shuffles, so a group of any size costs one row per task.
+operator aggregates before it shuffles, so a group of any size costs one row per task. The wide
+rows may come from a stored wide table, from ``star_join`` or from ``weighted_join``.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import metric_columns
+from starloom.functions.columns import metric_columns, weighted_count, weighted_sum
 from starloom.functions.hours import HOUR, parse_hour_key
 
 ROW_COUNT = "row_count"
@@ -26,13 +27,18 @@ def key_name(path: str) -> str:
     return path.replace(".", "_")
 
 
+def total_name(metric: str) -> str:
+    """The output column of a metric's total."""
+    return f"total_{key_name(metric)}"
+
+
 def _keys(paths: Sequence[str]) -> list[Column]:
     return [F.col(path).alias(key_name(path)) for path in paths]
 
 
-def _measures(metrics: Sequence[str], count: bool) -> list[Column]:
-    sums = [F.sum(metric).alias(f"total_{key_name(metric)}") for metric in metrics]
-    return [F.count("*").alias(ROW_COUNT), *sums] if count else sums
+def _measures(wide: DataFrame, metrics: Sequence[str], count: bool) -> list[Column]:
+    sums = [weighted_sum(wide, F.col(metric)).alias(total_name(metric)) for metric in metrics]
+    return [weighted_count(wide).alias(ROW_COUNT), *sums] if count else sums
 
 
 def _sums(partial: DataFrame, keys: Sequence[str]) -> list[Column]:
@@ -50,7 +56,7 @@ def totals(
 
     By default every ``metric_<n>`` column is totalled, so a new metric needs no new code.
     """
-    measures = _measures(metric_columns(wide) if metrics is None else metrics, count)
+    measures = _measures(wide, metric_columns(wide) if metrics is None else metrics, count)
     if not measures:
         raise ValueError("there is nothing to total: name a metric or ask for the row count")
     return wide.groupBy(*_keys(keys)).agg(*measures)
@@ -75,7 +81,7 @@ def totals_by_each(
         users = [name for name, keys in groupings.items() if path in keys]
         return F.when(F.col("grouping").isin(users), F.col(path)).alias(key_name(path))
 
-    return copies.groupBy("grouping", *map(key, paths)).agg(*_measures(metrics, count=True))
+    return copies.groupBy("grouping", *map(key, paths)).agg(*_measures(wide, metrics, count=True))
 
 
 def combine_totals(partial: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -101,7 +107,7 @@ def top_totals(wide: DataFrame, group: str, item: str, metric: str, how_many: in
     Ties go to the smaller item. Spark applies the limit inside every task before it shuffles,
     so a group with very many items never meets in one task.
     """
-    total = f"total_{metric}"
+    total = total_name(metric)
     ranking = Window.partitionBy(key_name(group)).orderBy(
         F.round(total, _RANKING_DECIMALS).desc(), F.asc_nulls_last(key_name(item))
     )
@@ -120,7 +126,7 @@ def totals_trend(wide: DataFrame, key: str, metric: str) -> DataFrame:
     The window holds one row per hour of a group. An hour can have any number of groups, so its
     sum is aggregated and joined back, one row per hour, and not taken from a second window.
     """
-    total = f"total_{metric}"
+    total = total_name(metric)
     hourly = totals(wide, [HOUR, key], [metric])
     whole_hours = hourly.groupBy(HOUR).agg(F.sum(total).alias("hour_total"))
     history = Window.partitionBy(key_name(key)).orderBy(HOUR)

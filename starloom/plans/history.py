@@ -17,9 +17,9 @@ from starloom.functions.columns import metric_columns
 from starloom.functions.hours import HOUR
 from starloom.operators.frames import union_all
 from starloom.operators.reruns import RERUN, Winners, newest_reruns, winning_rows, with_rerun_id
-from starloom.operators.snapshots import at_hours, gathered_by_hour, snapshot
-from starloom.operators.star import Dimension, star_join
-from starloom.operators.totals import ROW_COUNT, key_name, totals, totals_by_each
+from starloom.operators.snapshots import at_hours, snapshot
+from starloom.operators.star import Dimension, star_join, weighted_join
+from starloom.operators.totals import ROW_COUNT, key_name, total_name, totals, totals_by_each
 from starloom.plans.config import SemanticTable, StarConfig
 from starloom.plans.star_run import Tables, dimensions_of, semantic_rows
 from starloom.sources.tables import HourlyTable
@@ -75,12 +75,13 @@ def backfill_semantic(
         hours = _missing(hours, *(history_of(warehouse, t.name) for t in config.semantic_tables))
     grouped = [table for table in config.semantic_tables if table.query is None]
     queried = [table for table in config.semantic_tables if table.query is not None]
+    paths = [path for table in grouped for path in (*table.group_by, *(table.metrics or ()))]
     facts, dimensions = tables[config.fact.name], dimensions_of(config, tables)
     for step in _steps(hours, hours_per_step):
-        wide = star_join(facts, dimensions, step)
         if grouped:
-            _store_grouped(warehouse, grouped, wide, step)
+            _store_grouped(warehouse, grouped, weighted_join(facts, dimensions, paths, step), step)
         for table in queried if step else ():
+            wide = star_join(facts, dimensions, step)
             results = (
                 semantic_rows(table, snapshot(wide, hour)).withColumn(HOUR, F.lit(hour))
                 for hour in step
@@ -98,10 +99,9 @@ def _store_grouped(
     with cached(totals_by_each(wide, groupings, every_metric)) as combined:
 
         def store(name: str) -> None:
-            sums = (f"total_{key_name(metric)}" for metric in metrics[name])
+            columns = [*map(key_name, groupings[name]), ROW_COUNT, *map(total_name, metrics[name])]
             own = combined.where(F.col("grouping") == name)
-            rows = own.select(*map(key_name, groupings[name]), ROW_COUNT, *sums)
-            history_of(warehouse, name).load(gathered_by_hour(rows), hours)
+            history_of(warehouse, name).load(own.select(*columns), hours)
 
         side_by_side(warehouse.spark, store, groupings)
 
@@ -127,8 +127,8 @@ def store_hourly_totals(
     winners: Winners | None = None,
 ) -> None:
     """Replace hours of a table of totals, noting in ``rerun_id`` which delivery each came from."""
-    hourly = totals(star_join(facts, dimensions, hours), [HOUR, *keys], count=True)
-    table.load(gathered_by_hour(with_rerun_id(hourly, winners or {})), hours)
+    hourly = totals(weighted_join(facts, dimensions, keys, hours), [HOUR, *keys], count=True)
+    table.load(with_rerun_id(hourly, winners or {}), hours)
 
 
 def refresh_hourly_totals(

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.execution import side_by_side
 from starloom.operators.reruns import RERUN, Winners, winning_rows
-from starloom.operators.snapshots import at_hours, per_hour
+from starloom.operators.snapshots import at_hours, hours_in, per_hour
 from starloom.operators.validation import OK, VERDICT, judge_facts, repair_numbers
 from starloom.sources.schemas import SchemaConflict, match_columns
 from starloom.sources.tables import HourlyTable
@@ -25,9 +25,24 @@ def quarantine_name(table: str) -> str:
 
 
 def ingest(warehouse: Warehouse, table: str, rows: DataFrame, hours: Sequence[str]) -> None:
-    """Land the rows of the given hours and load them, replacing those hours in both places."""
-    warehouse.landing.land(table, rows, hours)
-    load_landed(warehouse, table, hours)
+    """Land the rows of the given hours and load them, replacing those hours in both places.
+
+    With no hours nothing lands, but the table is still created.
+    """
+    if hours:
+        warehouse.landing.land(table, rows, hours)
+        load_landed(warehouse, table, hours)
+    else:
+        warehouse.hourly(table).load(rows, [])
+
+
+def ingest_all_hours(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
+    """Ingest every hour of several tables, given by name."""
+
+    def ingest_table(name: str) -> None:
+        ingest(warehouse, name, tables[name], hours_in(tables[name]))
+
+    side_by_side(warehouse.spark, ingest_table, tables)
 
 
 def load_landed(warehouse: Warehouse, table: str, hours: Sequence[str]) -> None:
@@ -36,7 +51,7 @@ def load_landed(warehouse: Warehouse, table: str, hours: Sequence[str]) -> None:
     if absent := [hour for hour in hours if not landed.has(hour)]:
         raise FileNotFoundError(f"{table} has not landed for {', '.join(absent)}")
     if hours:
-        warehouse.hourly(table).load(landed.read(hours), hours)
+        warehouse.hourly(table).load(landed.read(hours), hours, regroup=False)
 
 
 def ingest_reruns(warehouse: Warehouse, table: str, reruns: DataFrame, winners: Winners) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.execution import side_by_side
 from starloom.functions.hours import HOUR, check_hour
+from starloom.operators.audits import reconcile_totals
 from starloom.operators.star import Dimension, snapshot_join, whole_table_join
 from starloom.operators.totals import totals
 from starloom.plans.config import SemanticTable, SourceTable, StarConfig, load_config
@@ -102,6 +103,11 @@ def resume_hour(warehouse: Warehouse, config: StarConfig, hour: str) -> None:
 def rebuild_derived(warehouse: Warehouse, config: StarConfig, hour: str) -> None:
     """Replace the wide table from the loaded tables, and then every semantic table from it."""
     rebuild_wide_table(warehouse, config, hour, stored_tables(warehouse, config))
+    rebuild_semantic_tables(warehouse, config)
+
+
+def rebuild_semantic_tables(warehouse: Warehouse, config: StarConfig) -> None:
+    """Replace every semantic table from the stored wide table."""
     side_by_side(
         warehouse.spark,
         lambda table: rebuild_semantic_table(warehouse, config, table.name),
@@ -131,6 +137,16 @@ def rebuild_semantic_table(warehouse: Warehouse, config: StarConfig, name: str)
     return stored
 
 
+def check_semantic_tables(warehouse: Warehouse, config: StarConfig) -> DataFrame:
+    """Compare the grand totals of the stored tables of totals with the stored wide table's.
+
+    They differ if a run stopped between the two steps; ``resume_hour`` puts that right.
+    """
+    names = [table.name for table in config.semantic_tables if table.query is None]
+    stored = {name: warehouse.replaced(name).read() for name in names}
+    return reconcile_totals(warehouse.replaced(config.wide_table).read(), stored)
+
+
 def semantic_rows(table: SemanticTable, wide: DataFrame) -> DataFrame:
     """What a semantic table holds for the given wide rows."""
     if table.query is None:

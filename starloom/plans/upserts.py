@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.execution import cached
-from starloom.functions.hours import HOUR, check_hour
+from starloom.functions.hours import HOUR, first_hour_of_day, hour_key
 from starloom.operators.dimensions import current_members
 from starloom.operators.frames import union_all
 from starloom.operators.orders import latest_amounts, order_sightings
-from starloom.operators.snapshots import at_hours, hours_in
+from starloom.operators.snapshots import at_hours, hours_in, snapshot
+from starloom.sources.folders import staging
 from starloom.sources.tables import HourlyTable, ReplacedTable
 
 
@@ -23,21 +23,29 @@ def merge_members(table: ReplacedTable, snapshots: DataFrame, key: str = "id") -
     return table.replace(current_members(snapshots, known, key))
 
 
-def merge_orders(table: HourlyTable, documents: DataFrame, hour: str) -> None:
+def merge_orders(table: HourlyTable, documents: DataFrame) -> None:
     """Merge order documents into a table with the latest amount of each order.
 
-    New orders are stored under the run key ``hour``, and an order stays in that partition for
-    good. A merge therefore reads only the ids of the whole table, and rewrites only partitions
+    The documents are parsed once, and each day of ``received_at`` is then merged and committed
+    by itself. An order stays for good in the partition of the day that first brought it. A
+    day's merge therefore reads only the ids of the whole table, and rewrites only partitions
     with an order that came again, which are mostly recent ones.
     """
-    check_hour(hour)
-    home = F.coalesce(F.max(HOUR), F.lit(hour)).alias(HOUR)
-    with cached(order_sightings(documents)) as sightings:
-        rows = sightings.withColumn(HOUR, F.lit(None).cast("string"))
-        touched = [hour]
-        if table.attach():
-            stored = table.read()
-            ids = sightings.select("order_id").distinct()
-            touched = sorted({hour, *hours_in(stored.join(ids, "order_id", "left_semi"))})
-            rows = union_all([at_hours(stored, touched), rows])
-        table.load(latest_amounts(rows, home), touched)
+    day = first_hour_of_day(hour_key(F.col("received_at")))
+    with staging(order_sightings(documents.withColumn(HOUR, day), HOUR)) as sightings:
+        days = hours_in(sightings)
+        for each in days:
+            _merge_day(table, snapshot(sightings, each), each)
+        if not days:
+            table.load(latest_amounts(sightings, F.max(HOUR).alias(HOUR)), [])
+
+
+def _merge_day(table: HourlyTable, sightings: DataFrame, day: str) -> None:
+    rows, touched = sightings.withColumn(HOUR, F.lit(None).cast("string")), [day]
+    if table.attach():
+        stored = table.read()
+        ids = sightings.select("order_id").distinct()
+        touched = sorted({day, *hours_in(stored.join(ids, "order_id", "left_semi"))})
+        rows = union_all([at_hours(stored, touched), rows])
+    home = F.coalesce(F.max(HOUR), F.lit(day)).alias(HOUR)
+    table.load(latest_amounts(rows, home), touched)

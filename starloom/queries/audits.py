@@ -4,11 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.audits import orphan_keys, readiness, reconcile_join, repeated_members
+from starloom.operators.audits import (
+    batch_sizes,
+    orphan_keys,
+    readiness,
+    reconcile_join,
+    repeated_members,
+)
 from starloom.operators.frames import stack
 from starloom.operators.profiling import column_profile, schema_drift
-from starloom.operators.reruns import row_changes, winning_reruns
-from starloom.queries.common import FACT, FACTS_AFTER_RERUNS_SQL, WINNERS_SQL, read_star
+from starloom.operators.reruns import row_changes, total_changes, winning_reruns
+from starloom.operators.sizing import spread
+from starloom.queries.common import (
+    FACT,
+    FACTS_AFTER_RERUNS_SQL,
+    STAR,
+    WIDE_SQL,
+    WINNERS_SQL,
+    read_sources,
+    read_star,
+    wide_sql,
+)
 from starloom.sources.inputs import read_table, read_tables
 
 
@@ -41,6 +57,27 @@ GROUP BY moment
 """
 
 
+def batch_size_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag batches far smaller or larger than those before them, such as a snapshot cut short."""
+    return batch_sizes(read_sources(spark, data_dir), history=5, factor=1.5)
+
+
+BATCH_SIZE_ALERTS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, partition_time, row_count,
+        median(row_count) OVER (
+            ORDER BY partition_time ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING
+        ) AS usual_rows,
+        CASE
+            WHEN row_count * 1.5 < usual_rows THEN 'short'
+            WHEN row_count > usual_rows * 1.5 THEN 'swollen'
+        END AS alert
+    FROM (SELECT partition_time, count(*) AS row_count FROM {name} GROUP BY ALL)
+    """
+    for name in STAR.source_names
+)
+
+
 def star_join_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell per hour how many rows and how much value the star join drops or multiplies."""
     return reconcile_join(*read_star(spark, data_dir), metric="metric_1")
@@ -110,7 +147,7 @@ DUPLICATE_DIMENSION_IDS_SQL = " UNION ALL ".join(
 
 def fact_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of every hourly fact batch: nulls, distinct values and range."""
-    return column_profile(read_table(spark, data_dir, FACT))
+    return column_profile(spread(read_table(spark, data_dir, FACT)))
 
 
 _EXTENTS_SQL = {
@@ -195,3 +232,26 @@ FROM earlier FULL JOIN later USING (partition_time, id)
 JOIN {WINNERS_SQL} USING (partition_time)
 WHERE earlier.copies IS DISTINCT FROM later.copies
 """
+
+
+def restated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each rerun did to the hourly totals by the second dimension's code."""
+    facts, dimensions = read_star(spark, data_dir)
+    reruns, log = read_tables(spark, data_dir, "fact_reruns", "rerun_log")
+    return total_changes(facts, reruns, winning_reruns(log), dimensions, "dim_2.code1", "metric_1")
+
+
+RESTATED_TOTALS_SQL = f"""
+SELECT partition_time, rerun_id, dim_2_code1,
+    count(*) FILTER (NOT is_new) AS old_rows,
+    count(*) FILTER (is_new) AS new_rows,
+    coalesce(sum(metric_1) FILTER (NOT is_new), 0) AS old_total,
+    coalesce(sum(metric_1) FILTER (is_new), 0) AS new_total
+FROM (
+    SELECT *, false AS is_new FROM {WIDE_SQL}
+    UNION ALL
+    SELECT *, true FROM {wide_sql(FACTS_AFTER_RERUNS_SQL)}
+)
+JOIN {WINNERS_SQL} USING (partition_time)
+GROUP BY ALL
+"""

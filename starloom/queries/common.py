@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import code_columns, key_columns, metric_columns
 from starloom.functions.hours import HOUR
 from starloom.operators.frames import stack
-from starloom.operators.star import Dimension, star_join
+from starloom.operators.star import Dimension, star_join, weighted_join
 from starloom.operators.totals import key_name
 from starloom.plans.config import BUNDLED, load_config
 from starloom.plans.history import history_of
@@ -39,6 +39,11 @@ def read_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_join(*read_star(spark, data_dir))
 
 
+def read_weighted(spark: SparkSession, data_dir: str, *paths: str) -> DataFrame:
+    """The wide rows of all hours, for aggregates that use only the named dimension fields."""
+    return weighted_join(*read_star(spark, data_dir), paths)
+
+
 def with_first(rows: DataFrame, *names: str) -> DataFrame:
     """The same rows with the named columns moved to the front."""
     return rows.select(*names, *(name for name in rows.columns if name not in names))

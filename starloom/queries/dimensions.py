@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starloom.functions.hours import HOUR
+from starloom.functions.hours import is_hour_in
 from starloom.operators.dimensions import snapshot_changes, version_history
+from starloom.operators.sizing import spread
 from starloom.operators.snapshots import hours_in
 from starloom.plans.upserts import merge_members
 from starloom.sources.inputs import read_table
@@ -14,7 +14,8 @@ from starloom.sources.warehouse import Warehouse
 
 _SNAPSHOTS_SQL = """(
     SELECT partition_time, row_number() OVER hours AS place,
-        lag(partition_time) OVER hours AS previous_hour, lead(partition_time) OVER hours AS next_hour
+        lag(partition_time) OVER hours AS previous_hour,
+        lead(partition_time) OVER hours AS next_hour
     FROM (SELECT DISTINCT partition_time FROM dimension_1)
     WINDOW hours AS (ORDER BY partition_time)
 )"""
@@ -22,7 +23,7 @@ _SNAPSHOTS_SQL = """(
 
 def dimension_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the dimension's full snapshots into a feed of added, removed and changed members."""
-    return snapshot_changes(read_table(spark, data_dir, "dimension_1"))
+    return snapshot_changes(spread(read_table(spark, data_dir, "dimension_1")))
 
 
 DIMENSION_SNAPSHOT_CHANGES_SQL = f"""
@@ -65,7 +66,7 @@ GROUP BY id, code1, code2, stretch
 def dimension_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the latest row of every member from the earlier hours, then merge in the last hour."""
     snapshots = read_table(spark, data_dir, "dimension_1")
-    is_last = F.col(HOUR).isin(hours_in(snapshots)[-1:])
+    is_last = is_hour_in(hours_in(snapshots)[-1:])
     table = Warehouse.scratch(spark).replaced("dimension_1_current")
     merge_members(table, snapshots.where(~is_last))
     return merge_members(table, snapshots.where(is_last))

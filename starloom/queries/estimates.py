@@ -13,8 +13,9 @@ from starloom.operators.estimates import (
     sample_rows,
     scaled_totals,
 )
-from starloom.operators.star import star_join
-from starloom.queries.common import FACT, read_star, read_wide
+from starloom.operators.sizing import spread
+from starloom.operators.star import star_join, weighted_join
+from starloom.queries.common import FACT, read_star
 from starloom.sources.inputs import read_table
 from starloom.sources.warehouse import Warehouse
 
@@ -31,13 +32,14 @@ def approx_distinct_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of every metric per code of the second dimension."""
-    wide = read_wide(spark, data_dir)
+    """Estimate every metric's median and upper percentiles per code of the second dimension."""
+    facts, dimensions = read_star(spark, data_dir)
+    wide = star_join(spread(facts), dimensions)
     return metric_quantiles(wide, "dim_2.code1", metric_columns(wide))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the foreign keys and first codes that hold 1% of the facts or more, and so cause skew."""
+    """Find the foreign keys and first codes that cause skew, by holding 1% of the facts."""
     facts = read_table(spark, data_dir, FACT)
     return hot_values(facts, [*key_columns(facts), "code1"], share=0.01)
 
@@ -47,5 +49,5 @@ def sampled_star_totals(
 ) -> DataFrame:
     """Preview totals from a random tenth of the facts, joined to the complete dimensions."""
     facts, dimensions = read_star(spark, data_dir)
-    wide = star_join(sample_rows(facts, fraction, seed), dimensions)
+    wide = weighted_join(sample_rows(facts, fraction, seed), dimensions, ["dim_3.code1"])
     return scaled_totals(wide, "dim_3.code1", "metric_1", fraction)

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.execution import side_by_side
 from starloom.functions.hours import HOUR
 from starloom.operators.snapshots import current_snapshot
-from starloom.operators.star import Dimension, fallback_join, flatten, star_join, whole_table_join
+from starloom.operators.star import (
+    Dimension,
+    fallback_join,
+    flatten,
+    last_known_join,
+    star_join,
+    whole_table_join,
+)
 from starloom.queries.common import FACT, read_star, wide_sql, with_first
 from starloom.sources.inputs import read_tables
 
@@ -63,3 +70,29 @@ JOIN dimension_1 a ON a.partition_time = h1 AND a.id = f.id_1
 JOIN dimension_2 b ON b.partition_time = h2 AND b.id = f.id_2
 JOIN dimension_3 c ON c.partition_time = h3 AND c.id = f.id_3
 """
+
+
+def star_join_last_known_member(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build wide rows for all hours, taking a missing member from the last snapshot that had it."""
+    facts, dimensions = read_star(spark, data_dir)
+    used = (f"{each.alias}_{column}" for each in dimensions for column in ("last_seen", "code1"))
+    wide = flatten(last_known_join(facts, dimensions))
+    return wide.select(HOUR, "id", "code1", "metric_1", *used)
+
+
+_LAST_KNOWN_JOINS_SQL = "".join(
+    f"""
+    ASOF JOIN (SELECT DISTINCT id, partition_time FROM dimension_{n}) seen{n}
+        ON seen{n}.id = f.id_{n} AND f.partition_time >= seen{n}.partition_time
+    JOIN dimension_{n} d{n} ON d{n}.id = seen{n}.id AND d{n}.partition_time = seen{n}.partition_time
+    """
+    for n in (1, 2, 3)
+)
+
+STAR_JOIN_LAST_KNOWN_MEMBER_SQL = f"""
+SELECT f.partition_time, f.id, f.code1, f.metric_1,
+    d1.partition_time AS dim_1_last_seen, d1.code1 AS dim_1_code1,
+    d2.partition_time AS dim_2_last_seen, d2.code1 AS dim_2_code1,
+    d3.partition_time AS dim_3_last_seen, d3.code1 AS dim_3_code1
+FROM fact_table f {_LAST_KNOWN_JOINS_SQL}
+"""

@@ -9,11 +9,12 @@ from starloom.execution import side_by_side
 from starloom.functions.hours import HOUR, hour_folder
 from starloom.operators.frames import stack, union_all
 from starloom.operators.reruns import RERUN, last_rerun, newest_reruns, winning_reruns, winning_rows
-from starloom.operators.snapshots import hours_in, per_hour
+from starloom.operators.snapshots import hours_in
 from starloom.operators.totals import ROW_COUNT, counts, totals
 from starloom.operators.validation import OK, VERDICT
 from starloom.plans.ingest import (
     ingest,
+    ingest_all_hours,
     ingest_reruns,
     load_repaired,
     load_validated,
@@ -235,9 +236,12 @@ def reattach_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {name: warehouse.hourly(name) for name in sources}
     side_by_side(spark, lambda name: tables[name].load(sources[name]), sources)
     tables[FACT].load(read_table(spark, data_dir, "fact_evolved"))
+    layout = tables[FACT].read().limit(0)
     for table in tables.values():
         table.detach()
     attached = {name.partition(".")[2]: spark.table(name) for name in warehouse.attach()}
+    # A column that no file has is not recovered, but the report still has a place for it.
+    attached[FACT] = union_all([layout, attached.get(FACT, layout)])
     rows = stack(attached, "table_name")
     return totals(rows, ["table_name", HOUR], ["metric_1", "metric_6"], count=True)
 
@@ -260,9 +264,7 @@ def expire_old_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sources = read_sources(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
-    side_by_side(
-        spark, lambda name: ingest(warehouse, name, sources[name], hours_in(sources[name])), sources
-    )
+    ingest_all_hours(warehouse, sources)
 
     def stored_rows(column: str) -> DataFrame:
         hours = {name: warehouse.hourly(name).read().select(HOUR) for name in sources}
@@ -270,8 +272,9 @@ def expire_old_hours(spark: SparkSession, data_dir: str) -> DataFrame:
         return sizes.withColumnRenamed(ROW_COUNT, column)
 
     before = staged(stored_rows("rows_before"))
-    newest = warehouse.hourly(FACT).hours()[-1]
-    side_by_side(spark, lambda name: expire_hours(warehouse, name, newest, RETENTION_HOURS), sources)
+    for newest in warehouse.hourly(FACT).hours()[-1:]:
+        for name in sources:
+            expire_hours(warehouse, name, newest, RETENTION_HOURS)
     return before.join(stored_rows("rows_after"), ["table_name", HOUR], "left").select(
         "table_name",
         HOUR,

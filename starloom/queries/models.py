@@ -12,7 +12,7 @@ from starloom.models.effects import adjusted_means
 from starloom.models.limits import clipped_limits
 from starloom.models.regression import least_squares
 from starloom.models.segments import member_profiles, segment
-from starloom.queries.common import FACT, read_wide
+from starloom.queries.common import FACT, read_weighted
 from starloom.sources.inputs import read_table
 
 
@@ -84,7 +84,7 @@ def wide_metric_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     Only wide rows with all eight values in the declared range are used.
     """
     inputs = [f"metric_{n}" for n in (1, 2, 3, 4)] + [f"dim_{n}.metric_1" for n in (1, 2, 3)]
-    usable = read_wide(spark, data_dir).where(all_in_range([*inputs, "metric_5"]))
+    usable = read_weighted(spark, data_dir, *inputs).where(all_in_range([*inputs, "metric_5"]))
     return least_squares(usable, "metric_5", inputs)
 
 

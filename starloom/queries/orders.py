@@ -6,16 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.documents import report_line
-from starloom.functions.hours import (
-    HOUR,
-    first_hour_of_day,
-    hour_key,
-    interval_start,
-    parse_hour_key,
-)
+from starloom.functions.hours import HOUR, interval_start
 from starloom.operators.frames import union_all
 from starloom.operators.orders import TOTAL, explode_orders, order_report, parse_orders
-from starloom.operators.snapshots import hours_in
+from starloom.operators.sizing import spread
 from starloom.plans.reports import report_orders, split_by_days
 from starloom.plans.upserts import merge_orders
 from starloom.sources.inputs import read_table
@@ -65,7 +59,7 @@ _REPORT_SQL = """
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "order_docs")
+    return spread(read_table(spark, data_dir, "order_docs"))
 
 
 def order_total_report(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
@@ -121,12 +115,8 @@ FROM (
 
 def order_amount_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the documents, one day of arrivals at a time, into a table of latest amounts."""
-    documents, received = _documents(spark, data_dir), F.col("received_at")
     table = Warehouse.scratch(spark).hourly("order_amounts")
-    for day in hours_in(documents.select(first_hour_of_day(hour_key(received)).alias(HOUR))):
-        midnight = parse_hour_key(F.lit(day))
-        that_day = (received >= midnight) & (received < F.timestamp_add("DAY", F.lit(1), midnight))
-        merge_orders(table, documents.where(that_day), day)
+    merge_orders(table, _documents(spark, data_dir))
     return table.read().drop(HOUR)
 
 
@@ -143,7 +133,7 @@ QUALIFY row_number() OVER (
 
 def weekend_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the documents made on weekends apart from the others, and return both sides."""
-    documents = _documents(spark, data_dir)
+    documents = read_table(spark, data_dir, "order_docs")
     sides = split_by_days(Warehouse.scratch(spark), "order_docs", documents, "created_at")
     return union_all(rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
 

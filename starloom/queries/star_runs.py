@@ -6,21 +6,23 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.execution import side_by_side
 from starloom.operators.reruns import RERUN, last_rerun, winning_reruns, winning_rows
-from starloom.operators.snapshots import hours_in, latest_hour
+from starloom.operators.snapshots import latest_hour
 from starloom.operators.star import flatten
 from starloom.plans.config import BUNDLED, load_config
-from starloom.plans.ingest import ingest
+from starloom.plans.ingest import ingest_all_hours
 from starloom.plans.star_run import (
+    check_semantic_tables,
     rebuild_derived,
     rebuild_semantic_table,
+    rebuild_semantic_tables,
     rebuild_wide_table,
     run_hour,
     run_star_job,
     semantic_rows,
     source_batches,
 )
+from starloom.plans.transforms import transform_to_table
 from starloom.queries.common import (
     FACT,
     FACTS_AFTER_RERUNS_SQL,
@@ -103,6 +105,23 @@ SELECT dim_2_code1, {TOTALS_SQL} FROM {LAST_WIDE_SQL} GROUP BY ALL
 """
 
 
+def semantic_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the derived tables, and check that each semantic table adds up to the wide table."""
+    warehouse = _with_wide_table(spark, data_dir)
+    rebuild_semantic_tables(warehouse, STAR)
+    return check_semantic_tables(warehouse, STAR)
+
+
+SEMANTIC_TOTALS_CHECK_SQL = " UNION ALL ".join(
+    f"""
+    SELECT unnest({[table.name for table in STAR.semantic_tables]}) AS semantic_table,
+        'metric_{n}' AS metric, total AS wide_total, total AS table_total, true AS agrees
+    FROM (SELECT sum(metric_{n}) AS total FROM {LAST_WIDE_SQL})
+    """
+    for n in range(1, 6)
+)
+
+
 def two_dimension_count_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the latest hour of a star of two dimensions, join the whole tables, count by code."""
     hour = latest_hour(read_table(spark, data_dir, FACT))
@@ -149,10 +168,8 @@ def rerun_old_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_sources(spark, data_dir)
     reruns, log = read_tables(spark, data_dir, "fact_reruns", "rerun_log")
     warehouse = Warehouse.scratch(spark)
-    side_by_side(
-        spark, lambda name: ingest(warehouse, name, tables[name], hours_in(tables[name])), tables
-    )
-    rebuild_derived(warehouse, STAR, warehouse.hourly(FACT).hours()[-1])
+    ingest_all_hours(warehouse, tables)
+    rebuild_derived(warehouse, STAR, latest_hour(tables[FACT]))
     for hour, rerun in last_rerun(winning_reruns(log)).items():
         corrected = winning_rows(reruns, {hour: rerun}).drop(RERUN)
         run_hour(warehouse, STAR, hour, {FACT: corrected})
@@ -184,3 +201,27 @@ FROM {WIDE_SQL}
 WHERE metric_1 * dim_1_metric_1 IS NOT NULL
 GROUP BY dim_1_code2, dim_3_code1
 """
+
+
+def sql_transform_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a table twice with parameterized SQL over the facts, and return it read back.
+
+    The first statement is a string that counts them. The second comes from a file, which wins
+    over that string, and totals those that reach a floor; rows and schema are then its own.
+    """
+    destination = Warehouse.scratch(spark).replaced("fact_summary")
+    source = {"source": read_table(spark, data_dir, FACT)}
+    count = "SELECT count(*) AS fact_rows FROM IDENTIFIER(:source)"
+    transform_to_table(destination, query=count, params=source)
+    from_floor = BUNDLED / "totals_from_floor.sql"
+    return transform_to_table(
+        destination, query_file=from_floor, query=count, params={**source, "floor": 50}
+    )
+
+
+SQL_TRANSFORM_TO_TABLE_SQL = """
+SELECT partition_time, code3, count(*) AS row_count, sum(metric_1) AS total_metric_1
+FROM fact_table
+WHERE metric_1 >= 50
+GROUP BY ALL
+"""

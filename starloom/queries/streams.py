@@ -15,6 +15,7 @@ from starloom.operators.reruns import RERUN, newest_reruns, winning_rows
 from starloom.operators.snapshots import hours_in
 from starloom.operators.star import flatten
 from starloom.operators.totals import ROW_COUNT, counts
+from starloom.plans.history import backfill_semantic
 from starloom.queries.common import (
     FACT,
     NEWEST_RERUN_ROWS_SQL,
@@ -148,11 +149,18 @@ def stream_triggered_star_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, reruns = read_sources(spark, data_dir), read_table(spark, data_dir, "fact_reruns")
     warehouse = Warehouse.scratch(spark)
     landing, watcher = warehouse.landing, run_on_landing(warehouse, STAR)
-    side_by_side(spark, lambda name: landing.land(name, tables[name], hours_in(tables[name])), tables)
+
+    def land_all_hours(name: str) -> None:
+        landing.land(name, tables[name], hours_in(tables[name]))
+
+    side_by_side(spark, land_all_hours, tables)
     drain(watcher)
     newest = newest_reruns(reruns)
     landing.land(FACT, winning_rows(reruns, newest).drop(RERUN), sorted(newest))
     drain(watcher)
+    if not warehouse.replaced(STAR.wide_table).attach():
+        # No hour became complete, so there are no histories yet.
+        backfill_semantic(warehouse, STAR, tables, [])
     return read_semantic_histories(warehouse)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.hours import HOUR
 from starloom.operators.reruns import overlay_hours
 from starloom.operators.routing import with_route
-from starloom.operators.star import deduplicated_join, star_join
+from starloom.operators.star import deduplicated_join, weighted_join
 from starloom.operators.totals import cube_totals, daily_totals, top_totals, totals, totals_trend
 from starloom.queries.common import (
     FACT,
@@ -16,7 +16,7 @@ from starloom.queries.common import (
     WIDE_SQL,
     overlay_sql,
     read_star,
-    read_wide,
+    read_weighted,
     wide_sql,
 )
 from starloom.queries.runs import ROUTES_SQL
@@ -27,7 +27,8 @@ def evolved_star_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total every metric there is, a newly added one included, per hour and dimension code."""
     facts, dimensions = read_star(spark, data_dir)
     evolved = overlay_hours(facts, read_table(spark, data_dir, "fact_evolved"))
-    return totals(star_join(evolved, dimensions), [HOUR, "dim_2.code1"])
+    keys = [HOUR, "dim_2.code1"]
+    return totals(weighted_join(evolved, dimensions, keys), keys)
 
 
 EVOLVED_STAR_TOTALS_SQL = f"""
@@ -56,7 +57,8 @@ GROUP BY ALL
 
 def star_totals_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give totals for every combination of the three dimensions' codes, up to the grand total."""
-    return cube_totals(read_wide(spark, data_dir), ["dim_1.code1", "dim_2.code1", "dim_3.code1"])
+    keys = ["dim_1.code1", "dim_2.code1", "dim_3.code1"]
+    return cube_totals(read_weighted(spark, data_dir, *keys), keys)
 
 
 STAR_TOTALS_CUBE_SQL = f"""
@@ -70,7 +72,8 @@ HAVING count(*) > 0
 
 def top_codes_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten fact codes with the largest totals within each code of the first dimension."""
-    return top_totals(read_wide(spark, data_dir), "dim_1.code1", "code1", "metric_1", how_many=10)
+    wide = read_weighted(spark, data_dir, "dim_1.code1")
+    return top_totals(wide, "dim_1.code1", "code1", "metric_1", how_many=10)
 
 
 TOP_CODES_PER_GROUP_SQL = f"""
@@ -88,7 +91,7 @@ QUALIFY position <= 10
 
 def star_totals_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the total of each code of the second dimension from run to run."""
-    return totals_trend(read_wide(spark, data_dir), "dim_2.code1", "metric_1")
+    return totals_trend(read_weighted(spark, data_dir, "dim_2.code1"), "dim_2.code1", "metric_1")
 
 
 STAR_TOTALS_TREND_SQL = f"""
@@ -106,7 +109,7 @@ WINDOW history AS (PARTITION BY dim_2_code1 ORDER BY partition_time)
 
 def star_totals_by_day_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the wide rows by calendar day, labelled with the day's weekday or weekend route."""
-    days = daily_totals(read_wide(spark, data_dir))
+    days = daily_totals(read_weighted(spark, data_dir))
     routed = with_route(days, F.col("run_date"), read_table(spark, data_dir, "day_lookup"))
     return routed.select("run_date", "day_name", "route", *days.drop("run_date").columns)
 

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Above 2,000 shuffle partitions Spark keeps only average block sizes, which hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.ui.enabled": "false",
 }
 

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -109,6 +111,19 @@ def staged(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. It also tells Spark the
     true size of the result, so a later join broadcasts it only if it really is small.
     """
+    return _written_to(ScratchFolder(rows.sparkSession, "staged"), rows)
+
+
+@contextmanager
+def staging(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``staged``, for rows that are needed only during a block, after which they go."""
     folder = ScratchFolder(rows.sparkSession, "staged")
+    try:
+        yield _written_to(folder, rows)
+    finally:
+        folder.remove()
+
+
+def _written_to(folder: ScratchFolder, rows: DataFrame) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,11 @@ _ROWS_PER_TASK = (25_000, 2_000_000)
 
 @dataclass(frozen=True)
 class TableShape:
-    """How many rows, foreign keys, codes and metrics to generate, and from which ranges."""
+    """How many rows, foreign keys, codes and metrics to generate, and from which ranges.
+
+    ``key_ranges`` gives single keys a range of their own, such as ``{"id_1": (1, 50_000)}``, so
+    that facts can refer to dimensions of different sizes.
+    """
 
     rows: int = 10
     keys: int = 0
@@ -27,12 +32,19 @@ class TableShape:
     key_range: tuple[int, int] = (1, 10)
     code_length: int = CODE_LENGTH
     metric_range: tuple[float, float] = METRIC_RANGE
+    key_ranges: Mapping[str, tuple[int, int]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         for name in ("rows", "keys", "codes", "metrics", "code_length"):
             count = getattr(self, name)
             if not isinstance(count, int) or count < 0:
                 raise ValueError(f"{name} must be a whole number from 0 up, not {count!r}")
+        if unknown := self.key_ranges.keys() - _family("id_", self.keys):
+            raise ValueError(f"key_ranges names keys that are not generated: {sorted(unknown)}")
+
+
+def _family(prefix: str, count: int) -> list[str]:
+    return [f"{prefix}{number}" for number in range(1, count + 1)]
 
 
 def generate_table(
@@ -46,15 +58,12 @@ def generate_table(
     fewest, most = _ROWS_PER_TASK
     busy_cluster = min(spark.sparkContext.defaultParallelism, shape.rows // fewest)
     tasks = max(1, busy_cluster, math.ceil(shape.rows / most))
-    families = (
-        ("id_", shape.keys, random_key, shape.key_range),
-        ("code", shape.codes, random_code, [shape.code_length]),
-        ("metric_", shape.metrics, random_metric, shape.metric_range),
-    )
-    row_id = F.col("id")
-    columns = [
-        draw(row_id, f"{seed}/{prefix}{number}", *arguments).alias(f"{prefix}{number}")
-        for prefix, count, draw, arguments in families
-        for number in range(1, count + 1)
-    ]
-    return spark.range(1, shape.rows + 1, numPartitions=tasks).select(row_id, *columns)
+    row_id, columns = F.col("id"), {}
+    for name in _family("id_", shape.keys):
+        bounds = shape.key_ranges.get(name, shape.key_range)
+        columns[name] = random_key(row_id, f"{seed}/{name}", *bounds)
+    for name in _family("code", shape.codes):
+        columns[name] = random_code(row_id, f"{seed}/{name}", shape.code_length)
+    for name in _family("metric_", shape.metrics):
+        columns[name] = random_metric(row_id, f"{seed}/{name}", *shape.metric_range)
+    return spark.range(1, shape.rows + 1, numPartitions=tasks).withColumns(columns)

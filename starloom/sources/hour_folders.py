@@ -5,15 +5,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starloom.functions.hours import HOUR, check_hour
+from starloom.functions.hours import HOUR, check_hour, is_hour_in
 from starloom.sources.folders import Folder, ScratchFolder
 from starloom.sources.inputs import with_text_hour
 
 EXPIRED_MARK = "_EXPIRED"
 
 
+def gathered_by_hour(rows: DataFrame, hours: Sequence[str] | None = None) -> DataFrame:
+    """Regroup rows before a write in which every task would otherwise add a file to every hour.
+
+    Small hours share a task, and a large hour is split over as many as its size calls for.
+    Rows that are known to be of a single hour are not shuffled.
+    """
+    return rows if hours is not None and len(hours) < 2 else rows.hint("rebalance", HOUR)
+
+
 def overwrite_partitions(rows: DataFrame, folder: Folder, *columns: str) -> None:
     """Replace the partitions that ``rows`` has rows for, once all of them are written.
 
@@ -53,17 +61,19 @@ class HourFolders:
         reader = self.root.spark.read.options(basePath=self.root.path, mergeSchema=True)
         return with_text_hour(reader.parquet(*paths))
 
-    def replace(self, rows: DataFrame, hours: Sequence[str] | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, hours: Sequence[str] | None = None, *, regroup: bool = True
+    ) -> None:
         """Replace whole hours with ``rows`` and leave the files of all others untouched.
 
         With ``hours``, exactly those are replaced, and one that gets no rows ends up empty.
-        Without, the hours that occur in ``rows`` are.
+        Without, the hours that occur in ``rows`` are. Turn ``regroup`` off to save a shuffle
+        when the rows come from files that each hold one hour already.
         """
-        if hours is None:
-            overwrite_partitions(rows, self.root, HOUR)
-            return
-        witnesses = {hour: self.folder(hour).any_data_file() for hour in hours}
-        overwrite_partitions(rows.where(F.col(HOUR).isin(list(hours))), self.root, HOUR)
+        witnesses = {hour: self.folder(hour).any_data_file() for hour in hours or ()}
+        if hours is not None:
+            rows = rows.where(is_hour_in(hours))
+        overwrite_partitions(gathered_by_hour(rows, hours) if regroup else rows, self.root, HOUR)
         # Spark skips partitions without rows, so those still need their empty batch written.
         for hour, witness in witnesses.items():
             if not self._was_rewritten(hour, witness):

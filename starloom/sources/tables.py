@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from starloom.functions.hours import HOUR, check_hour
+from starloom.functions.hours import HOUR, check_hour, is_hour_in
 from starloom.sources.folders import Folder
-from starloom.sources.hour_folders import HourFolders, overwrite_partitions
+from starloom.sources.hour_folders import HourFolders, gathered_by_hour, overwrite_partitions
 from starloom.sources.inputs import with_text_hour
 from starloom.sources.names import sql_text
 from starloom.sources.schemas import conform, match_columns
@@ -56,8 +56,8 @@ class StoredTable(ABC):
         """Where the catalog has this table, after making sure that the entry is not another's."""
         if not self.spark.catalog.tableExists(self.name):
             return None
-        details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0])
-        location = details.get("location", "a view")
+        [(details,)] = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()
+        location = json.loads(details).get("location", "a view")
         if self.folder.path not in (location, location.rpartition("/")[0]):
             raise ValueError(f"the name {self.name} belongs to {location}, not {self.folder.path}")
         return location
@@ -159,20 +159,22 @@ class HourPartitionedTable(StoredTable):
 class HourlyTable(HourPartitionedTable):
     """A table in which every load replaces whole hours, so that a rerun doubles nothing."""
 
-    def load(self, rows: DataFrame, hours: Sequence[str] | None = None) -> None:
+    def load(
+        self, rows: DataFrame, hours: Sequence[str] | None = None, *, regroup: bool = True
+    ) -> None:
         """Replace ``hours``, even with no rows, or by default the hours that occur in ``rows``.
 
         The first load creates the table. New columns are added and read as null in other
         hours, and columns that the batch lacks become null. A changed type raises
-        ``SchemaConflict`` before anything is written.
+        ``SchemaConflict`` before anything is written. For ``regroup`` see ``HourFolders.replace``.
         """
         rows = self.conform(rows)
-        self.files.replace(rows, hours)
+        self.files.replace(rows, hours, regroup=regroup)
         self._register(rows.schema, map(_hour_spec, self.files.hours() if hours is None else hours))
 
     def extend(self, rows: DataFrame, hours: Sequence[str]) -> None:
         """Add rows to the given hours. Unlike ``load``, doing this twice stores them twice."""
-        rows = self.conform(rows).where(F.col(HOUR).isin(list(hours)))
+        rows = gathered_by_hour(self.conform(rows).where(is_hour_in(hours)), hours)
         # An attempt number of its own keeps the commit from adopting a crashed writer's files.
         writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").partitionBy(HOUR).parquet(self.folder.path)
@@ -194,13 +196,14 @@ class BatchedTable(HourPartitionedTable):
 
     partition_columns = (HOUR, BATCH)
 
-    def add(self, rows: DataFrame, batch_id: int, hours: Sequence[str]) -> None:
-        """Store the rows of one micro-batch, all of which belong to some of ``hours``."""
+    def add(self, rows: DataFrame, batch_id: int, hours: Sequence[str]) -> list[str]:
+        """Store a micro-batch whose rows all lie in ``hours``, and list the hours that got any."""
         rows = self.conform(rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")))
-        overwrite_partitions(rows, self.folder, *self.partition_columns)
+        overwrite_partitions(gathered_by_hour(rows, hours), self.folder, *self.partition_columns)
         batch = f"{BATCH}={batch_id:d}"
         written = [hour for hour in hours if (self.files.folder(hour) / batch).exists()]
         self._register(rows.schema, (f"{_hour_spec(hour)}, {batch}" for hour in written))
+        return written
 
     def _register_files(self) -> bool:
         hours = self.files.hours()

@@ -30,17 +30,21 @@ def arriving_files(
 
 
 def for_each_batch(
-    stream: DataFrame, warehouse: Warehouse, name: str, action: Callable[[DataFrame, int], None]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    action: Callable[[DataFrame, int], None],
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataStreamWriter:
-    """A writer that calls ``action`` with each micro-batch, cached, and its id.
+    """A writer that calls ``action`` with each micro-batch, prepared and cached, and its id.
 
     Progress is saved in the warehouse under ``name``. After a restart the last micro-batch may
     come again, with the same id and the same rows.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            action(batch, batch_id)
+        with cached(prepare(batch)) as rows:
+            action(rows, batch_id)
 
     writer = stream.writeStream.foreachBatch(on_batch)
     return writer.option("checkpointLocation", warehouse.progress(name).path)
@@ -55,7 +59,8 @@ class Replay:
     """A stored table that arrives again as files, unchanged, in a few deliveries.
 
     With ``in_order_of``, a timestamp column, the deliveries are consecutive spans of time.
-    Otherwise rows are spread over them by a hash, so that every hour comes in pieces.
+    Otherwise rows are spread over them by a hash, so that every hour comes in pieces. An empty
+    table arrives as one empty file.
     """
 
     def __init__(self, rows: DataFrame, in_order_of: str | None = None):
@@ -64,6 +69,8 @@ class Replay:
         delivery = _time_span(rows, in_order_of) if in_order_of else F.pmod(F.hash("*"), DELIVERIES)
         writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
         writer.parquet(self._waiting.path)
+        if not self._waiting.find("delivery=*"):
+            rows.limit(0).write.parquet((self._waiting / "delivery=0").path)
         self._inbox.create()
         self.stream = arriving_files(rows.sparkSession, self._inbox.path, rows.schema)
 

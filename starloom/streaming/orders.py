@@ -13,6 +13,7 @@ from starloom.execution import side_by_side
 from starloom.functions.hours import HOUR, first_hour_of_day, hour_key, interval_start
 from starloom.operators.frames import union_all
 from starloom.operators.orders import GOOD, TOTAL, parse_orders
+from starloom.operators.sizing import spread
 from starloom.operators.snapshots import at_hours
 from starloom.plans.ingest import quarantine_name
 from starloom.sources.warehouse import Warehouse
@@ -36,6 +37,13 @@ def window_totals(
     ``created_at``, or if it was received more than ``allowed_delay`` after it. Lateness is
     judged from the row alone, so the result does not depend on how rows fall into batches.
     """
+    judge = partial(_judge_documents, window_minutes=window_minutes, allowed_delay=allowed_delay)
+    add = partial(_add_documents, warehouse, table)
+    return for_each_batch(documents, warehouse, table, add, prepare=judge)
+
+
+def _judge_documents(batch: DataFrame, window_minutes: int, allowed_delay: timedelta) -> DataFrame:
+    """The documents with their window, or with the ``reason`` why they do not count."""
     created, received = F.col("created_at"), F.col("received_at")
     reason = (
         F.when(F.col("status") != GOOD, F.col("status"))
@@ -43,8 +51,8 @@ def window_totals(
         .when(received > created + F.lit(allowed_delay), "late")
     )
     counts = F.isnull("reason")
-    judged = (
-        parse_orders(documents)
+    return (
+        parse_orders(spread(batch))
         .withColumns({"reason": reason, "window_start": interval_start(created, window_minutes)})
         .withColumns(
             {
@@ -56,7 +64,6 @@ def window_totals(
         )
         .drop("entries", "status")
     )
-    return for_each_batch(judged, warehouse, table, partial(_add_documents, warehouse, table))
 
 
 def _add_documents(warehouse: Warehouse, table: str, judged: DataFrame, batch_id: int) -> None:

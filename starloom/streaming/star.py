@@ -12,10 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.execution import side_by_side
 from starloom.functions.columns import any_of, metric_columns, quoted
-from starloom.functions.hours import HOUR
+from starloom.functions.hours import HOUR, is_hour_in
 from starloom.operators.frames import stack
-from starloom.operators.snapshots import at_hours, gathered_by_hour, hours_in
-from starloom.operators.star import Dimension, star_join
+from starloom.operators.snapshots import at_hours, hours_in
+from starloom.operators.star import Dimension, star_join, weighted_join
 from starloom.operators.totals import combine_totals, key_name, totals
 from starloom.plans.config import StarConfig
 from starloom.plans.history import backfill_semantic
@@ -67,10 +67,10 @@ def add_to_totals(
     """
     hours = hours_in(facts)
     parts = warehouse.batched(f"{table}_parts")
-    own = totals(star_join(facts, dimensions, hours), [HOUR, *keys], count=True)
-    parts.add(gathered_by_hour(own), batch_id, hours)
-    summed = combine_totals(at_hours(parts.read(), hours).drop(BATCH), [HOUR, *map(key_name, keys)])
-    warehouse.hourly(table).load(gathered_by_hour(summed), hours)
+    own = totals(weighted_join(facts, dimensions, keys, hours), [HOUR, *keys], count=True)
+    changed = parts.add(own, batch_id, hours)
+    so_far = at_hours(parts.read(), changed).drop(BATCH)
+    warehouse.hourly(table).load(combine_totals(so_far, [HOUR, *map(key_name, keys)]), changed)
 
 
 def join_streams(warehouse: Warehouse, config: StarConfig, streams: Tables) -> DataStreamWriter:
@@ -109,7 +109,7 @@ def join_arrivals(
     tables = dict(zip(hours, side_by_side(warehouse.spark, store, hours)))
     touched = sorted(set().union(*hours.values()))
     reopened = sorted(set().union(*(hours[each.name] for each in config.dimensions)))
-    facts = tables[config.fact.name].where((F.col(BATCH) == batch_id) | F.col(HOUR).isin(reopened))
+    facts = tables[config.fact.name].where((F.col(BATCH) == batch_id) | is_hour_in(reopened))
     structs = {each.alias: F.col(each.alias) for each in config.dimensions}
     origins = [F.col(BATCH), *(struct[BATCH] for struct in structs.values())]
     completed = (

@@ -49,10 +49,11 @@ PAYLOADS = [
 ]
 
 RUN_KEYS = [None, "2024031002", "0001010100", "9999123123", "2024022900", "2023022900"]
-RUN_KEYS += ["0000010100", "2024030124", "202403010", "2024030100\n", " 2024030100", "", "../2024030"]
-RUN_KEYS += ["٢٠٢٤٠٣٠١٠٠", "+024030100"]
+RUN_KEYS += ["0000010100", "2024030124", "202403010", "2024030100\n", " 2024030100", ""]
+RUN_KEYS += ["../2024030", "٢٠٢٤٠٣٠١٠٠", "+024030100"]
 
-METRIC_TEXTS = [None, "1.5", " -2 ", "007", "", "NaN", "1,5", "2.5d", "1e3", "3.", ".5", "4\n", "\t4"]
+METRIC_TEXTS = [None, "1.5", " -2 ", "007", "", "NaN", "1,5", "2.5d", "1e3"]
+METRIC_TEXTS += ["3.", ".5", "4\n", "\t4"]
 
 _TYPES = {"id": "int64", "code": "string", "metric": "float64", "partition_time": "string"}
 
@@ -105,9 +106,10 @@ def _reruns(rng: random.Random, facts: pa.Table) -> tuple[pa.Table, pa.Table]:
     rng.shuffle(rows)
     ids, hours, completed = zip(*log)
     started = [datetime(2024, 3, 11)] * len(log)
+    names = ["rerun_id", "partition_time", "started_at", "completed"]
     return (
         pa.Table.from_pylist(rows, facts.schema.append(pa.field("rerun_id", "int64"))),
-        pa.table({"rerun_id": ids, "partition_time": hours, "started_at": started, "completed": completed}),
+        pa.table(dict(zip(names, (ids, hours, started, completed)))),
     )
 
 

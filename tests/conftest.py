@@ -6,6 +6,7 @@ import os
 import uuid
 from collections.abc import Iterator
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -17,10 +18,13 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A local session. Its zone has daylight saving, to show that no result depends on it."""
+    """A local session that retries a failed task once, as a cluster would.
+
+    Its zone has daylight saving, to show that no result depends on it.
+    """
     session = build_session(
         "starloom-tests",
-        master="local[*]",
+        master="local[*,2]",
         settings={
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
@@ -54,6 +58,17 @@ def awkward_tables(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def facts_only(tmp_path_factory) -> str:
+    """A folder in which every table but the facts is empty."""
+    folder = tmp_path_factory.mktemp("facts_only")
+    write_awkward_tables(folder)
+    for path in folder.iterdir():
+        if path.stem != "fact_table":
+            pq.write_table(pq.read_schema(path).empty_table(), path)
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     """An empty warehouse in a folder that the caller names, as in production."""

@@ -34,7 +34,8 @@ def test_equal_values_are_never_outliers(spark):
 def test_backfitting_removes_the_effect_of_the_company_a_member_keeps(spark):
     """The metric depends on ``b`` alone, but the first ``a`` mostly occurs with the first ``b``."""
     pairs = [(1, 1)] * 3 + [(1, 2), (2, 1)] + [(2, 2)] * 3
-    rows = frame(spark, "a int, b int, m double", *((a, b, 10.0 * b) for a, b in pairs), (None, 1, 9.0))
+    cells = [(a, b, 10.0 * b) for a, b in pairs]
+    rows = frame(spark, "a int, b int, m double", *cells, (None, 1, 9.0))
     means = {row[:2]: row[3] for row in adjusted_means(rows, ["a", "b"], "m", sweeps=6).collect()}
     assert means == pytest.approx({(1, 1): 15, (1, 2): 15, (2, 1): 10, (2, 2): 20}, abs=0.01)
 
@@ -75,6 +76,7 @@ def test_no_rows_give_no_model(spark):
     assert clipped_limits(rows, "code", ["x"]).isEmpty()
     assert adjusted_means(rows, ["a"], "x", sweeps=1).isEmpty()
     assert segment(rows, ["x", "y"], 3, "x").isEmpty()
-    assert_rows(least_squares(rows, "y", ["x"]), [("intercept", None, 0, None), ("x", None, 0, None)])
+    fit = least_squares(rows, "y", ["x"])
+    assert_rows(fit, [("intercept", None, 0, None), ("x", None, 0, None)])
     prediction = fit_code_model(rows, "code", ["x"]).prediction()
     assert_rows(frame(spark, "x double", (1.0,)).select(prediction), [(None,)])

@@ -86,7 +86,8 @@ def test_row_changes_count_copies(spark):
     columns = "id bigint, code1 string, partition_time string"
     before = [(1, None), (2, "a"), (2, "a"), (2, "b"), (3, "gone")]
     after = [(1, None), (2, "a"), (2, "b"), (2, "b"), (4, "new")]
-    first = frame(spark, columns, *((*row, FIRST) for row in before), (1, "x", SECOND), (1, "x", THIRD))
+    other_hours = [(1, "x", SECOND), (1, "x", THIRD)]
+    first = frame(spark, columns, *((*row, FIRST) for row in before), *other_hours)
     reruns = frame(spark, f"{columns}, rerun_id bigint", *((*row, FIRST, 7) for row in after))
     assert_rows(
         row_changes(first, reruns, {FIRST: 7, SECOND: 8}),

@@ -47,7 +47,8 @@ def assert_agrees_with_python(spark, payloads):
 
 
 def test_tricky_payloads(spark):
-    imitations = ['{},{"end":1}]', '{},{"end":1}', '{"end":1}', '{}]', '1,{"\\u0065nd":1}]', "{},{}"]
+    imitations = ['{},{"end":1}]', '{},{"end":1}', '{"end":1}', "{}]"]
+    imitations += ['1,{"\\u0065nd":1}]', "{},{}"]
     numbers = ["01", "+1", "1.", ".5", "1e", "--1", "1 2", "-0", "1E+2", "1e-400", "9" * 30]
     numbers += ["1e400", "-1e400", "Infinity", '"NaN"', '"Infinity"', "0x10", "1_0", "1d", "٣"]
     others = ['{"a\nb":1}', '{"a\\qb":1}', "{a:1}", '{"a":1}\f', '﻿{"a":1}', '{"a":1/**/}']
@@ -88,8 +89,9 @@ def test_a_very_long_document_is_read_to_its_end(spark):
     entries = ", ".join(f'"{place % 60_000}": {place}' for place in range(100_000))
     payloads = [f"{{{entries}}}", f'{{"\\u0030": null, {entries}}}', f"{{{entries}}} x"]
     total = math.fsum(range(40_000, 100_000))
+    parsed = parse_orders(documents(spark, payloads))
     assert_rows(
-        parse_orders(documents(spark, payloads)).select("status", "order_count", "total_order_value"),
+        parsed.select("status", "order_count", "total_order_value"),
         [("good", 60_000, total), ("good", 60_000, total), ("malformed", None, None)],
     )
 

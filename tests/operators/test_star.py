@@ -2,15 +2,24 @@
 
 import pytest
 
-from starloom.operators.audits import orphan_keys, readiness, reconcile_join, repeated_members
+from starloom.operators.audits import (
+    batch_sizes,
+    orphan_keys,
+    readiness,
+    reconcile_join,
+    reconcile_totals,
+    repeated_members,
+)
 from starloom.operators.star import (
     Dimension,
     deduplicated_join,
     fallback_join,
     flatten,
+    last_known_join,
     numbered,
     snapshot_join,
     star_join,
+    weighted_join,
     whole_table_join,
 )
 from starloom.operators.totals import counts, cube_totals, top_totals, totals, totals_trend
@@ -78,7 +87,8 @@ def test_all_hours_at_once_equal_the_hours_one_by_one(facts, dimensions, wide):
 def test_one_table_can_serve_as_two_dimensions(facts, dimensions):
     members = dimensions[0].rows
     both = star_join(facts, [Dimension(members, "id_1", "to"), Dimension(members, "id_2", "via")])
-    assert_rows(both.where("id IN (2, 7)").select("to.code1", "via.code1"), [("y", "x"), ("z", "z")])
+    codes = both.where("id IN (2, 7)").select("to.code1", "via.code1")
+    assert_rows(codes, [("y", "x"), ("z", "z")])
 
 
 def test_whole_table_join_takes_the_callers_names_and_ignores_hours(spark, facts):
@@ -102,6 +112,32 @@ def test_fallback_takes_a_whole_earlier_snapshot_and_never_a_later_one(facts, di
     )
 
 
+def test_a_missing_member_comes_from_where_it_was_last_seen(facts, dimensions):
+    wide = last_known_join(facts, dimensions)
+    assert ids(wide) == [1, 1, 2, 5, 5, 6, 7, 8]
+    assert_rows(
+        wide.where("id > 6").select("id", "dim_1.last_seen", "dim_1.code1", "dim_2.code1"),
+        [(7, SECOND, "z", "m"), (8, FIRST, "y", "m")],
+    )
+
+
+@pytest.mark.parametrize("keys", [[], ["code1"], ["DIM_2.Code1"], ["dim_1.code1", "dim_2"]])
+def test_a_weighted_join_gives_the_totals_of_the_plain_one(facts, dimensions, keys):
+    metrics = ["metric_1", "dim_1.metric_1"]
+    weighted = weighted_join(facts, dimensions, keys + metrics)
+    plain = star_join(facts, dimensions)
+    assert_rows(*(totals(wide, keys, metrics, count=True) for wide in (weighted, plain)))
+
+
+def test_copies_of_a_member_are_counted_and_not_paired_with_its_facts(spark):
+    size = 1_000_000
+    copies = spark.range(size).selectExpr(
+        "7 AS id", "7 AS id_1", "'hot' AS code1", "0.5d AS metric_1", f"'{FIRST}' partition_time"
+    )
+    wide = weighted_join(copies, numbered(copies), ["dim_1.code1"])
+    assert_rows(totals(wide, ["dim_1.code1"], count=True), [("hot", size**2, size**2 / 2)])
+
+
 def test_deduplicated_join_counts_each_fact_once(facts, dimensions):
     assert_rows(
         deduplicated_join(facts, dimensions).select("id", "dim_2.code1"),
@@ -190,3 +226,25 @@ def test_readiness_lists_the_hours_that_no_table_has(facts, dimensions):
         SECOND: "incomplete",
         THIRD: "incomplete",
     }
+
+
+def test_one_odd_batch_is_flagged_and_does_not_taint_the_next(spark):
+    sizes = [6, 6, 6, 1, 6, 9, 10]
+    hours = [(f"202403010{place}",) for place, size in enumerate(sizes) for _ in range(size)]
+    report = batch_sizes({"shops": frame(spark, "partition_time string", *hours)})
+    rows = sorted(report.collect())
+    assert [row.usual_rows for row in rows] == [None, 6, 6, 6, 6, 6, 6]
+    assert [row.alert for row in rows] == [None, None, None, "short", None, None, "swollen"]
+
+
+def test_totals_from_other_rows_do_not_agree_with_the_wide_table(wide):
+    tables = {
+        "current": totals(wide, ["code1"]),
+        "stale": totals(wide.where("id > 1"), ["code1"]),
+        "empty": totals(wide.limit(0), ["code1"]),
+        "counts only": counts(wide, ["code1"]),
+    }
+    assert_rows(
+        reconcile_totals(wide, tables).select("semantic_table", "table_total", "agrees"),
+        [("current", 170.0, True), ("stale", 150.0, False), ("empty", None, False)],
+    )

@@ -53,7 +53,8 @@ def test_an_hour_built_again_replaces_only_itself(spark, warehouse, tables):
 
 
 def test_a_refresh_rewrites_only_hours_with_a_new_winner(spark, warehouse, tables):
-    table, dimensions, keys = warehouse.hourly("totals"), dimensions_of(CONFIG, tables), ["shop.code1"]
+    table, keys = warehouse.hourly("totals"), ["shop.code1"]
+    dimensions = dimensions_of(CONFIG, tables)
     store_hourly_totals(table, tables["sales"], dimensions, keys, BOTH)
     untouched = data_files(table.files.folder(SECOND))
     reruns = frame(spark, f"{SALE}, rerun_id bigint", (1, 1, 7.0, FIRST, 1), (1, 2, 8.0, FIRST, 2))

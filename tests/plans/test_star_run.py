@@ -35,7 +35,7 @@ def test_running_again_changes_nothing(warehouse, tables, by_shop):
     assert warehouse.landing.table("sales").read().count() == 2
 
 
-def test_a_correction_of_an_old_hour_wins_and_brings_its_new_metric(spark, warehouse, tables, by_shop):
+def test_a_corrected_old_hour_wins_and_brings_its_new_metric(spark, warehouse, tables, by_shop):
     run_hour(warehouse, CONFIG, SECOND, tables)
     assert_rows(by_shop.read(), [("new", 40.0)])
     corrected = frame(spark, "id bigint, id_1 bigint, metric_2 double", (1, 1, 5.0))
@@ -97,8 +97,8 @@ def test_a_generated_run_has_one_grand_total_in_every_table(spark):
 
 class TestTransforms:
     def test_a_query_needs_no_input_table(self, warehouse):
-        stored = transform_to_table(warehouse.replaced("probe"), query="SELECT 1 AS id, 'A' AS code")
-        assert_rows(stored, [(1, "A")])
+        query = "SELECT 1 AS id, 'A' AS code"
+        assert_rows(transform_to_table(warehouse.replaced("probe"), query=query), [(1, "A")])
 
     def test_the_file_wins_and_parameters_are_bound(self, warehouse, tables, tmp_path):
         warehouse.hourly("sales").load(tables["sales"])

@@ -12,7 +12,7 @@ from starloom.plans.reports import report_orders, split_by_days
 from starloom.plans.retention import expire_hours, folders_to_delete
 from starloom.plans.upserts import merge_members, merge_orders
 from tests.compare import assert_rows
-from tests.helpers import FIRST, SECOND, THIRD, data_files, failing, frame
+from tests.helpers import FIRST, SECOND, data_files, failing, frame
 from tests.shop import SALE, shop_tables
 
 DOCUMENT = "doc_id bigint, received_at timestamp_ntz, payload string"
@@ -101,7 +101,7 @@ class TestMerges:
     ]
 
     def merge(self, table, day):
-        merge_orders(table, frame(table.spark, DOCUMENT, self.DAYS[day]), day)
+        merge_orders(table, frame(table.spark, DOCUMENT, self.DAYS[day]))
 
     def test_a_merge_leaves_partitions_without_its_orders_alone(self, warehouse):
         table = warehouse.hourly("amounts")
@@ -127,7 +127,7 @@ class TestMerges:
             "id AS doc_id", "timestamp_ntz '2024-03-05' AS received_at", """'{"a": 9}' AS payload"""
         )
         with pytest.raises(PySparkException, match="made-up fault"):
-            merge_orders(table, documents, THIRD)
+            merge_orders(table, documents)
         assert_rows(table.read(), before)
 
     def test_a_failed_member_merge_leaves_the_table(self, spark, warehouse):
@@ -140,7 +140,11 @@ class TestMerges:
 
 class TestReports:
     # The second payload is cut off on purpose.
-    ROWS = [(1, datetime(2024, 3, 1), '{"a": 1.5}'), (2, datetime(2024, 3, 2), '{"a": 1'), (3, None, None)]
+    ROWS = [
+        (1, datetime(2024, 3, 1), '{"a": 1.5}'),
+        (2, datetime(2024, 3, 2), '{"a": 1'),
+        (3, None, None),
+    ]
 
     def test_the_total_is_printed_and_bad_documents_are_kept(self, spark, warehouse, capsys):
         report_orders(warehouse, "report", frame(spark, DOCUMENT, *self.ROWS))

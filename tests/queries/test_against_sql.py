@@ -17,7 +17,7 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
+@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "facts_only"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_result_equals_the_statement(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)

@@ -64,7 +64,8 @@ def test_segments_are_settled_and_beat_a_cut_by_one_metric(spark, data_dir):
     segmented = models.member_segments(spark, data_dir)
     with connect(data_dir) as database:
         profiles = f"SELECT id_1, count(*), avg(COLUMNS('metric_')) FROM {USABLE} GROUP BY id_1"
-        assert_rows(segmented.drop("segment"), database.sql(f"{profiles} HAVING id_1 NOT NULL").fetchall())
+        expected = database.sql(f"{profiles} HAVING id_1 NOT NULL").fetchall()
+    assert_rows(segmented.drop("segment"), expected)
     members = segmented.toArrow().to_pandas().sort_values("mean_metric_3")
     points, labels = members.filter(like="mean_").to_numpy(), members.segment.to_numpy()
     assert set(labels) == set(range(5))

@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from starloom.sources.folders import Folder, ScratchFolder, staged
+from starloom.sources.folders import Folder, ScratchFolder, staged, staging
 from starloom.sources.inputs import read_table
 from tests.compare import assert_rows
 from tests.helpers import frame, local_path
@@ -14,6 +14,14 @@ def test_staged_rows_lie_in_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in rows.inputFiles())
 
 
+def test_staging_removes_its_files_even_after_a_failure(spark):
+    with pytest.raises(RuntimeError), staging(spark.range(3)) as rows:
+        files = [Folder(spark, path) for path in rows.inputFiles()]
+        assert files and all(file.exists() for file in files)
+        raise RuntimeError
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf=SimpleNamespace(get=lambda setting, default: default),

@@ -58,7 +58,8 @@ def test_draws_are_independent(table):
 
 def test_values_do_not_depend_on_partitioning(spark):
     row_id = F.col("id")
-    draws = random_key(row_id, "a", 1, 9), random_code(row_id, "b"), random_metric(row_id, "c", 0, 1)
+    draws = [random_key(row_id, "a", 1, 9), random_code(row_id, "b")]
+    draws.append(random_metric(row_id, "c", 0, 1))
     assert_rows(*(spark.range(200, numPartitions=tasks).select(*draws) for tasks in (1, 7)))
 
 
@@ -73,6 +74,14 @@ def test_ranges_and_code_length_can_be_chosen(spark):
     assert_rows(rows.distinct(), [(-1, 3, 5.0), (0, 3, 5.0)])
 
 
+def test_a_key_can_have_a_range_of_its_own(spark):
+    rows = generate_table(spark, TableShape(500, keys=2, key_ranges={"id_2": (40, 42)}))
+    bounds = (bound(key) for key in ("id_1", "id_2") for bound in (F.min, F.max))
+    assert_rows(rows.agg(*bounds), [(1, 10, 40, 42)])
+    with pytest.raises(ValueError, match="id_3"):
+        TableShape(keys=2, key_ranges={"id_3": (1, 2)})
+
+
 def test_no_rows_are_allowed_but_negative_counts_are_not(spark):
     assert generate_table(spark, TableShape(rows=0)).isEmpty()
     with pytest.raises(ValueError, match="metrics"):

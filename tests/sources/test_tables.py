@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -108,9 +109,21 @@ class TestHourlyTable:
             table.load(batch.withColumn("partition_time", F.lit(SECOND)), [SECOND])
         assert_rows(table.read(), ROWS)
 
-    def test_reattaching_restores_all_hours_and_columns_from_the_files(self, spark, warehouse, table):
+    @pytest.mark.parametrize("write", ["load", "extend"])
+    def test_tasks_that_die_and_run_again_double_nothing(self, spark, table, write):
+        def die_at_first(batches):
+            yield from batches
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("made-up loss of an executor")
+
+        batch = spark.range(6, numPartitions=2).mapInArrow(die_at_first, "id bigint")
+        getattr(table, write)(batch.withColumn("partition_time", F.lit(THIRD)), [THIRD])
+        assert_rows(table.read(), ROWS + [(place, None, THIRD) for place in range(6)])
+
+    def test_reattaching_restores_all_hours_and_columns(self, spark, warehouse, table):
         table.load(frame(spark, "added int, partition_time string", (3, "0999010100")))
-        schema, stored, files = table.read().schema, table.read().collect(), data_files(table.folder)
+        schema, stored = table.read().schema, table.read().collect()
+        files = data_files(table.folder)
         spark.sql(f"DROP DATABASE {warehouse.dataset} CASCADE")
 
         assert Warehouse(spark, warehouse.root.path, warehouse.dataset).attach() == [table.name]
@@ -145,7 +158,7 @@ class TestReplacedTable:
         assert_rows(table.read(), [(3,)])
         assert len(data_files(table.folder)) == 2
 
-    def test_failed_replacements_leave_the_last_result_even_across_a_restart(self, spark, warehouse):
+    def test_failed_replacements_leave_the_last_result_across_a_restart(self, spark, warehouse):
         table = warehouse.replaced("result")
         table.replace(spark.range(5))
         table.replace(spark.range(1))
@@ -178,7 +191,7 @@ class TestWarehouse:
             odd.replaced("result").replace(odd.hourly("facts").read())
         assert_rows(odd.replaced("result").read(), ROWS)
 
-    def test_a_name_taken_by_another_folder_is_refused(self, spark, tmp_path, warehouse, table, rows):
+    def test_a_name_taken_elsewhere_is_refused(self, spark, tmp_path, warehouse, table, rows):
         elsewhere = Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.dataset)
         with pytest.raises(ValueError, match="belongs to"):
             elsewhere.hourly("facts").load(rows)

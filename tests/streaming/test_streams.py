@@ -111,7 +111,7 @@ def test_reruns_replace_extend_or_are_ignored(spark, warehouse, inbox, crash_and
     assert data_files(table.files.folder(SECOND)) == untouched
 
 
-def test_running_totals_take_late_facts_and_new_snapshots(spark, warehouse, inbox, crash_and_resume):
+def test_totals_take_late_facts_and_new_snapshots(spark, warehouse, inbox, crash_and_resume):
     sales, shops = inbox("sales", SALE), warehouse.hourly("shops")
     shops.load(shop_tables(spark)["shops"], [FIRST])
 
@@ -148,7 +148,9 @@ def test_a_wide_row_appears_once_its_last_part_has_arrived(warehouse, inbox, cra
     shops.put((1, "repeat", FIRST))
     sales.put((4, 1, 1.0, FIRST))
     crash_and_resume(writer)
-    assert_rows(stored(), [(1, "late"), (1, "repeat"), (3, "other hour"), (4, "late"), (4, "repeat")])
+    assert_rows(
+        stored(), [(1, "late"), (1, "repeat"), (3, "other hour"), (4, "late"), (4, "repeat")]
+    )
 
 
 def test_order_totals_count_redeliveries_once(warehouse, inbox, crash_and_resume):
@@ -179,7 +181,8 @@ def test_order_totals_count_redeliveries_once(warehouse, inbox, crash_and_resume
 
 def test_each_branch_has_an_output_of_its_own(spark, warehouse, inbox):
     runs = inbox("runs", "run_id bigint, logical_date timestamp_ntz")
-    days = frame(spark, "day_name string, is_weekday boolean, activity string", ("friday", True, "a b"))
+    columns = "day_name string, is_weekday boolean, activity string"
+    days = frame(spark, columns, ("friday", True, "a b"))
     runs.put((1, datetime(2024, 3, 1)), (2, datetime(2024, 3, 2)), (3, None))
     drain(route_to_branches(warehouse, "routed", runs.stream, days))
     table = warehouse.sink("routed")

@@ -50,6 +50,15 @@ def test_run_correct_resume_and_query(shop, tmp_path):
     assert_rows(warehouse.replaced("scaled").read(), [(10.0,)])
 
 
+def test_check_finds_totals_that_a_stopped_run_left_behind(shop, tmp_path, capsys):
+    command, warehouse = shop
+    assert command("run", "--hour", FIRST, "--data", tmp_path) == command("check") == 0
+    wide = warehouse.replaced("wide_table")
+    wide.replace(wide.read().where("id = 1"))
+    assert command("check") == 1
+    assert "by_shop" in capsys.readouterr().err
+
+
 def test_ingest_backfill_watch_and_expire(shop, tmp_path, capsys):
     command, warehouse = shop
     assert command("ingest", "--data", tmp_path) == 0

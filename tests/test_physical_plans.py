@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from starloom.operators.audits import reconcile_join
 from starloom.operators.orders import parse_orders
+from starloom.operators.sizing import spread
 from starloom.operators.star import (
     deduplicated_join,
     fallback_join,
+    last_known_join,
     numbered,
     snapshot_join,
     star_join,
+    weighted_join,
 )
 from starloom.operators.totals import totals
 from starloom.operators.validation import judge_facts
@@ -20,7 +23,7 @@ from starloom.plans.star_run import dimensions_of, stored_tables
 from starloom.queries.catalogue import all_queries
 from starloom.sources.folders import staged
 from starloom.sources.inputs import read_table
-from tests.helpers import FIRST, final_plan, settings
+from tests.helpers import FIRST, SECOND, data_files, final_plan, settings
 from tests.shop import CONFIG, shop_tables
 
 QUERIES = all_queries()
@@ -87,6 +90,20 @@ def test_a_filter_on_the_status_does_not_parse_documents_again(spark, sample_tab
     assert final_plan(filtered).count("RLIKE") == final_plan(parsed).count("RLIKE") == 1
 
 
+def test_a_counted_dimension_is_broadcast_only_within_the_limit(spark, sample_tables):
+    assert final_plan(QUERIES["star_totals_cube"](spark, sample_tables)).count("BuildRight") == 3
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        assert "Broadcast" not in final_plan(QUERIES["star_totals_cube"](spark, sample_tables))
+
+
+def test_an_input_is_spread_only_if_it_is_neither_tiny_nor_large(spark):
+    modest = staged(spark.range(400_000, numPartitions=1).select(F.xxhash64("id").alias("value")))
+    plan = final_plan(spread(modest).where(f"value < {-9 * 10**18}"))
+    assert shuffles(plan) == 1 and "LessThan(value," in plan
+    for rows in (spark.range(9), spark.range(10**13)):
+        assert spread(rows) is rows
+
+
 class TestHotKeys:
     """With nothing small enough to broadcast, and a third of the facts on one key."""
 
@@ -119,16 +136,30 @@ class TestHotKeys:
         [
             star_join,
             fallback_join,
+            last_known_join,
             deduplicated_join,
+            lambda *star: weighted_join(*star, []),
             lambda *star: snapshot_join(*star, FIRST),
             lambda *star: star_join(*star, keep_unmatched=True),
         ],
-        ids=["all hours", "fallback", "deduplicated", "one hour", "keep unmatched"],
+        ids=["plain", "fallback", "last known", "deduplicated", "weighted", "one hour", "outer"],
     )
     def test_every_join_of_a_star_splits_the_hot_key(self, star, join):
         plan = final_plan(join(*star).agg(F.sum("metric_1"), F.max("dim_1"), F.max("dim_2")))
         assert plan.count("skew=true") == 2
 
+    def test_the_hot_key_is_still_seen_among_thousands_of_partitions(self, spark, star):
+        facts, dimensions = star
+        with settings(spark, {"spark.sql.shuffle.partitions": "2048"}):
+            assert "skew=true" in final_plan(star_join(facts, dimensions[:1]).groupBy().sum())
+
+    def test_a_load_splits_a_hot_hour_and_gathers_a_scattered_one(self, star, warehouse):
+        hour = F.when(F.col("id") % 500 == 1, SECOND).otherwise(FIRST)
+        table = warehouse.hourly("facts")
+        table.load(star[0].withColumn("partition_time", hour))
+        assert len(data_files(table.files.folder(FIRST))) > 1
+        assert len(data_files(table.files.folder(SECOND))) == 1
+
     def test_reconciliation_splits_the_hot_key(self, star):
         assert final_plan(reconcile_join(*star, "metric_1")).count("skew=true") == 2
 
