@@ -21,7 +21,13 @@ from starloom.plans.history import backfill_semantic, backfill_wide
 from starloom.plans.ingest import ingest, ingest_reruns
 from starloom.plans.reports import report_orders
 from starloom.plans.retention import expire_hours, folders_to_delete
-from starloom.plans.star_run import check_semantic_tables, resume_hour, run_star_job, stored_tables
+from starloom.plans.star_run import (
+    check_semantic_tables,
+    resume_hour,
+    run_hour,
+    source_batches,
+    stored_tables,
+)
 from starloom.plans.transforms import transform_to_table
 from starloom.queries.catalogue import all_queries
 from starloom.session import build_session
@@ -42,7 +48,7 @@ def _session() -> SparkSession:
 
 def _open(args: Namespace) -> tuple[Warehouse, StarConfig]:
     config = load_config(args.config)
-    return Warehouse(_session(), args.root, config.dataset), config
+    return Warehouse(_session(), args.root, config.dataset, args.landing), config
 
 
 def _in_range(hours: Sequence[str], args: Namespace) -> list[str]:
@@ -51,7 +57,9 @@ def _in_range(hours: Sequence[str], args: Namespace) -> list[str]:
 
 def _run(args: Namespace) -> None:
     """Run the star job for one hour."""
-    run_star_job(_session(), args.config, args.hour, data_dir=args.data, root=args.root)
+    warehouse, config = _open(args)
+    batches = source_batches(warehouse.spark, config, args.hour, args.data)
+    run_hour(warehouse, config, args.hour, batches)
 
 
 def _resume(args: Namespace) -> None:
@@ -187,6 +195,8 @@ def _parser() -> ArgumentParser:
         command.set_defaults(action=action)
         for option in options:
             command.add_argument(f"--{option}", **shared[option])
+        if "config" in options:
+            command.add_argument("--landing", help="the landing zone, if not inside the warehouse")
         return command
 
     run = add(_run, "config", "root", "hour")

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 HOUR = "partition_time"
 """Name of the column, and of the folder level, that holds the run key."""
 
+EARLIEST_HOUR = "0001010100"
+
 _KEY_PATTERN = "(?!0000)[0-9]{10}"
 _MINUTES_PER_DAY = 24 * 60
 

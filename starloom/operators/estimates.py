@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import finite, weighted_count, weighted_sum
+from starloom.execution import side_by_side
+from starloom.functions.columns import WEIGHT, finite, metric_columns, weighted_count, weighted_sum
 from starloom.functions.draws import random_fraction
 from starloom.functions.hours import HOUR
+from starloom.operators.sizing import expected_tasks
+from starloom.operators.star import Dimension, most_copies, star_join, weighted_join
 from starloom.operators.totals import ROW_COUNT, key_name
 
 # 2**14 registers: 16 kB per sketch and a standard error of about 0.8%.
 _SKETCH_PRECISION = 14
 
+_TASKS_PER_MERGE = 1_000
+_FEW_COPIES = 64
+
+
+def _task_group() -> Column:
+    """A further grouping key under which a hot group's sketches are first merged in many tasks."""
+    return F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)
+
 
 def hourly_sketches(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per hour, the row count and a HyperLogLog ``sketch_<column>`` of each column's values."""
@@ -24,7 +36,14 @@ def hourly_sketches(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         value = F.when(F.col(name).isNotNull(), F.xxhash64(name))
         return F.hll_sketch_agg(value, _SKETCH_PRECISION).alias(f"sketch_{name}")
 
-    return rows.groupBy(HOUR).agg(F.count("*").alias(ROW_COUNT), *map(sketch, columns))
+    merged = (F.hll_union_agg(f"sketch_{name}").alias(f"sketch_{name}") for name in columns)
+    return (
+        rows.select(HOUR, *columns, _task_group().alias("_tasks"))
+        .groupBy(HOUR, "_tasks")
+        .agg(F.count("*").alias(ROW_COUNT), *map(sketch, columns))
+        .groupBy(HOUR)
+        .agg(F.sum(ROW_COUNT).alias(ROW_COUNT), *merged)
+    )
 
 
 def distinct_by_period(sketches: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -45,39 +64,74 @@ def distinct_by_period(sketches: DataFrame, columns: Sequence[str]) -> DataFrame
     )
 
 
+def star_quantiles(facts: DataFrame, dimensions: Sequence[Dimension], key: str) -> DataFrame:
+    """``metric_quantiles`` of all fact metrics over a star's wide rows, by the cheapest safe way.
+
+    The plain join needs one shuffle. The weighted way takes over where too many tasks' sketches
+    would meet in one, or where a member has so many copies that the join could blow up.
+    """
+    is_safe = (
+        expected_tasks(facts) <= _TASKS_PER_MERGE
+        and math.prod(side_by_side(facts.sparkSession, most_copies, dimensions)) <= _FEW_COPIES
+    )
+    wide = star_join(facts, dimensions) if is_safe else weighted_join(facts, dimensions, [key])
+    return metric_quantiles(wide, key, metric_columns(facts))
+
+
 def metric_quantiles(
     wide: DataFrame,
     key: str,
     metrics: Sequence[str],
     percentiles: Sequence[int] = (50, 90, 99),
-    accuracy: int = 5_000,
+    sketch_size: int = 8_000,
 ) -> DataFrame:
     """Per group and metric, the number of finite values and their ``p<percentile>`` estimates.
 
-    Each estimate is one of the values, and its rank is off by at most ``1 / accuracy``. All
-    metrics are summarised side by side, and only the summaries are shuffled and unpivoted.
+    Each estimate is one of the values. It comes from a KLL sketch, which at the default size is
+    off by less than 0.04% in rank, 99 times in 100. All metrics are sketched side by side, and
+    only the sketches are shuffled and unpivoted. Rows of a ``weighted_join`` are first sketched
+    per weight and group of tasks, and a second shuffle merges those sketches.
     """
-    fractions = [percentile / 100 for percentile in percentiles]
-
-    def summary(metric: str) -> Column:
-        value = finite(F.col(metric))
-        return F.struct(
-            F.lit(metric).alias("metric"),
-            F.count(value).alias("value_count"),
-            F.percentile_approx(value, fractions, accuracy).alias("estimates"),
-        )
-
-    name = key_name(key)
+    name, is_weighted = key_name(key), WEIGHT in wide.columns
+    groups = {name: F.col(key)}
+    if is_weighted:
+        groups |= {WEIGHT: F.col(WEIGHT), "_tasks": _task_group()}
+
+    def sketch(metric: str) -> Column:
+        value = finite(F.col(metric).cast("double"))
+        return F.kll_sketch_agg_double(value, sketch_size).alias(metric)
+
+    sketches = (
+        wide.select(*metrics, *(column.alias(alias) for alias, column in groups.items()))
+        .groupBy(*groups)
+        .agg(*map(sketch, metrics))
+        .unpivot(list(groups), list(metrics), "metric", "sketch")
+    )
+    if is_weighted:
+        merged = F.kll_merge_agg_double(_repeated(F.col("sketch")), sketch_size)
+        sketches = sketches.groupBy(name, "metric").agg(merged.alias("sketch"))
+    size = F.kll_sketch_get_n_double("sketch")
+    fractions = F.lit([percentile / 100 for percentile in percentiles])
+    estimates = F.kll_sketch_get_quantile_double("sketch", fractions)
     return (
-        wide.groupBy(F.col(key).alias(name))
-        .agg(F.array(*map(summary, metrics)).alias("summaries"))
-        .select(name, F.inline("summaries"))
-        .where(F.col("value_count") > 0)
+        sketches.where(size > 0)
+        .select(name, "metric", size.alias("value_count"), estimates.alias("estimates"))
         .withColumns({f"p{p}": F.col("estimates")[at] for at, p in enumerate(percentiles)})
         .drop("estimates")
     )
 
 
+def _repeated(sketch: Column) -> Column:
+    """A sketch with each value ``WEIGHT`` times, by doubling it once per binary digit."""
+
+    def next_digit(so_far: Column, digit: Column) -> Column:
+        doubled = F.kll_sketch_merge_double(so_far, so_far)
+        return F.when(digit == "1", F.kll_sketch_merge_double(doubled, sketch)).otherwise(doubled)
+
+    later_digits = F.regexp_extract_all(F.substr(F.bin(WEIGHT), F.lit(2)), F.lit("(.)"))
+    return F.aggregate(later_digits, sketch, next_digit)
+
+
 def hot_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """The non-null values, as text, that fill at least ``share`` of all rows of a column.
 

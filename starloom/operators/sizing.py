@@ -19,15 +19,21 @@ def expected_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def expected_tasks(scan: DataFrame) -> int:
+    """About how many tasks it takes to read an input, at one row group each."""
+    return expected_bytes(scan) // _ROW_GROUP_BYTES + 1
+
+
+def spread(scan: DataFrame, *together: str) -> DataFrame:
     """Share a modest input among all cores, ahead of work that costs far more than reading it.
 
     A Parquet row group is read by one task, so such a table may keep just one core busy. An
-    input with room for a row group per core is left as it is, and never shuffled.
+    input with room for a row group per core is left as it is, and never shuffled. Naming a
+    later grouping key in ``together`` lets each task combine more; a hot key is still split.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     is_modest = _WORTH_SPREADING_BYTES <= expected_bytes(scan) < cores * _ROW_GROUP_BYTES
-    return scan.hint("rebalance") if is_modest else scan
+    return scan.hint("rebalance", *together) if is_modest else scan
 
 
 def as_lookup(rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -12,20 +12,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.hours import HOUR, is_hour_in
+from starloom.functions.hours import EARLIEST_HOUR, HOUR, check_hour, is_hour_in
 
 
 def hours_in(rows: DataFrame) -> list[str]:
-    """The hours that have rows, in order."""
-    return sorted(row[HOUR] for row in rows.select(HOUR).distinct().collect())
+    """The hours that have rows, in order; ``ValueError`` if a run key is not a real hour."""
+    return sorted(check_hour(row[HOUR]) for row in rows.select(HOUR).distinct().collect())
 
 
 def latest_hour(rows: DataFrame) -> str:
-    """The greatest hour that has rows."""
-    hour = rows.agg(F.max(HOUR)).first()[0]
-    if hour is None:
-        raise ValueError("the table has no rows, and so no latest hour")
-    return hour
+    """The greatest hour that has rows. An empty table gives ``EARLIEST_HOUR``."""
+    return rows.agg(F.max(HOUR)).first()[0] or EARLIEST_HOUR
 
 
 def at_hours(rows: DataFrame, hours: Iterable[str]) -> DataFrame:
@@ -40,7 +37,7 @@ def snapshot(rows: DataFrame, hour: str) -> DataFrame:
 
 def current_snapshot(rows: DataFrame) -> DataFrame:
     """The rows of the table's own greatest hour, without the run key."""
-    return at_hours(rows, hours_in(rows)[-1:]).drop(HOUR)
+    return snapshot(rows, latest_hour(rows))
 
 
 def per_hour(spark: SparkSession, values: Mapping[str, Sequence], **types: str) -> DataFrame:

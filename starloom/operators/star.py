@@ -96,6 +96,11 @@ def _folded(dimension: Dimension, paths: Sequence[str], hours: Sequence[str] | N
     return dimension.with_rows(members)
 
 
+def most_copies(dimension: Dimension) -> int:
+    """The greatest number of rows that any member has in one snapshot."""
+    return _folded(dimension, [], None).rows.agg(F.max(WEIGHT)).first()[0] or 0
+
+
 def weighted_join(
     facts: DataFrame,
     dimensions: Sequence[Dimension],

@@ -75,8 +75,8 @@ class StarConfig:
     def __post_init__(self) -> None:
         check_name(self.dataset)
         names = [*self.source_names, self.wide_table, *(each.name for each in self.semantic_tables)]
-        if repeated := [name for name, uses in Counter(map(check_name, names)).items() if uses > 1]:
-            raise ValueError(f"table names are used more than once: {repeated}")
+        _check_distinct("table names", names)
+        _check_distinct("dimension aliases", [each.alias for each in self.dimensions])
 
     @property
     def sources(self) -> list[SourceTable]:
@@ -93,6 +93,11 @@ class StarConfig:
         return {table.name: table for table in self.semantic_tables}[name]
 
 
+def _check_distinct(what: str, names: Sequence[str]) -> None:
+    if repeated := [name for name, uses in Counter(map(check_name, names)).items() if uses > 1]:
+        raise ValueError(f"{what} are used more than once: {repeated}")
+
+
 def load_config(path: str | Path) -> StarConfig:
     """Read and check a configuration file. A ``query_file`` is taken relative to it.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.functions.hours import HOUR
 from starloom.operators.audits import (
     batch_sizes,
     orphan_keys,
@@ -147,7 +148,7 @@ DUPLICATE_DIMENSION_IDS_SQL = " UNION ALL ".join(
 
 def fact_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of every hourly fact batch: nulls, distinct values and range."""
-    return column_profile(spread(read_table(spark, data_dir, FACT)))
+    return column_profile(spread(read_table(spark, data_dir, FACT), HOUR))
 
 
 _EXTENTS_SQL = {

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.functions.hours import is_hour_in
 from starloom.operators.dimensions import snapshot_changes, version_history
 from starloom.operators.sizing import spread
-from starloom.operators.snapshots import hours_in
+from starloom.operators.snapshots import latest_hour
 from starloom.plans.upserts import merge_members
 from starloom.sources.inputs import read_table
 from starloom.sources.warehouse import Warehouse
@@ -21,9 +21,13 @@ _SNAPSHOTS_SQL = """(
 )"""
 
 
+def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "dimension_1"), "id")
+
+
 def dimension_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the dimension's full snapshots into a feed of added, removed and changed members."""
-    return snapshot_changes(spread(read_table(spark, data_dir, "dimension_1")))
+    return snapshot_changes(_snapshots(spark, data_dir))
 
 
 DIMENSION_SNAPSHOT_CHANGES_SQL = f"""
@@ -45,7 +49,7 @@ WHERE place > 1 AND state IS DISTINCT FROM earlier
 
 def dimension_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the snapshots into versions of each member's codes, with validity ranges."""
-    return version_history(read_table(spark, data_dir, "dimension_1"), ["code1", "code2"])
+    return version_history(_snapshots(spark, data_dir), ["code1", "code2"])
 
 
 DIMENSION_VERSION_HISTORY_SQL = f"""
@@ -66,9 +70,9 @@ GROUP BY id, code1, code2, stretch
 def dimension_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the latest row of every member from the earlier hours, then merge in the last hour."""
     snapshots = read_table(spark, data_dir, "dimension_1")
-    is_last = is_hour_in(hours_in(snapshots)[-1:])
+    is_last = is_hour_in([latest_hour(snapshots)])
     table = Warehouse.scratch(spark).replaced("dimension_1_current")
-    merge_members(table, snapshots.where(~is_last))
+    merge_members(table, spread(snapshots.where(~is_last), "id"))
     return merge_members(table, snapshots.where(is_last))
 
 

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.functions.columns import key_columns, metric_columns
+from starloom.functions.columns import key_columns
 from starloom.operators.estimates import (
     distinct_by_period,
     hot_values,
     hourly_sketches,
-    metric_quantiles,
     sample_rows,
     scaled_totals,
+    star_quantiles,
 )
-from starloom.operators.sizing import spread
-from starloom.operators.star import star_join, weighted_join
+from starloom.operators.snapshots import hours_in
+from starloom.operators.star import weighted_join
 from starloom.queries.common import FACT, read_star
 from starloom.sources.inputs import read_table
 from starloom.sources.warehouse import Warehouse
@@ -25,17 +25,15 @@ def approx_distinct_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One sketch per hour is stored, which a rerun of that hour replaces; the rest derives from it.
     """
-    columns = ["code1", "id_1"]
+    facts, columns = read_table(spark, data_dir, FACT), ["code1", "id_1"]
     sketches = Warehouse.scratch(spark).hourly("fact_sketches")
-    sketches.load(hourly_sketches(read_table(spark, data_dir, FACT), columns))
+    sketches.load(hourly_sketches(facts, columns), hours_in(facts))
     return distinct_by_period(sketches.read(), columns)
 
 
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every metric's median and upper percentiles per code of the second dimension."""
-    facts, dimensions = read_star(spark, data_dir)
-    wide = star_join(spread(facts), dimensions)
-    return metric_quantiles(wide, "dim_2.code1", metric_columns(wide))
+    return star_quantiles(*read_star(spark, data_dir), "dim_2.code1")
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

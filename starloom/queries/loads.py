@@ -132,7 +132,8 @@ def load_relaxed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     evolved, reruns = read_tables(spark, data_dir, "fact_evolved", "fact_reruns")
     table = Warehouse.scratch(spark).hourly(FACT)
     table.load(evolved)
-    table.load(winning_rows(reruns, newest_reruns(reruns)).drop(RERUN))
+    newest = newest_reruns(reruns)
+    table.load(winning_rows(reruns, newest).drop(RERUN), sorted(newest))
     return in_source_order(table.read())
 
 
@@ -236,13 +237,12 @@ def reattach_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {name: warehouse.hourly(name) for name in sources}
     side_by_side(spark, lambda name: tables[name].load(sources[name]), sources)
     tables[FACT].load(read_table(spark, data_dir, "fact_evolved"))
-    layout = tables[FACT].read().limit(0)
     for table in tables.values():
         table.detach()
     attached = {name.partition(".")[2]: spark.table(name) for name in warehouse.attach()}
-    # A column that no file has is not recovered, but the report still has a place for it.
-    attached[FACT] = union_all([layout, attached.get(FACT, layout)])
-    rows = stack(attached, "table_name")
+    # The empty part supplies the reported columns, in case no file has one of them.
+    reported = f"string(NULL) AS {HOUR}", "double(NULL) AS metric_1", "double(NULL) AS metric_6"
+    rows = stack({"": spark.range(0).selectExpr(*reported), **attached}, "table_name")
     return totals(rows, ["table_name", HOUR], ["metric_1", "metric_6"], count=True)
 
 

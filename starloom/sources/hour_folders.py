@@ -13,13 +13,13 @@ from starloom.sources.inputs import with_text_hour
 EXPIRED_MARK = "_EXPIRED"
 
 
-def gathered_by_hour(rows: DataFrame, hours: Sequence[str] | None = None) -> DataFrame:
+def gathered_by_hour(rows: DataFrame, hours: Sequence[str]) -> DataFrame:
     """Regroup rows before a write in which every task would otherwise add a file to every hour.
 
     Small hours share a task, and a large hour is split over as many as its size calls for.
-    Rows that are known to be of a single hour are not shuffled.
+    A single hour is not shuffled.
     """
-    return rows if hours is not None and len(hours) < 2 else rows.hint("rebalance", HOUR)
+    return rows.hint("rebalance", HOUR) if len(hours) > 1 else rows
 
 
 def overwrite_partitions(rows: DataFrame, folder: Folder, *columns: str) -> None:
@@ -61,18 +61,14 @@ class HourFolders:
         reader = self.root.spark.read.options(basePath=self.root.path, mergeSchema=True)
         return with_text_hour(reader.parquet(*paths))
 
-    def replace(
-        self, rows: DataFrame, hours: Sequence[str] | None = None, *, regroup: bool = True
-    ) -> None:
-        """Replace whole hours with ``rows`` and leave the files of all others untouched.
+    def replace(self, rows: DataFrame, hours: Sequence[str], *, regroup: bool = True) -> None:
+        """Replace exactly ``hours`` with their ``rows``; one that gets none ends up empty.
 
-        With ``hours``, exactly those are replaced, and one that gets no rows ends up empty.
-        Without, the hours that occur in ``rows`` are. Turn ``regroup`` off to save a shuffle
-        when the rows come from files that each hold one hour already.
+        The files of all other hours stay untouched. Turn ``regroup`` off to save a shuffle when
+        the rows come from files that each hold one hour already.
         """
-        witnesses = {hour: self.folder(hour).any_data_file() for hour in hours or ()}
-        if hours is not None:
-            rows = rows.where(is_hour_in(hours))
+        witnesses = {hour: self.folder(hour).any_data_file() for hour in hours}
+        rows = rows.where(is_hour_in(hours))
         overwrite_partitions(gathered_by_hour(rows, hours) if regroup else rows, self.root, HOUR)
         # Spark skips partitions without rows, so those still need their empty batch written.
         for hour, witness in witnesses.items():

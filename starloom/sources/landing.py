@@ -6,7 +6,8 @@ import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 from starloom.functions.hours import HOUR
 from starloom.sources.folders import Folder
@@ -43,7 +44,13 @@ class Landing:
         It follows the receipts and not the data files, so it never reports half a batch and
         lists one small file per delivery however large the batches are.
         """
-        receipts = self.root / _RECEIPTS
-        receipts.create()
-        reader = self.root.spark.readStream.schema(f"table_name string, {HOUR} string")
-        return reader.json(receipts.path)
+        return self._read_receipts(self.root.spark.readStream)
+
+    def receipts(self) -> DataFrame:
+        """All rows of ``arrivals`` so far, as a table."""
+        return self._read_receipts(self.root.spark.read)
+
+    def _read_receipts(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        folder = self.root / _RECEIPTS
+        folder.create()
+        return reader.schema(f"table_name string, {HOUR} string").json(folder.path)

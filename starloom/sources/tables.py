@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from starloom.functions.hours import HOUR, check_hour, is_hour_in
+from starloom.functions.hours import HOUR, check_hour
+from starloom.operators.snapshots import at_hours, hours_in
 from starloom.sources.folders import Folder
 from starloom.sources.hour_folders import HourFolders, gathered_by_hour, overwrite_partitions
 from starloom.sources.inputs import with_text_hour
@@ -169,12 +170,13 @@ class HourlyTable(HourPartitionedTable):
         ``SchemaConflict`` before anything is written. For ``regroup`` see ``HourFolders.replace``.
         """
         rows = self.conform(rows)
+        hours = hours_in(rows) if hours is None else hours
         self.files.replace(rows, hours, regroup=regroup)
-        self._register(rows.schema, map(_hour_spec, self.files.hours() if hours is None else hours))
+        self._register(rows.schema, map(_hour_spec, hours))
 
     def extend(self, rows: DataFrame, hours: Sequence[str]) -> None:
         """Add rows to the given hours. Unlike ``load``, doing this twice stores them twice."""
-        rows = gathered_by_hour(self.conform(rows).where(is_hour_in(hours)), hours)
+        rows = gathered_by_hour(at_hours(self.conform(rows), hours), hours)
         # An attempt number of its own keeps the commit from adopting a crashed writer's files.
         writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").partitionBy(HOUR).parquet(self.folder.path)

@@ -24,14 +24,17 @@ _TABLE_FOLDERS = {
 class Warehouse:
     """The storage under ``root``, with its tables registered in the database ``dataset``.
 
-    Making one writes nothing; the database is created when the first table is asked for.
+    Batches land under ``root`` too, unless ``landing`` names another folder or bucket for them.
+    Making a warehouse writes nothing; the database is created when the first table is asked for.
     """
 
-    def __init__(self, spark: SparkSession, root: str | Folder, dataset: str):
+    def __init__(
+        self, spark: SparkSession, root: str | Folder, dataset: str, landing: str | None = None
+    ):
         self.spark = spark
         self.root = root if isinstance(root, Folder) else Folder(spark, root)
         self.dataset = check_name(dataset)
-        self.landing = Landing(self.root / "landing")
+        self.landing = Landing(Folder(spark, landing) if landing else self.root / "landing")
 
     @classmethod
     def scratch(cls, spark: SparkSession, dataset: str = "star") -> Warehouse:

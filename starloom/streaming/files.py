@@ -64,8 +64,8 @@ class Replay:
     """
 
     def __init__(self, rows: DataFrame, in_order_of: str | None = None):
-        folder = ScratchFolder(rows.sparkSession, "replay")
-        self._waiting, self._inbox = folder / "waiting", folder / "inbox"
+        self._folder = ScratchFolder(rows.sparkSession, "replay")
+        self._waiting, self._inbox = self._folder / "waiting", self._folder / "inbox"
         delivery = _time_span(rows, in_order_of) if in_order_of else F.pmod(F.hash("*"), DELIVERIES)
         writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
         writer.parquet(self._waiting.path)
@@ -79,6 +79,10 @@ class Replay:
         for name in self._waiting.find("delivery=*")[:1]:
             (self._waiting / name).move_to(self._inbox / name.replace("=", "-"))
 
+    def discard(self) -> None:
+        """Remove the replay's copy of the table."""
+        self._folder.remove()
+
 
 def _time_span(rows: DataFrame, column: str) -> Column:
     moment = F.col(column)
@@ -94,3 +98,5 @@ def play(writer: DataStreamWriter, *replays: Replay) -> None:
         for replay in replays:
             replay.deliver_next()
         drain(writer)
+    for replay in replays:
+        replay.discard()

@@ -21,6 +21,7 @@ from starloom.plans.config import StarConfig
 from starloom.plans.history import backfill_semantic
 from starloom.plans.ingest import load_landed
 from starloom.plans.star_run import Tables, dimensions_of, rebuild_derived, stored_tables
+from starloom.sources.landing import Landing
 from starloom.sources.tables import BATCH
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.files import for_each_batch
@@ -137,9 +138,8 @@ def run_landed_hours(warehouse: Warehouse, config: StarConfig, arrivals: DataFra
     semantic tables. The wide and semantic tables themselves are rebuilt for the latest of them,
     which is all that running the hours one by one would leave there.
     """
-    landed = [warehouse.landing.table(name) for name in config.source_names]
     announced = set().union(*_hours_by_table(arrivals, config).values())
-    due = sorted(hour for hour in announced if all(table.has(hour) for table in landed))
+    due = _complete_hours(warehouse.landing, config, sorted(announced))
     if due:
         side_by_side(
             warehouse.spark, lambda name: load_landed(warehouse, name, due), config.source_names
@@ -150,6 +150,16 @@ def run_landed_hours(warehouse: Warehouse, config: StarConfig, arrivals: DataFra
     return due
 
 
+def _complete_hours(landing: Landing, config: StarConfig, hours: Sequence[str]) -> list[str]:
+    """The hours that all tables hold. A folder without a receipt may be half written."""
+    receipts = _hours_by_table(at_hours(landing.receipts(), hours), config)
+    return [
+        hour
+        for hour in hours
+        if all(hour in receipts[name] and landing.table(name).has(hour) for name in receipts)
+    ]
+
+
 def _hours_by_table(arrivals: DataFrame, config: StarConfig) -> dict[str, list[str]]:
     pairs = arrivals.select(F.lower(_SOURCE), HOUR).distinct().collect()
     return {

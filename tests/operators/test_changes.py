@@ -5,10 +5,12 @@ from itertools import permutations
 import pytest
 
 from starloom.operators.dimensions import current_members, snapshot_changes, version_history
-from starloom.operators.reruns import last_rerun, row_changes, winning_reruns
+from starloom.operators.reruns import last_rerun, row_changes, total_changes, winning_reruns
 from starloom.operators.snapshots import at_hours
+from starloom.operators.star import numbered
 from tests.compare import assert_rows
 from tests.helpers import FIRST, SECOND, THIRD, frame
+from tests.shop import SALE, shop_tables
 
 
 @pytest.fixture(scope="module")
@@ -99,3 +101,18 @@ def test_row_changes_count_copies(spark):
         ],
     )
     assert row_changes(first, reruns, {}).isEmpty()
+
+
+def test_restated_totals_show_corrected_vanished_and_emptied_groups(spark):
+    sales, shops = shop_tables(spark).values()
+    delivered = [(1, 1, 9.0, FIRST, 6), (1, 1, 5.0, FIRST, 7), (2, 1, None, FIRST, 7)]
+    reruns = frame(spark, f"{SALE}, rerun_id bigint", *delivered)
+    winners = {FIRST: 7, SECOND: 8}
+    assert_rows(
+        total_changes(sales, reruns, winners, numbered(shops), "dim_1.code1", "metric_1"),
+        [
+            (FIRST, 7, "old", 1, 2, 1.0, 5.0),
+            (FIRST, 7, "two", 1, 0, 2.0, 0.0),
+            (SECOND, 8, "new", 1, 0, 40.0, 0.0),
+        ],
+    )

@@ -46,6 +46,7 @@ def test_a_query_file_is_found_beside_the_configuration_and_wins(tmp_path):
         (f'{MINIMAL}wide_tabel = "wide"', "wide_tabel"),
         (f'{MINIMAL}wide_table = "Sales"', "more than once"),
         (f'{MINIMAL}wide_table = "a; DROP"', "must be a letter"),
+        (MINIMAL + 'dimensions = [{ name = "a", alias = "dim_2" }, { name = "b" }]', "aliases"),
         (MINIMAL + 'semantic_tables = [{ name = "a" }]', "either group_by or a query"),
         (MINIMAL + 'semantic_tables = [{ name = "a", group_by = "code1" }]', "must be lists"),
     ],

@@ -79,6 +79,13 @@ class TestHourlyTable:
         table.load(frame(spark, COLUMNS, (5, "in", THIRD), (6, "out", FIRST)), [THIRD])
         assert_rows(table.read(), [*ROWS, (5, "in", THIRD)])
 
+    @pytest.mark.parametrize("key", [None, "2024030124"])
+    def test_a_bad_run_key_in_the_rows_is_refused_before_the_write(self, spark, table, key):
+        before = data_files(table.folder)
+        with pytest.raises(ValueError, match="not a real hour"):
+            table.load(frame(spark, COLUMNS, (5, "new", FIRST), (6, "new", key)))
+        assert data_files(table.folder) == before
+
     def test_plain_sql_sees_each_load(self, spark, table):
         assert_rows(spark.sql(f"SELECT * FROM {table.name}"), ROWS)
         table.load(frame(spark, COLUMNS, (5, "new", SECOND)), [FIRST, SECOND])

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starloom.operators.snapshots import snapshot
 from starloom.plans.history import history_of
 from starloom.plans.star_run import dimensions_of
 from starloom.streaming import files
@@ -211,3 +212,15 @@ def test_landing_sets_off_a_run_only_when_the_hour_is_complete(spark, warehouse,
     assert_rows(current.read(), [("two", 9.0)])
     assert_rows(history.read(), [("two", 1, 9.0, FIRST), ("new", 1, 40.0, SECOND)])
     assert data_files(history.files.folder(SECOND)) == untouched
+
+
+def test_files_from_another_tool_count_only_once_they_are_announced(spark, warehouse):
+    tables, landing = shop_tables(spark), warehouse.landing
+    watcher = run_on_landing(warehouse, CONFIG)
+    snapshot(tables["shops"], SECOND).write.parquet(landing.table("shops").folder(SECOND).path)
+    landing.land("sales", tables["sales"], [SECOND])
+    drain(watcher)
+    assert not warehouse.replaced("by_shop").attach()
+    landing.announce("shops", [SECOND])
+    drain(watcher)
+    assert_rows(warehouse.replaced("by_shop").read(), [("new", 40.0)])

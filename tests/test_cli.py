@@ -50,6 +50,14 @@ def test_run_correct_resume_and_query(shop, tmp_path):
     assert_rows(warehouse.replaced("scaled").read(), [(10.0,)])
 
 
+def test_batches_can_land_outside_the_warehouse(shop, tmp_path):
+    command, warehouse = shop
+    landing = ["--landing", tmp_path / "bucket"]
+    assert command("run", "--hour", FIRST, "--data", tmp_path, *landing) == 0
+    assert (tmp_path / "bucket" / "sales" / f"partition_time={FIRST}").is_dir()
+    assert not warehouse.landing.root.exists()
+
+
 def test_check_finds_totals_that_a_stopped_run_left_behind(shop, tmp_path, capsys):
     command, warehouse = shop
     assert command("run", "--hour", FIRST, "--data", tmp_path) == command("check") == 0
