@@ -1,8 +1,8 @@
 """Order documents: JSON objects from order id to amount, such as ``{"1001": 301.27}``.
 
-Spark's JSON parsers do the parsing, but on their own they are too forgiving for money: they
-ignore text after the first value, refuse a repeated key or keep both copies, and take ``"5"``
-for ``5``. The expressions here close those gaps.
+``from_json`` on its own is too forgiving for money: it ignores text after the first value, keeps
+both copies of a repeated key, and cannot tell ``"5"`` from ``5`` when it reads values as text.
+The expressions here close those gaps.
 
 Several of them mention their argument more than once, so pass a column and not a costly
 expression; ``starloom.operators.orders.parse_orders`` chains them in the right way.
@@ -17,9 +17,13 @@ from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# One object of unescaped keys and number-like values, with nothing after it. Quantifiers are
-# possessive so that matching takes linear time and no stack on documents of any length.
-_PLAIN_OBJECT = r'\A\s*+\{(?:\s*+"[^"\\]*+"\s*+:[\s0-9.eE+-]++,?+)*+\s*+\}[ \t\r\n]*+\z'
+# Exactly one JSON object of numbers under keys without escapes. Quantifiers are possessive so
+# that matching takes linear time and no stack on documents of any length.
+_SPACE = r"[ \t\r\n]*+"
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_PLAIN_ENTRY = rf'{_SPACE}"[^"\\\x00-\x1f]*+"{_SPACE}:{_SPACE}{_NUMBER}{_SPACE}'
+_PLAIN_OBJECT = rf"\A{_SPACE}\{{(?:{_PLAIN_ENTRY}(?:,{_PLAIN_ENTRY})*+|{_SPACE})\}}{_SPACE}\z"
+
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _END = '{"end":1}'
 
@@ -40,7 +44,14 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _written_entries(payload: Column) -> Column:
+def _plain_entries(payload: Column) -> Column:
+    """The entries of a payload that matches ``_PLAIN_OBJECT``, repeated keys included."""
+    keys = F.regexp_extract_all(payload, F.lit('"([^"]*+)"'))
+    amounts = F.regexp_extract_all(payload, F.lit(r'"[^"]*+"\s*+:([^,}]++)'))
+    return F.arrays_zip(keys.alias("key"), amounts.try_cast("array<double>").alias("value"))
+
+
+def _parsed_entries(payload: Column) -> Column:
     """The entries as written, repeated keys included, or null if the text is not one object."""
 
     def unmarked(entry: Column) -> Column:
@@ -80,12 +91,11 @@ def kept_entries(payload: Column) -> Column:
     """The last value of every key, as ``array<struct<key, value>>`` in no particular order.
 
     A value that is not a JSON number is null. The array is null unless the payload is exactly
-    one standard JSON object. Plain documents go through the variant parser, which is several
-    times faster; it refuses repeated keys, so those take the way that handles any text.
+    one standard JSON object. Plain documents are read by patterns alone, which is about twice as
+    fast as a JSON parser on keys that are all different.
     """
-    amounts = F.try_parse_json(payload).try_cast("map<string,double>")
-    plain = F.when(payload.rlike(_PLAIN_OBJECT), F.map_entries(amounts))
-    return F.coalesce(plain, _once(_written_entries(payload), _last_per_key))
+    plain = F.when(payload.rlike(_PLAIN_OBJECT), _plain_entries(payload))
+    return _once(plain.otherwise(_parsed_entries(payload)), _last_per_key)
 
 
 def is_json_value(payload: Column) -> Column:

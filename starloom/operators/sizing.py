@@ -13,6 +13,9 @@ _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 _WORTH_SPREADING_BYTES = 2**20
 _ROW_GROUP_BYTES = 128 * 2**20
 
+# The planner goes by file sizes, and rows take far more room in memory than in Parquet.
+_GROWTH_IN_MEMORY = 10
+
 
 def expected_bytes(rows: DataFrame) -> int:
     """The size that Spark's planner expects of ``rows``; very large where it cannot tell."""
@@ -39,12 +42,13 @@ def spread(scan: DataFrame, *together: str) -> DataFrame:
 def as_lookup(rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``aggregate(rows)``, prepared for a join on its keys with facts that may have a hot key.
 
-    Rows within the session's broadcast limit are aggregated without a shuffle and broadcast.
+    Rows well within the session's broadcast limit are aggregated without a shuffle and broadcast.
 
-    Beyond it, Spark would run the join on the aggregate's own partitions, which adaptive
-    execution cannot split. The last ``coalesce`` merges nothing but hides that partitioning, so
-    the join gets a shuffle of its own in which hot keys are split as usual.
+    For more rows Spark chooses the join. It would run a shuffled one on the aggregate's own
+    partitions, which adaptive execution cannot split. The last ``coalesce`` merges nothing but
+    hides that partitioning, so the join gets a shuffle of its own in which hot keys are split.
     """
-    if expected_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if expected_bytes(rows) * _GROWTH_IN_MEMORY <= limit:
         return F.broadcast(aggregate(rows.coalesce(1)))
     return aggregate(rows).coalesce(_ANY_NUMBER_OF_PARTITIONS)

@@ -53,6 +53,7 @@ def test_tricky_payloads(spark):
     numbers += ["1e400", "-1e400", "Infinity", '"NaN"', '"Infinity"', "0x10", "1_0", "1d", "٣"]
     others = ['{"a\nb":1}', '{"a\\qb":1}', "{a:1}", '{"a":1}\f', '﻿{"a":1}', '{"a":1/**/}']
     others += ['{"a":1 "b":2}', '{"a":[1,],"a":2}', '{"a":{"b":1,"b":2},"a":3}', '"{}"', " ", "[]"]
+    others += ['{":1,":2,"}":3, "" : -0.5E-1 }', '{"a\x7f\u2028":1}', '{"\x1f":1}', "{ }", "{,}"]
     amounts = [f'{{"{key}": {number}}}' for number in numbers for key in ("a", "\\u0061")]
     assert_agrees_with_python(spark, PAYLOADS + imitations + amounts + others)
 
