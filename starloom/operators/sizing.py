@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
@@ -22,6 +22,11 @@ def expected_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The expected size up to which the session broadcasts a side of a join."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def expected_tasks(scan: DataFrame) -> int:
     """About how many tasks it takes to read an input, at one row group each."""
     return expected_bytes(scan) // _ROW_GROUP_BYTES + 1
@@ -48,7 +53,6 @@ def as_lookup(rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> D
     partitions, which adaptive execution cannot split. The last ``coalesce`` merges nothing but
     hides that partitioning, so the join gets a shuffle of its own in which hot keys are split.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if expected_bytes(rows) * _GROWTH_IN_MEMORY <= limit:
+    if expected_bytes(rows) * _GROWTH_IN_MEMORY <= broadcast_limit(rows.sparkSession):
         return F.broadcast(aggregate(rows.coalesce(1)))
     return aggregate(rows).coalesce(_ANY_NUMBER_OF_PARTITIONS)

@@ -1,16 +1,16 @@
 """Star joins: facts with the matching row of each dimension nested as a struct.
 
 Dimensions grow with the data, so one is broadcast only while its size is within the session's
-limit, and is shuffled beyond that. Every shuffled join has the shape in which adaptive execution
-splits a hot key over many tasks; ``starloom.session`` has the settings that this needs.
+limit. Beyond that the join is shuffled, with hot keys split as ``starloom.operators.skew`` tells.
 """
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from itertools import repeat
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from starloom.functions.columns import WEIGHT, quoted
 from starloom.functions.hours import HOUR
 from starloom.operators.frames import stack
 from starloom.operators.sizing import as_lookup
+from starloom.operators.skew import join_on_hot_key
 from starloom.operators.snapshots import at_hours, hours_in, per_hour, snapshot
 
 _MEMBER_KEY = "_member_key"
@@ -47,16 +48,23 @@ def numbered(*tables: DataFrame) -> list[Dimension]:
 
 
 def _nest(
-    wide: DataFrame, dimension: Dimension, hour_column: str | None, how: str = "inner"
+    facts: DataFrame,
+    dimensions: Sequence[Dimension],
+    hour_columns: Iterable[str | None],
+    how: str = "inner",
 ) -> DataFrame:
-    """Join one dimension, on its key and on the snapshot that ``hour_column`` names, if any."""
-    fields = [quoted(name) for name in dimension.rows.columns if name != HOUR]
-    columns = [F.struct(*fields).alias(dimension.alias), F.col(dimension.key).alias(_MEMBER_KEY)]
-    match = F.col(dimension.foreign_key) == F.col(_MEMBER_KEY)
-    if hour_column:
-        columns.append(F.col(HOUR).alias(_MEMBER_HOUR))
-        match &= F.col(hour_column) == F.col(_MEMBER_HOUR)
-    return wide.join(dimension.rows.select(*columns), match, how).drop(_MEMBER_KEY, _MEMBER_HOUR)
+    """Join each dimension on its key, and on the snapshot that its hour column names, if any."""
+    wide = facts
+    for dimension, hour_column in zip(dimensions, hour_columns):
+        fields = [quoted(name) for name in dimension.rows.columns if name != HOUR]
+        columns = {dimension.alias: F.struct(*fields), _MEMBER_KEY: F.col(dimension.key)}
+        keys = {dimension.foreign_key: _MEMBER_KEY}
+        if hour_column:
+            columns[_MEMBER_HOUR] = F.col(HOUR)
+            keys[hour_column] = _MEMBER_HOUR
+        members = dimension.rows.select(*(column.alias(name) for name, column in columns.items()))
+        wide = join_on_hot_key(wide, members, keys, how, like=facts)
+    return wide
 
 
 def star_join(
@@ -75,9 +83,7 @@ def star_join(
     if hours is not None:
         facts = at_hours(facts, hours)
         dimensions = [each.with_rows(at_hours(each.rows, hours)) for each in dimensions]
-    for dimension in dimensions:
-        facts = _nest(facts, dimension, HOUR, "left" if keep_unmatched else "inner")
-    return facts
+    return _nest(facts, dimensions, repeat(HOUR), "left" if keep_unmatched else "inner")
 
 
 def _folded(dimension: Dimension, paths: Sequence[str], hours: Sequence[str] | None) -> Dimension:
@@ -127,9 +133,7 @@ def weighted_join(
 
 def whole_table_join(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """Join all facts to all rows of the dimensions, with no condition on hours."""
-    for dimension in dimensions:
-        facts = _nest(facts, dimension, None)
-    return facts
+    return _nest(facts, dimensions, repeat(None))
 
 
 def snapshot_join(facts: DataFrame, dimensions: Sequence[Dimension], hour: str) -> DataFrame:
@@ -147,13 +151,12 @@ def fallback_join(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFram
     spark = facts.sparkSession
     tables = [facts, *(dimension.rows for dimension in dimensions)]
     fact_hours, *snapshot_hours = side_by_side(spark, hours_in, tables)
-    for dimension, available in zip(dimensions, snapshot_hours):
+    hour_columns = [f"{dimension.alias}_hour" for dimension in dimensions]
+    for hour_column, available in zip(hour_columns, snapshot_hours):
         places = {hour: bisect_right(available, hour) for hour in fact_hours}
         chosen = {hour: [available[place - 1]] for hour, place in places.items() if place}
-        hour_column = f"{dimension.alias}_hour"
         facts = facts.join(per_hour(spark, chosen, **{hour_column: "string"}), HOUR)
-        facts = _nest(facts, dimension, hour_column)
-    return facts
+    return _nest(facts, dimensions, hour_columns)
 
 
 def _carried_forward(dimension: Dimension, facts: DataFrame) -> Dimension:

@@ -18,6 +18,7 @@ from starloom.functions.columns import (
     quoted,
 )
 from starloom.functions.hours import HOUR
+from starloom.operators.skew import join_on_hot_key
 from starloom.sources.folders import staged
 
 VERDICT = "verdict"
@@ -54,7 +55,8 @@ def judge_facts(
         )
         .otherwise(OK)
     )
-    flagged = facts.join(repeated, [HOUR, "id"], "left")
+    keys = {"id": "_repeated_id", HOUR: "_repeated_hour"}
+    flagged = join_on_hot_key(facts, repeated.withColumnsRenamed(keys), keys, "left")
     return flagged.select(*map(quoted, facts.columns), verdict.alias(VERDICT))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Joins with a dimension too large to broadcast rely on these to split hot keys.
+    # With these, shuffled joins split hot keys by themselves and need no scan to find them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -153,6 +153,33 @@ class TestHotKeys:
         with settings(spark, {"spark.sql.shuffle.partitions": "2048"}):
             assert "skew=true" in final_plan(star_join(facts, dimensions[:1]).groupBy().sum())
 
+    @pytest.mark.parametrize(
+        "join",
+        [
+            star_join,
+            fallback_join,
+            lambda *star: weighted_join(*star, []),
+            lambda facts, dimensions: star_join(
+                facts.withColumn("id_2", F.nullif("id_2", F.lit(0))),
+                dimensions,
+                keep_unmatched=True,
+            ),
+            lambda facts, _: judge_facts(facts),
+        ],
+        ids=["plain", "fallback", "weighted", "hot null", "validation"],
+    )
+    def test_hot_keys_are_salted_where_the_session_would_not_split_them(self, spark, star, join):
+        def per_task(rows):
+            summary = F.count("*").alias("size"), F.sum(F.hash(*rows.columns)).alias("checksum")
+            tasks = rows.withColumn("task", F.spark_partition_id()).groupBy("task").agg(*summary)
+            return tasks.drop("task").toArrow().to_pandas()
+
+        expected = per_task(join(*star))
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            salted = per_task(join(*star))
+        assert salted.sum().equals(expected.sum())
+        assert salted["size"].max() < salted["size"].sum() / 5
+
     def test_a_load_splits_a_hot_hour_and_gathers_a_scattered_one(self, star, warehouse):
         hour = F.when(F.col("id") % 500 == 1, SECOND).otherwise(FIRST)
         table = warehouse.hourly("facts")
