@@ -19,6 +19,7 @@ from starloom.operators.totals import ROW_COUNT, key_name
 # 2**14 registers: 16 kB per sketch and a standard error of about 0.8%.
 _SKETCH_PRECISION = 14
 
+# The most tasks whose sketches one task should merge, and the most wide rows to make of one fact.
 _TASKS_PER_MERGE = 1_000
 _FEW_COPIES = 64
 

@@ -32,18 +32,28 @@ def join_on_hot_key(
     must equal, starting with the one that may be hot. The lookup's key columns are dropped.
     ``like`` may give a cheaper table in which that key is as hot as in ``rows``.
     """
-    spark = rows.sparkSession
-    if not _session_splits_hot_keys(spark) and expected_bytes(lookup) > broadcast_limit(spark):
-        key, lookup_key = next(iter(keys.items()))
-        hot_keys, pieces = _hot_keys(rows if like is None else like, key), F.col("_pieces")
-        # The task's number spreads even exact copies, and is the same when a task runs again.
-        own_piece = (F.spark_partition_id() % pieces).alias("_salt")
-        every_piece = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_lookup_salt")
-        rows = _with_salt(rows, key, hot_keys, own_piece)
-        lookup = _with_salt(lookup, lookup_key, hot_keys, every_piece)
-        keys = {**keys, "_salt": "_lookup_salt"}
+    if not _needs_salt(rows, lookup):
+        return _join(rows, lookup, keys, how)
+    key, lookup_key = next(iter(keys.items()))
+    hot_keys, pieces = _hot_keys(rows if like is None else like, key), F.col("_pieces")
+    # The task's number spreads even exact copies, and is the same when a task runs again.
+    own_piece = (F.spark_partition_id() % pieces).alias("_salt")
+    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_lookup_salt")
+    rows = _with_salt(rows, key, hot_keys, own_piece)
+    lookup = _with_salt(lookup, lookup_key, hot_keys, every_piece)
+    return _join(rows, lookup, {**keys, "_salt": "_lookup_salt"}, how).drop("_salt")
+
+
+def _join(rows: DataFrame, lookup: DataFrame, keys: dict[str, str], how: str) -> DataFrame:
     match = [F.col(own) == F.col(other) for own, other in keys.items()]
-    return rows.join(lookup, match, how).drop("_salt", *keys.values())
+    return rows.join(lookup, match, how).drop(*keys.values())
+
+
+def _needs_salt(rows: DataFrame, lookup: DataFrame) -> bool:
+    spark = rows.sparkSession
+    if rows.isStreaming or _session_splits_hot_keys(spark):
+        return False
+    return expected_bytes(lookup) > broadcast_limit(spark)
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:
