@@ -4,14 +4,27 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import pieces
+from starloom.llm.boilerplate import strip_boilerplate
+from starloom.llm.decontamination import contamination_report
 from starloom.llm.jaccard import similar_groups
 from starloom.llm.language_model import score_documents
+from starloom.llm.licenses import Signature, bundled_signatures, scan_licenses
+from starloom.llm.pii import find_personal_data
+from starloom.llm.quality import classify_quality
 from starloom.llm.repeats import remove_repeats
-from starloom.sources.inputs import read_table
+from starloom.llm.url_filter import judge_urls, rule_table
+from starloom.sources.inputs import read_table, read_tables
+
+# Phrases that ``license_labels`` reports wherever they stand, even inside a longer statement.
+BASE_PHRASES = (
+    Signature("cc-by", 70, "cc", "cc by"),
+    Signature("gpl", 70, "general", "general public license"),
+    Signature("reserved", 80, "reserved", "all rights reserved"),
+)
 
 
 def piece_model(tokenizer_dir: str | None = None) -> str:
@@ -19,12 +32,77 @@ def piece_model(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page, by the rule that fits its URL or else by those of its aliases."""
+    rules = rule_table(
+        spark, block=["net/", "example.com/de/"], allow=["example.net/en/", "org/fr/"]
+    )
+    return judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a recurrent model trained on six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return score_documents(read_table(spark, data_dir, "documents"), held_out)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document which benchmark items it contains."""
+    return contamination_report(*read_tables(spark, data_dir, "documents", "benchmark"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licenses that it states, and locate the base phrases."""
+    docs = read_table(spark, data_dir, "documents")
+    scanned = scan_licenses(docs, [*BASE_PHRASES, *bundled_signatures()])
+    phrases = [phrase.pattern for phrase in BASE_PHRASES]
+    base = F.filter("detections", lambda found: found.pattern.isin(phrases))
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base.start).cast("long").alias("first_word"),
+        F.array_max(base.start).cast("long").alias("last_word"),
+        listed(base.label).alias("base_labels"),
+        listed(F.concat(base.label, "labels")).alias("labels"),
+        "score",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by its text, its source and its language's section of that source."""
+    return classify_quality(*read_tables(spark, data_dir, "documents", "labels"))
+
+
+def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by its own repetition and by what its source's boilerplate leaves."""
+    return strip_boilerplate(read_table(spark, data_dir, "documents")).drop("text")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's personal data, with counts and a digest of the certain spans."""
+    certain = F.filter("spans", lambda span: span.certain)
+
+    def listed(spans: Column) -> Column:
+        places = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(places, ",")
+
+    def counted(kind: str) -> Column:
+        own = F.filter(certain, lambda span: span.kind == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(counted, ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, with digests by which two runs can be compared."""
     encoded = pieces.encode(read_table(spark, data_dir, "documents"), piece_model())
