@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import stack
-from starloom.sources.folders import staged
+from starloom.operators.skew import join_on_hot_key
+from starloom.sources.folders import staged, staging
 
 
 def adjusted_means(
@@ -22,28 +25,31 @@ def adjusted_means(
     Rows with a null key or metric take no part.
 
     Facts are first reduced to a count and a sum per combination of keys. Effects stay in
-    tables, which Spark broadcasts only where their stored size allows it.
+    tables, which Spark broadcasts only where their stored size allows it; otherwise a hot
+    member is split. Each table is deleted as soon as a sweep replaces it.
     """
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
-    cells = staged(
-        facts.dropna(subset=[*keys, metric])
-        .groupBy(*keys)
-        .agg(F.count("*").alias("cell_rows"), F.sum(metric).alias("cell_sum"))
-    )
-    rows = F.sum("cell_rows")
-    overall = cells.agg(F.sum("cell_sum") / rows).first()[0] or 0.0
-    effects: dict[str, DataFrame] = {}
-    for _ in range(sweeps):
-        for key in keys:
+    rows, effects, hot_keys = F.sum("cell_rows"), {}, {}
+    combinations = facts.dropna(subset=[*keys, metric]).groupBy(*keys)
+    sums = F.count("*").alias("cell_rows"), F.sum(metric).alias("cell_sum")
+    with staging(combinations.agg(*sums)) as cells, ExitStack() as scratch:
+        overall = cells.agg(F.sum("cell_sum") / rows).first()[0] or 0.0
+        held = {key: scratch.enter_context(ExitStack()) for key in keys}
+        for sweep, key in product(range(1, sweeps + 1), keys):
+            held[key].close()
             joined, explained = cells, F.lit(overall)
             for other, known in effects.items():
                 if other != key:
-                    joined = joined.join(known.drop("fact_rows"), other)
+                    lookup = known.drop("fact_rows").withColumnRenamed(other, "member")
+                    match = {other: "member"}
+                    joined = join_on_hot_key(joined, lookup, match, like=cells, found=hot_keys)
                     explained += F.col(f"effect_{other}")
             unexplained = F.sum(F.col("cell_sum") - F.col("cell_rows") * explained)
             measures = rows.alias("fact_rows"), (unexplained / rows).alias(f"effect_{key}")
-            effects[key] = staged(joined.groupBy(key).agg(*measures))
+            fitted = joined.groupBy(key).agg(*measures)
+            is_final = sweep == sweeps
+            effects[key] = staged(fitted) if is_final else held[key].enter_context(staging(fitted))
 
     def means(key: str) -> DataFrame:
         adjusted = (F.col(f"effect_{key}") + overall).alias("adjusted_mean")

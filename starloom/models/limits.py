@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.execution import cached
 from starloom.functions.columns import any_of, finite
+from starloom.operators.skew import join_on_hot_key
 from starloom.sources.folders import staged
 
 # Keeps floating-point error from making outliers of equal values.
 _SLACK = 1e-6
 
-_GROUP = "_group"
+_GROUP, _PENDING = "_group", "_pending"
 
 
 class _Clipping:
@@ -81,7 +81,8 @@ def clipped_limits(
 
     The values that remain always lie in one interval, so a group's state is a single row and
     the values themselves are never rewritten. That row also shows whether the next pass would
-    remove anything, and groups for which it would not are left out of all further passes.
+    remove anything, and groups for which it would not are left out of all further passes. The
+    stored state is broadcast while its size allows it; beyond that a hot group is split.
     """
     states = [_Clipping(metric, deviations) for metric in metrics]
     unsettled = F.coalesce(any_of(state.has_outliers for state in states), F.lit(False))
@@ -91,16 +92,18 @@ def clipped_limits(
     later_summary = [column for state in states for column in state.summary(first=False)]
 
     numbers = (finite(F.col(metric)).alias(metric) for metric in metrics)
-    with cached(facts.select(F.col(key).alias(_GROUP), *numbers)) as values:
-        groups = staged(values.groupBy(F.col(_GROUP).alias(key)).agg(*first_summary))
-        settled = groups.limit(0)
-        for _ in range(max_passes):
-            pending = groups.where(unsettled).select(key, *intervals)
-            if pending.isEmpty():
-                break
-            settled = settled.unionByName(groups.where(~unsettled))
-            members = values.join(pending, F.col(_GROUP).eqNullSafe(F.col(key)))
-            groups = staged(members.withColumns(survivors).groupBy(key).agg(*later_summary))
+    # Inside a struct a null key equals itself, so that a plain equi-join matches its group.
+    group = F.struct(F.col(key).alias("key"))
+    values, hot_keys = facts.select(key, group.alias(_GROUP), *numbers), {}
+    groups = staged(values.groupBy(key).agg(*first_summary))
+    settled = groups.limit(0)
+    for _ in range(max_passes):
+        pending = groups.where(unsettled).select(group.alias(_PENDING), *intervals)
+        if pending.isEmpty():
+            break
+        settled = settled.unionByName(groups.where(~unsettled))
+        members = join_on_hot_key(values, pending, {_GROUP: _PENDING}, found=hot_keys)
+        groups = staged(members.withColumns(survivors).groupBy(key).agg(*later_summary))
     reports = F.inline(F.array(*(state.report() for state in states)))
     had_values = F.col("kept_count") + F.col("removed_count") > 0
     return settled.unionByName(groups).select(key, reports).where(had_values)

@@ -1,4 +1,4 @@
-"""Choosing among a few linear scores, which is how both classes and segments are assigned."""
+"""Scores and distances against the few rows of a model, by which rows are assigned to them."""
 
 from __future__ import annotations
 
@@ -23,5 +23,15 @@ def best_score(names: Sequence[str], weights: np.ndarray, offsets: np.ndarray) -
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
 
 
+def squared_distances(names: Sequence[str], centres: np.ndarray) -> Column:
+    """An array with the squared Euclidean distance of the columns from each centre."""
+
+    def distance(centre: np.ndarray) -> str:
+        gaps = (f"({quoted(name)} - {_double(at)})" for name, at in zip(names, centre))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    return F.expr(f"array({', '.join(map(distance, centres))})")
+
+
 def _double(value: float) -> str:
     return f"double('{json.dumps(float(value))}')"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.execution import cached
-from starloom.models.scores import best_score
+from starloom.models.scores import squared_distances
 from starloom.sources.folders import staged
 
 _START_BINS = 4096
@@ -35,14 +36,15 @@ def segment(
     improve on that split, and no random choice is involved, so results repeat on any cluster;
     MLlib's k-means promises neither. Passes stop when at most ``tolerance`` of the profiles are
     nearer to another segment's mean than to their own. Each is one aggregation into at most
-    ``segments ** 2`` rows.
+    ``segments ** 2`` rows. A fit that has not settled after ``max_passes`` gives a warning.
     """
     profiles = staged(profiles)
     with cached(profiles.select(*features)) as points:
-        centres = _equal_groups(points, start_along, segments)
-        if not len(centres):
-            return profiles.withColumn("segment", F.lit(0))
-        earlier = None
+        different = sorted(points.distinct().take(segments + 1))
+        if len(different) <= segments:
+            own = _nearest(features, np.array(different)) if different else F.lit(0)
+            return profiles.withColumn("segment", own)
+        earlier, centres = None, _equal_groups(points, start_along, segments)
         for _ in range(max_passes):
             centres = _fill_up(points, centres, segments)
             means, moved = _reassign(points, earlier, centres)
@@ -50,11 +52,14 @@ def segment(
                 centres = earlier
                 break
             earlier, centres = (centres if len(means) == len(centres) else None), means
+        else:
+            warnings.warn(f"the segments have not settled in {max_passes} passes", stacklevel=2)
     return profiles.withColumn("segment", _nearest(features, centres))
 
 
 def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
-    return best_score(features, centres, -(centres**2).sum(axis=1) / 2)
+    distances = squared_distances(features, centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def _sums(points: DataFrame, *keys: Column) -> np.ndarray:
@@ -71,8 +76,6 @@ def _means(groups: np.ndarray, sizes_and_sums: np.ndarray) -> np.ndarray:
 def _equal_groups(points: DataFrame, feature: str, groups: int) -> np.ndarray:
     """The means of about equally large groups along one feature, from a fine histogram."""
     low, high = points.agg(F.min(feature), F.max(feature)).first()
-    if low is None:
-        return np.empty((0, len(points.columns)))
     bins = _sums(points, F.floor((F.col(feature) - low) / ((high - low) or 1.0) * _START_BINS))
     sizes = bins[:, 1]
     middle_ranks = np.cumsum(sizes) - sizes / 2
@@ -82,13 +85,10 @@ def _equal_groups(points: DataFrame, feature: str, groups: int) -> np.ndarray:
 def _fill_up(points: DataFrame, centres: np.ndarray, wanted: int) -> np.ndarray:
     """Give each missing centre the point that is farthest from all others, while there is one."""
     while len(centres) < wanted:
-        squares = [
-            sum((F.col(name) - float(at)) ** 2 for name, at in zip(points.columns, centre))
-            for centre in centres
-        ]
-        farthest = F.max(F.struct(F.array_min(F.array(*squares)), *points.columns))
+        nearest = F.array_min(squared_distances(points.columns, centres))
+        farthest = F.max(F.struct(nearest, *points.columns))
         distance, *point = points.agg(farthest).first()[0]
-        if distance < 1e-10:
+        if distance == 0:
             break
         centres = np.vstack([centres, point])
     return centres

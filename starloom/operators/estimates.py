@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.execution import side_by_side
 from starloom.functions.columns import WEIGHT, finite, metric_columns, weighted_count, weighted_sum
 from starloom.functions.draws import random_fraction
 from starloom.functions.hours import HOUR
-from starloom.operators.sizing import expected_tasks
-from starloom.operators.star import Dimension, most_copies, star_join, weighted_join
+from starloom.operators.star import Dimension, weighted_join
 from starloom.operators.totals import ROW_COUNT, key_name
 
 # 2**14 registers: 16 kB per sketch and a standard error of about 0.8%.
 _SKETCH_PRECISION = 14
 
-# The most tasks whose sketches one task should merge, and the most wide rows to make of one fact.
+# The most tasks whose sketches one task should merge.
 _TASKS_PER_MERGE = 1_000
-_FEW_COPIES = 64
 
 
 def _task_group() -> Column:
@@ -66,17 +63,8 @@ def distinct_by_period(sketches: DataFrame, columns: Sequence[str]) -> DataFrame
 
 
 def star_quantiles(facts: DataFrame, dimensions: Sequence[Dimension], key: str) -> DataFrame:
-    """``metric_quantiles`` of all fact metrics over a star's wide rows, by the cheapest safe way.
-
-    The plain join needs one shuffle. The weighted way takes over where too many tasks' sketches
-    would meet in one, or where a member has so many copies that the join could blow up.
-    """
-    is_safe = (
-        expected_tasks(facts) <= _TASKS_PER_MERGE
-        and math.prod(side_by_side(facts.sparkSession, most_copies, dimensions)) <= _FEW_COPIES
-    )
-    wide = star_join(facts, dimensions) if is_safe else weighted_join(facts, dimensions, [key])
-    return metric_quantiles(wide, key, metric_columns(facts))
+    """``metric_quantiles`` of all fact metrics over a star's wide rows, which are never made."""
+    return metric_quantiles(weighted_join(facts, dimensions, [key]), key, metric_columns(facts))
 
 
 def metric_quantiles(
@@ -90,13 +78,11 @@ def metric_quantiles(
 
     Each estimate is one of the values. It comes from a KLL sketch, which at the default size is
     off by less than 0.04% in rank, 99 times in 100. All metrics are sketched side by side, and
-    only the sketches are shuffled and unpivoted. Rows of a ``weighted_join`` are first sketched
-    per weight and group of tasks, and a second shuffle merges those sketches.
+    only the sketches are shuffled and unpivoted. Rows are first sketched per ``WEIGHT``, if they
+    have one, and per group of tasks, and a second shuffle merges those sketches.
     """
-    name, is_weighted = key_name(key), WEIGHT in wide.columns
-    groups = {name: F.col(key)}
-    if is_weighted:
-        groups |= {WEIGHT: F.col(WEIGHT), "_tasks": _task_group()}
+    name, weight = key_name(key), F.col(WEIGHT) if WEIGHT in wide.columns else F.lit(1)
+    groups = {name: F.col(key), WEIGHT: weight, "_tasks": _task_group()}
 
     def sketch(metric: str) -> Column:
         value = finite(F.col(metric).cast("double"))
@@ -108,9 +94,8 @@ def metric_quantiles(
         .agg(*map(sketch, metrics))
         .unpivot(list(groups), list(metrics), "metric", "sketch")
     )
-    if is_weighted:
-        merged = F.kll_merge_agg_double(_repeated(F.col("sketch")), sketch_size)
-        sketches = sketches.groupBy(name, "metric").agg(merged.alias("sketch"))
+    merged = F.kll_merge_agg_double(_repeated(F.col("sketch")), sketch_size)
+    sketches = sketches.groupBy(name, "metric").agg(merged.alias("sketch"))
     size = F.kll_sketch_get_n_double("sketch")
     fractions = F.lit([percentile / 100 for percentile in percentiles])
     estimates = F.kll_sketch_get_quantile_double("sketch", fractions)
@@ -163,7 +148,11 @@ def sample_rows(stored: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
     if not 0 < fraction <= 1:
         raise ValueError(f"the fraction must be above 0 and at most 1, not {fraction}")
     origin = stored.metadataColumn("_metadata")
-    place = F.xxhash64(HOUR, origin["file_name"], origin["row_index"])
+    # File names repeat across partition folders, so those are part of a row's place.
+    paths = [row[0] for row in stored.select(origin["file_path"]).take(1)]
+    levels = [re.search("(/[^/=]*=[^/]*)*/[^/]*$", path)[0].count("/") for path in paths]
+    below_root = F.substring_index(origin["file_path"], "/", -max(levels, default=1))
+    place = F.xxhash64(HOUR, below_root, origin["row_index"])
     return stored.where(random_fraction(place, f"{seed}/sample") < fraction)
 
 

@@ -27,11 +27,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
-def expected_tasks(scan: DataFrame) -> int:
-    """About how many tasks it takes to read an input, at one row group each."""
-    return expected_bytes(scan) // _ROW_GROUP_BYTES + 1
-
-
 def spread(scan: DataFrame, *together: str) -> DataFrame:
     """Share a modest input among all cores, ahead of work that costs far more than reading it.
 

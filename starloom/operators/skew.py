@@ -25,17 +25,22 @@ def join_on_hot_key(
     how: str = "inner",
     *,
     like: DataFrame | None = None,
+    found: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` such that no key's rows all meet in one task.
 
     ``keys`` maps columns of ``rows`` to the differently named columns of ``lookup`` that they
     must equal, starting with the one that may be hot. The lookup's key columns are dropped.
-    ``like`` may give a cheaper table in which that key is as hot as in ``rows``.
+    ``like`` may give a cheaper table in which that key is as hot as in ``rows``. A loop that
+    joins the same rows again and again passes one dict as ``found``, to look for hot keys once.
     """
     if not _needs_salt(rows, lookup):
         return _join(rows, lookup, keys, how)
     key, lookup_key = next(iter(keys.items()))
-    hot_keys, pieces = _hot_keys(rows if like is None else like, key), F.col("_pieces")
+    found = {} if found is None else found
+    if key not in found:
+        found[key] = _hot_keys(rows if like is None else like, key)
+    hot_keys, pieces = found[key], F.col("_pieces")
     # The task's number spreads even exact copies, and is the same when a task runs again.
     own_piece = (F.spark_partition_id() % pieces).alias("_salt")
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_lookup_salt")

@@ -71,6 +71,19 @@ def test_as_many_segments_are_used_as_profiles_differ(spark, different):
     assert sorted(row.segment for row in segmented.collect()) == list(range(different))
 
 
+@pytest.mark.parametrize("different", [5, 40])
+def test_profiles_that_differ_only_slightly_fill_all_segments(spark, different):
+    points = [(50.0, 50 + y * 1e-7) for y in range(different)]
+    segmented = segment(frame(spark, "x double, y double", *points), ["x", "y"], 5, "x")
+    assert {row.segment for row in segmented.collect()} == set(range(5))
+
+
+def test_a_fit_that_has_not_settled_says_so(spark):
+    points = frame(spark, "x double, y double", *((1.5**n, 0.0) for n in range(30)))
+    with pytest.warns(UserWarning, match="not settled"):
+        segment(points, ["x", "y"], 3, "x", max_passes=2)
+
+
 def test_no_rows_give_no_model(spark):
     rows = frame(spark, "code string, a int, x double, y double")
     assert clipped_limits(rows, "code", ["x"]).isEmpty()

@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.models import effects, limits
 from starloom.operators.audits import reconcile_join
 from starloom.operators.orders import parse_orders
 from starloom.operators.sizing import spread
+from starloom.operators.skew import join_on_hot_key
 from starloom.operators.star import (
     deduplicated_join,
     fallback_join,
@@ -180,6 +182,29 @@ class TestHotKeys:
         assert salted.sum().equals(expected.sum())
         assert salted["size"].max() < salted["size"].sum() / 5
 
+    @pytest.mark.parametrize("adaptive", ["true", "false"])
+    @pytest.mark.parametrize(
+        "model, fit",
+        [
+            (limits, lambda facts: limits.clipped_limits(facts, "id_1", ["metric_1"], 1.0, 1)),
+            (effects, lambda facts: effects.adjusted_means(facts, ["id_1", "own"], "metric_1", 1)),
+        ],
+        ids=["limits", "effects"],
+    )
+    def test_iterative_models_split_hot_keys(self, spark, star, monkeypatch, model, fit, adaptive):
+        sizes = []
+
+        def measured_join(*sides, **options):
+            joined = join_on_hot_key(*sides, **options)
+            tasks = joined.select("*", F.spark_partition_id().alias("task")).toArrow()
+            sizes.append(tasks["task"].to_pandas().value_counts().max())
+            return joined
+
+        monkeypatch.setattr(model, "join_on_hot_key", measured_join)
+        with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+            fit(star[0].withColumn("own", F.xxhash64("metric_1")))
+        assert max(sizes) < 10_000
+
     def test_a_load_splits_a_hot_hour_and_gathers_a_scattered_one(self, star, warehouse):
         hour = F.when(F.col("id") % 500 == 1, SECOND).otherwise(FIRST)
         table = warehouse.hourly("facts")
