@@ -17,7 +17,7 @@ from starloom.functions.hours import check_hour
 from starloom.operators.reruns import winning_reruns
 from starloom.operators.snapshots import hours_in
 from starloom.plans.config import StarConfig, load_config
-from starloom.plans.history import backfill_semantic, backfill_wide
+from starloom.plans.history import backfill_runs
 from starloom.plans.ingest import ingest, ingest_reruns
 from starloom.plans.reports import report_orders
 from starloom.plans.retention import expire_hours, folders_to_delete
@@ -68,7 +68,7 @@ def _resume(args: Namespace) -> None:
 
 
 def _check(args: Namespace) -> None:
-    """Fail unless every table of totals adds up to the stored wide table."""
+    """Fail unless every semantic table holds what the stored wide table gives."""
     compared = check_semantic_tables(*_open(args)).collect()
     if stale := sorted({row.semantic_table for row in compared if not row.agrees}):
         raise ValueError(f"totals differ from the wide table in {', '.join(stale)}")
@@ -89,9 +89,8 @@ def _backfill(args: Namespace) -> None:
     """Build the histories of the wide and semantic tables from the loaded hours."""
     warehouse, config = _open(args)
     tables = stored_tables(warehouse, config)
-    hours = _in_range(warehouse.hourly(config.fact.name).hours(), args)
-    backfill_wide(warehouse, config, tables, hours, only_missing=args.only_missing)
-    backfill_semantic(warehouse, config, tables, hours, only_missing=args.only_missing)
+    hours = _in_range(warehouse.partitioned(config.fact.name).hours(), args)
+    backfill_runs(warehouse, config, tables, hours, only_missing=args.only_missing)
 
 
 def _reruns(args: Namespace) -> None:
@@ -104,13 +103,22 @@ def _reruns(args: Namespace) -> None:
 def _expire(args: Namespace) -> None:
     """Take old hours out of use, and print the folders that can then be deleted."""
     warehouse, config = _open(args)
-    for newest in warehouse.hourly(config.fact.name).hours()[-1:]:
+    for newest in warehouse.partitioned(config.fact.name).hours()[-1:]:
         for name in config.source_names:
             expire_hours(warehouse, name, newest, args.keep_hours)
             for path in folders_to_delete(warehouse, name):
                 print(path)
 
 
+def _compact(args: Namespace) -> None:
+    """Merge a streamed table's small files, and print the folders that can then be deleted."""
+    warehouse, config = _open(args)
+    table = warehouse.batched(args.table or config.fact.name)
+    table.compact(_in_range(table.hours(), args), args.target_mib * 2**20)
+    for path in table.unused_folders():
+        print(path)
+
+
 def _watch(args: Namespace) -> None:
     """Run the star job whenever an hour's batches have landed."""
     watcher = run_on_landing(*_open(args))
@@ -209,6 +217,9 @@ def _parser() -> ArgumentParser:
     add(_reruns, "config", "root", "data")
     expire = add(_expire, "config", "root")
     expire.add_argument("--keep-hours", type=int, required=True, help="before the latest facts")
+    compact = add(_compact, "config", "root", "first", "last")
+    compact.add_argument("--table", help="the streamed table, if not the facts")
+    compact.add_argument("--target-mib", type=int, default=128, help="the size of a merged file")
     watch = add(_watch, "config", "root")
     watch.add_argument("--once", action="store_true", help="catch up, then stop")
     watch.add_argument("--every", default="1 minute", help="how often to look")

@@ -11,11 +11,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import WEIGHT, all_of, any_of, metric_columns, quoted
+from starloom.functions.columns import WEIGHT, all_of, any_of, quoted
 from starloom.functions.hours import HOUR, hour_key, parse_hour_key
 from starloom.operators.frames import stack
 from starloom.operators.star import Dimension, weighted_join
-from starloom.operators.totals import ROW_COUNT, counts, total_name
+from starloom.operators.totals import ROW_COUNT
 from starloom.sources.folders import staged
 
 
@@ -50,54 +50,55 @@ def _clock_hours(hours: DataFrame) -> DataFrame:
 
 
 def batch_sizes(
-    tables: Mapping[str, DataFrame], history: int = 5, factor: float = 1.5
+    tables: Mapping[str, DataFrame], history: int = 24, factor: float = 1.5
 ) -> DataFrame:
-    """Each table's rows per hour, beside the median of its ``history`` batches before that.
+    """Each table's rows in every hour that any table has, beside its ``history`` runs before.
 
-    ``alert`` is ``short`` or ``swollen`` where the two differ by more than ``factor``, and null
-    otherwise. The window holds one row per hour, however large the tables are.
+    ``usual_rows`` is the median of those that had rows. ``alert`` is ``missing`` for a batch of no
+    rows. After three runs it is ``short`` or ``swollen`` for one that lies more than ``factor``
+    beyond the middle 80% of them, so a table whose size always varies has wider limits than one
+    that is steady. The window holds one row per hour, however large the tables are.
     """
     hours = stack({name: rows.select(HOUR) for name, rows in tables.items()}, "table_name")
+    per_table = (F.count_if(F.col("table_name") == name).alias(name) for name in tables)
+    sizes = hours.groupBy(HOUR).agg(*per_table)
     earlier = Window.partitionBy("table_name").orderBy(HOUR).rowsBetween(-history, -1)
-    size, usual = F.col(ROW_COUNT), F.col("usual_rows")
-    alert = F.when(size * factor < usual, "short").when(size > usual * factor, "swollen")
-    return (
-        counts(hours, ["table_name", HOUR])
-        .withColumn("usual_rows", F.percentile(size, 0.5).over(earlier))
-        .withColumn("alert", alert)
+    size = F.col(ROW_COUNT)
+    delivered = F.nullif(size, F.lit(0))
+    low, usual, high = (F.percentile(delivered, share).over(earlier) for share in (0.1, 0.5, 0.9))
+    odd = F.when(size * factor < low, "short").when(size > high * factor, "swollen")
+    alert = F.when(size == 0, "missing").when(F.count(delivered).over(earlier) >= 3, odd)
+    return sizes.unpivot(HOUR, list(tables), "table_name", ROW_COUNT).select(
+        "table_name", HOUR, size, usual.alias("usual_rows"), alert.alias("alert")
     )
 
 
-def reconcile_totals(
-    wide: DataFrame, semantic_tables: Mapping[str, DataFrame], tolerance: float = 1e-9
-) -> DataFrame:
-    """Per semantic table and metric that it totals, its grand total beside the wide table's.
+def compare_groups(due: DataFrame, stored: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """One row: the ``group_count`` of two results, their ``differing_groups``, and ``agrees``.
 
-    ``agrees`` allows for rounding, by ``tolerance`` times the sum of the absolute values. A
-    table that is left over from another run than the wide table's does not agree.
+    A group is a combination of values in all columns but the floating-point ones. Those may
+    differ by ``tolerance`` of their size, since sums depend on their order. A stored result with
+    other columns counts as having no rows.
     """
-
-    def per_metric(rows: DataFrame, sums: Mapping[str, list[Column]]) -> DataFrame:
-        entries = (F.struct(F.lit(name).alias("metric"), *each) for name, each in sums.items())
-        return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
-
-    def total(value: Column, name: str) -> Column:
-        return F.sum(value).cast("double").alias(name)
-
-    metrics = metric_columns(wide)
-    expected = {m: [total(F.col(m), "wide_total"), total(F.abs(m), "scale")] for m in metrics}
-    found = {}
-    for name, rows in semantic_tables.items():
-        if own := [metric for metric in metrics if total_name(metric) in rows.columns]:
-            sums = {metric: [total(F.col(total_name(metric)), "table_total")] for metric in own}
-            found[name] = per_metric(rows, sums)
-    if not found:
-        raise ValueError("none of the semantic tables totals a metric of the wide table")
-    in_wide, in_table = F.col("wide_total"), F.col("table_total")
-    is_close = F.coalesce(F.abs(in_wide - in_table) < F.col("scale") * tolerance, F.lit(False))
-    agrees = (in_wide.eqNullSafe(in_table) | is_close).alias("agrees")
-    compared = stack(found, "semantic_table").join(per_metric(wide, expected), "metric")
-    return compared.select("semantic_table", "metric", in_wide, in_table, agrees)
+    if stored.dtypes != due.dtypes:
+        stored = due.limit(0)
+    inexact = [quoted(name) for name, kind in due.dtypes if kind in ("float", "double")]
+    keys = [quoted(name) for name in due.columns if quoted(name) not in inexact]
+    sign = F.col("_sign")
+
+    def is_close(value: Column) -> Column:
+        left, right = (F.sum(F.when(sign == side, value)) for side in (1, -1))
+        slack = tolerance * (F.sum(F.abs(value)) + 1)
+        return left.eqNullSafe(right) | F.coalesce(F.abs(left - right) < slack, F.lit(False))
+
+    same = all_of([F.sum(sign) == 0, *(is_close(F.col(name)) for name in inexact)])
+    groups = stack({1: due, -1: stored}, "_sign").groupBy(*keys).agg(same.alias("_same"))
+    differing = F.count_if(~F.col("_same"))
+    return groups.agg(
+        F.count("*").alias("group_count"),
+        differing.alias("differing_groups"),
+        (differing == 0).alias("agrees"),
+    )
 
 
 def reconcile_join(facts: DataFrame, dimensions: Sequence[Dimension], metric: str) -> DataFrame:

@@ -76,17 +76,14 @@ def order_sightings(documents: DataFrame, *keep: str) -> DataFrame:
     return entries.withColumn("first_received_at", F.col("received_at"))
 
 
-def latest_amounts(sightings: DataFrame, *others: Column) -> DataFrame:
-    """One row per order with its latest amount, and any further aggregates.
+def latest_amounts(sightings: DataFrame, *keys: str) -> DataFrame:
+    """One row per order, and per value of any further ``keys``, with its latest amount.
 
     The greatest ``received_at`` wins, then ``doc_id``, then ``amount``. The result has the
     layout of the input, so results can be merged in any order and any number of times.
     """
-    return (
-        sightings.groupBy("order_id")
-        .agg(
-            F.max(F.struct("received_at", "doc_id", "amount")).alias("_latest"),
-            F.struct(F.min("first_received_at").alias("first_received_at"), *others).alias("_rest"),
-        )
-        .select("order_id", "_latest.amount", "_latest.doc_id", "_latest.received_at", "_rest.*")
-    )
+    latest = F.max(F.struct("received_at", "doc_id", "amount")).alias("_latest")
+    first = F.min("first_received_at").alias("first_received_at")
+    winner = (f"_latest.{name}" for name in ("amount", "doc_id", "received_at"))
+    grouped = sightings.groupBy("order_id", *keys).agg(latest, first)
+    return grouped.select("order_id", *winner, "first_received_at", *keys)

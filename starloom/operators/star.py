@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.execution import side_by_side
-from starloom.functions.columns import WEIGHT, quoted
+from starloom.functions.columns import WEIGHT, any_of, quoted
 from starloom.functions.hours import HOUR
 from starloom.operators.frames import stack
 from starloom.operators.sizing import as_lookup
@@ -30,12 +30,18 @@ _MEMBER_HOUR = "_member_hour"
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension's rows, the fact column that refers to its ``key``, and its struct's name."""
+    """A dimension's rows, the fact column that refers to its ``key``, and its struct's name.
+
+    A fact that an ``optional`` dimension does not match stays, with a null struct. Where
+    ``earlier_snapshot`` is set, ``configured_join`` replaces a missing snapshot by the one before.
+    """
 
     rows: DataFrame
     foreign_key: str
     alias: str
     key: str = "id"
+    optional: bool = False
+    earlier_snapshot: bool = False
 
     def with_rows(self, rows: DataFrame) -> Dimension:
         """The same dimension with other rows."""
@@ -63,7 +69,8 @@ def _nest(
             columns[_MEMBER_HOUR] = F.col(HOUR)
             keys[hour_column] = _MEMBER_HOUR
         members = dimension.rows.select(*(column.alias(name) for name, column in columns.items()))
-        wide = join_on_hot_key(wide, members, keys, how, like=facts)
+        kind = "left" if dimension.optional else how
+        wide = join_on_hot_key(wide, members, keys, kind, like=facts)
     return wide
 
 
@@ -102,11 +109,6 @@ def _folded(dimension: Dimension, paths: Sequence[str], hours: Sequence[str] | N
     return dimension.with_rows(members)
 
 
-def most_copies(dimension: Dimension) -> int:
-    """The greatest number of rows that any member has in one snapshot."""
-    return _folded(dimension, [], None).rows.agg(F.max(WEIGHT)).first()[0] or 0
-
-
 def weighted_join(
     facts: DataFrame,
     dimensions: Sequence[Dimension],
@@ -153,12 +155,49 @@ def fallback_join(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFram
     fact_hours, *snapshot_hours = side_by_side(spark, hours_in, tables)
     hour_columns = [f"{dimension.alias}_hour" for dimension in dimensions]
     for hour_column, available in zip(hour_columns, snapshot_hours):
-        places = {hour: bisect_right(available, hour) for hour in fact_hours}
-        chosen = {hour: [available[place - 1]] for hour, place in places.items() if place}
+        chosen = _latest_snapshots(available, fact_hours)
         facts = facts.join(per_hour(spark, chosen, **{hour_column: "string"}), HOUR)
     return _nest(facts, dimensions, hour_columns)
 
 
+def _latest_snapshots(available: Sequence[str], hours: Iterable[str]) -> dict[str, list[str]]:
+    places = {hour: bisect_right(available, hour) for hour in hours}
+    return {hour: [available[place - 1]] for hour, place in places.items() if place}
+
+
+def configured_join(
+    facts: DataFrame, dimensions: Sequence[Dimension], hours: Sequence[str]
+) -> DataFrame:
+    """A ``star_join`` of some hours, in which each dimension says how it is to be matched."""
+    columns = [*map(quoted, facts.columns), *(each.alias for each in dimensions)]
+    facts, pinned, hour_columns = at_hours(facts, hours), [], []
+    for each in dimensions:
+        # The snapshot of a single run is fixed by a filter, and needs no join key.
+        used, hour_column = hours, HOUR if len(hours) > 1 else None
+        if each.earlier_snapshot:
+            chosen = _latest_snapshots(hours_in(each.rows), hours)
+            used = sorted({hour for (hour,) in chosen.values()})
+            if hour_column:
+                hour_column = f"_{each.alias}_hour"
+                lookup = per_hour(facts.sparkSession, chosen, **{hour_column: "string"})
+                facts = facts.join(lookup, HOUR, "left")
+        pinned.append(each.with_rows(at_hours(each.rows, used)))
+        hour_columns.append(hour_column)
+    return _nest(facts, pinned, hour_columns).select(*columns)
+
+
+def referring_to(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """The facts that have a member in their own hour's rows of at least one of the dimensions."""
+    flagged = facts
+    for each in dimensions:
+        keys = each.rows.select(F.col(each.key).alias(_MEMBER_KEY), F.col(HOUR).alias(_MEMBER_HOUR))
+        members = as_lookup(keys, lambda rows: rows.distinct()).withColumn(each.alias, F.lit(True))
+        match = {each.foreign_key: _MEMBER_KEY, HOUR: _MEMBER_HOUR}
+        flagged = join_on_hot_key(flagged, members, match, "left", like=facts)
+    flags = [each.alias for each in dimensions]
+    return flagged.where(any_of(map(F.col, flags))).drop(*flags)
+
+
 def _carried_forward(dimension: Dimension, facts: DataFrame) -> Dimension:
     """For each hour and key that the facts use, the member's rows from where it was last seen."""
     key, side = dimension.key, F.col("side")

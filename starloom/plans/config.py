@@ -31,11 +31,17 @@ class SourceTable:
 
 @dataclass(frozen=True, kw_only=True)
 class DimensionTable(SourceTable):
-    """A dimension: the fact's ``foreign_key`` refers to its ``key``; its struct is ``alias``."""
+    """A dimension: the fact's ``foreign_key`` refers to its ``key``; its struct is ``alias``.
+
+    An ``optional`` one keeps the facts that it does not match, with a null struct. One with
+    ``earlier_snapshot`` is read at its latest snapshot that is not after the run's hour.
+    """
 
     foreign_key: str
     alias: str
     key: str = "id"
+    optional: bool = False
+    earlier_snapshot: bool = False
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -43,7 +49,12 @@ class SemanticTable:
     """A table derived from the wide table, by grouped totals or by a query of its own.
 
     With ``group_by``, it totals ``metrics`` (by default all) and counts rows if ``count``.
-    With ``query``, that SQL reads ``IDENTIFIER(:wide_table)`` and may use further ``params``.
+    With ``query``, that SQL reads one run's ``IDENTIFIER(:wide_table)``. It may also use
+    ``params`` and all that ``StarConfig.wide_query`` is given.
+
+    A query that only aggregates may list the dimension fields that it reads as ``weighted_fields``.
+    Each of its wide rows then stands for ``_weight`` equal ones, which spares a join of the
+    sources from pairing a fact with every copy of its member.
     """
 
     name: str
@@ -52,6 +63,7 @@ class SemanticTable:
     count: bool = False
     query: str | None = None
     params: Mapping[str, Any] = field(default_factory=dict)
+    weighted_fields: Sequence[str] | None = None
 
     def __post_init__(self) -> None:
         if (self.group_by is None) == (self.query is None):
@@ -62,7 +74,11 @@ class SemanticTable:
 
 @dataclass(frozen=True, kw_only=True)
 class StarConfig:
-    """One star: its tables, and whether the join takes whole tables or only the run's hour."""
+    """One star: its tables, and whether the join takes whole tables or only the run's hour.
+
+    A ``wide_query`` takes the place of that join. It is given the run key as ``:run_hour``, the
+    facts as ``IDENTIFIER(:fact_table)``, and each source table as ``IDENTIFIER(:<its name>)``.
+    """
 
     dataset: str
     fact: SourceTable
@@ -70,6 +86,7 @@ class StarConfig:
     wide_table: str = "wide_table"
     semantic_tables: Sequence[SemanticTable] = ()
     join_whole_tables: bool = False
+    wide_query: str | None = None
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -88,6 +105,12 @@ class StarConfig:
         """The names of ``sources``."""
         return [table.name for table in self.sources]
 
+    @property
+    def has_plain_join(self) -> bool:
+        """Whether wide rows come from the default, an inner join within the hour."""
+        is_lenient = any(each.optional or each.earlier_snapshot for each in self.dimensions)
+        return not (is_lenient or self.join_whole_tables or self.wide_query)
+
     def semantic_table(self, name: str) -> SemanticTable:
         """The semantic table of that name."""
         return {table.name: table for table in self.semantic_tables}[name]
@@ -99,8 +122,9 @@ def _check_distinct(what: str, names: Sequence[str]) -> None:
 
 
 def load_config(path: str | Path) -> StarConfig:
-    """Read and check a configuration file. A ``query_file`` is taken relative to it.
+    """Read and check a configuration file.
 
+    A ``query_file`` or ``wide_query_file`` is taken relative to it.
     Unless the file says otherwise, the n-th dimension is found by ``id_<n>`` and becomes the
     struct ``dim_<n>``. Unknown and missing settings raise ``ValueError``.
     """
@@ -108,6 +132,8 @@ def load_config(path: str | Path) -> StarConfig:
     settings = _parse(path)
     dimensions = enumerate(settings.pop("dimensions", []), start=1)
     semantic_tables = settings.pop("semantic_tables", [])
+    if wide_file := settings.pop("wide_query_file", None):
+        settings["wide_query"] = read_statement(path.parent / wide_file)
     try:
         return StarConfig(
             fact=SourceTable(**_with_shape(settings.pop("fact", {}))),

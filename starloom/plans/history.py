@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from starloom.execution import cached, side_by_side
 from starloom.functions.columns import metric_columns
 from starloom.functions.hours import HOUR
-from starloom.operators.frames import union_all
 from starloom.operators.reruns import RERUN, Winners, newest_reruns, winning_rows, with_rerun_id
-from starloom.operators.snapshots import at_hours, snapshot
-from starloom.operators.star import Dimension, star_join, weighted_join
+from starloom.operators.snapshots import at_hours, hours_in, snapshot
+from starloom.operators.star import Dimension, weighted_join
 from starloom.operators.totals import ROW_COUNT, key_name, total_name, totals, totals_by_each
 from starloom.plans.config import SemanticTable, StarConfig
-from starloom.plans.star_run import Tables, dimensions_of, semantic_rows
+from starloom.plans.star_run import Tables, dimensions_of, run_by_run, semantic_rows, wide_rows
 from starloom.sources.tables import HourlyTable
 from starloom.sources.warehouse import Warehouse
 
@@ -44,7 +43,7 @@ def backfill_wide(
     only_missing: bool = False,
     hours_per_step: int = HOURS_PER_STEP,
 ) -> None:
-    """Store the wide rows of the given hours, each joined to its own snapshots.
+    """Store the wide rows of the given hours, by the configured join.
 
     Every step is committed by itself, which bounds the shuffle and the work lost in a failure.
     After one, ``only_missing`` carries on with the hours that are not stored yet.
@@ -53,7 +52,7 @@ def backfill_wide(
     if only_missing:
         hours = _missing(hours, history)
     for step in _steps(hours, hours_per_step):
-        history.load(star_join(tables[config.fact.name], dimensions_of(config, tables), step), step)
+        history.load(wide_rows(config, tables, step), step)
         log.info("stored %d hours in %s", len(step), history.name)
 
 
@@ -68,26 +67,55 @@ def backfill_semantic(
 ) -> None:
     """Store every semantic table for the given hours, in steps as ``backfill_wide`` does.
 
-    Tables of grouped totals also get a ``row_count``. They share one join, which reads only the
-    columns that they need. A table with its own query has that query run on each hour.
+    Tables of grouped totals also get a ``row_count``. Under the default join they share one
+    weighted join, which reads only the columns that they need. Any other configuration needs the
+    wide rows themselves, and is left to ``backfill_runs``.
     """
+    semantic = config.semantic_tables
     if only_missing:
-        hours = _missing(hours, *(history_of(warehouse, t.name) for t in config.semantic_tables))
+        hours = _missing(hours, *(history_of(warehouse, table.name) for table in semantic))
+    if not config.has_plain_join or any(table.query for table in semantic):
+        backfill_runs(warehouse, config, tables, hours, hours_per_step=hours_per_step)
+    elif semantic:
+        paths = [path for table in semantic for path in (*table.group_by, *(table.metrics or ()))]
+        facts, dimensions = tables[config.fact.name], dimensions_of(config, tables)
+        for step in _steps(hours, hours_per_step):
+            _store_grouped(warehouse, semantic, weighted_join(facts, dimensions, paths, step), step)
+            log.info("stored %d hours of the semantic tables", len(step))
+
+
+def backfill_runs(
+    warehouse: Warehouse,
+    config: StarConfig,
+    tables: Tables,
+    hours: Sequence[str],
+    *,
+    only_missing: bool = False,
+    hours_per_step: int = HOURS_PER_STEP,
+) -> None:
+    """Store the wide rows of the given hours, and every semantic table from those stored rows.
+
+    A step joins its hours once. A table with its own query has that query run on each hour's
+    folder of the result, just as a single run would.
+    """
+    if only_missing:
+        names = [config.wide_table, *(table.name for table in config.semantic_tables)]
+        hours = _missing(hours, *(history_of(warehouse, name) for name in names))
     grouped = [table for table in config.semantic_tables if table.query is None]
-    queried = [table for table in config.semantic_tables if table.query is not None]
-    paths = [path for table in grouped for path in (*table.group_by, *(table.metrics or ()))]
-    facts, dimensions = tables[config.fact.name], dimensions_of(config, tables)
+    queried = [table.name for table in config.semantic_tables if table.query is not None]
     for step in _steps(hours, hours_per_step):
+        backfill_wide(warehouse, config, tables, step, hours_per_step=hours_per_step)
+        wide = at_hours(history_of(warehouse, config.wide_table).read(), step)
         if grouped:
-            _store_grouped(warehouse, grouped, weighted_join(facts, dimensions, paths, step), step)
-        for table in queried if step else ():
-            wide = star_join(facts, dimensions, step)
-            results = (
-                semantic_rows(table, snapshot(wide, hour)).withColumn(HOUR, F.lit(hour))
-                for hour in step
-            )
-            history_of(warehouse, table.name).load(union_all(results), step)
-        log.info("stored %d hours of the semantic tables", len(step))
+            _store_grouped(warehouse, grouped, wide, step)
+        for name in queried:
+            history_of(warehouse, name).load(_queried(config, name, wide, tables, step), step)
+
+
+def _queried(
+    config: StarConfig, name: str, wide: DataFrame, tables: Tables, hours: Sequence[str]
+) -> DataFrame:
+    return run_by_run(lambda at: semantic_rows(config, name, snapshot(wide, at), at, tables), hours)
 
 
 def _store_grouped(
@@ -138,10 +166,26 @@ def refresh_hourly_totals(
     keys: Sequence[str],
     winners: Winners,
 ) -> list[str]:
-    """Recompute the hours whose stored totals are not from their winning rerun, and list them."""
-    stored = newest_reruns(at_hours(table.read(), winners))
-    stale = {hour: rerun for hour, rerun in winners.items() if stored.get(hour) != rerun}
+    """Recompute the hours whose stored totals are not from their winning rerun, and list them.
+
+    An hour that is left without rows is removed, and a mark remembers which rerun emptied it.
+    """
+
+    def emptied_mark(hour: str) -> str:
+        return f"_emptied-{hour}-{winners[hour]}"
+
+    def is_current(hour: str) -> bool:
+        if hour in held:
+            return stored.get(hour) == winners[hour]
+        return (table.folder / emptied_mark(hour)).exists()
+
+    stored, held = newest_reruns(at_hours(table.read(), winners)), set(table.hours())
+    stale = {hour: rerun for hour, rerun in winners.items() if not is_current(hour)}
     if stale:
         facts = winning_rows(reruns, stale).drop(RERUN)
         store_hourly_totals(table, facts, dimensions, keys, sorted(stale), stale)
+        for hour in stale.keys() - hours_in(at_hours(table.read(), stale)):
+            table.expire(hour)
+            if not (table.folder / emptied_mark(hour)).exists():
+                table.folder.write_text(emptied_mark(hour))
     return sorted(stale)

@@ -15,7 +15,7 @@ def expire_hours(warehouse: Warehouse, table: str, newest: str, keep_hours: int)
     if keep_hours < 0:
         raise ValueError("the retention period cannot be negative")
     cutoff = shift_hour(newest, -keep_hours)
-    stored, landed = warehouse.hourly(table), warehouse.landing.table(table)
+    stored, landed = warehouse.partitioned(table), warehouse.landing.table(table)
     in_table = [hour for hour in stored.files.hours() if hour < cutoff]
     in_landing = [hour for hour in landed.hours() if hour < cutoff]
     for hour in in_table:
@@ -26,6 +26,6 @@ def expire_hours(warehouse: Warehouse, table: str, newest: str, keep_hours: int)
 
 
 def folders_to_delete(warehouse: Warehouse, table: str) -> list[str]:
-    """The folders of a table's expired hours that still hold files. Nothing reads them any more."""
-    places = warehouse.landing.table(table), warehouse.hourly(table).files
-    return [path for place in places for path in place.expired_folders()]
+    """The folders of a table, expired or merged into others, whose files nothing reads now."""
+    landed = warehouse.landing.table(table).expired_folders()
+    return [*landed, *warehouse.partitioned(table).unused_folders()]

@@ -7,22 +7,27 @@ hour. ``starloom.plans.history`` keeps them for every hour.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.execution import side_by_side
-from starloom.functions.hours import HOUR, check_hour
-from starloom.operators.audits import reconcile_totals
-from starloom.operators.star import Dimension, snapshot_join, whole_table_join
+from starloom.functions.columns import WEIGHT
+from starloom.functions.hours import EARLIEST_HOUR, HOUR, check_hour
+from starloom.operators.audits import compare_groups
+from starloom.operators.frames import stack, union_all
+from starloom.operators.star import Dimension, configured_join, whole_table_join
 from starloom.operators.totals import totals
-from starloom.plans.config import SemanticTable, SourceTable, StarConfig, load_config
+from starloom.plans.config import SourceTable, StarConfig, load_config
 from starloom.plans.ingest import ingest, load_landed
 from starloom.plans.transforms import run_statement
+from starloom.sources.batched import BatchedTable
 from starloom.sources.generator import generate_table
 from starloom.sources.inputs import read_table
+from starloom.sources.tables import BATCH
 from starloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -119,49 +124,104 @@ def rebuild_wide_table(
     warehouse: Warehouse, config: StarConfig, hour: str, tables: Tables
 ) -> DataFrame:
     """Replace the wide table with the join of ``tables`` for an hour, and return it read back."""
-    facts, dimensions = tables[config.fact.name], dimensions_of(config, tables)
-    if config.join_whole_tables:
-        wide = whole_table_join(facts.drop(HOUR), dimensions)
-    else:
-        wide = snapshot_join(facts, dimensions, hour)
-    stored = warehouse.replaced(config.wide_table).replace(wide)
+    wide = wide_rows(config, tables, [hour]).drop(HOUR)
+    stored = warehouse.replaced(config.wide_table).replace(wide, label=hour)
     log.info("rebuilt %s for %s", config.wide_table, hour)
     return stored
 
 
+def wide_rows(config: StarConfig, tables: Tables, hours: Sequence[str]) -> DataFrame:
+    """The rows that the configured join gives in the runs for ``hours``, with their run key."""
+    facts, dimensions = tables[config.fact.name], dimensions_of(config, tables)
+    if query := config.wide_query:
+        params = partial(_run_params, config, query, tables=tables)
+        return run_by_run(lambda at: run_statement(facts.sparkSession, query, params(at)), hours)
+    if config.join_whole_tables:
+        return run_by_run(lambda _: whole_table_join(facts.drop(HOUR), dimensions), hours)
+    return configured_join(facts, dimensions, hours)
+
+
+def run_by_run(rows_of: Callable[[str], DataFrame], hours: Sequence[str]) -> DataFrame:
+    """The rows of each hour's run under its run key; without hours, just their columns."""
+    runs = (rows_of(hour).withColumn(HOUR, F.lit(hour)) for hour in hours or [EARLIEST_HOUR])
+    return union_all(runs) if hours else next(runs).limit(0)
+
+
 def rebuild_semantic_table(warehouse: Warehouse, config: StarConfig, name: str) -> DataFrame:
     """Replace one semantic table from the stored wide table, and return it read back."""
-    wide = warehouse.replaced(config.wide_table).read()
-    stored = warehouse.replaced(name).replace(semantic_rows(config.semantic_table(name), wide))
+    stored = warehouse.replaced(name).replace(_due_rows(warehouse, config, name))
     log.info("rebuilt %s", name)
     return stored
 
 
 def check_semantic_tables(warehouse: Warehouse, config: StarConfig) -> DataFrame:
-    """Compare the grand totals of the stored tables of totals with the stored wide table's.
+    """Compare every stored semantic table, group by group, with what the wide table gives now.
 
     They differ if a run stopped between the two steps; ``resume_hour`` puts that right.
     """
-    names = [table.name for table in config.semantic_tables if table.query is None]
-    stored = {name: warehouse.replaced(name).read() for name in names}
-    return reconcile_totals(warehouse.replaced(config.wide_table).read(), stored)
+
+    def compared(name: str) -> DataFrame:
+        due, table = _due_rows(warehouse, config, name), warehouse.replaced(name)
+        return compare_groups(due, table.read() if table.attach() else due.limit(0))
+
+    if not config.semantic_tables:
+        raise ValueError(f"{config.dataset} has no semantic table to check")
+    names = [table.name for table in config.semantic_tables]
+    return stack({name: compared(name) for name in names}, "semantic_table")
 
 
-def semantic_rows(table: SemanticTable, wide: DataFrame) -> DataFrame:
-    """What a semantic table holds for the given wide rows."""
+def _due_rows(warehouse: Warehouse, config: StarConfig, name: str) -> DataFrame:
+    table, wide = config.semantic_table(name), warehouse.replaced(config.wide_table)
+    tables = stored_tables(warehouse, config, _sources_named(config, table.query or "").values())
+    return semantic_rows(config, name, wide.read(), wide.label(), tables)
+
+
+def semantic_rows(
+    config: StarConfig, name: str, wide: DataFrame, hour: str = "", tables: Tables | None = None
+) -> DataFrame:
+    """What a semantic table holds for some wide rows. Its query may need the hour and sources."""
+    table = config.semantic_table(name)
     if table.query is None:
         return totals(wide, table.group_by, table.metrics, count=table.count)
-    return run_statement(wide.sparkSession, table.query, {**table.params, "wide_table": wide})
+    if table.weighted_fields is not None and WEIGHT not in wide.columns:
+        wide = wide.withColumn(WEIGHT, F.lit(1).cast("bigint"))
+    params = {**_run_params(config, table.query, hour, tables or {}), **table.params}
+    return run_statement(wide.sparkSession, table.query, {**params, "wide_table": wide})
+
+
+def _sources_named(config: StarConfig, query: str) -> dict[str, str]:
+    offered = {**{name: name for name in config.source_names}, "fact_table": config.fact.name}
+    return {param: name for param, name in offered.items() if f":{param}" in query}
+
+
+def _run_params(config: StarConfig, query: str, hour: str, tables: Tables) -> dict:
+    sources = {param: tables[name] for param, name in _sources_named(config, query).items()}
+    return {"run_hour": hour, **sources}
+
+
+def stored_tables(
+    warehouse: Warehouse, config: StarConfig, names: Iterable[str] | None = None
+) -> Tables:
+    """The loaded or streamed source tables, or the named ones, with all their hours."""
 
+    def rows_of(name: str) -> DataFrame:
+        table = warehouse.partitioned(name)
+        return table.read().drop(BATCH) if isinstance(table, BatchedTable) else table.read()
 
-def stored_tables(warehouse: Warehouse, config: StarConfig) -> Tables:
-    """The loaded source tables, with all their hours."""
-    return {name: warehouse.hourly(name).read() for name in config.source_names}
+    names = config.source_names if names is None else list(dict.fromkeys(names))
+    return dict(zip(names, side_by_side(warehouse.spark, rows_of, names)))
 
 
 def dimensions_of(config: StarConfig, tables: Tables) -> list[Dimension]:
     """The configured dimensions, with their rows taken from ``tables``."""
     return [
-        Dimension(tables[each.name], each.foreign_key, each.alias, each.key)
+        Dimension(
+            tables[each.name],
+            each.foreign_key,
+            each.alias,
+            each.key,
+            optional=each.optional,
+            earlier_snapshot=each.earlier_snapshot,
+        )
         for each in config.dimensions
     ]

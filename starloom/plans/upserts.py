@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.hours import HOUR, first_hour_of_day, hour_key
 from starloom.operators.dimensions import current_members
 from starloom.operators.frames import union_all
 from starloom.operators.orders import latest_amounts, order_sightings
-from starloom.operators.snapshots import at_hours, hours_in, snapshot
+from starloom.operators.snapshots import at_hours, hours_in
 from starloom.sources.folders import staging
-from starloom.sources.tables import HourlyTable, ReplacedTable
+from starloom.sources.tables import IndexTable, MergedTable, ReplacedTable
+from starloom.sources.warehouse import Warehouse
 
 
 def merge_members(table: ReplacedTable, snapshots: DataFrame, key: str = "id") -> DataFrame:
@@ -23,29 +24,38 @@ def merge_members(table: ReplacedTable, snapshots: DataFrame, key: str = "id") -
     return table.replace(current_members(snapshots, known, key))
 
 
-def merge_orders(table: HourlyTable, documents: DataFrame) -> None:
-    """Merge order documents into a table with the latest amount of each order.
+def merge_orders(warehouse: Warehouse, table: str, documents: DataFrame) -> MergedTable:
+    """Merge order documents into a table with the latest amount of each order, and return it.
 
     The documents are parsed once, and each day of ``received_at`` is then merged and committed
-    by itself. An order stays for good in the partition of the day that first brought it. A
-    day's merge therefore reads only the ids of the whole table, and rewrites only partitions
-    with an order that came again, which are mostly recent ones.
+    by itself. An order stays for good in the partition of the day that first brought it, which
+    ``<table>_homes`` remembers. A day's merge therefore touches only partitions with an order
+    that came again, mostly recent ones, and these switch to new files only when those are whole.
     """
+    amounts, homes = warehouse.merged(table), warehouse.index(f"{table}_homes")
     day = first_hour_of_day(hour_key(F.col("received_at")))
-    with staging(order_sightings(documents.withColumn(HOUR, day), HOUR)) as sightings:
-        days = hours_in(sightings)
-        for each in days:
-            _merge_day(table, snapshot(sightings, each), each)
-        if not days:
-            table.load(latest_amounts(sightings, F.max(HOUR).alias(HOUR)), [])
-
-
-def _merge_day(table: HourlyTable, sightings: DataFrame, day: str) -> None:
-    rows, touched = sightings.withColumn(HOUR, F.lit(None).cast("string")), [day]
-    if table.attach():
-        stored = table.read()
-        ids = sightings.select("order_id").distinct()
-        touched = sorted({day, *hours_in(stored.join(ids, "order_id", "left_semi"))})
-        rows = union_all([at_hours(stored, touched), rows])
-    home = F.coalesce(F.max(HOUR), F.lit(day)).alias(HOUR)
-    table.load(latest_amounts(rows, home), touched)
+    daily = latest_amounts(order_sightings(documents.withColumn("day", day), "day"), "day")
+    with staging(with_homes(daily, homes)) as placed:
+        homes.append(placed.where(F.col("is_new")).select("order_id", HOUR))
+        days = hours_in(placed.select(F.col("day").alias(HOUR)))
+        for each in days or [""]:
+            _merge_day(amounts, placed.where(F.col("day") == each).drop("day", "is_new"))
+    return amounts
+
+
+def with_homes(daily: DataFrame, homes: IndexTable) -> DataFrame:
+    """Give rows of one order and ``day`` their partition; ``is_new`` marks an order's first."""
+    buckets = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    homes.define(daily.select("order_id", F.col("day").alias("home")).schema, buckets)
+    first_day = F.min("day").over(Window.partitionBy("order_id"))
+    return daily.join(homes.read(), "order_id", "left").select(
+        *daily.columns,
+        F.coalesce("home", first_day).alias(HOUR),
+        (F.isnull("home") & (F.col("day") == first_day)).alias("is_new"),
+    )
+
+
+def _merge_day(table: MergedTable, sightings: DataFrame) -> None:
+    touched = hours_in(sightings)
+    known = [at_hours(table.read(), touched)] if table.attach() else []
+    table.replace(latest_amounts(union_all([*known, sightings]), HOUR), touched)

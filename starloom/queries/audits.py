@@ -59,22 +59,27 @@ GROUP BY moment
 
 
 def batch_size_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag batches far smaller or larger than those before them, such as a snapshot cut short."""
-    return batch_sizes(read_sources(spark, data_dir), history=5, factor=1.5)
+    """Flag batches that are missing, or far smaller or larger than those before them."""
+    return batch_sizes(read_sources(spark, data_dir), history=24, factor=1.5)
 
 
+_RUN_HOURS_SQL = " UNION ".join(f"SELECT partition_time FROM {name}" for name in STAR.source_names)
+
 BATCH_SIZE_ALERTS_SQL = " UNION ALL ".join(
-    f"""
-    SELECT '{name}' AS table_name, partition_time, row_count,
-        median(row_count) OVER (
-            ORDER BY partition_time ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING
-        ) AS usual_rows,
+    f"""(
+    SELECT '{name}' AS table_name, partition_time, coalesce(size, 0) AS row_count,
+        median(size) OVER earlier AS usual_rows,
         CASE
-            WHEN row_count * 1.5 < usual_rows THEN 'short'
-            WHEN row_count > usual_rows * 1.5 THEN 'swollen'
+            WHEN size IS NULL THEN 'missing'
+            WHEN count(size) OVER earlier < 3 THEN NULL
+            WHEN size * 1.5 < quantile_cont(size, 0.1) OVER earlier THEN 'short'
+            WHEN size > quantile_cont(size, 0.9) OVER earlier * 1.5 THEN 'swollen'
         END AS alert
-    FROM (SELECT partition_time, count(*) AS row_count FROM {name} GROUP BY ALL)
-    """
+    FROM ({_RUN_HOURS_SQL})
+    LEFT JOIN (SELECT partition_time, count(*) AS size FROM {name} GROUP BY ALL)
+        USING (partition_time)
+    WINDOW earlier AS (ORDER BY partition_time ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING)
+    )"""
     for name in STAR.source_names
 )
 

@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.execution import side_by_side
 from starloom.functions.hours import HOUR
 from starloom.operators.reruns import RERUN, winning_reruns
 from starloom.operators.snapshots import hours_in
 from starloom.operators.star import flatten
+from starloom.operators.totals import counts, totals
+from starloom.plans.backlog import DONE, run_landed, runs_of
+from starloom.plans.config import BUNDLED, load_config
 from starloom.plans.history import (
+    backfill_runs,
     backfill_semantic,
     backfill_wide,
     history_of,
     refresh_hourly_totals,
     store_hourly_totals,
 )
+from starloom.plans.star_run import stored_tables
 from starloom.queries.common import (
     FACT,
     FACTS_AFTER_RERUNS_SQL,
@@ -22,6 +29,7 @@ from starloom.queries.common import (
     TOTALS_SQL,
     WIDE_SQL,
     WINNERS_SQL,
+    overlay_sql,
     read_semantic_histories,
     read_sources,
     read_star,
@@ -70,3 +78,133 @@ SELECT partition_time, dim_2_code1, rerun_id, count(*) AS row_count, {TOTALS_SQL
 FROM {wide_sql(FACTS_AFTER_RERUNS_SQL)} LEFT JOIN {WINNERS_SQL} USING (partition_time)
 GROUP BY ALL
 """
+
+
+def configured_join_star_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every hour with a configured join that loses fewer facts, and return the totals.
+
+    The first dimension is optional, and the other two may use an earlier snapshot.
+    """
+    config, tables = load_config(BUNDLED / "lenient_star.toml"), read_sources(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    backfill_runs(warehouse, config, tables, hours_in(tables[FACT]))
+    return read_semantic_histories(warehouse)
+
+
+CONFIGURED_JOIN_STAR_RUNS_SQL = semantic_history_sql(
+    """(
+    SELECT f.*, a.code1 AS dim_1_code1, a.code2 AS dim_1_code2, b.code1 AS dim_2_code1
+    FROM (
+        SELECT * FROM fact_table
+        ASOF JOIN (SELECT DISTINCT partition_time AS at_2 FROM dimension_2)
+            ON partition_time >= at_2
+        ASOF JOIN (SELECT DISTINCT partition_time AS at_3 FROM dimension_3)
+            ON partition_time >= at_3
+    ) f
+    LEFT JOIN dimension_1 a ON a.partition_time = f.partition_time AND a.id = f.id_1
+    JOIN dimension_2 b ON b.partition_time = at_2 AND b.id = f.id_2
+    JOIN dimension_3 c ON c.partition_time = at_3 AND c.id = f.id_3
+)"""
+)
+
+
+def sql_semantic_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep for every hour a semantic table in SQL that counts active and new members per code."""
+    config, tables = load_config(BUNDLED / "member_activity.toml"), read_sources(spark, data_dir)
+    warehouse, hours = Warehouse.scratch(spark), hours_in(tables[FACT])
+    # Every run looks back on the facts, which it can do cheaply once they are stored by hour.
+    warehouse.hourly(FACT).load(tables[FACT], hours)
+    backfill_runs(warehouse, config, {**tables, FACT: warehouse.hourly(FACT).read()}, hours)
+    return history_of(warehouse, "member_activity").read().drop(HOUR)
+
+
+SQL_SEMANTIC_HISTORY_SQL = f"""
+WITH seen AS (SELECT DISTINCT id_1, strptime(partition_time, '%Y%m%d%H') AS seen_at FROM fact_table)
+SELECT run_start, dim_1_code1, count(DISTINCT id_1) AS member_count,
+    count(DISTINCT id_1) FILTER (NOT EXISTS (
+        FROM seen
+        WHERE seen.id_1 = w.id_1 AND date_diff('hour', seen_at, run_start) BETWEEN 1 AND 24
+    )) AS new_members,
+    sum(metric_1) AS total_metric_1
+FROM (SELECT *, strptime(partition_time, '%Y%m%d%H') AS run_start FROM {WIDE_SQL}) w
+GROUP BY run_start, dim_1_code1
+"""
+
+
+def catch_up_star_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off a backlog of landed hours in mixed layouts, and report what became of each.
+
+    The evolved facts and the retyped second dimension stand in for the hours that they have. A
+    retyped batch is refused, which fails its own hour only.
+    """
+    tables, warehouse = read_sources(spark, data_dir), Warehouse.scratch(spark)
+    changed = read_tables(spark, data_dir, "fact_evolved", "dimension_2_retyped")
+    stand_ins = dict(zip([FACT, "dimension_2"], changed))
+
+    def land(name: str) -> list[tuple[str, str]]:
+        warehouse.hourly(name).load(tables[name], [])
+        landed = set()
+        for rows in [stand_ins[name], tables[name]] if name in stand_ins else [tables[name]]:
+            hours = sorted(set(hours_in(rows)) - landed)
+            warehouse.landing.land(name, rows, hours)
+            landed.update(hours)
+        return [(name, hour) for hour in landed]
+
+    backlog = [batch for batches in side_by_side(spark, land, tables) for batch in batches]
+    if not run_landed(warehouse, STAR, sorted(backlog, key=lambda batch: batch[1])):
+        backfill_wide(warehouse, STAR, tables, [])
+    return _outcomes(warehouse)
+
+
+def _outcomes(warehouse: Warehouse) -> DataFrame:
+    facts, *dimensions = stored_tables(warehouse, STAR).values()
+    if "metric_6" not in facts.columns:
+        facts = facts.withColumn("metric_6", F.lit(None).cast("double"))
+    wide = history_of(warehouse, STAR.wide_table).read()
+    sizes = ["fact_rows", *(f"{each.alias}_rows" for each in STAR.dimensions)]
+    report = runs_of(warehouse, STAR).read()
+    for per_hour in (
+        totals(facts, [HOUR], ["metric_6"], count=True).toDF(HOUR, sizes[0], "fact_total_metric_6"),
+        *(counts(rows, [HOUR]).toDF(HOUR, name) for rows, name in zip(dimensions, sizes[1:])),
+        totals(wide, [HOUR], ["metric_1"], count=True).toDF(HOUR, "wide_rows", "wide_total"),
+    ):
+        report = report.join(F.broadcast(per_hour), HOUR, "left")
+    is_done = F.col("status") == DONE
+    return report.fillna(0, [*sizes, "wide_rows"]).select(
+        HOUR,
+        "status",
+        *sizes,
+        "fact_total_metric_6",
+        F.when(is_done, F.col("wide_rows")).alias("wide_rows"),
+        F.when(is_done, F.col("wide_total")).alias("wide_total_metric_1"),
+    )
+
+
+CATCH_UP_STAR_RUNS_SQL = f"""
+WITH facts AS {overlay_sql(FACT, "fact_evolved")},
+landed AS (
+    SELECT partition_time, 'fact' AS batch, metric_6 FROM facts
+    UNION ALL SELECT partition_time, 'dim_1', NULL FROM dimension_1
+    UNION ALL SELECT partition_time, 'dim_2', NULL
+        FROM dimension_2 ANTI JOIN dimension_2_retyped USING (partition_time)
+    UNION ALL SELECT partition_time, 'dim_3', NULL FROM dimension_3
+    UNION ALL SELECT partition_time, 'refused', NULL FROM dimension_2_retyped
+),
+runs AS (
+    SELECT partition_time,
+        CASE WHEN bool_or(batch = 'refused') THEN 'failed'
+            WHEN count(DISTINCT batch) < 4 THEN 'incomplete' ELSE 'done' END AS status,
+        count(*) FILTER (batch = 'fact') AS fact_rows,
+        count(*) FILTER (batch = 'dim_1') AS dim_1_rows,
+        count(*) FILTER (batch = 'dim_2') AS dim_2_rows,
+        count(*) FILTER (batch = 'dim_3') AS dim_3_rows,
+        sum(metric_6) AS fact_total_metric_6
+    FROM landed GROUP BY partition_time
+)
+SELECT runs.*, if(status = 'done', coalesce(size, 0), NULL) AS wide_rows,
+    if(status = 'done', total, NULL) AS wide_total_metric_1
+FROM runs LEFT JOIN (
+    SELECT partition_time, count(*) AS size, sum(metric_1) AS total
+    FROM {wide_sql("facts")} GROUP BY ALL
+) USING (partition_time)
+"""

@@ -115,8 +115,7 @@ FROM (
 
 def order_amount_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the documents, one day of arrivals at a time, into a table of latest amounts."""
-    table = Warehouse.scratch(spark).hourly("order_amounts")
-    merge_orders(table, _documents(spark, data_dir))
+    table = merge_orders(Warehouse.scratch(spark), "order_amounts", _documents(spark, data_dir))
     return table.read().drop(HOUR)
 
 

@@ -33,7 +33,7 @@ from starloom.queries.common import (
     TOTALS_SQL,
     WIDE_SQL,
     read_sources,
-    read_wide,
+    read_weighted,
     semantic_history_sql,
     stack_semantic,
     wide_sql,
@@ -106,20 +106,19 @@ SELECT dim_2_code1, {TOTALS_SQL} FROM {LAST_WIDE_SQL} GROUP BY ALL
 
 
 def semantic_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the derived tables, and check that each semantic table adds up to the wide table."""
+    """Rebuild the derived tables, and check each semantic table against the wide table."""
     warehouse = _with_wide_table(spark, data_dir)
     rebuild_semantic_tables(warehouse, STAR)
     return check_semantic_tables(warehouse, STAR)
 
 
-SEMANTIC_TOTALS_CHECK_SQL = " UNION ALL ".join(
-    f"""
-    SELECT unnest({[table.name for table in STAR.semantic_tables]}) AS semantic_table,
-        'metric_{n}' AS metric, total AS wide_total, total AS table_total, true AS agrees
-    FROM (SELECT sum(metric_{n}) AS total FROM {LAST_WIDE_SQL})
-    """
-    for n in range(1, 6)
-)
+SEMANTIC_TOTALS_CHECK_SQL = f"""
+SELECT semantic_table, count(row_count) AS group_count, 0::BIGINT AS differing_groups,
+    true AS agrees
+FROM (SELECT unnest({[table.name for table in STAR.semantic_tables]}) AS semantic_table)
+LEFT JOIN ({semantic_history_sql(LAST_WIDE_SQL)}) USING (semantic_table)
+GROUP BY semantic_table
+"""
 
 
 def two_dimension_count_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,8 +187,9 @@ GROUP BY ALL
 
 def dimension_weighted_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a semantic table defined by its own SQL: quantity times price, over all hours."""
-    table = load_config(BUNDLED / "weighted_star.toml").semantic_table("dimension_weighted_totals")
-    rows = semantic_rows(table, read_wide(spark, data_dir))
+    config = load_config(BUNDLED / "weighted_star.toml")
+    table = config.semantic_table("dimension_weighted_totals")
+    rows = semantic_rows(config, table.name, read_weighted(spark, data_dir, *table.weighted_fields))
     return Warehouse.scratch(spark).replaced(table.name).replace(rows)
 
 

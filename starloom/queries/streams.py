@@ -1,7 +1,7 @@
-"""The streaming jobs, run over a replay of the stored tables.
+"""The streaming jobs, run over the files of the stored tables until they have caught up.
 
-Each stream gets its input in several deliveries. It is stopped after each one and resumes from
-its saved progress. The result is read from the stored output once all has been delivered.
+The result is then read from the stored output. A ``feed`` of your own may change where the streams
+come from, and how they are started and stopped.
 """
 
 from __future__ import annotations
@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.execution import side_by_side
+from starloom.functions.columns import metric_columns
 from starloom.functions.hours import HOUR
 from starloom.operators.reruns import RERUN, newest_reruns, winning_rows
-from starloom.operators.snapshots import hours_in
+from starloom.operators.snapshots import hours_in, per_hour
 from starloom.operators.star import flatten
-from starloom.operators.totals import ROW_COUNT, counts
+from starloom.operators.totals import ROW_COUNT, counts, total_name
 from starloom.plans.history import backfill_semantic
 from starloom.queries.common import (
     FACT,
@@ -33,43 +34,64 @@ from starloom.queries.common import (
 from starloom.queries.orders import PARSED_ORDERS_SQL
 from starloom.queries.runs import BRANCH_SQL, ROUTES_SQL
 from starloom.sources.inputs import read_table, read_tables
+from starloom.sources.tables import BATCH
 from starloom.sources.warehouse import Warehouse
-from starloom.streaming.files import Replay, drain, play
+from starloom.streaming.files import Feed, drain
 from starloom.streaming.loads import append_rows, replace_hours
 from starloom.streaming.orders import window_totals
 from starloom.streaming.routing import route_to_branches
 from starloom.streaming.star import join_streams, run_on_landing, running_totals
 
 
-def stream_ingest_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_facts(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
     """Load arriving fact files into an hour-partitioned table, exactly once across restarts."""
-    facts, warehouse = Replay(read_table(spark, data_dir, FACT)), Warehouse.scratch(spark)
-    play(append_rows(warehouse, FACT, facts.stream), facts)
-    return warehouse.sink(FACT).read()
+    warehouse, feed = Warehouse.scratch(spark), feed or Feed(spark, data_dir)
+    feed.run(append_rows(warehouse, FACT, feed.stream(FACT)))
+    return warehouse.batched(FACT).read().drop(BATCH)
 
 
 STREAM_INGEST_FACTS_SQL = "SELECT * FROM fact_table"
 
 
-def stream_replace_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_streamed_hours(
+    spark: SparkSession, data_dir: str, feed: Feed | None = None
+) -> DataFrame:
+    """Merge the small files of streamed facts, and give each hour's totals and files afterwards."""
+    warehouse, feed = Warehouse.scratch(spark), feed or Feed(spark, data_dir)
+    feed.run(append_rows(warehouse, FACT, feed.stream(FACT)))
+    table = warehouse.batched(FACT)
+    before = table.file_sizes()
+    table.compact(target_bytes=128 * 2**20)
+    files = {at: (len(before[at]), len(now), sum(now)) for at, now in table.file_sizes().items()}
+    columns = dict.fromkeys(["files_before", "files_after", "stored_bytes"], "int64")
+    facts = table.read()
+    hours = facts.groupBy(HOUR).agg(
+        F.count("*").alias(ROW_COUNT),
+        F.count_distinct("id").alias("distinct_ids"),
+        *(F.sum(metric).alias(total_name(metric)) for metric in metric_columns(facts)),
+    )
+    return hours.join(per_hour(spark, files, **columns), HOUR)
+
+
+def stream_replace_hours(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
     """Keep the stored facts current from a stream of reruns, each of which replaces its hour."""
     facts, reruns = read_tables(spark, data_dir, FACT, "fact_reruns")
-    warehouse, arriving = Warehouse.scratch(spark), Replay(reruns)
+    warehouse, feed = Warehouse.scratch(spark), feed or Feed(spark, data_dir)
     warehouse.hourly(FACT).load(facts.withColumn(RERUN, F.lit(None).cast("bigint")))
-    play(replace_hours(warehouse, FACT, arriving.stream), arriving)
+    feed.run(replace_hours(warehouse, FACT, feed.stream("fact_reruns")))
     return warehouse.hourly(FACT).read().select(*reruns.columns)
 
 
 STREAM_REPLACE_HOURS_SQL = f"SELECT * FROM {overlay_sql(FACT, NEWEST_RERUN_ROWS_SQL)}"
 
 
-def stream_star_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_star_totals(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
     """Keep hourly totals by the first dimension's codes up to date as facts stream in."""
-    facts, dimensions = read_star(spark, data_dir)
-    warehouse, arriving = Warehouse.scratch(spark), Replay(facts)
+    _, dimensions = read_star(spark, data_dir)
+    warehouse, feed = Warehouse.scratch(spark), feed or Feed(spark, data_dir)
     keys = ["dim_1.code1", "dim_1.code2"]
-    play(running_totals(warehouse, "totals", arriving.stream, lambda: dimensions, keys), arriving)
-    return with_first(warehouse.hourly("totals").read(), HOUR)
+    feed.run(running_totals(warehouse, "totals", feed.stream(FACT), lambda: dimensions, keys))
+    return with_first(warehouse.merged("totals").read(), HOUR)
 
 
 STREAM_STAR_TOTALS_SQL = f"""
@@ -79,17 +101,16 @@ GROUP BY ALL
 """
 
 
-def stream_wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_wide_rows(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
     """Build wide rows while facts and dimension snapshots all arrive as streams, in any order."""
     fact_columns = [HOUR, "id", "id_1", "id_2", "id_3", "code1", "metric_1"]
-    tables = {
+    warehouse, feed = Warehouse.scratch(spark), feed or Feed(spark, data_dir)
+    whole = zip(STAR.source_names, side_by_side(spark, feed.stream, STAR.source_names))
+    streams = {
         name: rows.select(fact_columns if name == FACT else [HOUR, "id", "code1"])
-        for name, rows in read_sources(spark, data_dir).items()
+        for name, rows in whole
     }
-    replays = side_by_side(spark, Replay, tables.values())
-    warehouse = Warehouse.scratch(spark)
-    streams = {name: replay.stream for name, replay in zip(tables, replays)}
-    play(join_streams(warehouse, STAR, streams), *replays)
+    feed.run(join_streams(warehouse, STAR, streams))
     codes = (f"{dimension.alias}_code1" for dimension in STAR.dimensions)
     return flatten(warehouse.batched(STAR.wide_table).read()).select(*fact_columns, *codes)
 
@@ -100,14 +121,13 @@ FROM {WIDE_SQL}
 """
 
 
-def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_totals(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
     """Total a stream of order documents per half hour in which they were made.
 
     Redeliveries count once. Bad documents, and those over two hours late, are set aside.
     """
-    documents = Replay(read_table(spark, data_dir, "order_docs"), in_order_of="received_at")
-    warehouse = Warehouse.scratch(spark)
-    play(window_totals(warehouse, "order_totals", documents.stream), documents)
+    warehouse, feed = Warehouse.scratch(spark), feed or Feed(spark, data_dir)
+    feed.run(window_totals(warehouse, "order_totals", feed.stream("order_docs")))
     return warehouse.replaced("order_totals").read()
 
 
@@ -123,11 +143,11 @@ GROUP BY window_start
 """
 
 
-def stream_route_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_route_runs(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
     """Route a stream of runs into weekday and weekend outputs, and count those per day."""
-    runs, day_lookup = read_tables(spark, data_dir, "job_runs", "day_lookup")
-    warehouse, arriving = Warehouse.scratch(spark), Replay(runs)
-    play(route_to_branches(warehouse, "routed_runs", arriving.stream, day_lookup), arriving)
+    day_lookup = read_table(spark, data_dir, "day_lookup")
+    warehouse, feed = Warehouse.scratch(spark), feed or Feed(spark, data_dir)
+    feed.run(route_to_branches(warehouse, "routed_runs", feed.stream("job_runs"), day_lookup))
     days = counts(warehouse.sink("routed_runs").read(), ["run_date", "branch", "route"])
     return days.withColumnRenamed(ROW_COUNT, "run_count")
 

@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,10 +36,18 @@ class Folder:
         vars(child).update(vars(self), path=f"{self.path}/{name}")
         return child
 
+    def below(self, path: str) -> Folder:
+        """The entry at a relative path of one or more levels."""
+        return reduce(Folder.__truediv__, path.split("/"), self)
+
     def exists(self) -> bool:
         """Whether anything is at this path. An I/O error is raised, not taken for absence."""
         return self._system.exists(self._new_path(self.path))
 
+    def is_folder(self) -> bool:
+        """Whether this path, which must exist, is a folder and not a file."""
+        return self._system.getFileStatus(self._new_path(self.path)).isDirectory()
+
     def create(self) -> None:
         """Make the folder and its parents, if they are not there yet."""
         self._system.mkdirs(self._new_path(self.path))
@@ -60,6 +69,19 @@ class Folder:
                 return name
         return None
 
+    def data_file_sizes(self) -> list[int]:
+        """The sizes in bytes of the files that Spark would read in this folder itself."""
+        matches = self._system.globStatus(self._new_path(f"{self.path}/[^_.]*")) or []
+        return [found.getLen() for found in matches]
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._system.open(self._new_path((self / name).path))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def write_text(self, name: str, text: str = "") -> None:
         """Add a small file, which readers see either whole or not at all."""
         draft = self / f"_draft-{uuid.uuid4().hex}"

@@ -32,6 +32,21 @@ def overwrite_partitions(rows: DataFrame, folder: Folder, *columns: str) -> None
     writer.partitionBy(*columns).parquet(folder.path)
 
 
+def replace_partitions(rows: DataFrame, folder: Folder, paths: Sequence[str]) -> None:
+    """Replace exactly the partitions at the relative ``paths``, in which all ``rows`` must lie.
+
+    Spark skips partitions without rows, so those get an empty batch written afterwards.
+    """
+    if not paths:
+        return
+    columns = [level.partition("=")[0] for level in paths[0].split("/")]
+    witnesses = {partition: partition.any_data_file() for partition in map(folder.below, paths)}
+    overwrite_partitions(rows, folder, *columns)
+    for partition, earlier in witnesses.items():
+        if (partition / earlier).exists() if earlier else partition.any_data_file() is None:
+            rows.drop(*columns).limit(0).write.mode("overwrite").parquet(partition.path)
+
+
 class HourFolders:
     """The ``partition_time=<key>`` folders of one table. The key is in the path, not the files."""
 
@@ -49,9 +64,8 @@ class HourFolders:
 
     def hours(self) -> list[str]:
         """The hours held, in order."""
-        expired = {path.split("/")[0] for path in self.root.find(f"{HOUR}=*/{EXPIRED_MARK}")}
-        names = self.root.find(f"{HOUR}=*")
-        return [name.partition("=")[2] for name in names if name not in expired]
+        present = {name.partition("=")[2] for name in self.root.find(f"{HOUR}=*")}
+        return sorted(present.difference(self.expired_hours()))
 
     def read(self, hours: Sequence[str] | None = None) -> DataFrame:
         """Every file of the given hours, or of all, with all columns that any of them has."""
@@ -67,19 +81,9 @@ class HourFolders:
         The files of all other hours stay untouched. Turn ``regroup`` off to save a shuffle when
         the rows come from files that each hold one hour already.
         """
-        witnesses = {hour: self.folder(hour).any_data_file() for hour in hours}
         rows = rows.where(is_hour_in(hours))
-        overwrite_partitions(gathered_by_hour(rows, hours) if regroup else rows, self.root, HOUR)
-        # Spark skips partitions without rows, so those still need their empty batch written.
-        for hour, witness in witnesses.items():
-            if not self._was_rewritten(hour, witness):
-                rows.drop(HOUR).limit(0).write.mode("overwrite").parquet(self.folder(hour).path)
-
-    def _was_rewritten(self, hour: str, earlier_file: str | None) -> bool:
-        folder = self.folder(hour)
-        if earlier_file is None:
-            return folder.any_data_file() is not None
-        return not (folder / earlier_file).exists()
+        paths = [f"{HOUR}={hour}" for hour in hours]
+        replace_partitions(gathered_by_hour(rows, hours) if regroup else rows, self.root, paths)
 
     def expire(self, hour: str) -> None:
         """Take an hour out of use until it is delivered again.
@@ -93,7 +97,11 @@ class HourFolders:
         else:
             folder.write_text(EXPIRED_MARK)
 
-    def expired_folders(self) -> list[str]:
-        """The paths of expired hours whose files are still there."""
+    def expired_hours(self) -> list[str]:
+        """The expired hours whose files are still there."""
         marks = self.root.find(f"{HOUR}=*/{EXPIRED_MARK}")
-        return [(self.root / mark.split("/")[0]).path for mark in marks]
+        return [mark.split("/")[0].partition("=")[2] for mark in marks]
+
+    def expired_folders(self) -> list[str]:
+        """The paths of ``expired_hours``."""
+        return [self.folder(hour).path for hour in self.expired_hours()]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -35,11 +36,12 @@ class Landing:
 
     def announce(self, name: str, hours: Sequence[str]) -> None:
         """Record that hours have landed in full. Call this for files put there by other tools."""
-        lines = [json.dumps({"table_name": check_name(name), HOUR: hour}) for hour in hours]
+        receipt = {"table_name": check_name(name), "landed_at": time.time_ns()}
+        lines = [json.dumps({**receipt, HOUR: hour}) for hour in hours]
         (self.root / _RECEIPTS).write_text(f"{uuid.uuid4().hex}.json", "\n".join(lines))
 
     def arrivals(self) -> DataFrame:
-        """A stream with one row of ``table_name`` and run key for each batch that lands.
+        """A stream with the ``table_name``, run key and ``landed_at`` (ns) of each batch.
 
         It follows the receipts and not the data files, so it never reports half a batch and
         lists one small file per delivery however large the batches are.
@@ -53,4 +55,4 @@ class Landing:
     def _read_receipts(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         folder = self.root / _RECEIPTS
         folder.create()
-        return reader.schema(f"table_name string, {HOUR} string").json(folder.path)
+        return reader.schema(f"table_name string, {HOUR} string, landed_at long").json(folder.path)

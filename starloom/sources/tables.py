@@ -1,8 +1,9 @@
 """Stored Parquet tables, one class for each way in which a table is kept up to date.
 
-All are external tables in the session's catalog, so any Spark SQL can query them. Files are
-written first and the catalog follows. A failed write therefore changes nothing, and a lost
-catalog can be rebuilt from the files. Each table expects one writer at a time.
+All are external tables in the session's catalog, so any Spark SQL can query them. The files are
+the truth: they are written first, and ``read`` brings the catalog up to date with them. A failed
+write therefore changes nothing, a lost catalog can be rebuilt, and sessions with catalogs of their
+own may take turns. Each table expects one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,16 +12,17 @@ import json
 import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from starloom.functions.hours import HOUR, check_hour
+from starloom.functions.hours import HOUR, check_hour, is_hour_in
 from starloom.operators.snapshots import at_hours, hours_in
 from starloom.sources.folders import Folder
-from starloom.sources.hour_folders import HourFolders, gathered_by_hour, overwrite_partitions
+from starloom.sources.hour_folders import HourFolders, gathered_by_hour, replace_partitions
 from starloom.sources.inputs import with_text_hour
 from starloom.sources.names import sql_text
 from starloom.sources.schemas import conform, match_columns
@@ -28,6 +30,29 @@ from starloom.sources.schemas import conform, match_columns
 BATCH = "batch_id"
 """Name of the column that tells which micro-batch of a stream wrote a row."""
 
+_PARTITIONS_PER_STATEMENT = 500
+
+
+class _Version(NamedTuple):
+    """A finished result in one of two folders that are written in turn, as its mark tells."""
+
+    number: int = 0
+    label: str = ""
+    side: str = "green"
+
+    MARKS = "_version-*"
+
+    @classmethod
+    def marked(cls, side: str, mark: str) -> _Version:
+        number, _, label = mark.removeprefix("_version-").partition("-")
+        return cls(int(number), label, side)
+
+    def following(self, label: str) -> _Version:
+        return _Version(self.number + 1, label, "green" if self.side == "blue" else "blue")
+
+    def mark(self) -> str:
+        return f"_version-{self.number}-{self.label}"
+
 
 class StoredTable(ABC):
     """A catalog name together with the folder that holds the table's files."""
@@ -86,37 +111,59 @@ class ReplacedTable(StoredTable):
     than two copies exist. A DataFrame from ``read`` stays valid across one replacement.
     """
 
-    _SIDES = ("blue", "green")
-    _VERSION_MARK = "_version-"
+    def attach(self) -> bool:
+        """Point the table at the newest finished result, whoever wrote it; false if none."""
+        version, location = self._version(), self._location()
+        if location and version.number and self._registered_version() != version.number:
+            self.detach()
+            location = None
+        return location is not None or self._register_files()
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Store ``rows`` in place of the current result, and return the table read back."""
-        in_use = self._location().rpartition("/")[2] if self.attach() else None
-        version = max(self._finished_sides(), default=0) + 1
-        target = self.folder / next(side for side in self._SIDES if side != in_use)
+        is_registered, version = self._location(), self._version().following(label)
+        target = self.folder / version.side
         rows.write.mode("overwrite").parquet(target.path)
-        target.write_text(f"{self._VERSION_MARK}{version}")
-        if in_use and self.spark.table(self.name).dtypes == rows.dtypes:
+        target.write_text(version.mark())
+        if is_registered and self.spark.table(self.name).dtypes == rows.dtypes:
             self._point_at(target)
         else:
             self.detach()
             self._create(rows.schema, target)
-        return self.read()
+        self._note(version)
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
+
+    def label(self) -> str:
+        """What the current result was labelled with, such as the hour of its run."""
+        return self._version().label
+
+    def _version(self) -> _Version:
+        marks = self.folder.find(f"*/{_Version.MARKS}")
+        return max((_Version.marked(*mark.split("/")) for mark in marks), default=_Version())
 
-    def _finished_sides(self) -> dict[int, str]:
-        marks = self.folder.find(f"*/{self._VERSION_MARK}*")
-        return {int(mark.rpartition("-")[2]): mark.partition("/")[0] for mark in marks}
+    def _note(self, version: _Version) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES (version = {version.number})")
+
+    def _registered_version(self) -> int:
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        return int(properties.get("version", 0))
 
     def _register_files(self) -> bool:
-        sides = self._finished_sides()
-        if sides:
-            newest = self.folder / sides[max(sides)]
+        version = self._version()
+        if version.number:
+            newest = self.folder / version.side
             self._create(self.spark.read.parquet(newest.path).schema, newest)
-        return bool(sides)
+            self._note(version)
+        return version.number > 0
 
 
 class HourPartitionedTable(StoredTable):
-    """A table with one folder per hour, whose schema grows with the batches that it is given."""
+    """A table with one folder per hour, whose schema grows with the batches that it is given.
+
+    Each time it grows, the schema is saved beside the files, so that no session has to work it
+    out from all of them.
+    """
 
     partition_columns: tuple[str, ...] = (HOUR,)
 
@@ -124,37 +171,96 @@ class HourPartitionedTable(StoredTable):
         super().__init__(name, folder)
         self.files = HourFolders(folder)
 
+    def attach(self) -> bool:
+        """Register the table, or add the columns that it has gained; false if it has no files."""
+        if self._location() is None:
+            return self._register_files()
+        if saved := self._saved_schema():
+            self._declare(saved)
+        return True
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        if not self.attach():
+            raise FileNotFoundError(f"nothing has been stored in {self.name} yet")
+        known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        live = set(self._live_partitions())
+        self._switch(live - known, known - live)
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name).drop(*self.partition_columns[1:])
+
     def hours(self) -> list[str]:
         """The hours that have been stored, empty ones included, in order."""
-        if not self.attach():
-            return []
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return sorted({row[0].split("/")[0].partition("=")[2] for row in partitions})
+        return self.files.hours()
 
     def expire(self, hour: str) -> None:
         """Drop an hour, such that attaching the table again does not bring it back."""
         if self._location():
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({_hour_spec(hour)})")
+            own = self.spark.sql(f"SHOW PARTITIONS {self.name} {_clause(hour_path(hour))}")
+            self._switch([], [row[0] for row in own.collect()])
         self.files.expire(hour)
 
+    def unused_folders(self) -> list[str]:
+        """The paths that still hold files, although nothing reads them any more."""
+        return self.files.expired_folders()
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """A batch in the table's layout; ``SchemaConflict`` if it changes a column's type."""
         if HOUR not in rows.columns:
             raise ValueError(f"rows for {self.name} need the column {HOUR}")
-        if not self.attach():
-            return rows
-        return conform(rows, self.spark.table(self.name).schema, self.name)
-
-    def _register(self, schema: StructType, partitions: Iterable[str]) -> None:
-        if self.spark.catalog.tableExists(self.name):
-            columns = match_columns(self.spark.table(self.name).schema, schema)
-            if added := [column.batch for column in columns if column.change == "added"]:
-                definitions = StructType(added).toNullable().toDDL()
-                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({definitions})")
-        else:
-            self._create(schema, self.folder, self.partition_columns)
-        if clauses := " ".join(f"PARTITION ({spec})" for spec in partitions):
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
+        return conform(rows, self.schema(), self.name) if self.attach() else rows
+
+    def schema(self) -> StructType:
+        """The columns of an attached table."""
+        return self.spark.table(self.name).drop(*self.partition_columns[1:]).schema
+
+    def _live_partitions(self) -> Iterable[str]:
+        """The folders that readers see, relative to the table's."""
+        return map(hour_path, self.hours())
+
+    def _register(
+        self, schema: StructType, added: Iterable[str], dropped: Iterable[str] = ()
+    ) -> None:
+        schema = self._declare(schema)
+        if not (self.folder / (name := f"_schema-{len(schema):05}")).exists():
+            self.folder.write_text(name, schema.json())
+        self._switch(added, dropped)
+
+    def _register_files(self) -> bool:
+        schema = self._saved_schema()
+        if schema is None and (hours := self.hours()):
+            schema = self.files.read(hours).drop(*self.partition_columns[1:]).schema
+        if schema is not None:
+            self._declare(schema)
+            self._switch(self._live_partitions(), [])
+        return schema is not None
+
+    def _saved_schema(self) -> StructType | None:
+        for name in self.folder.find("_schema-*")[-1:]:
+            return StructType.fromJson(json.loads(self.folder.read_text(name)))
+        return None
+
+    def _declare(self, schema: StructType) -> StructType:
+        """Make sure that the catalog has the table with these columns, and give all it has."""
+        if not self.spark.catalog.tableExists(self.name):
+            layout = StructType(list(schema))
+            for name in self.partition_columns[1:]:
+                layout.add(name, "string")
+            self._create(layout, self.folder, self.partition_columns)
+            return schema
+        columns = match_columns(self.schema(), schema)
+        if added := [column.batch for column in columns if column.change == "added"]:
+            definitions = StructType(added).toNullable().toDDL()
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({definitions})")
+        return StructType([column.stored or column.batch for column in columns])
+
+    def _switch(self, added: Iterable[str], dropped: Iterable[str]) -> None:
+        changes = (("DROP IF EXISTS", ", ", dropped), ("ADD IF NOT EXISTS", " ", added))
+        for change, separator, paths in changes:
+            clauses = list(map(_clause, paths))
+            for start in range(0, len(clauses), _PARTITIONS_PER_STATEMENT):
+                listed = separator.join(clauses[start : start + _PARTITIONS_PER_STATEMENT])
+                self.spark.sql(f"ALTER TABLE {self.name} {change} {listed}")
 
 
 class HourlyTable(HourPartitionedTable):
@@ -172,7 +278,7 @@ class HourlyTable(HourPartitionedTable):
         rows = self.conform(rows)
         hours = hours_in(rows) if hours is None else hours
         self.files.replace(rows, hours, regroup=regroup)
-        self._register(rows.schema, map(_hour_spec, hours))
+        self._register(rows.schema, map(hour_path, hours))
 
     def extend(self, rows: DataFrame, hours: Sequence[str]) -> None:
         """Add rows to the given hours. Unlike ``load``, doing this twice stores them twice."""
@@ -180,44 +286,77 @@ class HourlyTable(HourPartitionedTable):
         # An attempt number of its own keeps the commit from adopting a crashed writer's files.
         writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").partitionBy(HOUR).parquet(self.folder.path)
-        self._register(rows.schema, map(_hour_spec, hours))
-
-    def _register_files(self) -> bool:
-        hours = self.files.hours()
-        if hours:
-            self._register(self.files.read(hours).schema, map(_hour_spec, hours))
-        return bool(hours)
+        self._register(rows.schema, map(hour_path, hours))
 
 
-class BatchedTable(HourPartitionedTable):
-    """A table that a stream adds to, with a folder for each micro-batch inside each hour.
+class MergedTable(HourPartitionedTable):
+    """A table whose hours are computed from their own earlier rows, such as running totals.
 
-    A micro-batch that runs again after a crash replaces its own folders, which turns Spark's
-    at-least-once calls into exactly-once rows.
+    Those rows cannot be loaded again, so they are never overwritten while in use. Each hour has
+    two folders that are written in turn, and switches to one only when it is complete.
     """
 
-    partition_columns = (HOUR, BATCH)
+    partition_columns = (HOUR, "side")
+
+    def replace(self, rows: DataFrame, hours: Sequence[str], label: str = "") -> None:
+        """Store a new version of the given hours, even with no rows, under a ``label``."""
+        rows, current = at_hours(self.conform(rows), hours), self._versions()
+        new = {hour: current.get(hour, _Version()).following(label) for hour in hours}
+        paths = {hour: self._path(hour, version) for hour, version in new.items()}
+        is_blue = is_hour_in(hour for hour in hours if new[hour].side == "blue")
+        sided = rows.withColumn("side", F.when(is_blue, "blue").otherwise("green"))
+        replace_partitions(gathered_by_hour(sided, hours), self.folder, list(paths.values()))
+        for hour, version in new.items():
+            self.folder.below(paths[hour]).write_text(version.mark())
+        earlier = (self._path(hour, current[hour]) for hour in hours if hour in current)
+        self._register(rows.schema, paths.values(), earlier)
+
+    def labels(self) -> dict[str, str]:
+        """The label of each hour's current version."""
+        return {hour: version.label for hour, version in self._versions().items()}
+
+    def _versions(self) -> dict[str, _Version]:
+        held, newest = set(self.hours()), {}
+        for mark in self.folder.find(f"{HOUR}=*/side=*/{_Version.MARKS}"):
+            hour, side, name = (part.rpartition("=")[2] for part in mark.split("/"))
+            if hour in held:
+                newest[hour] = max(newest.get(hour, _Version()), _Version.marked(side, name))
+        return newest
+
+    def _live_partitions(self) -> Iterable[str]:
+        return (self._path(hour, version) for hour, version in self._versions().items())
+
+    @staticmethod
+    def _path(hour: str, version: _Version) -> str:
+        return f"{hour_path(hour)}/side={version.side}"
+
+
+class IndexTable(StoredTable):
+    """A table that only grows, bucketed by its first column so that no lookup shuffles it."""
+
+    def define(self, schema: StructType, buckets: int) -> None:
+        """Create the table, unless it exists. Its number of buckets is then fixed for good."""
+        if not self.attach():
+            self.folder.write_text(f"_buckets-{buckets:d}", schema.json())
+            self.attach()
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, whose columns are in the table's order."""
+        rows.repartition(self._buckets()[0], rows.columns[0]).write.insertInto(self.name)
 
-    def add(self, rows: DataFrame, batch_id: int, hours: Sequence[str]) -> list[str]:
-        """Store a micro-batch whose rows all lie in ``hours``, and list the hours that got any."""
-        rows = self.conform(rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")))
-        overwrite_partitions(gathered_by_hour(rows, hours), self.folder, *self.partition_columns)
-        batch = f"{BATCH}={batch_id:d}"
-        written = [hour for hour in hours if (self.files.folder(hour) / batch).exists()]
-        self._register(rows.schema, (f"{_hour_spec(hour)}, {batch}" for hour in written))
-        return written
+    def _buckets(self) -> list[int]:
+        return [int(name.partition("-")[2]) for name in self.folder.find("_buckets-*")]
 
     def _register_files(self) -> bool:
-        hours = self.files.hours()
-        if hours:
-            rows = self.files.read(hours).withColumn(BATCH, F.col(BATCH).cast("bigint"))
-            partitions = (
-                f"{_hour_spec(hour)}, {BATCH}={int(batch.partition('=')[2])}"
-                for hour in hours
-                for batch in self.files.folder(hour).find(f"{BATCH}=*")
+        for buckets in self._buckets():
+            schema = StructType.fromJson(json.loads(self.folder.read_text(f"_buckets-{buckets}")))
+            self.spark.sql(
+                f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet "
+                f"CLUSTERED BY ({schema.names[0]}) INTO {buckets} BUCKETS "
+                f"LOCATION {sql_text(self.folder.path)}"
             )
-            self._register(rows.schema, partitions)
-        return bool(hours)
+            return True
+        return False
 
 
 class SinkTable(StoredTable):
@@ -244,5 +383,11 @@ class SinkTable(StoredTable):
         self._point_at(self.folder)
 
 
-def _hour_spec(hour: str) -> str:
-    return f"{HOUR}='{check_hour(hour)}'"
+def hour_path(hour: str) -> str:
+    """The folder of an hour, relative to its table's."""
+    return f"{HOUR}={check_hour(hour)}"
+
+
+def _clause(path: str) -> str:
+    levels = (level.partition("=") for level in path.split("/"))
+    return f"PARTITION ({', '.join(f'{name} = {sql_text(value)}' for name, _, value in levels)})"

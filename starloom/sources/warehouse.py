@@ -7,16 +7,26 @@ import uuid
 from pyspark.sql import SparkSession
 
 from starloom.execution import side_by_side
+from starloom.sources.batched import BatchedTable
 from starloom.sources.folders import Folder, ScratchFolder
 from starloom.sources.landing import Landing
 from starloom.sources.names import check_name, sql_text
-from starloom.sources.tables import BatchedTable, HourlyTable, ReplacedTable, SinkTable
+from starloom.sources.tables import (
+    HourlyTable,
+    HourPartitionedTable,
+    IndexTable,
+    MergedTable,
+    ReplacedTable,
+    SinkTable,
+)
 
 # Each kind of table has its own folder, which is how the kinds are told apart after a restart.
 _TABLE_FOLDERS = {
     HourlyTable: "hourly",
     ReplacedTable: "replaced",
     BatchedTable: "batched",
+    MergedTable: "merged",
+    IndexTable: "indexes",
     SinkTable: "streamed",
 }
 
@@ -53,6 +63,21 @@ class Warehouse:
         """A table to which the micro-batches of a stream are added."""
         return self._table(BatchedTable, name)
 
+    def merged(self, name: str) -> MergedTable:
+        """A table whose hours are computed from their own earlier rows."""
+        return self._table(MergedTable, name)
+
+    def index(self, name: str) -> IndexTable:
+        """A table that only grows, in which keys are looked up without a shuffle."""
+        return self._table(IndexTable, name)
+
+    def partitioned(self, name: str) -> HourPartitionedTable:
+        """The table of hours with this name, of whichever kind has files; by default hourly."""
+        for kind in (BatchedTable, MergedTable):
+            if (self.root / _TABLE_FOLDERS[kind] / check_name(name)).exists():
+                return self._table(kind, name)
+        return self.hourly(name)
+
     def sink(self, name: str) -> SinkTable:
         """A table that a stream writes straight through Spark's file sink."""
         return self._table(SinkTable, name)

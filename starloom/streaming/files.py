@@ -1,20 +1,20 @@
-"""Streams of arriving Parquet files, and the replay of a stored table as such a stream."""
+"""Streams of arriving Parquet files, and stored tables read as such streams."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from starloom.execution import cached
-from starloom.sources.folders import ScratchFolder
+from starloom.operators.sizing import expected_bytes
+from starloom.sources.folders import Folder
+from starloom.sources.inputs import read_table
 from starloom.sources.warehouse import Warehouse
 
-DELIVERIES = 3
-
 
 def arriving_files(
     spark: SparkSession, path: str, schema: StructType | str, batch_bytes: int | None = None
@@ -55,48 +55,28 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-class Replay:
-    """A stored table that arrives again as files, unchanged, in a few deliveries.
+@dataclass
+class Feed:
+    """The tables of a data folder as streams of their own files, which stay where they are.
 
-    With ``in_order_of``, a timestamp column, the deliveries are consecutive spans of time.
-    Otherwise rows are spread over them by a hash, so that every hour comes in pieces. An empty
-    table arrives as one empty file.
+    A micro-batch takes at most ``batch_bytes``, or a third of the table, but always a whole file.
     """
 
-    def __init__(self, rows: DataFrame, in_order_of: str | None = None):
-        self._folder = ScratchFolder(rows.sparkSession, "replay")
-        self._waiting, self._inbox = self._folder / "waiting", self._folder / "inbox"
-        delivery = _time_span(rows, in_order_of) if in_order_of else F.pmod(F.hash("*"), DELIVERIES)
-        writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-        writer.parquet(self._waiting.path)
-        if not self._waiting.find("delivery=*"):
-            rows.limit(0).write.parquet((self._waiting / "delivery=0").path)
-        self._inbox.create()
-        self.stream = arriving_files(rows.sparkSession, self._inbox.path, rows.schema)
-
-    def deliver_next(self) -> None:
-        """Let the files of the next delivery arrive, if one is left."""
-        for name in self._waiting.find("delivery=*")[:1]:
-            (self._waiting / name).move_to(self._inbox / name.replace("=", "-"))
-
-    def discard(self) -> None:
-        """Remove the replay's copy of the table."""
-        self._folder.remove()
-
-
-def _time_span(rows: DataFrame, column: str) -> Column:
-    moment = F.col(column)
-    minute = (F.unix_date(moment.cast("date")).cast("bigint") * 24 + F.hour(moment)) * 60
-    minute += F.minute(moment)
-    first, last = (bound or 0 for bound in rows.agg(F.min(minute), F.max(minute)).first())
-    return F.floor((minute - first) * DELIVERIES / (last - first + 1))
-
-
-def play(writer: DataStreamWriter, *replays: Replay) -> None:
-    """Run a stream over whole replays, stopping after each delivery and resuming for the next."""
-    for _ in range(DELIVERIES):
-        for replay in replays:
-            replay.deliver_next()
+    spark: SparkSession
+    data_dir: str
+    batch_bytes: int = 2**38
+
+    def stream(self, table: str) -> DataFrame:
+        """The rows of the table's files, those that are there and those that arrive later."""
+        stored = read_table(self.spark, self.data_dir, table)
+        limit = min(self.batch_bytes, expected_bytes(stored) // 3 + 1)
+        reader = self.spark.readStream.schema(stored.schema).option("maxBytesPerTrigger", limit)
+        folder = Folder(self.spark, f"{self.data_dir}/{table}.parquet")
+        if folder.is_folder():
+            return reader.parquet(folder.path)
+        # A stream accepts the path of a single file only in the form of a pattern.
+        return reader.parquet(f"{self.data_dir}/{table}.{{parquet}}")
+
+    def run(self, writer: DataStreamWriter) -> None:
+        """Run a job on these streams until it has caught up."""
         drain(writer)
-    for replay in replays:
-        replay.discard()

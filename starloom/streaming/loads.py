@@ -18,8 +18,12 @@ from starloom.streaming.files import for_each_batch
 
 
 def append_rows(warehouse: Warehouse, table: str, rows: DataFrame) -> DataStreamWriter:
-    """Add every arriving row, exactly once, to the hour that its own run key names."""
-    writer = warehouse.sink(table).writer(rows, HOUR)
+    """Add every arriving row, exactly once, to the hour that its own run key names.
+
+    Each micro-batch is regrouped by hour, so that it adds few files to each. The star job can
+    take the table as a source, and ``BatchedTable.compact`` merges the files of finished hours.
+    """
+    writer = rows.writeStream.foreachBatch(warehouse.batched(table).add)
     return writer.option("checkpointLocation", warehouse.progress(table).path)
 
 

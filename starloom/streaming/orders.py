@@ -14,7 +14,6 @@ from starloom.functions.hours import HOUR, first_hour_of_day, hour_key, interval
 from starloom.operators.frames import union_all
 from starloom.operators.orders import GOOD, TOTAL, parse_orders
 from starloom.operators.sizing import spread
-from starloom.operators.snapshots import at_hours
 from starloom.plans.ingest import quarantine_name
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.files import for_each_batch
@@ -83,10 +82,10 @@ def _add_documents(warehouse: Warehouse, table: str, judged: DataFrame, batch_id
             "window_start", "window_hour", "payload_digest", "order_count", TOTAL
         ),
     }
-    side_by_side(warehouse.spark, lambda target: target.add(filed[target], batch_id, days), filed)
+    side_by_side(warehouse.spark, lambda target: target.add(filed[target], batch_id), filed)
 
     fresh = (
-        at_hours(accepted.read(), days)
+        accepted.read(days)
         .where(F.col("window_hour").isin(window_hours))
         .select(*_COUNTED)
         .distinct()

@@ -12,16 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.execution import side_by_side
 from starloom.functions.columns import any_of, metric_columns, quoted
-from starloom.functions.hours import HOUR, is_hour_in
-from starloom.operators.frames import stack
+from starloom.functions.hours import HOUR
+from starloom.operators.frames import stack, union_all
 from starloom.operators.snapshots import at_hours, hours_in
-from starloom.operators.star import Dimension, star_join, weighted_join
+from starloom.operators.star import Dimension, referring_to, star_join, weighted_join
 from starloom.operators.totals import combine_totals, key_name, totals
+from starloom.plans.backlog import run_landed
 from starloom.plans.config import StarConfig
-from starloom.plans.history import backfill_semantic
-from starloom.plans.ingest import load_landed
-from starloom.plans.star_run import Tables, dimensions_of, rebuild_derived, stored_tables
-from starloom.sources.landing import Landing
+from starloom.plans.star_run import Tables, dimensions_of
 from starloom.sources.tables import BATCH
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.files import for_each_batch
@@ -61,17 +59,19 @@ def add_to_totals(
     facts: DataFrame,
     batch_id: int,
 ) -> None:
-    """Store the totals of one micro-batch in ``<table>_parts``, and add up the hours it touched.
+    """Add the totals of one micro-batch to those stored for the hours that it touches.
 
-    Adding straight to the table would count a repeated micro-batch twice. Summing the parts
-    cannot, and it never reads earlier facts again.
+    Each hour's version is labelled with the micro-batch that made it, so one that runs again
+    skips the hours that it has already reached. Facts of an expired hour are ignored.
     """
-    hours = hours_in(facts)
-    parts = warehouse.batched(f"{table}_parts")
+    stored = warehouse.merged(table)
+    reached = [hour for hour, label in stored.labels().items() if label == str(batch_id)]
+    hours = sorted(set(hours_in(facts)).difference(reached, stored.files.expired_hours()))
     own = totals(weighted_join(facts, dimensions, keys, hours), [HOUR, *keys], count=True)
-    changed = parts.add(own, batch_id, hours)
-    so_far = at_hours(parts.read(), changed).drop(BATCH)
-    warehouse.hourly(table).load(combine_totals(so_far, [HOUR, *map(key_name, keys)]), changed)
+    if stored.attach():
+        both = union_all([at_hours(stored.read(), hours), own])
+        own = combine_totals(both, [HOUR, *map(key_name, keys)])
+    stored.replace(own, hours, label=str(batch_id))
 
 
 def join_streams(warehouse: Warehouse, config: StarConfig, streams: Tables) -> DataStreamWriter:
@@ -81,6 +81,8 @@ def join_streams(warehouse: Warehouse, config: StarConfig, streams: Tables) -> D
     late. A chain of stream-to-stream joins would hold every fact in executor state for ever,
     with a hot key in a single task. Here rows wait in ``<table>_arrived`` tables.
     """
+    if not config.has_plain_join:
+        raise ValueError("streams can be joined only by the default join, as rows never change")
 
     def packed(name: str) -> DataFrame:
         fields = map(quoted, streams[name].drop(HOUR).columns)
@@ -96,73 +98,54 @@ def join_arrivals(
 ) -> None:
     """Store one micro-batch of ``join_streams``, and add the wide rows that it completes.
 
-    Those are the rows with at least one part from this micro-batch. Earlier facts are read
-    again only for hours in which a dimension got new rows.
+    Those are the rows with at least one part from this micro-batch. An earlier fact is joined
+    again only if it refers to a member that has just arrived.
     """
-    hours = _hours_by_table(arrivals, config)
+    arrived = {name: warehouse.batched(f"{name}_arrived") for name in config.source_names}
 
-    def store(name: str) -> DataFrame:
+    def store(name: str) -> list[str]:
         rows = arrivals.where(F.col(_SOURCE) == name).select(HOUR, f"{name}_row.*")
-        arrived = warehouse.batched(f"{name}_arrived")
-        arrived.add(rows, batch_id, hours[name])
-        return arrived.read()
-
-    tables = dict(zip(hours, side_by_side(warehouse.spark, store, hours)))
-    touched = sorted(set().union(*hours.values()))
-    reopened = sorted(set().union(*(hours[each.name] for each in config.dimensions)))
-    facts = tables[config.fact.name].where((F.col(BATCH) == batch_id) | is_hour_in(reopened))
+        return arrived[name].add(rows, batch_id)
+
+    fact_hours, *member_hours = side_by_side(warehouse.spark, store, arrived)
+    reopened = set().union(*member_hours)
+    touched = sorted(reopened.union(fact_hours))
+    stored = side_by_side(warehouse.spark, lambda table: table.read(touched), arrived.values())
+    facts, dimensions = stored[0], dimensions_of(config, dict(zip(arrived, stored)))
+    is_new = F.col(BATCH) == batch_id
+    new_members = [
+        each.with_rows(each.rows.where(is_new))
+        for each, hours in zip(dimensions, member_hours)
+        if hours
+    ]
+    awakened = referring_to(at_hours(facts, reopened).where(~is_new), new_members)
     structs = {each.alias: F.col(each.alias) for each in config.dimensions}
     origins = [F.col(BATCH), *(struct[BATCH] for struct in structs.values())]
     completed = (
-        star_join(facts, dimensions_of(config, tables), touched)
+        star_join(facts.where(is_new).unionByName(awakened), dimensions)
         .where(any_of(origin == batch_id for origin in origins))
         .withColumns({alias: struct.dropFields(BATCH) for alias, struct in structs.items()})
     )
-    warehouse.batched(config.wide_table).add(completed, batch_id, touched)
+    warehouse.batched(config.wide_table).add(completed, batch_id)
 
 
 def run_on_landing(warehouse: Warehouse, config: StarConfig) -> DataStreamWriter:
-    """Run the star job whenever all batches of an hour have landed, or one of them lands again."""
+    """Run the star job whenever all batches of an hour have landed, or one of them lands again.
+
+    Batches are loaded as they land. One that is refused fails its own hour and stops nothing else.
+    """
+    sources = {name.lower(): name for name in config.source_names}
 
     def on_batch(arrivals: DataFrame, _: int) -> None:
-        run_landed_hours(warehouse, config, arrivals)
+        latest = arrivals.groupBy(HOUR, _SOURCE).agg(F.coalesce(F.max("landed_at"), F.lit(0)))
+        in_order = sorted((moment, hour, table) for hour, table, moment in latest.collect())
+        batches = [
+            (sources[table], hour)
+            for _, hour, table in in_order
+            if table in sources and warehouse.landing.table(table).has(hour)
+        ]
+        if due := run_landed(warehouse, config, batches):
+            log.info("ran %s for %s", config.dataset, ", ".join(due))
 
     name = f"{config.wide_table}_on_landing"
     return for_each_batch(warehouse.landing.arrivals(), warehouse, name, on_batch)
-
-
-def run_landed_hours(warehouse: Warehouse, config: StarConfig, arrivals: DataFrame) -> list[str]:
-    """Run the hours among ``arrivals`` for which every source table has landed, and list them.
-
-    Hours that become due together are loaded and totalled together, into the histories of the
-    semantic tables. The wide and semantic tables themselves are rebuilt for the latest of them,
-    which is all that running the hours one by one would leave there.
-    """
-    announced = set().union(*_hours_by_table(arrivals, config).values())
-    due = _complete_hours(warehouse.landing, config, sorted(announced))
-    if due:
-        side_by_side(
-            warehouse.spark, lambda name: load_landed(warehouse, name, due), config.source_names
-        )
-        backfill_semantic(warehouse, config, stored_tables(warehouse, config), due)
-        rebuild_derived(warehouse, config, due[-1])
-        log.info("ran %s for %s", config.dataset, ", ".join(due))
-    return due
-
-
-def _complete_hours(landing: Landing, config: StarConfig, hours: Sequence[str]) -> list[str]:
-    """The hours that all tables hold. A folder without a receipt may be half written."""
-    receipts = _hours_by_table(at_hours(landing.receipts(), hours), config)
-    return [
-        hour
-        for hour in hours
-        if all(hour in receipts[name] and landing.table(name).has(hour) for name in receipts)
-    ]
-
-
-def _hours_by_table(arrivals: DataFrame, config: StarConfig) -> dict[str, list[str]]:
-    pairs = arrivals.select(F.lower(_SOURCE), HOUR).distinct().collect()
-    return {
-        name: sorted(hour for table, hour in pairs if table == name.lower())
-        for name in config.source_names
-    }

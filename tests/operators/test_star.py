@@ -4,10 +4,10 @@ import pytest
 
 from starloom.operators.audits import (
     batch_sizes,
+    compare_groups,
     orphan_keys,
     readiness,
     reconcile_join,
-    reconcile_totals,
     repeated_members,
 )
 from starloom.operators.star import (
@@ -228,23 +228,25 @@ def test_readiness_lists_the_hours_that_no_table_has(facts, dimensions):
     }
 
 
-def test_one_odd_batch_is_flagged_and_does_not_taint_the_next(spark):
-    sizes = [6, 6, 6, 1, 6, 9, 10]
-    hours = [(f"202403010{place}",) for place, size in enumerate(sizes) for _ in range(size)]
-    report = batch_sizes({"shops": frame(spark, "partition_time string", *hours)})
-    rows = sorted(report.collect())
-    assert [row.usual_rows for row in rows] == [None, 6, 6, 6, 6, 6, 6]
-    assert [row.alert for row in rows] == [None, None, None, "short", None, None, "swollen"]
+def test_odd_and_missing_batches_are_flagged_and_do_not_taint_the_next(spark):
+    def table(*sizes):
+        hours = [(f"202403010{place}",) for place, size in enumerate(sizes) for _ in range(size)]
+        return frame(spark, "partition_time string", *hours)
+
+    tables = {"sales": table(2, 20, 9, 3, 18, 5, 22, 4), "shops": table(6, 6, 6, 1, 6, 0, 9, 12)}
+    rows = sorted(batch_sizes(tables).collect())
+    assert [row.alert for row in rows[:8]] == [None] * 8
+    assert [row.usual_rows for row in rows[8:]] == [None] + [6] * 7
+    assert [row.alert for row in rows[11:]] == ["short", None, "missing", None, "swollen"]
 
 
 def test_totals_from_other_rows_do_not_agree_with_the_wide_table(wide):
-    tables = {
-        "current": totals(wide, ["code1"]),
-        "stale": totals(wide.where("id > 1"), ["code1"]),
-        "empty": totals(wide.limit(0), ["code1"]),
-        "counts only": counts(wide, ["code1"]),
-    }
-    assert_rows(
-        reconcile_totals(wide, tables).select("semantic_table", "table_total", "agrees"),
-        [("current", 170.0, True), ("stale", 150.0, False), ("empty", None, False)],
-    )
+    due = totals(wide, ["code1"])
+    tables = [
+        due.withColumn("total_metric_1", due.total_metric_1 * (1 + 1e-13)),
+        totals(wide.where("id > 1"), ["code1"]),
+        totals(wide.limit(0), ["code1"]),
+        counts(wide, ["code1"]),
+    ]
+    agreeing = [compare_groups(due, stored).first().agrees for stored in tables]
+    assert agreeing == [True, False, False, False]

@@ -69,3 +69,7 @@ def test_a_refresh_rewrites_only_hours_with_a_new_winner(spark, warehouse, table
 
     refresh_hourly_totals(table, reruns, dimensions, keys, {FIRST: 2, SECOND: 3})
     assert_rows(stored(), [(FIRST, "two", 8.0, 2)])
+    assert table.hours() == [FIRST]
+    files = data_files(table.folder)
+    assert refresh_hourly_totals(table, reruns, dimensions, keys, {FIRST: 2, SECOND: 3}) == []
+    assert data_files(table.folder) == files

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starloom import SchemaConflict, Warehouse, resume_hour, run_hour, run_star_job
-from starloom.operators.star import snapshot_join
+from starloom.operators.star import configured_join
 from starloom.plans import star_run
 from starloom.plans.config import BUNDLED
 from starloom.plans.transforms import transform_to_table
@@ -63,7 +63,7 @@ def test_a_refused_load_stops_the_run_before_the_join(spark, warehouse, tables,
 
 def test_a_stopped_run_resumes_from_the_files(spark, warehouse, tables, by_shop, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(PySparkException, match="made-up fault"):
-        patch.setattr(star_run, "snapshot_join", lambda *inputs: failing(snapshot_join(*inputs)))
+        patch.setattr(star_run, "configured_join", lambda *star: failing(configured_join(*star)))
         run_hour(warehouse, CONFIG, SECOND, tables)
     spark.sql(f"DROP DATABASE {warehouse.dataset} CASCADE")
 

@@ -10,9 +10,10 @@ from starloom import SchemaConflict, Warehouse
 from starloom.plans.ingest import ingest, load_repaired, load_validated, offer_hours
 from starloom.plans.reports import report_orders, split_by_days
 from starloom.plans.retention import expire_hours, folders_to_delete
-from starloom.plans.upserts import merge_members, merge_orders
+from starloom.plans.upserts import merge_members, merge_orders, with_homes
+from starloom.sources.folders import Folder
 from tests.compare import assert_rows
-from tests.helpers import FIRST, SECOND, data_files, failing, frame
+from tests.helpers import FIRST, SECOND, data_files, failing, final_plan, frame, settings
 from tests.shop import SALE, shop_tables
 
 DOCUMENT = "doc_id bigint, received_at timestamp_ntz, payload string"
@@ -100,34 +101,54 @@ class TestMerges:
         ("d", 3.0, 3, datetime(2024, 3, 3), datetime(2024, 3, 3)),
     ]
 
-    def merge(self, table, day):
-        merge_orders(table, frame(table.spark, DOCUMENT, self.DAYS[day]))
+    def merge(self, warehouse, *days):
+        documents = frame(warehouse.spark, DOCUMENT, *map(self.DAYS.get, days))
+        return merge_orders(warehouse, "amounts", documents)
 
     def test_a_merge_leaves_partitions_without_its_orders_alone(self, warehouse):
-        table = warehouse.hourly("amounts")
         first, second, third = self.DAYS
-        self.merge(table, first)
-        self.merge(table, second)
+        table = self.merge(warehouse, first, second)
         untouched = data_files(table.files.folder(second))
-        self.merge(table, third)
+        self.merge(warehouse, third)
         assert data_files(table.files.folder(second)) == untouched
         assert_rows(table.read().drop("partition_time"), self.LATEST)
 
     def test_days_may_come_in_any_order_and_twice(self, warehouse):
-        table = warehouse.hourly("amounts")
         for day in [*reversed(self.DAYS), max(self.DAYS)]:
-            self.merge(table, day)
+            table = self.merge(warehouse, day)
         assert_rows(table.read().drop("partition_time"), self.LATEST)
+        assert warehouse.index("amounts_homes").read().count() == len(self.LATEST)
 
-    def test_a_failed_order_merge_leaves_the_table(self, spark, warehouse):
-        table = warehouse.hourly("amounts")
-        self.merge(table, FIRST)
+    def test_looking_orders_up_does_not_shuffle_the_stored_ones(self, spark, warehouse):
+        self.merge(warehouse, FIRST)
+        homes = warehouse.index("amounts_homes")
+        homes.detach()
+        daily = frame(spark, "order_id string, day string", ("a", SECOND))
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            plan = final_plan(with_homes(daily, homes))
+        assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+    def test_a_merge_that_fails_after_writing_leaves_the_table(self, warehouse, monkeypatch):
+        def fail(*_):
+            raise OSError("made-up fault")
+
+        first, second, third = self.DAYS
+        table = self.merge(warehouse, first, second)
+        before = table.read().collect()
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up fault"):
+            patch.setattr(Folder, "write_text", fail)
+            self.merge(warehouse, third)
+        assert_rows(table.read(), before)
+        assert_rows(self.merge(warehouse, third).read().drop("partition_time"), self.LATEST)
+
+    def test_a_merge_that_fails_while_parsing_leaves_the_table(self, spark, warehouse):
+        table = self.merge(warehouse, FIRST)
         before = table.read().collect()
         documents = failing(spark.range(1)).selectExpr(
             "id AS doc_id", "timestamp_ntz '2024-03-05' AS received_at", """'{"a": 9}' AS payload"""
         )
         with pytest.raises(PySparkException, match="made-up fault"):
-            merge_orders(table, documents)
+            merge_orders(warehouse, "amounts", documents)
         assert_rows(table.read(), before)
 
     def test_a_failed_member_merge_leaves_the_table(self, spark, warehouse):

@@ -24,11 +24,12 @@ def test_result_equals_the_statement(spark, request, name, tables):
     assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
 
 
-def test_only_random_estimated_and_fitted_results_lack_a_statement():
+def test_only_random_estimated_fitted_and_file_results_lack_a_statement():
     assert sorted(QUERIES.keys() - STATEMENTS.keys()) == [
         "approx_distinct_by_period",
         "approx_hot_keys",
         "approx_metric_quantiles",
+        "compact_streamed_hours",
         "generate_source_table",
         "generated_star_run",
         "member_segments",

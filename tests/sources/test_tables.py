@@ -181,8 +181,8 @@ class TestBatchedTable:
     def test_a_repeated_micro_batch_is_stored_once(self, warehouse, rows):
         table = warehouse.batched("events")
         for batch_id in (0, 1, 1):
-            table.add(rows, batch_id, [FIRST, SECOND, THIRD])
-        expected = [(*row, batch_id) for row in ROWS for batch_id in (0, 1)]
+            table.add(rows, batch_id)
+        expected = [(*row[:-1], batch_id, row[-1]) for row in ROWS for batch_id in (0, 1)]
         assert_rows(table.read(), expected)
         schema = table.read().schema
         table.detach()
@@ -190,6 +190,36 @@ class TestBatchedTable:
         assert_rows(table.read(), expected)
 
 
+class TestSessionsTakingTurns:
+    """Two catalog entries over one folder stand for two sessions."""
+
+    @pytest.fixture
+    def other(self, spark, warehouse):
+        return Warehouse(spark, warehouse.root, f"{warehouse.dataset}_other")
+
+    def test_a_failed_write_spares_the_result_of_the_other_session(self, spark, warehouse, other):
+        warehouse.replaced("result").replace(spark.range(1, 2))
+        other.replaced("result").replace(spark.range(2, 3))
+        with pytest.raises(PySparkException, match="made-up fault"):
+            warehouse.replaced("result").replace(failing(spark.range(9)))
+        for each in (warehouse, other, Warehouse(spark, warehouse.root, f"{other.dataset}_new")):
+            assert_rows(each.replaced("result").read(), [(2,)])
+
+    def test_a_new_schema_in_the_same_folder_is_noticed(self, spark, warehouse, other):
+        warehouse.replaced("result").replace(spark.range(1))
+        for _ in range(2):
+            other.replaced("result").replace(frame(spark, "name string", ("new",)))
+        assert_rows(warehouse.replaced("result").read(), [("new",)])
+
+    def test_hours_and_columns_of_the_other_session_are_seen(self, spark, warehouse, other):
+        layout = "id bigint, partition_time string"
+        warehouse.hourly("sales").load(frame(spark, layout, (1, FIRST), (2, SECOND)))
+        other.hourly("sales").load(frame(spark, f"note string, {layout}", ("new", 3, THIRD)))
+        other.hourly("sales").expire(FIRST)
+        assert warehouse.hourly("sales").hours() == [SECOND, THIRD]
+        assert_rows(warehouse.hourly("sales").read(), [(2, None, SECOND), (3, "new", THIRD)])
+
+
 class TestWarehouse:
     def test_a_path_may_have_spaces_and_quotes(self, spark, tmp_path, warehouse, rows):
         odd = Warehouse(spark, str(tmp_path / "it's 100% odd"), warehouse.dataset)

@@ -5,18 +5,22 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from starloom.operators.snapshots import snapshot
+from starloom.operators.star import star_join
+from starloom.plans.backlog import refusals_of, runs_of
 from starloom.plans.history import history_of
-from starloom.plans.star_run import dimensions_of
-from starloom.streaming import files
-from starloom.streaming.files import Replay, arriving_files, drain
+from starloom.plans.retention import expire_hours
+from starloom.plans.star_run import dimensions_of, run_hour
+from starloom.streaming import files, star
+from starloom.streaming.files import Feed, arriving_files, drain
 from starloom.streaming.loads import append_rows, replace_hours
 from starloom.streaming.orders import window_totals
 from starloom.streaming.routing import route_to_branches
 from starloom.streaming.star import join_streams, run_on_landing, running_totals
 from tests.compare import assert_rows
-from tests.helpers import FIRST, SECOND, data_files, frame, local_path
+from tests.helpers import FIRST, SECOND, THIRD, data_files, frame, local_path
 from tests.shop import CONFIG, SALE, SHOP, shop_tables
 
 
@@ -56,20 +60,31 @@ def crash_and_resume(monkeypatch):
     return run
 
 
-def test_a_replay_in_time_order_delivers_consecutive_spans(spark, warehouse):
-    moments = [(datetime(2024, 3, 1) + timedelta(hours=hours),) for hours in (8, 0, 4, 1, 7, 3)]
-    replay = Replay(frame(spark, "at timestamp_ntz", *moments), in_order_of="at")
-    batches = []
+def test_a_table_of_several_files_streams_in_place_in_several_batches(spark, warehouse, tmp_path):
+    rows = [(n, 1, 1.0, hour) for n in range(3) for hour in (FIRST, SECOND)]
+    writer = frame(spark, SALE, *rows).write.option("maxRecordsPerFile", 1)
+    writer.partitionBy("partition_time").parquet(str(tmp_path / "sales.parquet"))
+    feed, batches = Feed(spark, str(tmp_path)), []
 
     def note(batch, _):
-        batches.append(sorted(row.at.hour for row in batch.collect()))
+        batches.append(batch.collect())
 
-    files.play(files.for_each_batch(replay.stream, warehouse, "noted", note), replay)
-    assert batches == [[0, 1], [3, 4], [7, 8]]
+    feed.run(files.for_each_batch(feed.stream("sales"), warehouse, "noted", note))
+    assert len(batches) >= 3
+    assert_rows(sum(batches, []), rows)
+
+
+def test_the_star_job_runs_on_streamed_facts(spark, warehouse, inbox):
+    sales = inbox("sales", SALE)
+    sales.put((1, 1, 1.0, FIRST), (2, 1, 2.0, FIRST), (1, 1, 9.0, SECOND))
+    drain(append_rows(warehouse, "sales", sales.stream))
+    run_hour(warehouse, CONFIG, FIRST, {"shops": shop_tables(spark)["shops"]})
+    assert_rows(warehouse.replaced("by_shop").read(), [("old", 3.0)])
+    assert warehouse.replaced("wide_table").read().columns == ["id", "id_1", "metric_1", "shop"]
 
 
 def test_appended_rows_survive_a_lost_commit_and_a_lost_catalog(warehouse, inbox):
-    sales, table = inbox("sales", SALE), warehouse.sink("sales")
+    sales, table = inbox("sales", SALE), warehouse.batched("sales")
     early, late = (1, 1, 1.0, SECOND), (1, None, None, FIRST)
     sales.put(early, early)
     drain(append_rows(warehouse, "sales", sales.stream))
@@ -78,9 +93,9 @@ def test_appended_rows_survive_a_lost_commit_and_a_lost_catalog(warehouse, inbox
     sales.put(late)
     for _ in range(2):
         drain(append_rows(warehouse, "sales", sales.stream))
-    assert_rows(table.read(), [early, early, late])
+    assert_rows(table.read().drop("batch_id"), [early, early, late])
     table.detach()
-    assert_rows(table.read().where(f"partition_time = '{FIRST}'"), [late])
+    assert_rows(table.read([FIRST]).drop("batch_id"), [late])
 
 
 def test_reruns_replace_extend_or_are_ignored(spark, warehouse, inbox, crash_and_resume):
@@ -126,10 +141,34 @@ def test_totals_take_late_facts_and_new_snapshots(spark, warehouse, inbox, crash
     sales.put((1, 1, 40.0, SECOND), (1, 1, 1.0, FIRST))
     crash_and_resume(writer)
     assert_rows(
-        warehouse.hourly("totals").read(),
+        warehouse.merged("totals").read(),
         [("old", 2, 2.0, FIRST), ("two", 1, None, FIRST), ("new", 1, 40.0, SECOND)],
     )
 
+    assert expire_hours(warehouse, "totals", SECOND, keep_hours=0) == [FIRST]
+    warehouse.merged("totals").detach()
+    for _ in range(2):
+        sales.put((1, 1, 1.0, SECOND), (1, 1, 1.0, FIRST))
+        drain(writer)
+    assert_rows(warehouse.merged("totals").read(), [("new", 3, 42.0, SECOND)])
+    assert len(warehouse.merged("totals").files.folder(SECOND).find()) == 2
+
+
+def test_a_new_member_sends_only_its_own_earlier_facts_into_the_join(warehouse, inbox, monkeypatch):
+    sales, shops, joined = inbox("sales", SALE), inbox("shops", SHOP), []
+
+    def noting_join(facts, dimensions):
+        joined.append(facts.count())
+        return star_join(facts, dimensions)
+
+    monkeypatch.setattr(star, "star_join", noting_join)
+    writer = join_streams(warehouse, CONFIG, {"sales": sales.stream, "shops": shops.stream})
+    sales.put(*((n, n % 10, 1.0, FIRST) for n in range(100)))
+    for member in (1, 99, 2):
+        shops.put((member, "code", FIRST))
+        drain(writer)
+    assert joined == [100, 0, 10]
+
 
 def test_a_wide_row_appears_once_its_last_part_has_arrived(warehouse, inbox, crash_and_resume):
     sales, shops = inbox("sales", SALE), inbox("shops", SHOP)
@@ -214,6 +253,45 @@ def test_landing_sets_off_a_run_only_when_the_hour_is_complete(spark, warehouse,
     assert data_files(history.files.folder(SECOND)) == untouched
 
 
+@pytest.mark.parametrize("one_by_one", [False, True])
+def test_the_hour_that_landed_last_wins_however_landings_are_batched(spark, warehouse, one_by_one):
+    tables, watcher = shop_tables(spark), run_on_landing(warehouse, CONFIG)
+    warehouse.landing.land("shops", tables["shops"], [FIRST, SECOND])
+    for hour in (SECOND, FIRST):
+        warehouse.landing.land("sales", tables["sales"], [hour])
+        if one_by_one or hour == FIRST:
+            drain(watcher)
+    assert_rows(warehouse.replaced("by_shop").read(), [("old", 1.0), ("two", 2.0)])
+    assert_rows(
+        history_of(warehouse, "wide_table").read().select("partition_time", "shop.code1"),
+        [(FIRST, "old"), (FIRST, "two"), (SECOND, "new")],
+    )
+
+
+def test_a_retyped_batch_fails_only_its_own_hour_until_a_good_one_lands(spark, warehouse):
+    tables, watcher = shop_tables(spark), run_on_landing(warehouse, CONFIG)
+    retyped = tables["sales"].withColumns({"metric_1": F.lit("n/a"), "note": F.lit("new")})
+    warehouse.landing.land("shops", tables["shops"], [FIRST, SECOND])
+    warehouse.landing.land("sales", tables["sales"], [FIRST])
+    warehouse.landing.land("sales", retyped, [SECOND])
+    # A made-up delivery that is not Parquet at all.
+    warehouse.landing.table("shops").folder(THIRD).write_text("part.parquet", "cut off in transit")
+    warehouse.landing.announce("shops", [THIRD])
+    drain(watcher)
+    runs, refusals = runs_of(warehouse, CONFIG), refusals_of(warehouse, CONFIG)
+    unreadable = ("shops", THIRD, None, None, None)
+    assert_rows(runs.read(), [(FIRST, "done"), (SECOND, "failed"), (THIRD, "failed")])
+    assert_rows(refusals.read(), [("sales", SECOND, "metric_1", "double", "string"), unreadable])
+    assert_rows(warehouse.hourly("sales").read(), [(1, 1, 1.0, FIRST), (2, 2, 2.0, FIRST)])
+    assert history_of(warehouse, "by_shop").hours() == [FIRST]
+
+    warehouse.landing.land("sales", tables["sales"], [SECOND])
+    drain(watcher)
+    assert_rows(runs.read(), [(FIRST, "done"), (SECOND, "done"), (THIRD, "failed")])
+    assert_rows(refusals.read(), [unreadable])
+    assert_rows(warehouse.replaced("by_shop").read(), [("new", 40.0)])
+
+
 def test_files_from_another_tool_count_only_once_they_are_announced(spark, warehouse):
     tables, landing = shop_tables(spark), warehouse.landing
     watcher = run_on_landing(warehouse, CONFIG)
