@@ -47,9 +47,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """
 
     def widen(done: Column, stride: Column) -> Column:
-        return F.transform(
-            done, lambda own, at: F.when(at < stride, own).otherwise(combine(done[at - stride], own))
-        )
+        def widened(own: Column, at: Column) -> Column:
+            return F.when(at < stride, own).otherwise(combine(done[at - stride], own))
+
+        return F.transform(done, widened)
 
     def scan(given: Column) -> Column:
         powers = F.sequence(F.lit(0), F.log2(F.size(given) + 1).cast("int"))

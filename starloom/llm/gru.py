@@ -49,7 +49,9 @@ class Window:
     ``inputs`` and ``targets`` are steps by lanes, and ``state`` is what the window before left.
     """
 
-    def __init__(self, weights: Weights, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray):
+    def __init__(
+        self, weights: Weights, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
+    ):
         self.weights, self.inputs = weights, inputs
         self.state = self._recur(state)
         self.log_likelihoods = self._predict(targets.ravel()).reshape(targets.shape)

@@ -101,9 +101,9 @@ def _log_odds(probabilities: np.ndarray) -> np.ndarray:
 
 def _trained(docs: DataFrame, candidates: Column) -> SpanClassifier:
     found = corpus.on_all_cores(docs.select("text")).select(F.inline_outer(candidates))
-    patterns = found.groupBy("kind", "votes", "shape").count().collect()
+    seen = found.groupBy("kind", "votes", "shape").count().collect()
     fitted = [
-        _fit_kind(sorted((*row.votes, row.shape, row["count"]) for row in patterns if row.kind == n))
+        _fit_kind(sorted((*row.votes, row.shape, row["count"]) for row in seen if row.kind == n))
         for n in range(len(KINDS))
     ]
     return SpanClassifier(*map(np.stack, zip(*fitted)))

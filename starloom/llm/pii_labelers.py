@@ -95,7 +95,9 @@ DETECTORS = (
         r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         cues="e-?mail|mail|mailto|contact|write|courriel|correo",
         strict=r"[A-Za-z0-9][^@]{0,63}@[^@]{1,240}\.[A-Za-z]{2,24}",
-        known=Gazetteer(r"\.([^.]++)$", "com org net edu gov io uk de fr es it nl ch ca au jp br in"),
+        known=Gazetteer(
+            r"\.([^.]++)$", "com org net edu gov io uk de fr es it nl ch ca au jp br in"
+        ),
         impersonal=Gazetteer("^([^@]+)", "noreply no-reply info support sales admin webmaster"),
         certain=lambda value: F.lit(True),
     ),
@@ -167,7 +169,9 @@ DETECTORS = (
         pattern="(?<![0-9A-Za-z_/-])(?=[0-9A-Za-z_-]{16})(?=[A-Za-z_-]*+[0-9])"
         "(?=[0-9_-]*+[A-Za-z])[0-9A-Za-z_-]++",
         cues="password|passwd|pwd|passwort|secret|token|key|apikey|bearer|credentials?",
-        known=Gazetteer("^(AKIA|ASIA|AIza|[a-z]++[_-])", "akia asia aiza ghp_ glpat- sk_ sk- xoxb-"),
+        known=Gazetteer(
+            "^(AKIA|ASIA|AIza|[a-z]++[_-])", "akia asia aiza ghp_ glpat- sk_ sk- xoxb-"
+        ),
     ),
     Detector(
         "birth_date",
@@ -181,7 +185,9 @@ DETECTORS = (
         gate="[0-9]",
         pattern=r"(?<![0-9A-Za-z.-])[0-9]{1,5}+(?: \p{Lu}\p{Ll}++){2,4}+",
         cues="address|lives?|living|resides?|residing|ship|deliver",
-        known=Gazetteer(" ([^ ]++)$", "street avenue ave road rd lane drive boulevard blvd terrace"),
+        known=Gazetteer(
+            " ([^ ]++)$", "street avenue ave road rd lane drive boulevard blvd terrace"
+        ),
     ),
     Detector(
         "name",

@@ -152,7 +152,7 @@ def with_site_priors(rows: DataFrame) -> tuple[DataFrame, float]:
         hosts = staged(per_host.agg(*(F.sum(name).alias(name) for name in paths.columns[2:])))
         (overall,) = hosts.agg(F.coalesce(F.sum("total") / F.sum("n"), F.lit(0.5))).first()
         host_weight = _prior_weight(hosts, F.lit(overall))
-        hosts = hosts.select("summed_host", "n", "total").toDF("summed_host", "host_n", "host_total")
+        hosts = hosts.drop("squares").toDF("summed_host", "host_n", "host_total")
         sites = staged(join_on_hot_key(paths, hosts, {"host": "summed_host"}))
     host_total, host_n = F.col("host_total"), F.col("host_n")
     path_weight = _prior_weight(sites, _shrunk(host_total, host_n, F.lit(overall), host_weight))

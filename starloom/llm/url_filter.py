@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
 from starloom.llm.expressions import let, literal_rows, lower_ascii
-from starloom.operators.frames import union_all
 from starloom.operators.skew import join_on_hot_key
 from starloom.sources.folders import staged, staging
 

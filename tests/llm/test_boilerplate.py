@@ -11,7 +11,8 @@ def measures(doc_id, text):
     lines = [line for line in (text or "").split("\n") if WORD.search(line)]
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     uses = Counter(windows)
-    repeated = len({at + n for at, window in enumerate(windows) if uses[window] > 1 for n in range(8)})
+    twins = [at for at, window in enumerate(windows) if uses[window] > 1]
+    repeated = len({at + offset for at in twins for offset in range(8)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 20 or 100 * repeated > 30 * len(words)
     sizes = len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated
@@ -30,7 +31,10 @@ def test_measures_of_odd_texts_equal_brute_force(spark):
 def test_lines_go_only_on_the_host_that_repeats_them(spark):
     footer = prose(0, 30)
     bodies = [prose(n, 40) for n in range(1, 31)]
-    cases = [("big", f"{body}\n\nPage {n}: {footer}", body + "\n", True) for n, body in enumerate(bodies[:10])]
+    cases = [
+        ("big", f"{body}\n\nPage {n}: {footer}", body + "\n", True)
+        for n, body in enumerate(bodies[:10])
+    ]
     cases += [("big", f"PAGE 99 {footer}!\nlittle else", "little else", False)]
     cases += [("big", f"in ten\n{body}", f"in ten\n{body}", True) for body in bodies[10:20]]
     cases += [("big", bodies[20], bodies[20], True)] * 15

@@ -17,7 +17,8 @@ ITEMS = "item_id long, text string"
 
 
 def shingles(text):
-    words = re.sub(f"[{re.escape(string.punctuation)}]", " ", (text or "").casefold()).encode().split()
+    plain = re.sub(f"[{re.escape(string.punctuation)}]", " ", (text or "").casefold())
+    words = plain.encode().split()
     return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
 
 
@@ -39,7 +40,8 @@ def test_leaks_of_all_sizes_equal_brute_force(spark, shard_bytes):
     texts += [items[5][1].upper().replace(" ", "!\n"), items[2][1], *ODD_TEXTS]
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
     items += [items[0], (None, items[3][1]), (90, None), (91, ""), (92, "Two Words")]
-    benchmark, search = spark.createDataFrame(items, ITEMS), ContainmentSearch(shard_bytes=shard_bytes)
+    benchmark = spark.createDataFrame(items, ITEMS)
+    search = ContainmentSearch(shard_bytes=shard_bytes)
     expected = list(brute_force(rows, items))
     assert any(share < 0.9 for *_, share in expected)
     assert_rows(find_leaks(documents(spark, rows), benchmark, search).drop("row_key"), expected)
@@ -56,7 +58,8 @@ def test_only_the_leaking_row_of_an_id_is_reported_and_dropped(spark):
 
 
 def test_empty_tables(spark):
-    docs, benchmark = documents(spark, [(1, "a b c d e")]), spark.createDataFrame([(1, "a b c d e")], ITEMS)
+    docs = documents(spark, [(1, "a b c d e")])
+    benchmark = spark.createDataFrame([(1, "a b c d e")], ITEMS)
     assert find_leaks(docs, benchmark.limit(0)).isEmpty()
     assert contamination_report(documents(spark, []), benchmark).isEmpty()
 

@@ -16,10 +16,11 @@ def brute_force(rows, width=5, percent=75):
         words = WORD.findall(lower_ascii(text))
         starts = range(max(len(words) - width + 1, 1) if words else 0)
         sets.append({tuple(words[at : at + width]) for at in starts})
-    links = [
-        [b for b, other in enumerate(sets) if own and 100 * len(own & other) >= percent * len(own | other)]
-        for own in sets
-    ]
+
+    def link(own, other):
+        return own and 100 * len(own & other) >= percent * len(own | other)
+
+    links = [[row for row, other in enumerate(sets) if link(own, other)] for own in sets]
     for row, (doc_id, _) in enumerate(rows):
         reached = [row]
         for member in reached:
@@ -72,8 +73,8 @@ def test_the_job_on_the_sample_table(spark, sample_tables):
 def test_components_of_a_chain_a_hub_and_odd_edges(spark):
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1500)]
     edges += [(2000, 2001), (2001, 2000), (3000, 3000), (None, 5), (4000, None)]
-    groups = {}
-    for node, component in connected_components(spark.createDataFrame(edges, "a long, b long")).collect():
+    groups, found = {}, connected_components(spark.createDataFrame(edges, "a long, b long"))
+    for node, component in found.collect():
         groups.setdefault(component, []).append(node)
     expected = [range(301), range(1000, 1500), range(2000, 2002)]
     assert sorted(map(sorted, groups.values())) == list(map(list, expected))

@@ -20,7 +20,8 @@ def library():
 
 def test_ids_and_decoded_texts_equal_the_library(spark, library):
     draw = random.Random(0)
-    parts = [" ", " ", "▁", " " * 17, "\n", "\r", "the", "é", "😀", "\0", "<s>", "<0x41>", "12", "\ufffd"]
+    parts = [" ", " ", "▁", " " * 17, "\n", "\r", "the", "é", "😀", "\0"]
+    parts += ["<s>", "<0x41>", "12", "\ufffd"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(3000)]
     texts += [*ODD_TEXTS, prose(1, 100_000), "a" * 20_000, " " * 5000]
     rows = [*enumerate(texts), (0, "an id again"), (0, "an id again"), (None, "no id")]
@@ -70,5 +71,6 @@ def test_the_job_on_the_sample_table(spark, sample_tables, library):
     expected = []
     for doc_id, text in stored_rows(sample_tables, "documents", "doc_id", "text"):
         ids = library.encode(text)
-        expected.append((doc_id, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids))))
+        digests = digest(",".join(map(str, ids))), digest(library.decode(ids))
+        expected.append((doc_id, len(ids), *digests))
     assert_rows(piece_round_trip(spark, sample_tables), expected)

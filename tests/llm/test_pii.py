@@ -39,7 +39,9 @@ MASKED = {
     "SSN 123-45-6789, born on 31.12.1980": "SSN <NATIONAL_ID>, born on <BIRTH_DATE>",
     "IBAN DE89 3704 0044 0532 0130 00": "IBAN <IBAN>",
     "password=0123456789abcdefgh from 2001:db8::1": "password=<SECRET> from <IP>",
-    "Dear Ilka Varnish, Mary Quill lives at 12 Elm Street": "Dear <NAME>, <NAME> lives at <ADDRESS>",
+    "Dear Ilka Varnish, Mary Quill lives at 12 Elm Street": (
+        "Dear <NAME>, <NAME> lives at <ADDRESS>"
+    ),
 }
 
 HARMLESS = [
@@ -54,13 +56,14 @@ def test_certain_spans_equal_the_plain_patterns(spark, sample_tables, tmp_path):
     parts = ["1", "25", "0255", "256", ".", ".", ".1", "@", "a.b", "_", "+", "-", " ", "(", "😀"]
     parts += ["4111111111111111", "+4930", "1.2.3"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(4000)]
-    rows = [*enumerate(texts + ODD_TEXTS + list(MASKED)), (None, "a@b.c_d@e.f"), (None, "a@b.c_d@e.f")]
+    rows = [*enumerate(texts + ODD_TEXTS + list(MASKED))] + [(None, "a@b.c_d@e.f")] * 2
     rows += stored_rows(sample_tables, "documents", "doc_id", "text")
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     expected, places = [], {}
     for doc_id, text in rows:
+        text = text or ""
         spans = [
-            [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text or "") if valid(m[0])]
+            [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text) if valid(m[0])]
             for kind, (pattern, valid) in PLAIN_RULES.items()
         ]
         digest = hashlib.sha256(",".join(sum(spans, [])).encode()).hexdigest()
@@ -87,7 +90,8 @@ def test_very_long_runs_and_very_many_spans(spark):
 def test_reliabilities_are_recovered_from_votes_alone():
     draw, truth = np.random.default_rng(0), np.array([0.97, 0.9, 0.75, 0.6])
     labels = draw.choice([-1, 1], (50_000, 1))
-    cast = labels * np.where(draw.random((50_000, 4)) < truth, 1, -1) * (draw.random((50_000, 4)) < 0.7)
+    cast = labels * np.where(draw.random((50_000, 4)) < truth, 1, -1)
+    cast *= draw.random((50_000, 4)) < 0.7
     found = estimate_reliabilities(*np.unique(cast, axis=0, return_counts=True))
     assert found == pytest.approx(truth, abs=0.015)
 

@@ -17,7 +17,8 @@ def tables(spark, tmp_path):
     labels = [(n, 1) for n in [*range(20), 53, 54]] + [(n, 0) for n in range(30, 40)]
     benchmark = spark.createDataFrame([(0, prose(99, 30))], "item_id long, text string")
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    labelled = spark.createDataFrame(labels, "doc_id long, quality int")
+    labelled.write.parquet(f"{tmp_path}/labels.parquet")
     return str(tmp_path)
 
 

@@ -19,10 +19,11 @@ def test_held_out_accuracy_from_a_bounded_sample(spark, larger_tables):
 
 def test_sparse_sites_shrink_towards_the_level_above(spark):
     draw = random.Random(0)
-    rates = {(n, 10 * n + k): 0.2 + 0.6 * (n % 2) + 0.1 * (k - 1) for n in range(20) for k in range(3)}
-    rows = [(*site, float(draw.random() < rate)) for site, rate in rates.items() for _ in range(300)]
+    rates = {(n, 10 * n + k): 0.1 + 0.6 * (n % 2) + 0.1 * k for n in range(20) for k in range(3)}
+    rows = [(*site, float(draw.random() < rate)) for site, rate in [*rates.items()] * 300]
     rows += [(50, 500, 0.0), (51, 510, 0.0), (51, 510, 0.0), (1, 19, 0.0), (1, 19, 0.0)]
-    priors, overall = with_site_priors(spark.createDataFrame(rows, "host long, path long, good double"))
+    judged = spark.createDataFrame(rows, "host long, path long, good double")
+    priors, overall = with_site_priors(judged)
     prior = dict(priors.groupBy("path").avg("path_prior").collect())
     assert all(prior[path] == pytest.approx(rate, abs=0.08) for (_, path), rate in rates.items())
     assert prior[500] == pytest.approx(overall)

@@ -25,7 +25,8 @@ def brute_force(rows, window=50):
         for at in range(len(data) - window + 1):
             if earliest[data[at : at + window]] < rank:
                 gone[at : at + window] = b"\1" * window
-        runs = [list(run) for cut, run in itertools.groupby(range(len(data)), gone.__getitem__) if cut]
+        stretches = itertools.groupby(range(len(data)), gone.__getitem__)
+        runs = [list(run) for cut, run in stretches if cut]
         kept = bytes(byte for byte, cut in zip(data, gone) if not cut)
         yield doc_id, len(data), [(run[0], run[-1] + 1) for run in runs], kept
 
@@ -49,7 +50,8 @@ def test_spans_equal_brute_force(spark, window, bucket_suffixes):
 
 
 def test_a_phrase_in_every_document_is_spread_over_buckets(spark):
-    rows = [(n, f"{n // 2:06} a phrase that stands in every document {n // 2:06}") for n in range(6000)]
+    phrase = "a phrase that stands in every document"
+    rows = [(n, f"{n // 2:06} {phrase} {n // 2:06}") for n in range(6000)]
     docs = documents(spark, rows)
     assert len(repeats._crowded_buckets(repeats._ranked_texts(docs), 50, 318, 1000))
     assert_rows(remove_repeats(docs, bucket_suffixes=1000), brute_force(rows))

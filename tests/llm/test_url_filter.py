@@ -20,7 +20,7 @@ def refresh(target):
 
 def test_the_longest_fitting_rule_decides(spark):
     cases = [
-        ("https://A.Example.NET/en/x?q=/de/#f", "a.example.net", "/en/x", "example.net/en/", "allow"),
+        ("http://A.Example.NET/en/x?/de/#f", "a.example.net", "/en/x", "example.net/en/", "allow"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://myexample.net/en/", "myexample.net", "/en/", "net/", "block"),
         ("http://planet/", "planet", "/", None, "allow"),
@@ -31,7 +31,9 @@ def test_the_longest_fitting_rule_decides(spark):
         (None, "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    rules = rule_table(spark, block=["net/", "net/", "tie.org/"], allow=["example.net/en/", "tie.org/"])
+    rules = rule_table(
+        spark, block=["net/", "net/", "tie.org/"], allow=["example.net/en/", "tie.org/"]
+    )
     found = judge_urls(pages_of(spark, [(case[0], None) for case in cases]), rules)
     assert_rows(found.drop("alias_group"), [(n, *case[1:]) for n, case in enumerate(cases)])
 
@@ -66,7 +68,8 @@ def test_no_pages_and_no_rules(spark):
 
 
 def test_the_job_on_the_sample_table(spark, sample_tables):
-    rules = {"example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow", "net/": "block"}
+    rules = {"example.net/en/": "allow", "org/fr/": "allow"}
+    rules |= {"example.com/de/": "block", "net/": "block"}
     expected = []
     for page_id, url in stored_rows(sample_tables, "pages", "page_id", "url"):
         rule = next((rule for rule in rules if f".{rule}" in url), None)
