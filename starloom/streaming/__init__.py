@@ -3,7 +3,7 @@
 Each function returns a ``DataStreamWriter`` with its sink and saved progress already set. The
 caller picks the trigger and starts it, or hands it to ``drain``.
 
-A late row is never dropped, so no watermark could bound a state store. Jobs that must remember
+A row may come however late, so no watermark could bound a state store. Jobs that must remember
 rows keep them in hour-partitioned tables instead, and a micro-batch reads only the hours that
 it touches. Every write is such that a micro-batch may run twice without doubling anything.
 """

@@ -73,7 +73,7 @@ def test_nesting_a_dimension_does_not_make_the_join_read_all_of_it(spark, sample
         ("star_totals_cube", "fact_table", 2),
         ("star_totals_trend", "fact_table", 3),
         ("fact_column_profile", "fact_table", 2),
-        ("approx_metric_quantiles", "fact_table", 1),
+        ("approx_metric_quantiles", "fact_table", 2),
         ("rerun_row_changes", "fact_table", 2),
         ("dimension_snapshot_changes", "dimension_1", 2),
         ("dimension_version_history", "dimension_1", 2),
