@@ -31,10 +31,11 @@ def row_key() -> Column:
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a table that is too small for its scan to be split. Others are not shuffled."""
-    if expected_bytes(rows) > _SMALL_TABLE_BYTES:
+    """Deal out a small table that has too few files for all cores. Others are not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if expected_bytes(rows) > _SMALL_TABLE_BYTES or len(rows.inputFiles()) >= cores:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(cores)
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def _as_symbols(word_blocks: DataFrame, symbols: int) -> tuple[DataFrame, np.nda
         recode = partial(
             _recode, symbol_shares=np.maximum(shares, 1), all_shares=counts.sum() + kinds.sum() + 1
         )
-        counted = listed.join(words.hint("shuffle_hash"), "word", "left").fillna(0, "count")
+        counted = listed.join(words, "word", "left").fillna(0, "count")
         answers = with_symbols(counted).select("owner", "slot", "symbol", "count")
         paired = word_blocks.drop("words").groupBy("block").cogroup(answers.groupBy("owner"))
         return staged(paired.applyInArrow(lambda a, b: recode(a, b), _SYMBOL_BLOCKS)), counts
