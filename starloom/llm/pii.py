@@ -20,6 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import all_of
 from starloom.llm import corpus
 from starloom.llm.expressions import index_range, let, running, total
 from starloom.llm.logistic import fit_logistic, sigmoid
@@ -175,7 +176,15 @@ def _spans(docs: DataFrame, classifier: SpanClassifier | None) -> Column:
         place = (span[name].alias(name) for name in ("start", "end", "certain"))
         return F.struct(F.lit(list(KINDS))[span.kind].alias("kind"), *place)
 
-    return F.transform(F.sort_array(F.filter(candidates, is_personal)), named)
+    def distinct(spans: Column) -> Column:
+        # Of equal spans that two detectors found, the certain one sorts last.
+        def is_last(span: Column, at: Column) -> Column:
+            following = F.get(spans, at + 1)
+            return ~all_of(span[x].eqNullSafe(following[x]) for x in ("kind", "start", "end"))
+
+        return F.filter(spans, is_last)
+
+    return F.transform(let(F.sort_array(F.filter(candidates, is_personal)), distinct), named)
 
 
 def _masked(text: Column, spans: Column) -> Column:

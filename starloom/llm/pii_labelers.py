@@ -8,7 +8,7 @@ personal data, -1 against, or 0 to abstain. None needs to be right on its own.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -87,6 +87,17 @@ _PHONE_CUES = "phone|telephone|tel|call|mobile|cell|fax|telefon|téléphone|tel
 _COUNTER_CUES = """version|release|build|section|chapter|figure|order|invoice|tracking|serial|part
     |sku|isbn|issn|doi|commit|revision|checksum|hash|digest|md5|sha[0-9]*|uuid|published|updated"""
 
+_CARD = Detector(
+    "card",
+    gate="[0-9]",
+    pattern=r"[0-9](?:[\x20-]?[0-9])++",
+    cues="card|visa|mastercard|amex|credit|debit|kreditkarte|carte|tarjeta",
+    strict=r"[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4,6}(?:\1[0-9]{3,5}){1,3}",
+    check=lambda value: _is_card(value, 13),
+    known=Gazetteer("^(?=.{13})(4|..)", "4 22 27 30 34 35 36 37 38 51 52 53 54 55 60 62 65"),
+    certain=lambda value: _is_card(value, 16),
+)
+
 DETECTORS = (
     Detector(
         "email",
@@ -111,15 +122,12 @@ DETECTORS = (
         impersonal=Gazetteer(r"^(192\.168|169\.254|[0-9]+)", "0 10 127 169.254 192.168 255"),
         certain=_is_ip,
     ),
-    Detector(
-        "card",
-        gate="[0-9]",
-        pattern=r"[0-9](?:[\x20-]?[0-9])++",
-        cues="card|visa|mastercard|amex|credit|debit|kreditkarte|carte|tarjeta",
-        strict="[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4,6}(?:\\1[0-9]{3,5}){1,3}",
-        check=lambda value: _is_card(value, 13),
-        known=Gazetteer("^(?=.{13})(4|..)", "4 22 27 30 34 35 36 37 38 51 52 53 54 55 60 62 65"),
-        certain=lambda value: _is_card(value, 16),
+    _CARD,
+    # That detector runs on into a neighbouring number, and then fails its check.
+    replace(
+        _CARD,
+        pattern=r"(?<![0-9A-Za-z])[0-9]{4}(?:[0-9]{9,15}+|(?:[ -][0-9]{4}){3})(?![0-9A-Za-z])",
+        certain=None,
     ),
     Detector(
         "phone",
@@ -134,10 +142,11 @@ DETECTORS = (
     Detector(
         "phone",
         gate="[0-9]",
-        pattern=r"(?=[(0-9])(?<![0-9A-Za-z+(.-])(?<![0-9] )(?:(?:\([0-9]{3}\) ?|[0-9]{3}[.-])"
-        r"[0-9]{3}[.-][0-9]{4}|0[1-9](?:[ ./-]?[0-9]){7,9})(?![0-9A-Za-z]|[ .-][0-9])",
+        pattern=r"(?=[+(0-9])(?<![0-9A-Za-z+(.-])"
+        r"(?:(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
+        r"|(?<![0-9] )0[1-9](?:[ ./-]?[0-9]){7,9}(?! [0-9]))(?![0-9A-Za-z]|[.-][0-9])",
         cues=_PHONE_CUES,
-        strict=r"\(?[2-9][0-9]{2}[).-] ?[2-9].*|0[0-9]{1,4}[ ./-][0-9 .-]+",
+        strict=r"\+1.*|\(?[2-9][0-9]{2}[).-] ?[2-9].*|0[0-9]{1,4}[ ./-][0-9 .-]+",
         impersonal=Gazetteer("([0-9]{3})", "800 833 844 855 866 877 888"),
     ),
     Detector(

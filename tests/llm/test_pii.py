@@ -36,6 +36,7 @@ MASKED = {
     "root@10.0.0.1 and 999.1.1.1": "<EMAIL> and 999.1.1.1",
     "Call +1 (202) 555-0147 or (202) 555-0199": "Call <PHONE> or <PHONE>",
     "4111 1111 1111 1111, amex 378282246310005": "<CARD>, amex <CARD>",
+    "+1 (202) 555-0147 4111111111111111 5555555555554444": "<PHONE> <CARD> <CARD>",
     "SSN 123-45-6789, born on 31.12.1980": "SSN <NATIONAL_ID>, born on <BIRTH_DATE>",
     "IBAN DE89 3704 0044 0532 0130 00": "IBAN <IBAN>",
     "password=0123456789abcdefgh from 2001:db8::1": "password=<SECRET> from <IP>",
