@@ -23,6 +23,7 @@ from starloom.operators.frames import stack
 from starloom.operators.sizing import as_lookup
 from starloom.operators.skew import join_on_hot_key
 from starloom.operators.snapshots import at_hours, hours_in, per_hour, snapshot
+from starloom.sources.folders import staged
 
 _MEMBER_KEY = "_member_key"
 _MEMBER_HOUR = "_member_hour"
@@ -225,7 +226,9 @@ def last_known_join(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFr
     the hour used, which is never later than the fact's. It is found once per member and hour, so
     no window holds a member's facts and no range join pairs them with its history.
     """
-    return star_join(facts, [_carried_forward(each, facts) for each in dimensions])
+    keys = list(dict.fromkeys(each.foreign_key for each in dimensions))
+    used = staged(facts.groupingSets([[HOUR], *([HOUR, x] for x in keys)], HOUR, *keys).count())
+    return star_join(facts, [_carried_forward(each, used) for each in dimensions])
 
 
 def _one_row_per_member(dimension: Dimension) -> Dimension:

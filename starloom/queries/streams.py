@@ -128,7 +128,7 @@ def stream_order_totals(spark: SparkSession, data_dir: str, feed: Feed | None =
     """
     warehouse, feed = Warehouse.scratch(spark), feed or Feed(spark, data_dir)
     feed.run(window_totals(warehouse, "order_totals", feed.stream("order_docs")))
-    return warehouse.replaced("order_totals").read()
+    return warehouse.merged("order_totals").read().drop(HOUR)
 
 
 STREAM_ORDER_TOTALS_SQL = f"""

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from starloom.functions.hours import HOUR, is_hour_in
 from starloom.operators.snapshots import per_hour
 from starloom.sources.hour_folders import overwrite_partitions
-from starloom.sources.tables import BATCH, HourPartitionedTable, hour_path
+from starloom.sources.tables import BATCH, AccumulatedTable, hour_path
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -46,7 +46,7 @@ class _Part(NamedTuple):
         return f"{hour_path(self.hour)}/{_PART}={self.name()}"
 
 
-class BatchedTable(HourPartitionedTable):
+class BatchedTable(AccumulatedTable):
     """A table with a folder for each micro-batch inside each hour, and its id in ``batch_id``.
 
     A micro-batch that runs again after a crash replaces its own folders, which turns Spark's
@@ -65,7 +65,7 @@ class BatchedTable(HourPartitionedTable):
         """
         rows = self.conform(rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")))
         name = _Part("", batch_id, batch_id, 0).name()
-        wanted = rows.where(~is_hour_in(self.files.expired_hours())).hint("rebalance", HOUR)
+        wanted = rows.where(~is_hour_in(self.expired_hours())).hint("rebalance", HOUR)
         overwrite_partitions(wanted.withColumn(_PART, F.lit(name)), self.folder, HOUR, _PART)
         hours = [_Part.at(path).hour for path in self.folder.find(f"{HOUR}=*/{_PART}={name}")]
         live = self._parts(hours).values()

@@ -289,7 +289,21 @@ class HourlyTable(HourPartitionedTable):
         self._register(rows.schema, map(hour_path, hours))
 
 
-class MergedTable(HourPartitionedTable):
+class AccumulatedTable(HourPartitionedTable):
+    """A table whose hours are built up over many writes, so that none can deliver one anew."""
+
+    def expire(self, hour: str) -> None:
+        """Drop an hour for good. A mark outlives its folder, lest late rows pass for all of it."""
+        if not (self.folder / (mark := f"_expired-{check_hour(hour)}")).exists():
+            self.folder.write_text(mark)
+        super().expire(hour)
+
+    def expired_hours(self) -> list[str]:
+        """The hours that take no more rows."""
+        return [mark.partition("-")[2] for mark in self.folder.find("_expired-*")]
+
+
+class MergedTable(AccumulatedTable):
     """A table whose hours are computed from their own earlier rows, such as running totals.
 
     Those rows cannot be loaded again, so they are never overwritten while in use. Each hour has
@@ -300,6 +314,8 @@ class MergedTable(HourPartitionedTable):
 
     def replace(self, rows: DataFrame, hours: Sequence[str], label: str = "") -> None:
         """Store a new version of the given hours, even with no rows, under a ``label``."""
+        if expired := sorted(set(hours).intersection(self.expired_hours())):
+            raise ValueError(f"{self.name} has lost the earlier rows of {', '.join(expired)}")
         rows, current = at_hours(self.conform(rows), hours), self._versions()
         new = {hour: current.get(hour, _Version()).following(label) for hour in hours}
         paths = {hour: self._path(hour, version) for hour, version in new.items()}

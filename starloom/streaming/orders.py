@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.execution import side_by_side
-from starloom.functions.hours import HOUR, first_hour_of_day, hour_key, interval_start
+from starloom.functions.hours import HOUR, first_hour_of_day, hour_key, interval_start, is_hour_in
 from starloom.operators.frames import union_all
 from starloom.operators.orders import GOOD, TOTAL, parse_orders
 from starloom.operators.sizing import spread
+from starloom.operators.snapshots import at_hours
 from starloom.plans.ingest import quarantine_name
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.files import for_each_batch
@@ -69,13 +70,14 @@ def _add_documents(warehouse: Warehouse, table: str, judged: DataFrame, batch_id
     """File one micro-batch away by day, and total again the windows that it touched.
 
     Of an accepted document only a digest and its totals are kept. Each file spans a few hours,
-    so Parquet's statistics let the scan skip those of other windows.
+    so Parquet's statistics let the scan skip those of other windows. The totals of a day whose
+    documents have expired stay as they are.
     """
-    touched = judged.select(HOUR, "window_hour").distinct().collect()
-    days = sorted({day for day, _ in touched})
-    window_hours = sorted(hour for _, hour in touched if hour is not None)
+    accepted, totals = warehouse.batched(f"{table}_documents"), warehouse.merged(table)
     counts = F.isnull("reason")
-    accepted = warehouse.batched(f"{table}_documents")
+    is_expired = is_hour_in(accepted.expired_hours() + totals.expired_hours())
+    touched = judged.where(counts & ~is_expired).select(HOUR, "window_hour").distinct().collect()
+    days, window_hours = sorted({day for day, _ in touched}), [hour for _, hour in touched]
     filed = {
         accepted: judged.where(counts).select(HOUR, "window_hour", *_COUNTED),
         warehouse.batched(quarantine_name(table)): judged.where(~counts).drop(
@@ -87,17 +89,16 @@ def _add_documents(warehouse: Warehouse, table: str, judged: DataFrame, batch_id
     fresh = (
         accepted.read(days)
         .where(F.col("window_hour").isin(window_hours))
-        .select(*_COUNTED)
+        .select(HOUR, *_COUNTED)
         .distinct()
-        .groupBy("window_start")
+        .groupBy(HOUR, "window_start")
         .agg(
             F.count("*").alias("document_count"),
             F.sum("order_count").alias("order_count"),
             F.sum(TOTAL).alias(TOTAL),
         )
     )
-    totals = warehouse.replaced(table)
     if totals.attach():
         untouched = ~hour_key(F.col("window_start")).isin(window_hours)
-        fresh = union_all([totals.read().where(untouched), fresh]).hint("rebalance")
-    totals.replace(fresh)
+        fresh = union_all([at_hours(totals.read(), days).where(untouched), fresh])
+    totals.replace(fresh, days)

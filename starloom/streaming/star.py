@@ -66,7 +66,7 @@ def add_to_totals(
     """
     stored = warehouse.merged(table)
     reached = [hour for hour, label in stored.labels().items() if label == str(batch_id)]
-    hours = sorted(set(hours_in(facts)).difference(reached, stored.files.expired_hours()))
+    hours = sorted(set(hours_in(facts)).difference(reached, stored.expired_hours()))
     own = totals(weighted_join(facts, dimensions, keys, hours), [HOUR, *keys], count=True)
     if stored.attach():
         both = union_all([at_hours(stored.read(), hours), own])

@@ -209,8 +209,11 @@ def test_order_totals_count_redeliveries_once(warehouse, inbox, crash_and_resume
         (5, night, deadline, "[]"),
     )
     crash_and_resume(writer)
+    assert expire_hours(warehouse, "totals_documents", "2024030200", keep_hours=0) == [FIRST]
+    documents.put((6, night, night, '{"late": 1}'))
+    drain(writer)
     assert_rows(
-        warehouse.replaced("totals").read(),
+        warehouse.merged("totals").read().drop("partition_time"),
         [(datetime(2024, 3, 1, 23, 30), 2, 3, 6.0), (morning, 1, 0, 0.0)],
     )
     assert_rows(
