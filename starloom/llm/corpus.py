@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.sizing import expected_bytes
 from starloom.sources.folders import ScratchFolder
 
 _SMALL_TABLE_BYTES = 16 * 2**20
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def doc_id() -> Column:
@@ -54,6 +57,26 @@ def parts_for(rows: DataFrame, weight: Column, per_part: int) -> int:
     return max(1, math.ceil((rows.agg(F.sum(weight)).first()[0] or 0) / per_part))
 
 
+def one_task_each(rows: DataFrame, part: str, parts: int) -> GroupedData:
+    """Group rows by a ``part`` numbered from 0, so that tasks multiply with the data, not grow."""
+    numbered = rows.withColumn(part, F.col(part).cast("int"))
+    return numbered.repartitionById(parts, part).groupBy(part)
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within the block, have Spark delete each query's shuffle files as soon as it ends.
+
+    They otherwise fill the disks until their plans happen to be garbage collected.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished writes now.
 

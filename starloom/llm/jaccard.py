@@ -19,19 +19,22 @@ from __future__ import annotations
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import corpus
 from starloom.llm.batches import (
     Batches,
+    bounds_of,
     by_value,
     pack,
+    positions_in,
     shingles_of,
     sorted_set,
     starts_of_runs,
@@ -52,6 +55,8 @@ _SHINGLES_PER_TILE = 2**18
 _MATRIX_COLUMNS = 4096
 _GREATEST = 2**63 - 1
 
+_PARCELS = "range long, set_ids binary, counts binary, shingles binary"
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -106,10 +111,9 @@ def _grouped(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     itself = F.struct(F.isnull("doc_id").alias("is_nameless"), "doc_id", "row_key")
     sets = members.where(F.col("n_shingles") > 0).groupBy("set_id", "n_shingles")
     sets = sets.agg(F.count("*").alias("copies"), F.min(itself).alias("leader"))
-    with ExitStack() as scratch:
+    with corpus.shuffles_released(docs.sparkSession), ExitStack() as scratch:
         sets = scratch.enter_context(staging(sets))
         hopeful = scratch.enter_context(staging(_hopeful_sets(texts, members, sets, join)))
-        corpus.release_shuffles(docs.sparkSession)
         links = scratch.enter_context(staging(_links(hopeful, join, scratch)))
         groups = staged(_groups_of_sets(sets, links))
     rows = join_on_hot_key(members, groups, {"set_id": "grouped_set"}, "left")
@@ -124,13 +128,12 @@ def _hopeful_sets(
     A set shares at least one of the first ``prefix`` of them with any set that it links with.
     """
     ranges = corpus.parts_for(members, F.col("n_shingles"), _SHINGLES_PER_RANGE)
-    parcels = texts.select("text").mapInArrow(
-        partial(_deal_shingles, width=join.width, ranges=ranges),
-        "range long, set_ids binary, counts binary, hashes binary",
-    )
-    shared = parcels.groupBy("range").applyInArrow(_rank_shared, "set_id long, part array<long>")
-    in_order = F.sort_array(F.flatten(F.collect_list("part"))).alias("shingles")
-    whole = shared.repartition("set_id").groupBy("set_id").agg(in_order)
+    deal = partial(_deal_shingles, width=join.width, ranges=ranges)
+    parcels = texts.select("text").mapInArrow(deal, _PARCELS)
+    by_shingle = corpus.one_task_each(parcels, "range", ranges)
+    shared = by_shingle.applyInArrow(lambda rows: _rank_shared(rows, ranges), _PARCELS)
+    by_set = corpus.one_task_each(shared, "range", ranges)
+    whole = by_set.applyInArrow(_gather_sets, "set_id long, shingles array<long>")
     least_overlap = F.ceil(F.col("n_shingles") * join.percent / 100)
     prefix = (F.size("shingles") - least_overlap + 1).cast("int")
     described = whole.join(sets.drop("leader"), "set_id").withColumn("prefix", prefix)
@@ -170,11 +173,15 @@ def _meetings(tiles: DataFrame) -> DataFrame:
 def _segments(tiles: DataFrame, pivots: list[int]) -> DataFrame:
     """For each tile and each fragment that it reaches into, the segments of its sets."""
     edges = [-1, *pivots, _GREATEST]
-    limits = F.array(*(F.lit(list(pair)).cast("array<long>") for pair in zip(edges, edges[1:])))
+    limits = F.array(*(F.lit(list(pair)).cast("array<long>") for pair in pairwise(edges)))
     cut = tiles.select("tile", "sets.shingles", F.posexplode(limits).alias("fragment", "limits"))
     above, up_to = F.col("limits")[0], F.col("limits")[1]
-    segments = F.transform("shingles", lambda own: F.filter(own, lambda x: (x > above) & (x <= up_to)))
-    reaches = F.exists("shingles", lambda own: F.exists(own, lambda x: (x > above) & (x <= up_to)))
+
+    def is_inside(rank: Column) -> Column:
+        return (rank > above) & (rank <= up_to)
+
+    segments = F.transform("shingles", lambda own: F.filter(own, is_inside))
+    reaches = F.exists("shingles", lambda own: F.exists(own, is_inside))
     return cut.where(reaches).select("tile", "fragment", segments.alias("segments"))
 
 
@@ -238,33 +245,36 @@ def _describe_sets(batches: Batches, width: int) -> Batches:
         yield pa.record_batch({**identity, "set_id": set_ids, "n_shingles": list(map(len, sets))})
 
 
+def _parcels(owners: np.ndarray, shingles: np.ndarray, keys: np.ndarray, ranges: int) -> pa.Table:
+    """Shingles that stand set by set, packed into one row for each range of their ``keys``."""
+    range_of = ((keys.view(np.uint64) >> 32) * ranges >> 32).astype(np.min_scalar_type(ranges))
+    rows = []
+    for number, chosen in by_value(range_of):
+        starts = np.flatnonzero(starts_of_runs(owners[chosen]))
+        set_ids, counts = owners[chosen[starts]], np.diff(starts, append=len(chosen))
+        rows.append((number, pack(set_ids, np.int64), pack(counts), shingles[chosen].tobytes()))
+    fields = {"range": pa.int64(), **dict.fromkeys(["set_ids", "counts", "shingles"], pa.binary())}
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(fields)))
+
+
+def _contents(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    shingles = np.frombuffer(b"".join(parcels["shingles"].to_pylist()), np.int64)
+    return unpack_all(parcels["set_ids"], np.int64), unpack_all(parcels["counts"]), shingles
+
+
 def _deal_shingles(batches: Batches, width: int, ranges: int) -> Batches:
-    """One parcel per block and range of hashes, with what each distinct set has in that range."""
+    """Send the shingles of each block's distinct sets to the ranges of their hashes."""
     for block in text_blocks(batches):
         set_ids, sets = _sets_of(block, width)
         set_ids, first = np.unique(set_ids, return_index=True)
         owners = np.repeat(set_ids, [len(sets[row]) for row in first])
         hashes = np.concatenate([sets[row] for row in first])
-        range_of = ((hashes >> 32) * ranges >> 32).astype(np.min_scalar_type(ranges))
-        parcels = []
-        for number, chosen in by_value(range_of):
-            starts = np.flatnonzero(starts_of_runs(owners[chosen]))
-            parcels.append(
-                {
-                    "range": number,
-                    "set_ids": pack(owners[chosen[starts]], np.int64),
-                    "counts": pack(np.diff(starts, append=len(chosen))),
-                    "hashes": hashes[chosen].tobytes(),
-                }
-            )
-        if parcels:
-            yield pa.RecordBatch.from_pylist(parcels)
-
-
-def _rank_shared(parcels: pa.Table) -> pa.Table:
-    """Per set, the places in the global order of its shingles in this range that others have."""
-    set_ids, counts = unpack_all(parcels["set_ids"], np.int64), unpack_all(parcels["counts"])
-    hashes = np.frombuffer(b"".join(parcels["hashes"].to_pylist()), np.int64)
+        yield from _parcels(owners, hashes, hashes, ranges).to_batches()
+
+
+def _rank_shared(parcels: pa.Table, ranges: int) -> pa.Table:
+    """Send the shingles that several sets have back to these, as places in the global order."""
+    set_ids, counts, hashes = _contents(parcels)
     is_first_copy = np.zeros(len(set_ids), bool)
     is_first_copy[np.unique(set_ids, return_index=True)[1]] = True
     hashes = hashes[np.repeat(is_first_copy, counts)]
@@ -275,9 +285,19 @@ def _rank_shared(parcels: pa.Table) -> pa.Table:
     shared = np.flatnonzero(grades)
     ranks = grades[shared].astype(np.int64) << _HASH_BITS | hashes[shared] & (2**_HASH_BITS - 1)
     owners = np.repeat(set_ids[is_first_copy], counts[is_first_copy])[shared]
-    starts = np.flatnonzero(starts_of_runs(owners))
-    parts = pa.ListArray.from_arrays(np.append(starts, len(ranks)), ranks)
-    return pa.table({"set_id": owners[starts], "part": parts})
+    return _parcels(owners, ranks, owners, ranges)
+
+
+def _gather_sets(parcels: pa.Table) -> pa.Table:
+    set_ids, counts, ranks = _contents(parcels)
+    order = np.argsort(set_ids)
+    ranks = ranks[positions_in(bounds_of(counts)[order], counts[order])]
+    opens_set = starts_of_runs(set_ids[order])
+    bounds = bounds_of(counts[order])[np.append(opens_set, True)]
+    for start, end in pairwise(bounds.tolist()):
+        ranks[start:end].sort()
+    shingles = pa.ListArray.from_arrays(bounds, ranks)
+    return pa.table({"set_id": set_ids[order][opens_set], "shingles": shingles})
 
 
 def _partial_overlaps(batches: Batches) -> Batches:
