@@ -33,6 +33,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) ->
                 held, room = [], limit
     if held:
         yield pa.concat_batches(held)
+    # The worker lives on after its task, and Arrow would keep the memory of the blocks for it.
+    pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -120,9 +122,9 @@ def starts_of_runs(values: np.ndarray) -> np.ndarray:
     return differs
 
 
-def compress(data: bytes) -> bytes:
+def compress(data: bytes, level: int = 1) -> bytes:
     """Compress bytes for a shuffle, whose own codec does little for text and small numbers."""
-    return zstandard.compress(data, 1)
+    return zstandard.compress(data, level)
 
 
 def decompress(data: bytes) -> bytes:
@@ -145,3 +147,20 @@ def unpack(data: bytes, dtype: type = np.int32) -> np.ndarray:
 def unpack_all(column: pa.ChunkedArray, dtype: type = np.int32) -> np.ndarray:
     """The integers of all packed values of a column, in a row."""
     return np.concatenate([np.empty(0, dtype), *(unpack(x, dtype) for x in column.to_pylist())])
+
+
+def pack_codes(codes: np.ndarray) -> bytes:
+    """Compress codes from a vocabulary, renumbered so that the most frequent take one byte."""
+    uses = np.bincount(codes)
+    palette = np.flatnonzero(uses)
+    palette = palette[np.argsort(-uses[palette])]
+    ranks = np.empty_like(uses)
+    ranks[palette] = np.arange(len(palette))
+    return pack(np.concatenate([[len(palette)], palette, ranks[codes]]))
+
+
+def unpack_codes(data: bytes) -> np.ndarray:
+    """The inverse of ``pack_codes``."""
+    numbers = unpack(data)
+    palette, ranks = np.split(numbers[1:], numbers[:1])
+    return palette[ranks]

@@ -35,13 +35,15 @@ from starloom.llm.batches import (
     hash_strings,
     joined_bytes,
     pack,
+    pack_codes,
     text_blocks,
     unpack,
     unpack_all,
+    unpack_codes,
 )
 
 _MARKER = "▁"
-_IDS_AT_ONCE = 2**20
+_IDS_AT_ONCE = 2**18
 
 # Every built-in normalisation, and the collapsing of white space, would change this text.
 _PROBE = " A  ﬁ é\t\n "
@@ -107,10 +109,12 @@ def _cut_chunks(batches: Batches, shards: int) -> Batches:
         chunks = cut_bytes(data, cuts).dictionary_encode()
         numbers, requests, asked = np.empty(len(chunks.dictionary), np.int32), [], 0
         for shard, chosen in by_value(hash_strings(chunks.dictionary) % shards):
+            # In alphabetical order the chunks compress better.
+            chosen = chosen[pc.sort_indices(chunks.dictionary.take(chosen)).to_numpy()]
             numbers[chosen] = np.arange(asked, asked + len(chosen))
             asked += len(chosen)
             words, word_bounds = joined_bytes(chunks.dictionary.take(chosen))
-            requests.append((shard, pack(np.diff(word_bounds)), compress(words)))
+            requests.append((shard, pack(np.diff(word_bounds)), compress(words, level=6)))
         request = pa.struct({"shard": pa.int64(), "lengths": pa.binary(), "chunks": pa.binary()})
         yield pa.record_batch(
             {
@@ -137,13 +141,14 @@ def _look_up(batches: Batches, model: bytes) -> Batches:
                 table[chunk] = array("i", ids).tobytes()
             found = [table[chunk] for chunk in chunks]
             request["lengths"] = pack(np.fromiter(map(len, found), np.int32) // 4)
-            request["ids"] = pack(np.frombuffer(b"".join(found), np.int32))
+            request["ids"] = pack_codes(np.frombuffer(b"".join(found), np.int32))
             yield pa.RecordBatch.from_pylist([request])
 
 
 def _lay_out(block: pa.Table, answers: pa.Table) -> pa.Table:
     answers = answers.sort_by("shard")
-    lengths, ids = unpack_all(answers["lengths"]), unpack_all(answers["ids"])
+    lengths = unpack_all(answers["lengths"])
+    ids = np.concatenate([lengths[:0], *map(unpack_codes, answers["ids"].to_pylist())])
     placed = pa.ListArray.from_arrays(bounds_of(lengths), ids).take(unpack_all(block["positions"]))
     bounds = placed.offsets.to_numpy()[bounds_of(unpack_all(block["lengths"]))]
     per_document = pa.ListArray.from_arrays(bounds, placed.values)
