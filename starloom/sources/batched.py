@@ -118,14 +118,18 @@ class BatchedTable(AccumulatedTable):
 
     def _parts(self, hours: Sequence[str] | None = None) -> dict[str, list[_Part]]:
         """The folders that readers of each hour see, in the order of their micro-batches."""
-        live = {}
-        for hour in self.hours() if hours is None else filter(self.files.has, hours):
-            found = map(_Part.at, self.folder.find(f"{hour_path(hour)}/{_PART}=*"))
-            for part in sorted(found, key=lambda part: (part.first, -part.last, -part.level)):
-                if hour in live and part.last <= live[hour][-1].last:
-                    continue
-                if not part.level or (self.folder.below(part.path()) / _MERGED_MARK).exists():
-                    live.setdefault(hour, []).append(part)
+        held = set(self.hours())
+        wanted = ",".join(held if hours is None else held.intersection(hours))
+        if not wanted:
+            return {}
+        pattern, live = f"{HOUR}={{{wanted}}}/{_PART}=*", {}
+        found = list(map(_Part.at, self.folder.find(pattern)))
+        if any(part.level for part in found):
+            finished = map(_Part.at, self.folder.find(f"{pattern}/{_MERGED_MARK}"))
+            found = [*finished, *(part for part in found if not part.level)]
+        for part in sorted(found, key=lambda x: (x.hour, x.first, -x.last, -x.level)):
+            if part.hour not in live or part.last > live[part.hour][-1].last:
+                live.setdefault(part.hour, []).append(part)
         return live
 
     def _sizes(self, parts: Iterable[_Part]) -> list[int]:
