@@ -77,14 +77,6 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished writes now.
-
-    It does so when their plans are garbage collected, which can otherwise take half an hour.
-    """
-    spark._jvm.System.gc()
-
-
 def staged_blocks(blocks: DataFrame) -> DataFrame:
     """Number large rows in a column ``block`` and store them in shared scratch space.
 

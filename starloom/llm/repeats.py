@@ -35,6 +35,7 @@ from starloom.llm.batches import (
 from starloom.sources.folders import staged
 
 _LAST_RANK = 2**63 - 1
+_DEALT_BYTES = 4 * 2**20
 _MINIMIZER_BYTES = 12
 _MIXER = np.uint32(0x9E3779B1)
 
@@ -64,11 +65,14 @@ def remove_repeats(docs: DataFrame, window: int = 50, bucket_suffixes: int = 2**
     buckets = corpus.parts_for(docs, F.octet_length(corpus.text()), bucket_suffixes)
     crowded = _crowded_buckets(texts, window, buckets, bucket_suffixes)
     deal = partial(_deal_runs, window=window, buckets=buckets, crowded=crowded)
-    parcels = corpus.on_all_cores(texts).mapInArrow(deal, _PARCELS)
-    spans = parcels.groupBy("bucket").applyInArrow(lambda rows: _repeated(rows, window), _SPANS)
+    # In a fixed order, a task that runs again cuts the same blocks and sends the same parcels.
+    ordered = corpus.on_all_cores(texts).sortWithinPartitions("rank", "variant")
+    parcels = ordered.mapInArrow(deal, _PARCELS)
+    dealt = corpus.one_task_each(parcels, "bucket", buckets)
+    spans = dealt.applyInArrow(lambda rows: _repeated(rows, window), _SPANS)
     in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    per_text = staged(spans.groupBy("rank", "variant").agg(in_order))
-    corpus.release_shuffles(docs.sparkSession)
+    with corpus.shuffles_released(docs.sparkSession):
+        per_text = staged(spans.groupBy("rank", "variant").agg(in_order))
     return texts.join(per_text, ["rank", "variant"], "left").mapInArrow(_cut_spans, _RESULT)
 
 
@@ -90,10 +94,10 @@ def _crowded_buckets(texts: DataFrame, window: int, buckets: int, size: int) ->
     """
 
     def loads(batches: Batches) -> Batches:
-        for block in text_blocks(batches):
-            runs, _, is_repeat = _cut_runs(block, window, buckets, np.empty(0))
-            suffixes = np.minimum(runs["length"] - window + 1, window)
-            yield pa.record_batch({"bucket": runs["bucket"], "load": suffixes}).filter(~is_repeat)
+        for block in text_blocks(batches, _DEALT_BYTES):
+            runs, _, _ = _cut_runs(block, window, buckets, np.empty(0))
+            sizes = pa.record_batch({"bucket": runs["bucket"], "load": runs["length"] - window + 1})
+            yield sizes.take(np.unique(runs["kind"], return_index=True)[1])
 
     sampled = texts.sample(_SAMPLED_SHARE, seed=0).mapInArrow(loads, "bucket long, load long")
     totals = sampled.groupBy("bucket").agg((F.sum("load") / _SAMPLED_SHARE).alias("load"))
@@ -138,6 +142,10 @@ def _cut_runs(
     is_cut = starts_of_runs(digits)
     is_cut[bounds] = is_cut[too_short_from] = True
     cuts = np.flatnonzero(is_cut)
+    # Only periodic text has long runs. Cut evenly, these fall into pieces that repeat.
+    for long in np.flatnonzero(np.diff(cuts) > 2 * window):
+        is_cut[cuts[long] : cuts[long + 1] : 2 * window] = True
+    cuts = np.flatnonzero(is_cut)
     row = np.searchsorted(bounds, cuts[:-1], "right") - 1
     is_run = cuts[:-1] < too_short_from[row]
     row, starts, ends = row[is_run], cuts[:-1][is_run], cuts[1:][is_run] + window - 1
@@ -149,7 +157,7 @@ def _cut_runs(
         "length": ends - starts,
     }
     texts = pa.array([data[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.large_binary())
-    kinds = texts.dictionary_encode().indices.to_numpy()
+    kinds = runs["kind"] = texts.dictionary_encode().indices.to_numpy()
     earliest = np.full(len(kinds), _LAST_RANK)
     np.minimum.at(earliest, kinds, runs["rank"])
     return runs, texts, runs["rank"] > earliest[kinds]
@@ -157,7 +165,7 @@ def _cut_runs(
 
 def _deal_runs(batches: Batches, window: int, buckets: int, crowded: np.ndarray) -> Batches:
     """One parcel per block and bucket. Runs known to repeat go to any bucket, without text."""
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, _DEALT_BYTES):
         runs, texts, is_repeat = _cut_runs(block, window, buckets, crowded)
         parcels = []
         for bucket, chosen in by_value(np.where(is_repeat, -1, runs["bucket"])):

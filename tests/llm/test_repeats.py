@@ -3,6 +3,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -57,6 +58,13 @@ def test_a_phrase_in_every_document_is_spread_over_buckets(spark):
     assert_rows(remove_repeats(docs, bucket_suffixes=1000), brute_force(rows))
 
 
+def test_copies_and_periodic_texts_are_settled_before_the_shuffle():
+    texts = [prose(1, 200)] * 100 + ["la " * size for size in range(1000, 1100)]
+    block = pa.record_batch({"text": texts, "rank": range(200), "variant": [0] * 200})
+    runs, _, is_repeat = repeats._cut_runs(block, 50, 8, np.empty(0))
+    assert runs["length"][~is_repeat].sum() < runs["length"].sum() / 30
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_text(spark, rows):
     assert_rows(remove_repeats(documents(spark, rows)), brute_force(rows))
