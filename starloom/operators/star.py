@@ -22,7 +22,7 @@ from starloom.functions.hours import HOUR
 from starloom.operators.frames import stack
 from starloom.operators.sizing import as_lookup
 from starloom.operators.skew import join_on_hot_key
-from starloom.operators.snapshots import at_hours, hours_in, per_hour, snapshot
+from starloom.operators.snapshots import at_hours, hours_in, per_hour
 from starloom.sources.folders import staged
 
 _MEMBER_KEY = "_member_key"
@@ -141,8 +141,7 @@ def whole_table_join(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataF
 
 def snapshot_join(facts: DataFrame, dimensions: Sequence[Dimension], hour: str) -> DataFrame:
     """The wide rows of one hour, without the run key; none if a dimension lacks the hour."""
-    pinned = [dimension.with_rows(snapshot(dimension.rows, hour)) for dimension in dimensions]
-    return whole_table_join(snapshot(facts, hour), pinned)
+    return configured_join(facts, dimensions, [hour]).drop(HOUR)
 
 
 def fallback_join(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:

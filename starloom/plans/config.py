@@ -124,9 +124,9 @@ def _check_distinct(what: str, names: Sequence[str]) -> None:
 def load_config(path: str | Path) -> StarConfig:
     """Read and check a configuration file.
 
-    A ``query_file`` or ``wide_query_file`` is taken relative to it.
-    Unless the file says otherwise, the n-th dimension is found by ``id_<n>`` and becomes the
-    struct ``dim_<n>``. Unknown and missing settings raise ``ValueError``.
+    A ``query_file`` or ``wide_query_file`` is taken relative to it. Unless the file says otherwise,
+    the n-th dimension is found by ``id_<n>`` and becomes the struct ``dim_<n>``. Unknown and
+    missing settings raise ``ValueError``.
     """
     path = Path(path)
     settings = _parse(path)

@@ -32,6 +32,9 @@ BATCH = "batch_id"
 
 _PARTITIONS_PER_STATEMENT = 500
 
+# A number of its own here keeps an append's commit from adopting a crashed writer's files.
+_ATTEMPT = "mapreduce.job.application.attempt.id"
+
 
 class _Version(NamedTuple):
     """A finished result in one of two folders that are written in turn, as its mark tells."""
@@ -283,8 +286,7 @@ class HourlyTable(HourPartitionedTable):
     def extend(self, rows: DataFrame, hours: Sequence[str]) -> None:
         """Add rows to the given hours. Unlike ``load``, doing this twice stores them twice."""
         rows = gathered_by_hour(at_hours(self.conform(rows), hours), hours)
-        # An attempt number of its own keeps the commit from adopting a crashed writer's files.
-        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer = rows.write.option(_ATTEMPT, secrets.randbits(31))
         writer.mode("append").partitionBy(HOUR).parquet(self.folder.path)
         self._register(rows.schema, map(hour_path, hours))
 
@@ -358,7 +360,9 @@ class IndexTable(StoredTable):
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, whose columns are in the table's order."""
-        rows.repartition(self._buckets()[0], rows.columns[0]).write.insertInto(self.name)
+        options = f"WITH ('{_ATTEMPT}' = '{secrets.randbits(31)}')"
+        dealt = rows.repartition(self._buckets()[0], rows.columns[0])
+        self.spark.sql(f"INSERT INTO {self.name} {options} SELECT * FROM {{rows}}", rows=dealt)
 
     def _buckets(self) -> list[int]:
         return [int(name.partition("-")[2]) for name in self.folder.find("_buckets-*")]

@@ -190,6 +190,18 @@ class TestBatchedTable:
         assert_rows(table.read(), expected)
 
 
+def test_an_index_does_not_adopt_the_files_of_a_crashed_append(spark, warehouse):
+    index = warehouse.index("ids")
+    index.define(spark.range(1).schema, buckets=2)
+    for start in (0, 1):
+        # A made-up leftover of a writer that died before its commit.
+        leftover = index.folder.below(f"_temporary/0/task_202403010000_000{start}_m_000000")
+        leftover.write_text("part-00000-crashed_00000.c000.parquet")
+        index.append(spark.range(start, start + 1))
+        assert_rows(index.read(), spark.range(start + 1))
+    assert not index.folder.find("*crashed*")
+
+
 class TestSessionsTakingTurns:
     """Two catalog entries over one folder stand for two sessions."""
 
