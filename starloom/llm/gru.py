@@ -15,13 +15,14 @@ import math
 
 import numpy as np
 
-from starloom.llm.batches import bounds_of, positions_in
-
 END = 0
 
-_SCORED_AT_ONCE = 4096
+_SCORED_AT_ONCE = 8192
 _MOST_SCORING_LANES = 512
 
+# Powers of two up to this one need no shift to stay well within single precision.
+_SAFE_BITS = 60
+
 Weights = dict[str, np.ndarray]
 
 
@@ -81,17 +82,20 @@ class Window:
         """The targets' log-likelihoods. They are worked out class by class."""
         classes, size = self.weights["classes"].shape
         self.order = np.argsort(targets, kind="stable")
-        self.own_class, self.own_place = np.divmod(targets[self.order].astype(np.intp), classes)
+        ordered = targets.take(self.order).astype(np.intp)
+        self.own_class = ordered // classes
+        self.own_place = ordered - self.own_class * classes
         edges = np.searchsorted(self.own_class, np.arange(classes + 1)).tolist()
         self.runs = [(n, slice(a, b)) for n, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
         features = np.ones((*self.inputs.shape, size), self.after.dtype)
         features[:, :, :-1] = self.after.swapaxes(1, 2)
         self.features = features.reshape(-1, size).take(self.order, 0)
-        self.class_odds = self.weights["classes"] @ self.features.T
+        in_bits = np.multiply(self.features.T, math.log2(math.e), order="C")
+        self.class_odds = self.weights["classes"] @ in_bits
         self.place_odds = np.empty_like(self.class_odds)
         for number, run in self.runs:
             members = self.weights["members"][number]
-            np.matmul(members, self.features[run].T, out=self.place_odds[:, run])
+            np.matmul(members, in_bits[:, run], out=self.place_odds[:, run])
         of_class, self.class_totals = _softmax_odds(self.class_odds, self.own_class)
         of_place, self.place_totals = _softmax_odds(self.place_odds, self.own_place)
         in_order = np.empty(len(targets), features.dtype)
@@ -109,20 +113,21 @@ class Window:
 
     def _blame_states(self, emphasis: np.ndarray, found: Weights) -> np.ndarray:
         columns = np.arange(len(emphasis))
-        self.class_odds[self.own_class, columns] -= self.class_totals
-        self.place_odds[self.own_place, columns] -= self.place_totals
-        class_scale = (emphasis / self.class_totals)[:, None]
-        place_scale = (emphasis / self.place_totals)[:, None]
-        found["classes"] = self.class_odds @ (self.features * class_scale)
-        scaled, blame = self.features * place_scale, np.empty_like(self.features)
+        of_classes, of_places = self.class_odds, self.place_odds
+        of_classes *= emphasis / self.class_totals
+        of_places *= emphasis / self.place_totals
+        of_classes.ravel()[self.own_class * len(columns) + columns] -= emphasis
+        of_places.ravel()[self.own_place * len(columns) + columns] -= emphasis
+        found["classes"], blame = of_classes @ self.features, np.empty_like(self.features[:, :-1])
+        members = self.weights["members"][:, :, :-1]
         for number, run in self.runs:
-            np.matmul(self.place_odds[:, run], scaled[run], out=found["members"][number])
-            np.matmul(self.place_odds[:, run].T, self.weights["members"][number], out=blame[run])
-        blame *= place_scale
-        blame += self.class_odds.T @ self.weights["classes"] * class_scale
+            own = of_places[:, run]
+            np.matmul(own, self.features[run], out=found["members"][number])
+            np.matmul(own.T, members[number], out=blame[run])
+        blame += of_classes.T @ self.weights["classes"][:, :-1]
         places = np.empty_like(self.order)
         places[self.order] = columns
-        return blame.take(places, 0).reshape(*self.inputs.shape, -1)[:, :, :-1].swapaxes(1, 2)
+        return blame.take(places, 0).reshape(*self.inputs.shape, -1).swapaxes(1, 2).copy()
 
     def _unroll(self, blame: np.ndarray, found: Weights) -> None:
         """Backpropagate through time. Gates and echoes are overwritten with their gradients."""
@@ -156,11 +161,13 @@ def _sigmoid(values: np.ndarray) -> None:
 
 
 def _softmax_odds(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Turn columns of logits into odds; give the chosen rows' log-probabilities and the totals."""
-    logits -= logits.max(axis=0)
-    own = logits[chosen, np.arange(len(chosen))]
-    totals = np.exp(logits, out=logits).sum(axis=0)
-    return own - np.log(totals), totals
+    """Turn columns of base-2 logits into odds; give the chosen log-probabilities and the totals."""
+    peaks = logits.max(axis=0)
+    if np.abs(peaks).max() > _SAFE_BITS:
+        logits -= peaks
+    own = logits.take(chosen * len(chosen) + np.arange(len(chosen)))
+    totals = np.exp2(logits, out=logits).sum(axis=0)
+    return own * math.log(2) - np.log(totals), totals
 
 
 class Learner:
@@ -207,17 +214,18 @@ def log_likelihoods(weights: Weights, symbols: np.ndarray, lengths: np.ndarray)
     lanes = int(min(_MOST_SCORING_LANES, lengths.sum() // lengths.max()))
     lane_of, start_of = _fill_lanes(lengths, lanes)
     length = int((start_of + lengths).max()) + 1
-    places = positions_in(lane_of * length + start_of + 1, lengths)
     grid = np.full((lanes, length), END, symbols.dtype)
-    grid.ravel()[places] = symbols
-    grid, scores = grid.T.copy(), np.zeros((length, lanes), np.float32)
+    for lane, start, own in zip(lane_of, start_of + 1, np.split(symbols, np.cumsum(lengths))):
+        grid[lane, start : start + len(own)] = own
+    scores = np.empty((lanes, length - 1), np.float32)
     state = np.zeros((weights["embedding"].shape[1], lanes), np.float32)
     steps = _SCORED_AT_ONCE // lanes
     for start in range(0, length - 1, steps):
-        part = grid[start : start + steps + 1]
+        part = grid[:, start : start + steps + 1].T.copy()
         window = Window(weights, part[:-1], part[1:], state)
-        scores[start + 1 : start + steps + 1], state = window.log_likelihoods, window.state
-    return np.add.reduceat(scores.T.ravel()[places], bounds_of(lengths)[:-1], dtype=np.float64)
+        scores[:, start : start + steps], state = window.log_likelihoods.T, window.state
+    places = zip(lane_of, start_of, start_of + lengths)
+    return np.array([scores[lane, start:end].sum(dtype=np.float64) for lane, start, end in places])
 
 
 def _fill_lanes(lengths: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]:

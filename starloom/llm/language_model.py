@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ from starloom.sources.folders import staged, staging
 # The token that ends a text. No word is empty.
 _END_TOKEN = ""
 
+_BLOCKS_SCORED_TOGETHER = 4
+
 _DOCUMENTS = "doc_id array<long>, held_out array<boolean>, n_tokens array<long>"
 _WORD_BLOCKS = f"{_DOCUMENTS}, positions binary, words array<struct<word:string,uses:long>>"
 _SYMBOL_BLOCKS = f"""{_DOCUMENTS}, n_known array<long>, base_score array<double>,
@@ -56,7 +59,7 @@ class Network:
 
     hidden: int = 16
     classes: int = 48
-    lanes: int = 256
+    lanes: int = 512
     steps: int = 16
     turns: int = 4
     learning_rate: float = 0.02
@@ -205,7 +208,11 @@ def _learn(batches: Batches, weights: Weights, network: Network, turn: int) -> B
 
 
 def _score(batches: Batches, weights: Weights) -> Batches:
-    for documents, symbols in _unpacked(batches):
+    blocks = _unpacked(batches)
+    # Lanes are as long as the longest document, so it takes several blocks to fill many of them.
+    while group := list(islice(blocks, _BLOCKS_SCORED_TOGETHER)):
+        documents = pa.concat_batches([documents for documents, _ in group])
+        symbols = np.concatenate([symbols for _, symbols in group])
         of_symbols = log_likelihoods(weights, symbols, documents["n_tokens"].to_numpy())
         scores = documents["score"].to_numpy() + of_symbols / math.log(10)
         yield documents.drop_columns("score").append_column("score", pa.array(scores))

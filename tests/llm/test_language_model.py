@@ -54,6 +54,13 @@ def test_lanes_and_windows_score_whole_documents_like_a_plain_loop():
     assert found == pytest.approx([step_by_step(weights, text) for text in texts], rel=1e-6)
 
 
+@pytest.mark.parametrize("scale", [1, 300])
+def test_the_probabilities_of_all_symbols_sum_to_one(scale):
+    weights = {name: values * scale for name, values in random_weights(np.float32).items()}
+    window = Window(weights, np.full((1, 9), 4), np.arange(9)[None], np.ones((3, 9), np.float32))
+    assert np.exp(window.log_likelihoods).sum() == pytest.approx(1, rel=1e-5)
+
+
 def test_gradients_equal_finite_differences():
     draw, weights = np.random.default_rng(0), random_weights()
     inputs, targets = draw.integers(0, 9, (2, 6, 4))
