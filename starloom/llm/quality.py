@@ -53,7 +53,7 @@ class QualityModel:
     host: str = "source"
     path: str = "lang"
     threshold: float = 0.5
-    max_labelled: int = 200_000
+    max_labelled: int = 20_000
 
 
 def classify_quality(
@@ -127,7 +127,9 @@ def _judged(docs: DataFrame, labels: DataFrame, model: QualityModel) -> DataFram
 def _fitted_log_odds(described: DataFrame, labels: DataFrame, most: int) -> Column:
     marks = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("label"))
     examples = join_on_hot_key(described, marks.dropna().toDF("id", "label"), {"doc_id": "id"})
-    sample = examples.orderBy("row_key").limit(most).select("features", "label").toArrow()
+    # Thinning by hash first spares every task from sending its own ``most`` rows to one place.
+    thinned = examples.where(F.pmod(F.xxhash64("row_key"), max(examples.count() // most, 1)) == 0)
+    sample = thinned.orderBy("row_key").limit(most).select("features", "label").toArrow()
     if not sample.num_rows:
         return F.lit(0.0)
     features = np.stack(sample["features"].to_numpy())
