@@ -41,10 +41,18 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def matched(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """``row_key`` and whole ``document`` of the rows that a semi or anti join with ``keys`` leaves.
+
+    The keys grow with the corpus, so they are never broadcast.
+    """
+    keyed = docs.select(row_key(), F.struct("*").alias("document"))
+    return keyed.join(keys.select("row_key").hint("merge"), "row_key", how)
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``row_key`` is not among ``unwanted``."""
-    keyed = docs.select(row_key(), F.struct("*").alias("document"))
-    return keyed.join(unwanted.select("row_key"), "row_key", "left_anti").select("document.*")
+    return matched(docs, unwanted, "left_anti").select("document.*")
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -94,8 +94,7 @@ def drop_near_copies(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Data
     A tie is settled by a hash of the text, and of rows equal in id and text one stays.
     """
     leaders = _grouped(docs, join).where(F.col("row_key") == F.col("leader.row_key"))
-    keyed = docs.select(corpus.row_key(), F.struct("*").alias("document"))
-    kept = keyed.join(leaders.select("row_key"), "row_key", "left_semi")
+    kept = corpus.matched(docs, leaders, "left_semi")
     return kept.dropDuplicates(["row_key"]).select("document.*")
 
 
