@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -70,19 +71,13 @@ def find_leaks(
     that is null or shorter than a shingle is found nowhere, as chance would match it. Shingles
     are known by 64-bit hashes.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), corpus.text()).distinct()
-    shards = corpus.parts_for(items, F.octet_length("text"), search.shard_bytes)
     texts = docs.select(corpus.doc_id(), corpus.row_key(), corpus.text())
-    found = []
-    for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        sketches = own.mapInArrow(
-            partial(_sketch_items, search=search),
-            "item_id long, window long, shingles binary, minima binary",
-        )
-        index = docs.sparkSession.sparkContext.broadcast(sketches.toArrow())
-        found.append(texts.mapInArrow(partial(_search, index=index, search=search), _LEAKS))
-    return union_all(found)
+    return union_all(
+        [
+            texts.mapInArrow(partial(_search, index=index, search=search), _LEAKS)
+            for index in _index_shards(benchmark, search)
+        ]
+    )
 
 
 def contamination_report(
@@ -108,8 +103,27 @@ def contamination_report(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
 ) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, null and empty texts among them."""
-    return corpus.without(docs, staged(find_leaks(docs, benchmark, search).select("row_key")))
+    """The rows in which ``find_leaks`` finds nothing, null and empty texts among them.
+
+    Rows are filtered where they are read. With several shards of the index, what one leaves is
+    stored for the next, so that no task holds more than one shard.
+    """
+    for number, index in enumerate(_index_shards(benchmark, search)):
+        docs = (staged(docs) if number else docs).where(_is_clean(corpus.text(), index, search))
+    return docs
+
+
+def _index_shards(benchmark: DataFrame, search: ContainmentSearch) -> Iterator[Broadcast]:
+    """The sketches of the distinct items, in one or more broadcasts of bounded size."""
+    items = benchmark.select(F.col("item_id").cast("long"), corpus.text()).distinct()
+    shards = corpus.parts_for(items, F.octet_length("text"), search.shard_bytes)
+    for shard in range(shards):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
+        sketches = own.mapInArrow(
+            partial(_sketch_items, search=search),
+            "item_id long, window long, shingles binary, minima binary",
+        )
+        yield benchmark.sparkSession.sparkContext.broadcast(sketches.toArrow())
 
 
 def _plain_words(texts: pa.Array) -> pa.Array:
@@ -150,7 +164,7 @@ class _Index:
     """A shard's items, with their sorted minima for each hash function and size partition."""
 
     def __init__(self, sketches: pa.Table):
-        self.item_ids = sketches["item_id"].combine_chunks()
+        self.item_ids = sketches["item_id"].to_pylist()
         self.shingles = [np.frombuffer(x, np.uint64) for x in sketches["shingles"].to_pylist()]
         signatures = [np.frombuffer(x, np.uint32) for x in sketches["minima"].to_pylist()]
         lengths, minima = np.array(list(map(len, signatures))), np.concatenate(signatures)
@@ -188,20 +202,37 @@ class _Index:
         }
 
 
-def _search(batches: Batches, index: Broadcast, search: ContainmentSearch) -> Batches:
+def _searched(
+    batches: Batches, index: Broadcast, search: ContainmentSearch
+) -> Iterator[tuple[pa.RecordBatch, list[tuple[int, int, float]]]]:
+    """Blocks of documents, each with the row, item id and containment of its verified leaks."""
     shard = _Index(index.value) if index.value.num_rows else None
     for block in text_blocks(batches, _SKETCHED_BYTES):
-        if shard is None:
-            continue
         documents, leaks = shingles_of(_plain_words(block["text"]), search.width), []
-        for row, item in sorted(shard.candidates(documents)):
+        for row, item in sorted(shard.candidates(documents)) if shard else ():
             wanted, present = shard.shingles[item], documents[row]
             places = np.searchsorted(wanted, present)
             shared = len(sorted_set(places[wanted.take(places, mode="clip") == present]))
             if 100 * shared >= search.percent * len(wanted):
-                leaks.append((row, item, shared / len(wanted)))
+                leaks.append((row, shard.item_ids[item], shared / len(wanted)))
+        yield block, leaks
+
+
+def _search(batches: Batches, index: Broadcast, search: ContainmentSearch) -> Batches:
+    for block, leaks in _searched(batches, index, search):
         if leaks:
-            rows, items, shares = map(pa.array, zip(*leaks))
-            found = block.select(["doc_id", "row_key"]).take(rows)
-            found = found.append_column("item_id", shard.item_ids.take(items))
-            yield found.append_column("containment", shares)
+            rows, item_ids, shares = zip(*leaks)
+            found = block.select(["doc_id", "row_key"]).take(pa.array(rows))
+            found = found.append_column("item_id", pa.array(item_ids, pa.int64()))
+            yield found.append_column("containment", pa.array(shares))
+
+
+def _is_clean(text: Column, index: Broadcast, search: ContainmentSearch) -> Column:
+    def is_clean(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        batches = (pa.record_batch({"text": batch}) for batch in texts)
+        for block, leaks in _searched(batches, index, search):
+            clean = np.ones(block.num_rows, bool)
+            clean[[row for row, _, _ in leaks]] = False
+            yield pa.array(clean)
+
+    return F.arrow_udf(is_clean, "boolean")(text)

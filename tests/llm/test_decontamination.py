@@ -11,6 +11,7 @@ from starloom.llm.decontamination import (
 )
 from starloom.llm.queries import benchmark_leaks
 from tests.compare import assert_rows
+from tests.helpers import final_plan
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, stored_rows
 
 ITEMS = "item_id long, text string"
@@ -69,3 +70,15 @@ def test_the_job_on_the_sample_table(spark, larger_tables):
     leaks = brute_force(rows, stored_rows(larger_tables, "benchmark", "item_id", "text"))
     found = benchmark_leaks(spark, larger_tables).where("contaminated")
     assert_rows(found.select("doc_id"), {leak[:1] for leak in leaks})
+
+
+@pytest.mark.parametrize("shard_bytes", [2**20, 500])
+def test_rows_are_dropped_without_a_shuffle(spark, shard_bytes):
+    items = [(n, prose(900 + n, 30)) for n in range(4)]
+    clean = [*enumerate(ODD_TEXTS), (None, prose(1, 80)), (20, prose(2, 400_000)), (0, None)]
+    leaky = [(20 + n, f"{prose(n, 60)} {text}") for n, text in items]
+    benchmark = spark.createDataFrame(items, ITEMS)
+    docs = documents(spark, [*leaky[:2], *clean, *leaky[2:]])
+    kept = drop_contaminated(docs, benchmark, ContainmentSearch(shard_bytes=shard_bytes))
+    assert "Exchange" not in final_plan(kept)
+    assert_rows(kept, documents(spark, clean))
