@@ -14,6 +14,7 @@ from starloom.operators.sizing import expected_bytes
 from starloom.sources.folders import ScratchFolder
 
 _SMALL_TABLE_BYTES = 16 * 2**20
+_TASKS_PER_SHUFFLE_PARTITION = 16
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -65,10 +66,15 @@ def parts_for(rows: DataFrame, weight: Column, per_part: int) -> int:
     return max(1, math.ceil((rows.agg(F.sum(weight)).first()[0] or 0) / per_part))
 
 
-def one_task_each(rows: DataFrame, part: str, parts: int) -> GroupedData:
-    """Group rows by a ``part`` numbered from 0, so that tasks multiply with the data, not grow."""
+def by_part(rows: DataFrame, part: str, parts: int) -> GroupedData:
+    """Group rows by a ``part`` numbered from 0, with the parts dealt evenly over the tasks.
+
+    A large corpus has millions of parts, more than a shuffle can have partitions. So the tasks
+    are limited to a multiple of the session's, and each takes its parts one after the other.
+    """
+    tasks = min(parts, _TASKS_PER_SHUFFLE_PARTITION * shuffle_width(rows.sparkSession))
     numbered = rows.withColumn(part, F.col(part).cast("int"))
-    return numbered.repartitionById(parts, part).groupBy(part)
+    return numbered.repartitionById(tasks, part).groupBy(part)
 
 
 @contextmanager

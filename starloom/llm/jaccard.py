@@ -129,9 +129,9 @@ def _hopeful_sets(
     ranges = corpus.parts_for(members, F.col("n_shingles"), _SHINGLES_PER_RANGE)
     deal = partial(_deal_shingles, width=join.width, ranges=ranges)
     parcels = texts.select("text").mapInArrow(deal, _PARCELS)
-    by_shingle = corpus.one_task_each(parcels, "range", ranges)
+    by_shingle = corpus.by_part(parcels, "range", ranges)
     shared = by_shingle.applyInArrow(lambda rows: _rank_shared(rows, ranges), _PARCELS)
-    by_set = corpus.one_task_each(shared, "range", ranges)
+    by_set = corpus.by_part(shared, "range", ranges)
     whole = by_set.applyInArrow(_gather_sets, "set_id long, shingles array<long>")
     least_overlap = F.ceil(F.col("n_shingles") * join.percent / 100)
     prefix = (F.size("shingles") - least_overlap + 1).cast("int")

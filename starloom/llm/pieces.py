@@ -52,16 +52,19 @@ _BLOCKS = """doc_ids array<long>, lengths binary, positions binary,
     requests array<struct<shard:long,lengths:binary,chunks:binary>>"""
 
 
-def encode(docs: DataFrame, model_path: str) -> DataFrame:
+def encode(docs: DataFrame, model_path: str, shard_bytes: int = 128 * 2**20) -> DataFrame:
     """``doc_id`` and ``ids`` of every row, as the model gives them without begin or end ids.
 
-    A null or empty text has no ids. The table has a shard for each shuffle partition. Raises
-    ``ValueError`` for a model whose chunks are not independent: one whose pieces span words, that
-    normalises its text, or that lacks byte fallback.
+    A null or empty text has no ids. Raises ``ValueError`` for a model whose chunks are not
+    independent: one whose pieces span words, that normalises its text, or that lacks byte fallback.
+
+    A shard of the table is held in memory, so there is one for every ``shard_bytes`` of text, and
+    at least one for each shuffle partition. That changes no result.
     """
     model = Path(model_path).read_bytes()
     _require_independent_chunks(SentencePieceProcessor(model_proto=model))
-    shards = corpus.shuffle_width(docs.sparkSession)
+    needed = corpus.parts_for(docs, F.octet_length(corpus.text()), shard_bytes)
+    shards = max(needed, corpus.shuffle_width(docs.sparkSession))
     texts = corpus.on_all_cores(docs.select(corpus.doc_id(), corpus.text()))
     blocks = corpus.staged_blocks(texts.mapInArrow(partial(_cut_chunks, shards=shards), _BLOCKS))
     requests = blocks.select(F.col("block").alias("asker"), F.inline("requests"))

@@ -68,7 +68,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, bucket_suffixes: int = 2**
     # In a fixed order, a task that runs again cuts the same blocks and sends the same parcels.
     ordered = corpus.on_all_cores(texts).sortWithinPartitions("rank", "variant")
     parcels = ordered.mapInArrow(deal, _PARCELS)
-    dealt = corpus.one_task_each(parcels, "bucket", buckets)
+    dealt = corpus.by_part(parcels, "bucket", buckets)
     spans = dealt.applyInArrow(lambda rows: _repeated(rows, window), _SPANS)
     in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
     with corpus.shuffles_released(docs.sparkSession):
