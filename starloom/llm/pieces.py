@@ -14,13 +14,14 @@ only once:
 from __future__ import annotations
 
 from array import array
+from collections.abc import Callable
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -44,15 +45,17 @@ from starloom.llm.batches import (
 
 _MARKER = "▁"
 _IDS_AT_ONCE = 2**18
+_SHARD_BYTES = 128 * 2**20
 
 # Every built-in normalisation, and the collapsing of white space, would change this text.
 _PROBE = " A  ﬁ é\t\n "
 
+_ENCODED = "doc_id long, ids array<int>"
 _BLOCKS = """doc_ids array<long>, lengths binary, positions binary,
     requests array<struct<shard:long,lengths:binary,chunks:binary>>"""
 
 
-def encode(docs: DataFrame, model_path: str, shard_bytes: int = 128 * 2**20) -> DataFrame:
+def encode(docs: DataFrame, model_path: str, shard_bytes: int = _SHARD_BYTES) -> DataFrame:
     """``doc_id`` and ``ids`` of every row, as the model gives them without begin or end ids.
 
     A null or empty text has no ids. Raises ``ValueError`` for a model whose chunks are not
@@ -62,6 +65,32 @@ def encode(docs: DataFrame, model_path: str, shard_bytes: int = 128 * 2**20) ->
     at least one for each shuffle partition. That changes no result.
     """
     model = Path(model_path).read_bytes()
+    return _answered_blocks(docs, model, shard_bytes).applyInArrow(_lay_out, _ENCODED)
+
+
+def decode(ids: Column, model_path: str) -> Column:
+    """The text of an array of ids; empty for a null array. An id out of range fails the job."""
+    return F.arrow_udf(_decoder(Path(model_path).read_bytes()), "string")(ids)
+
+
+def round_trip(docs: DataFrame, model_path: str, shard_bytes: int = _SHARD_BYTES) -> DataFrame:
+    """The result of ``encode``, with what ``decode`` makes of the ids in a column ``decoded``.
+
+    A task does both in one Python worker, where ``decode`` after ``encode`` would take two.
+    """
+    model = Path(model_path).read_bytes()
+    texts_of = _decoder(model)
+
+    def there_and_back(block: pa.Table, answers: pa.Table) -> pa.Table:
+        encoded = _lay_out(block, answers)
+        return encoded.append_column("decoded", texts_of(encoded["ids"].chunk(0)))
+
+    answered = _answered_blocks(docs, model, shard_bytes)
+    return answered.applyInArrow(there_and_back, f"{_ENCODED}, decoded string")
+
+
+def _answered_blocks(docs: DataFrame, model: bytes, shard_bytes: int) -> PandasCogroupedOps:
+    """Each block of documents together with the table's answers to its requests."""
     _require_independent_chunks(SentencePieceProcessor(model_proto=model))
     needed = corpus.parts_for(docs, F.octet_length(corpus.text()), shard_bytes)
     shards = max(needed, corpus.shuffle_width(docs.sparkSession))
@@ -71,13 +100,10 @@ def encode(docs: DataFrame, model_path: str, shard_bytes: int = 128 * 2**20) ->
     answers = requests.repartition(shards, "shard").mapInArrow(
         partial(_look_up, model=model), "asker long, shard long, lengths binary, ids binary"
     )
-    answered = blocks.drop("requests").groupBy("block").cogroup(answers.groupBy("asker"))
-    return answered.applyInArrow(_lay_out, "doc_id long, ids array<int>")
+    return blocks.drop("requests").groupBy("block").cogroup(answers.groupBy("asker"))
 
 
-def decode(ids: Column, model_path: str) -> Column:
-    """The text of an array of ids; empty for a null array. An id out of range fails the job."""
-    model = Path(model_path).read_bytes()
+def _decoder(model: bytes) -> Callable[[pa.Array], pa.Array]:
     surfaces = _surfaces(SentencePieceProcessor(model_proto=model))
 
     def texts_of(rows: pa.Array) -> pa.Array:
@@ -86,7 +112,7 @@ def decode(ids: Column, model_path: str) -> Column:
         texts = [_spell(rows.slice(part[0], len(part)), surfaces, model) for _, part in parts]
         return pa.chunked_array(texts, pa.string()).combine_chunks()
 
-    return F.arrow_udf(texts_of, "string")(ids)
+    return texts_of
 
 
 def _require_independent_chunks(processor: SentencePieceProcessor) -> None:

@@ -105,12 +105,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, with digests by which two runs can be compared."""
-    encoded = pieces.encode(read_table(spark, data_dir, "documents"), piece_model())
-    return encoded.select(
+    return pieces.round_trip(read_table(spark, data_dir, "documents"), piece_model()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode(F.col("ids"), piece_model()), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -28,7 +28,9 @@ def test_ids_and_decoded_texts_equal_the_library(spark, library):
     encoded = pieces.encode(documents(spark, rows), piece_model())
     found = encoded.withColumn("text", pieces.decode(F.col("ids"), piece_model()))
     expected = [(doc_id, library.encode(text or "")) for doc_id, text in rows]
-    assert_rows(found, [(doc_id, ids, library.decode(ids)) for doc_id, ids in expected])
+    expected = [(doc_id, ids, library.decode(ids)) for doc_id, ids in expected]
+    assert_rows(found, expected)
+    assert_rows(pieces.round_trip(documents(spark, rows), piece_model()), expected)
 
 
 def test_any_ids_decode_as_in_the_library(spark, library):
@@ -56,6 +58,8 @@ def test_a_model_with_pieces_across_words_is_refused(spark, tmp_path):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_text(spark, rows):
     assert_rows(pieces.encode(documents(spark, rows), piece_model()), [(n, []) for n, _ in rows])
+    found = pieces.round_trip(documents(spark, rows), piece_model())
+    assert_rows(found, [(n, [], "") for n, _ in rows])
 
 
 def test_positions_are_not_shuffled(spark):
