@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +44,7 @@ from starloom.llm.batches import (
     unpack_all,
 )
 from starloom.llm.components import connected_components
+from starloom.llm.hops import Hop, deliver, first_hop
 from starloom.operators.skew import join_on_hot_key
 from starloom.sources.folders import staged, staging
 
@@ -126,12 +128,12 @@ def _hopeful_sets(
 
     A set shares at least one of the first ``prefix`` of them with any set that it links with.
     """
-    ranges = corpus.parts_for(members, F.col("n_shingles"), _SHINGLES_PER_RANGE)
-    deal = partial(_deal_shingles, width=join.width, ranges=ranges)
+    hop = first_hop(corpus.parts_for(members, F.col("n_shingles"), _SHINGLES_PER_RANGE))
+    deal = partial(_deal_shingles, width=join.width, hop=hop)
     parcels = texts.select("text").mapInArrow(deal, _PARCELS)
-    by_shingle = corpus.by_part(parcels, "range", ranges)
-    shared = by_shingle.applyInArrow(lambda rows: _rank_shared(rows, ranges), _PARCELS)
-    by_set = corpus.by_part(shared, "range", ranges)
+    by_shingle = deliver(parcels, "range", hop, _forward_to_shingles)
+    shared = by_shingle.applyInArrow(lambda rows: _rank_shared(rows, hop), _PARCELS)
+    by_set = deliver(shared, "range", hop, _forward_to_sets)
     whole = by_set.applyInArrow(_gather_sets, "set_id long, shingles array<long>")
     least_overlap = F.ceil(F.col("n_shingles") * join.percent / 100)
     prefix = (F.size("shingles") - least_overlap + 1).cast("int")
@@ -244,11 +246,13 @@ def _describe_sets(batches: Batches, width: int) -> Batches:
         yield pa.record_batch({**identity, "set_id": set_ids, "n_shingles": list(map(len, sets))})
 
 
-def _parcels(owners: np.ndarray, shingles: np.ndarray, keys: np.ndarray, ranges: int) -> pa.Table:
-    """Shingles that stand set by set, packed into one row for each range of their ``keys``."""
-    range_of = ((keys.view(np.uint64) >> 32) * ranges >> 32).astype(np.min_scalar_type(ranges))
+def _parcels(
+    owners: np.ndarray, shingles: np.ndarray, keys: np.ndarray, hop: Hop, sender: int
+) -> pa.Table:
+    """Shingles that stand set by set, packed for the way to the ranges of their ``keys``."""
+    addresses = hop.addresses((keys.view(np.uint64) >> 32) * hop.parts >> 32, sender)
     rows = []
-    for number, chosen in by_value(range_of):
+    for number, chosen in by_value(addresses.astype(np.min_scalar_type(hop.parts + hop.stride))):
         starts = np.flatnonzero(starts_of_runs(owners[chosen]))
         set_ids, counts = owners[chosen[starts]], np.diff(starts, append=len(chosen))
         rows.append((number, pack(set_ids, np.int64), pack(counts), shingles[chosen].tobytes()))
@@ -261,30 +265,47 @@ def _contents(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return unpack_all(parcels["set_ids"], np.int64), unpack_all(parcels["counts"]), shingles
 
 
-def _deal_shingles(batches: Batches, width: int, ranges: int) -> Batches:
+def _without_copies(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The owner and hash of each shingle, taking once a set that several senders have."""
+    set_ids, counts, hashes = _contents(parcels)
+    is_first = np.zeros(len(set_ids), bool)
+    is_first[np.unique(set_ids, return_index=True)[1]] = True
+    return np.repeat(set_ids[is_first], counts[is_first]), hashes[np.repeat(is_first, counts)]
+
+
+def _deal_shingles(batches: Batches, width: int, hop: Hop) -> Batches:
     """Send the shingles of each block's distinct sets to the ranges of their hashes."""
+    sender = TaskContext.get().partitionId()
     for block in text_blocks(batches):
         set_ids, sets = _sets_of(block, width)
         set_ids, first = np.unique(set_ids, return_index=True)
         owners = np.repeat(set_ids, [len(sets[row]) for row in first])
         hashes = np.concatenate([sets[row] for row in first])
-        yield from _parcels(owners, hashes, hashes, ranges).to_batches()
+        yield from _parcels(owners, hashes, hashes, hop, sender).to_batches()
+
+
+def _forward_to_shingles(parcels: pa.Table, hop: Hop) -> pa.Table:
+    owners, hashes = _without_copies(parcels)
+    return _parcels(owners, hashes, hashes, hop, parcels["range"][0].as_py())
 
 
-def _rank_shared(parcels: pa.Table, ranges: int) -> pa.Table:
+def _rank_shared(parcels: pa.Table, hop: Hop) -> pa.Table:
     """Send the shingles that several sets have back to these, as places in the global order."""
-    set_ids, counts, hashes = _contents(parcels)
-    is_first_copy = np.zeros(len(set_ids), bool)
-    is_first_copy[np.unique(set_ids, return_index=True)[1]] = True
-    hashes = hashes[np.repeat(is_first_copy, counts)]
+    owners, hashes = _without_copies(parcels)
     order = np.argsort(hashes)
     frequencies = np.diff(np.flatnonzero(starts_of_runs(hashes[order])), append=len(hashes))
     grades = np.empty(len(hashes), np.int8)
     grades[order] = np.repeat(np.log2(frequencies).astype(np.int8), frequencies)
     shared = np.flatnonzero(grades)
     ranks = grades[shared].astype(np.int64) << _HASH_BITS | hashes[shared] & (2**_HASH_BITS - 1)
-    owners = np.repeat(set_ids[is_first_copy], counts[is_first_copy])[shared]
-    return _parcels(owners, ranks, owners, ranges)
+    owners = owners[shared]
+    return _parcels(owners, ranks, owners, hop, parcels["range"][0].as_py())
+
+
+def _forward_to_sets(parcels: pa.Table, hop: Hop) -> pa.Table:
+    set_ids, counts, ranks = _contents(parcels)
+    owners = np.repeat(set_ids, counts)
+    return _parcels(owners, ranks, owners, hop, parcels["range"][0].as_py())
 
 
 def _gather_sets(parcels: pa.Table) -> pa.Table:

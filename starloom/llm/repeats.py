@@ -15,6 +15,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from starloom.llm.batches import (
     bounds_of,
     by_value,
     compress,
+    cut_bytes,
     decompress,
     joined_bytes,
     pack,
@@ -32,6 +35,7 @@ from starloom.llm.batches import (
     text_blocks,
     unpack_all,
 )
+from starloom.llm.hops import Hop, deliver, first_hop
 from starloom.sources.folders import staged
 
 _LAST_RANK = 2**63 - 1
@@ -43,8 +47,10 @@ _MIXER = np.uint32(0x9E3779B1)
 _CROWDED = 3
 _SAMPLED_SHARE = 0.02
 
-_RUN_FIELDS = {"rank": np.int64, "variant": np.int64, "start": np.int32, "length": np.int32}
-_PARCELS = "bucket long, rank binary, variant binary, start binary, length binary, text binary"
+_PLACE_FIELDS = {"rank": np.int64, "variant": np.int64, "start": np.int32, "length": np.int32}
+_RUN_FIELDS = {**_PLACE_FIELDS, "home": np.int32}
+_PARCELS = """bucket long, rank binary, variant binary, start binary, length binary, home binary,
+    text binary"""
 _SPANS = "rank long, variant long, start long, end long"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
 
@@ -62,13 +68,12 @@ def remove_repeats(docs: DataFrame, window: int = 50, bucket_suffixes: int = 2**
     if window < 4:
         raise ValueError("window must be at least 4 bytes")
     texts = _ranked_texts(docs)
-    buckets = corpus.parts_for(docs, F.octet_length(corpus.text()), bucket_suffixes)
-    crowded = _crowded_buckets(texts, window, buckets, bucket_suffixes)
-    deal = partial(_deal_runs, window=window, buckets=buckets, crowded=crowded)
+    hop = first_hop(corpus.parts_for(docs, F.octet_length(corpus.text()), bucket_suffixes))
+    crowded = _crowded_buckets(texts, window, hop.parts, bucket_suffixes)
+    deal = partial(_deal_runs, window=window, hop=hop, crowded=crowded)
     # In a fixed order, a task that runs again cuts the same blocks and sends the same parcels.
     ordered = corpus.on_all_cores(texts).sortWithinPartitions("rank", "variant")
-    parcels = ordered.mapInArrow(deal, _PARCELS)
-    dealt = corpus.by_part(parcels, "bucket", buckets)
+    dealt = deliver(ordered.mapInArrow(deal, _PARCELS), "bucket", hop, _forward)
     spans = dealt.applyInArrow(lambda rows: _repeated(rows, window), _SPANS)
     in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
     with corpus.shuffles_released(docs.sparkSession):
@@ -95,9 +100,9 @@ def _crowded_buckets(texts: DataFrame, window: int, buckets: int, size: int) ->
 
     def loads(batches: Batches) -> Batches:
         for block in text_blocks(batches, _DEALT_BYTES):
-            runs, _, _ = _cut_runs(block, window, buckets, np.empty(0))
-            sizes = pa.record_batch({"bucket": runs["bucket"], "load": runs["length"] - window + 1})
-            yield sizes.take(np.unique(runs["kind"], return_index=True)[1])
+            runs, spelled = _cut_runs(block, window, buckets, np.empty(0))
+            sizes = pa.record_batch({"bucket": runs["home"], "load": runs["length"] - window + 1})
+            yield sizes.take(np.unique(spelled.dictionary_encode().indices, return_index=True)[1])
 
     sampled = texts.sample(_SAMPLED_SHARE, seed=0).mapInArrow(loads, "bucket long, load long")
     totals = sampled.groupBy("bucket").agg((F.sum("load") / _SAMPLED_SHARE).alias("load"))
@@ -130,12 +135,8 @@ def _first_digits(data: bytes, window: int, buckets: int, crowded: np.ndarray) -
 
 def _cut_runs(
     block: pa.RecordBatch, window: int, buckets: int, crowded: np.ndarray
-) -> tuple[dict[str, np.ndarray], pa.Array, np.ndarray]:
-    """The runs of suffixes with one first digit, their bytes, and which are known to repeat.
-
-    A run repeats if an earlier text of the block has the same one. It need not be sorted, so a
-    passage adds to its bucket once per block however many copies it has.
-    """
+) -> tuple[dict[str, np.ndarray], pa.Array]:
+    """The runs of suffixes with one first digit, which decides their ``home``, and their bytes."""
     data, bounds = joined_bytes(block["text"])
     digits = _first_digits(data + bytes(window), window, buckets, crowded)
     too_short_from = np.maximum(bounds[:-1], bounds[1:] - window + 1)
@@ -150,33 +151,61 @@ def _cut_runs(
     is_run = cuts[:-1] < too_short_from[row]
     row, starts, ends = row[is_run], cuts[:-1][is_run], cuts[1:][is_run] + window - 1
     runs = {
-        "bucket": digits[starts].astype(np.int64) % buckets,
+        "home": digits[starts].astype(np.int64) % buckets,
         "rank": block["rank"].to_numpy()[row],
         "variant": block["variant"].to_numpy()[row],
         "start": starts - bounds[row],
         "length": ends - starts,
     }
     texts = pa.array([data[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.large_binary())
-    kinds = runs["kind"] = texts.dictionary_encode().indices.to_numpy()
+    return runs, texts
+
+
+def _parcels(runs: dict[str, np.ndarray], texts: pa.Array, hop: Hop, sender: int) -> pa.Table:
+    """One parcel per address, and one without text, for any bucket, of the runs known to repeat.
+
+    A run repeats if an earlier text among these has the same one. It need not be sorted, so a
+    passage adds to its bucket once per sender however many copies it has.
+    """
+    kinds = texts.dictionary_encode().indices.to_numpy()
     earliest = np.full(len(kinds), _LAST_RANK)
     np.minimum.at(earliest, kinds, runs["rank"])
-    return runs, texts, runs["rank"] > earliest[kinds]
+    is_repeat = runs["rank"] > earliest[kinds]
+    parcels = []
+    for bucket, chosen in by_value(np.where(is_repeat, -1, hop.addresses(runs["home"], sender))):
+        fields = {name: pack(runs[name][chosen], kind) for name, kind in _RUN_FIELDS.items()}
+        if bucket < 0:
+            bucket, text = int(runs["rank"][chosen].min() % hop.parts), b""
+        else:
+            text = compress(joined_bytes(texts.take(chosen))[0])
+        parcels.append({"bucket": bucket, **fields, "text": text})
+    packed = dict.fromkeys([*_RUN_FIELDS, "text"], pa.binary())
+    return pa.Table.from_pylist(parcels, pa.schema({"bucket": pa.int64(), **packed}))
 
 
-def _deal_runs(batches: Batches, window: int, buckets: int, crowded: np.ndarray) -> Batches:
-    """One parcel per block and bucket. Runs known to repeat go to any bucket, without text."""
+def _known_and_open(parcels: pa.Table) -> tuple[pa.Table, pa.Table]:
+    has_text = pc.binary_length(parcels["text"]).to_numpy() > 0
+    return parcels.filter(~has_text), parcels.filter(has_text)
+
+
+def _contents(parcels: pa.Table, fields: dict[str, type]) -> tuple[dict[str, np.ndarray], bytes]:
+    runs = {name: unpack_all(parcels[name], kind) for name, kind in fields.items()}
+    return runs, b"".join(map(decompress, filter(None, parcels["text"].to_pylist())))
+
+
+def _deal_runs(batches: Batches, window: int, hop: Hop, crowded: np.ndarray) -> Batches:
+    sender = TaskContext.get().partitionId()
     for block in text_blocks(batches, _DEALT_BYTES):
-        runs, texts, is_repeat = _cut_runs(block, window, buckets, crowded)
-        parcels = []
-        for bucket, chosen in by_value(np.where(is_repeat, -1, runs["bucket"])):
-            fields = {name: pack(runs[name][chosen], kind) for name, kind in _RUN_FIELDS.items()}
-            if bucket < 0:
-                bucket, text = int(runs["rank"][chosen[0]] % buckets), b""
-            else:
-                text = compress(joined_bytes(texts.take(chosen))[0])
-            parcels.append({"bucket": bucket, **fields, "text": text})
-        if parcels:
-            yield pa.RecordBatch.from_pylist(parcels)
+        runs, texts = _cut_runs(block, window, hop.parts, crowded)
+        yield from _parcels(runs, texts, hop, sender).to_batches()
+
+
+def _forward(parcels: pa.Table, hop: Hop) -> pa.Table:
+    known, others = _known_and_open(parcels)
+    runs, data = _contents(others, _RUN_FIELDS)
+    texts = cut_bytes(data, bounds_of(runs["length"]))
+    repacked = _parcels(runs, texts, hop, parcels["bucket"][0].as_py())
+    return pa.concat_tables([known.cast(repacked.schema), repacked])
 
 
 def tied_suffixes(data: bytes, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -202,13 +231,8 @@ def tied_suffixes(data: bytes, starts: np.ndarray, depth: int) -> tuple[np.ndarr
 
 def _repeated(parcels: pa.Table, window: int) -> pa.Table:
     """The spans covered by those windows of one bucket that an earlier text has too."""
-    texts = parcels["text"].to_pylist()
-    has_text = np.array([bool(text) for text in texts])
-    known, runs = (
-        {name: unpack_all(parcels[name].filter(part), kind) for name, kind in _RUN_FIELDS.items()}
-        for part in (~has_text, has_text)
-    )
-    data, bounds = b"".join(map(decompress, filter(None, texts))), bounds_of(runs["length"])
+    (known, _), (runs, data) = (_contents(part, _PLACE_FIELDS) for part in _known_and_open(parcels))
+    bounds = bounds_of(runs["length"])
     suffixes = positions_in(bounds[:-1], runs["length"] - window + 1)
     suffixes, groups = tied_suffixes(data, suffixes, window)
     run_at = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), runs["length"])
@@ -220,7 +244,7 @@ def _repeated(parcels: pa.Table, window: int) -> pa.Table:
     found = {name: values[run_at[first]] for name, values in runs.items()}
     found["start"] = found["start"] + first - bounds[run_at[first]]
     found["length"] = last - first + window
-    spans = {name: np.concatenate([known[name], found[name]]) for name in _RUN_FIELDS}
+    spans = {name: np.concatenate([known[name], found[name]]) for name in _PLACE_FIELDS}
     spans["end"] = spans["start"] + spans.pop("length")
     return pa.table(spans)
 

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from starloom.llm import jaccard
+from starloom.llm import hops, jaccard
 from starloom.llm.components import connected_components
 from starloom.llm.jaccard import JaccardJoin, drop_near_copies, similar_groups
 from starloom.llm.queries import near_copy_groups
@@ -53,6 +53,13 @@ def test_groups_and_links_equal_brute_force(spark, monkeypatch, join):
     assert_rows(found, brute_force(rows, join.width, join.percent))
 
 
+def test_shingles_that_take_three_hops_give_the_same_links(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_SHINGLES_PER_RANGE", 7_500)
+    monkeypatch.setattr(hops, "FAN_OUT", 3)
+    rows = corpus_with_copies() + [(1000 + n, prose(4, 80)) for n in range(60)]
+    assert_rows(similar_groups(documents(spark, rows)), brute_force(rows))
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 100)
     rows = [(5, text), (2, edited(text, 1, 1)), (None, text), (7, None), (8, None), (9, "a b")]

@@ -8,7 +8,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from starloom.llm import repeats
+from starloom.llm import hops, repeats
+from starloom.llm.batches import unpack_all
 from starloom.llm.queries import repeated_passages
 from starloom.llm.repeats import remove_repeats, tied_suffixes
 from tests.compare import assert_rows
@@ -50,6 +51,12 @@ def test_spans_equal_brute_force(spark, window, bucket_suffixes):
     assert_rows(found, brute_force(rows, window))
 
 
+def test_runs_that_take_three_hops_give_the_same_spans(spark, monkeypatch):
+    monkeypatch.setattr(hops, "FAN_OUT", 3)
+    rows = corpus_with_repeats()
+    assert_rows(remove_repeats(documents(spark, rows), bucket_suffixes=70_000), brute_force(rows))
+
+
 def test_a_phrase_in_every_document_is_spread_over_buckets(spark):
     phrase = "a phrase that stands in every document"
     rows = [(n, f"{n // 2:06} {phrase} {n // 2:06}") for n in range(6000)]
@@ -61,8 +68,9 @@ def test_a_phrase_in_every_document_is_spread_over_buckets(spark):
 def test_copies_and_periodic_texts_are_settled_before_the_shuffle():
     texts = [prose(1, 200)] * 100 + ["la " * size for size in range(1000, 1100)]
     block = pa.record_batch({"text": texts, "rank": range(200), "variant": [0] * 200})
-    runs, _, is_repeat = repeats._cut_runs(block, 50, 8, np.empty(0))
-    assert runs["length"][~is_repeat].sum() < runs["length"].sum() / 30
+    runs, spelled = repeats._cut_runs(block, 50, 8, np.empty(0))
+    _, to_sort = repeats._known_and_open(repeats._parcels(runs, spelled, hops.first_hop(8), 0))
+    assert unpack_all(to_sort["length"]).sum() < runs["length"].sum() / 30
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
