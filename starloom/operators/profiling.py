@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType, StringType, StructField
 from starloom.functions.columns import all_of, finite, quoted
 from starloom.functions.hours import HOUR
 from starloom.operators.frames import union_all
+from starloom.operators.sizing import in_portions
 from starloom.sources.schemas import ColumnMatch, match_columns
 
 
@@ -18,6 +19,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
     The range is that of the finite values for numbers and that of the length for text. Cells
     are unpivoted in one scan, each type in a slot of its own so that no cast merges two values.
     They are then grouped by value, which spreads even a single hour over the whole cluster.
+    A task holds each distinct cell that it sees, so it is given only a small portion of the rows.
     """
     fields = [field for field in rows.schema if field.name != HOUR]
     kinds = dict.fromkeys(field.dataType for field in fields)
@@ -29,7 +31,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
         return [F.lit(field.name), *filled]
 
     unpivot = F.stack(F.lit(len(fields)), *(part for field in fields for part in cell(field)))
-    cells = rows.select(HOUR, unpivot.alias("column_name", *slots))
+    cells = in_portions(rows, HOUR).select(HOUR, unpivot.alias("column_name", *slots))
     is_null = all_of(map(F.isnull, slots))
     numbers = [slot for slot, kind in slots.items() if isinstance(kind, NumericType)]
     texts = [slot for slot, kind in slots.items() if isinstance(kind, StringType)]

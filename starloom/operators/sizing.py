@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
+
+from starloom.functions.columns import quoted
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
@@ -16,6 +20,9 @@ _ROW_GROUP_BYTES = 128 * 2**20
 # The planner goes by file sizes, and rows take far more room in memory than in Parquet.
 _GROWTH_IN_MEMORY = 10
 
+_PORTION_BYTES = 8 * 2**20
+_MOST_PORTIONS = 50_000
+
 
 def expected_bytes(rows: DataFrame) -> int:
     """The size that Spark's planner expects of ``rows``; very large where it cannot tell."""
@@ -39,6 +46,20 @@ def spread(scan: DataFrame, *together: str) -> DataFrame:
     return scan.hint("rebalance", *together) if is_modest else scan
 
 
+def in_portions(scan: DataFrame, *together: str) -> DataFrame:
+    """Like ``spread``, ahead of work that holds many times its task's input in memory.
+
+    Each task gets a few megabytes of the files, however large they or the groups of ``together``
+    are. An input that would take too many tasks keeps its splits, which then bound that memory.
+    """
+    portions = math.ceil(expected_bytes(scan) / _PORTION_BYTES)
+    if not 1 < portions <= _MOST_PORTIONS:
+        return spread(scan, *together)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    plain = [quoted(field.name) for field in scan.schema if isinstance(field.dataType, AtomicType)]
+    return scan.repartitionByRange(max(portions, cores), *together, F.xxhash64(*plain))
+
+
 def as_lookup(rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``aggregate(rows)``, prepared for a join on its keys with facts that may have a hot key.
 
