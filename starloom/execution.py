@@ -15,16 +15,22 @@ Result = TypeVar("Result")
 
 _ACTIONS_AT_ONCE = 8
 
+JOINS_AT_ONCE = 4
+"""How many actions to submit together if each has the application hold broadcasts of its own."""
+
 
 def side_by_side(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = _ACTIONS_AT_ONCE,
 ) -> list[Result]:
     """Submit independent Spark actions together, so that small ones do not idle the cluster.
 
     Results come in the order of ``items``. All actions have ended by the time this returns or
     raises, so no write is left running behind a failure.
     """
-    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [outcome.result() for outcome in pending]
 

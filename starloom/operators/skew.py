@@ -26,6 +26,7 @@ def join_on_hot_key(
     *,
     like: DataFrame | None = None,
     found: dict[str, DataFrame] | None = None,
+    broadcast: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` such that no key's rows all meet in one task.
 
@@ -33,7 +34,10 @@ def join_on_hot_key(
     must equal, starting with the one that may be hot. The lookup's key columns are dropped.
     ``like`` may give a cheaper table in which that key is as hot as in ``rows``. A loop that
     joins the same rows again and again passes one dict as ``found``, to look for hot keys once.
+    ``broadcast`` is for a lookup that is known to be small, although the planner cannot tell.
     """
+    if broadcast:
+        return _join(rows, F.broadcast(lookup), keys, how)
     if not _needs_salt(rows, lookup):
         return _join(rows, lookup, keys, how)
     key, lookup_key = next(iter(keys.items()))

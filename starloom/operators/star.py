@@ -35,6 +35,7 @@ class Dimension:
 
     A fact that an ``optional`` dimension does not match stays, with a null struct. Where
     ``earlier_snapshot`` is set, ``configured_join`` replaces a missing snapshot by the one before.
+    ``broadcast`` marks rows that were found to be within the session's broadcast limit.
     """
 
     rows: DataFrame
@@ -43,6 +44,7 @@ class Dimension:
     key: str = "id"
     optional: bool = False
     earlier_snapshot: bool = False
+    broadcast: bool = False
 
     def with_rows(self, rows: DataFrame) -> Dimension:
         """The same dimension with other rows."""
@@ -71,7 +73,7 @@ def _nest(
             keys[hour_column] = _MEMBER_HOUR
         members = dimension.rows.select(*(column.alias(name) for name, column in columns.items()))
         kind = "left" if dimension.optional else how
-        wide = join_on_hot_key(wide, members, keys, kind, like=facts)
+        wide = join_on_hot_key(wide, members, keys, kind, like=facts, broadcast=dimension.broadcast)
     return wide
 
 
@@ -155,12 +157,13 @@ def fallback_join(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFram
     fact_hours, *snapshot_hours = side_by_side(spark, hours_in, tables)
     hour_columns = [f"{dimension.alias}_hour" for dimension in dimensions]
     for hour_column, available in zip(hour_columns, snapshot_hours):
-        chosen = _latest_snapshots(available, fact_hours)
+        chosen = latest_snapshots(available, fact_hours)
         facts = facts.join(per_hour(spark, chosen, **{hour_column: "string"}), HOUR)
     return _nest(facts, dimensions, hour_columns)
 
 
-def _latest_snapshots(available: Sequence[str], hours: Iterable[str]) -> dict[str, list[str]]:
+def latest_snapshots(available: Sequence[str], hours: Iterable[str]) -> dict[str, list[str]]:
+    """For each hour that has one, the last of the ordered ``available`` hours not after it."""
     places = {hour: bisect_right(available, hour) for hour in hours}
     return {hour: [available[place - 1]] for hour, place in places.items() if place}
 
@@ -175,7 +178,7 @@ def configured_join(
         # The snapshot of a single run is fixed by a filter, and needs no join key.
         used, hour_column = hours, HOUR if len(hours) > 1 else None
         if each.earlier_snapshot:
-            chosen = _latest_snapshots(hours_in(each.rows), hours)
+            chosen = latest_snapshots(hours_in(each.rows), hours)
             used = sorted({hour for (hour,) in chosen.values()})
             if hour_column:
                 hour_column = f"_{each.alias}_hour"
@@ -193,7 +196,9 @@ def referring_to(facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame
         keys = each.rows.select(F.col(each.key).alias(_MEMBER_KEY), F.col(HOUR).alias(_MEMBER_HOUR))
         members = as_lookup(keys, lambda rows: rows.distinct()).withColumn(each.alias, F.lit(True))
         match = {each.foreign_key: _MEMBER_KEY, HOUR: _MEMBER_HOUR}
-        flagged = join_on_hot_key(flagged, members, match, "left", like=facts)
+        flagged = join_on_hot_key(
+            flagged, members, match, "left", like=facts, broadcast=each.broadcast
+        )
     flags = [each.alias for each in dimensions]
     return flagged.where(any_of(map(F.col, flags))).drop(*flags)
 

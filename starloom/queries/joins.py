@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.execution import side_by_side
 from starloom.functions.hours import HOUR
+from starloom.operators.slices import Slice, in_slices
 from starloom.operators.snapshots import current_snapshot
 from starloom.operators.star import (
     Dimension,
@@ -40,7 +41,8 @@ WHERE dim1_partition_time = (SELECT max(partition_time) FROM dimension_1)
 def star_join_keep_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build wide rows without losing a fact: a dimension that has no match is left null."""
     facts, dimensions = read_star(spark, data_dir)
-    return flatten(star_join(with_first(facts, HOUR), dimensions, keep_unmatched=True))
+    star = Slice(with_first(facts, HOUR), dimensions)
+    return flatten(in_slices(lambda part: star_join(*part, keep_unmatched=True), star))
 
 
 STAR_JOIN_KEEP_UNMATCHED_SQL = f"SELECT * FROM {wide_sql(join='LEFT JOIN')}"
