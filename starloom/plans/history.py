@@ -1,7 +1,7 @@
 """Wide and semantic tables kept for every hour, in tables named ``<table>_history``.
 
-Many hours are joined at once, with the hour as part of the join key. Building an hour again
-replaces just that hour, and empties it if it no longer has rows.
+Many hours are joined at once, with the hour as part of the join key, or in slices if the dimensions
+are large. Building an hour again replaces just that hour, and empties it if it no longer has rows.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from starloom.operators.snapshots import at_hours, hours_in, snapshot
 from starloom.operators.star import Dimension, weighted_join
 from starloom.operators.totals import ROW_COUNT, key_name, total_name, totals, totals_by_each
 from starloom.plans.config import SemanticTable, StarConfig
-from starloom.plans.star_run import Tables, dimensions_of, run_by_run, semantic_rows, wide_rows
+from starloom.plans.star_run import Tables, dimensions_of, run_by_run, semantic_rows, wide_slices
 from starloom.sources.tables import HourlyTable
 from starloom.sources.warehouse import Warehouse
 
@@ -46,13 +46,14 @@ def backfill_wide(
     """Store the wide rows of the given hours, by the configured join.
 
     Every step is committed by itself, which bounds the shuffle and the work lost in a failure.
-    After one, ``only_missing`` carries on with the hours that are not stored yet.
+    After one, ``only_missing`` carries on with the hours that are not stored yet. With large
+    dimensions a step goes hour by hour, so its wide rows need no regrouping before the write.
     """
     history = history_of(warehouse, config.wide_table)
     if only_missing:
         hours = _missing(hours, history)
     for step in _steps(hours, hours_per_step):
-        history.load(wide_rows(config, tables, step), step)
+        history.load_slices(wide_slices(config, tables, step))
         log.info("stored %d hours in %s", len(step), history.name)
 
 

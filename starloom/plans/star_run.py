@@ -19,6 +19,7 @@ from starloom.functions.columns import WEIGHT
 from starloom.functions.hours import EARLIEST_HOUR, HOUR, check_hour
 from starloom.operators.audits import compare_groups
 from starloom.operators.frames import stack, union_all
+from starloom.operators.slices import Slice, slices_of
 from starloom.operators.star import Dimension, configured_join, whole_table_join
 from starloom.operators.totals import totals
 from starloom.plans.config import SourceTable, StarConfig, load_config
@@ -141,6 +142,17 @@ def wide_rows(config: StarConfig, tables: Tables, hours: Sequence[str]) -> DataF
     return configured_join(facts, dimensions, hours)
 
 
+def wide_slices(
+    config: StarConfig, tables: Tables, hours: Sequence[str]
+) -> list[tuple[DataFrame, Sequence[str]]]:
+    """``wide_rows`` in the slices that are cheapest to join and store, each with its hours."""
+    if config.wide_query or config.join_whole_tables:
+        return [(wide_rows(config, tables, hours), hours)]
+    star = Slice(tables[config.fact.name], dimensions_of(config, tables), hours)
+    spark = star.facts.sparkSession
+    return side_by_side(spark, lambda part: (configured_join(*part), part.hours), slices_of(star))
+
+
 def run_by_run(rows_of: Callable[[str], DataFrame], hours: Sequence[str]) -> DataFrame:
     """The rows of each hour's run under its run key; without hours, just their columns."""
     runs = (rows_of(hour).withColumn(HOUR, F.lit(hour)) for hour in hours or [EARLIEST_HOUR])

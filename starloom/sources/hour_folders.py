@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.functions.hours import HOUR, check_hour, is_hour_in
 from starloom.sources.folders import Folder, ScratchFolder
@@ -17,9 +18,12 @@ def gathered_by_hour(rows: DataFrame, hours: Sequence[str]) -> DataFrame:
     """Regroup rows before a write in which every task would otherwise add a file to every hour.
 
     Small hours share a task, and a large hour is split over as many as its size calls for.
-    A single hour is not shuffled.
+    A single hour is not shuffled, and its key becomes a constant, which spares the write a sort.
+    All rows must lie in ``hours``.
     """
-    return rows.hint("rebalance", HOUR) if len(hours) > 1 else rows
+    if len(hours) == 1:
+        return rows.withColumn(HOUR, F.lit(*hours))
+    return rows.hint("rebalance", HOUR) if hours else rows
 
 
 def overwrite_partitions(rows: DataFrame, folder: Folder, *columns: str) -> None:

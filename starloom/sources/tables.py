@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from starloom.execution import JOINS_AT_ONCE, side_by_side
 from starloom.functions.hours import HOUR, check_hour, is_hour_in
 from starloom.operators.snapshots import at_hours, hours_in
 from starloom.sources.folders import Folder
@@ -283,6 +284,15 @@ class HourlyTable(HourPartitionedTable):
         self.files.replace(rows, hours, regroup=regroup)
         self._register(rows.schema, map(hour_path, hours))
 
+    def load_slices(self, slices: Sequence[tuple[DataFrame, Sequence[str]]]) -> None:
+        """``load`` each slice's rows for its hours, a few at a time, each committed by itself.
+
+        The slices have the same columns, and no hour in common.
+        """
+        slices = [(self.conform(rows), hours) for rows, hours in slices]
+        side_by_side(self.spark, lambda part: self.files.replace(*part), slices, JOINS_AT_ONCE)
+        self._register(slices[0][0].schema, (hour_path(at) for _, hours in slices for at in hours))
+
     def extend(self, rows: DataFrame, hours: Sequence[str]) -> None:
         """Add rows to the given hours. Unlike ``load``, doing this twice stores them twice."""
         rows = gathered_by_hour(at_hours(self.conform(rows), hours), hours)

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from starloom.queries import joins
+from starloom.queries import joins, streams
 from tests.compare import assert_matches_sql
 from tests.helpers import settings
 
@@ -81,3 +81,11 @@ def test_unmatched_facts_are_kept_without_a_shuffle(plans_of):
 def test_facts_without_a_real_hour_are_kept(plans_of, key):
     job, statement = joins.star_join_keep_unmatched, joins.STAR_JOIN_KEEP_UNMATCHED_SQL
     plans_of(job, statement, fact_hour=f"if(n = 3, {key}, {HOUR_SQL})")
+
+
+def test_landed_hours_are_joined_and_stored_without_a_shuffle(plans_of):
+    job, statement = streams.stream_triggered_star_runs, streams.STREAM_TRIGGERED_STAR_RUNS_SQL
+    plans = plans_of(job, statement)
+    [landing_of_reruns] = [plan for plan in plans if "rerun_id" in plan]
+    assert "dim_1" not in landing_of_reruns
+    assert_joined_in_place([plan for plan in plans if plan != landing_of_reruns])
