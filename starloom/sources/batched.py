@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.execution import JOINS_AT_ONCE, side_by_side
 from starloom.functions.hours import HOUR, is_hour_in
-from starloom.operators.snapshots import per_hour
-from starloom.sources.hour_folders import overwrite_partitions
+from starloom.operators.snapshots import at_hours, per_hour
+from starloom.sources.hour_folders import gathered_by_hour, overwrite_partitions
+from starloom.sources.schemas import conform
 from starloom.sources.tables import BATCH, AccumulatedTable, hour_path
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -63,13 +65,31 @@ class BatchedTable(AccumulatedTable):
         When an hour has eight folders of one level they are merged, so the number of its folders
         and of the times that a row is rewritten grow only with the logarithm of its batches.
         """
-        rows = self.conform(rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")))
-        name = _Part("", batch_id, batch_id, 0).name()
-        wanted = rows.where(~is_hour_in(self.expired_hours())).hint("rebalance", HOUR)
-        overwrite_partitions(wanted.withColumn(_PART, F.lit(name)), self.folder, HOUR, _PART)
+        return self.add_slices([(rows, None)], batch_id)
+
+    def add_slices(
+        self, slices: Sequence[tuple[DataFrame, Sequence[str] | None]], batch_id: int
+    ) -> list[str]:
+        """``add`` a micro-batch that comes in slices, each of them rows and the hours they lie in.
+
+        The slices have the same columns, and no hour in common. A lone one need not name its hours.
+        """
+        batch, name = F.lit(batch_id).cast("bigint"), _Part("", batch_id, batch_id, 0).name()
+        schema = self.conform(slices[0][0].withColumn(BATCH, batch)).schema
+        is_wanted = ~is_hour_in(self.expired_hours())
+
+        def write(rows: DataFrame, hours: Sequence[str] | None) -> None:
+            rows = conform(rows.withColumn(BATCH, batch), schema, self.name).where(is_wanted)
+            if len(slices) == 1:
+                rows = rows.hint("rebalance", HOUR)
+            else:
+                rows = gathered_by_hour(at_hours(rows, hours), hours)
+            overwrite_partitions(rows.withColumn(_PART, F.lit(name)), self.folder, HOUR, _PART)
+
+        side_by_side(self.spark, lambda part: write(*part), slices, JOINS_AT_ONCE)
         hours = [_Part.at(path).hour for path in self.folder.find(f"{HOUR}=*/{_PART}={name}")]
         live = self._parts(hours).values()
-        self._register(rows.schema, (parts[-1].path() for parts in live if not parts[-1].level))
+        self._register(schema, (parts[-1].path() for parts in live if not parts[-1].level))
         while full := _full_levels(live):
             self._merge(full, TARGET_FILE_BYTES)
             live = self._parts(hours).values()

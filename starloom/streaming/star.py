@@ -14,6 +14,7 @@ from starloom.execution import side_by_side
 from starloom.functions.columns import any_of, metric_columns, quoted
 from starloom.functions.hours import HOUR
 from starloom.operators.frames import stack, union_all
+from starloom.operators.slices import Slice, slices_of
 from starloom.operators.snapshots import at_hours, hours_in
 from starloom.operators.star import Dimension, referring_to, star_join, weighted_join
 from starloom.operators.totals import combine_totals, key_name, totals
@@ -113,20 +114,25 @@ def join_arrivals(
     stored = side_by_side(warehouse.spark, lambda table: table.read(touched), arrived.values())
     facts, dimensions = stored[0], dimensions_of(config, dict(zip(arrived, stored)))
     is_new = F.col(BATCH) == batch_id
-    new_members = [
-        each.with_rows(each.rows.where(is_new))
-        for each, hours in zip(dimensions, member_hours)
-        if hours
-    ]
-    awakened = referring_to(at_hours(facts, reopened).where(~is_new), new_members)
     structs = {each.alias: F.col(each.alias) for each in config.dimensions}
     origins = [F.col(BATCH), *(struct[BATCH] for struct in structs.values())]
-    completed = (
-        star_join(facts.where(is_new).unionByName(awakened), dimensions)
-        .where(any_of(origin == batch_id for origin in origins))
-        .withColumns({alias: struct.dropFields(BATCH) for alias, struct in structs.items()})
-    )
-    warehouse.batched(config.wide_table).add(completed, batch_id)
+
+    def completed(part: Slice) -> DataFrame:
+        new_members = [
+            each.with_rows(each.rows.where(is_new))
+            for each, hours in zip(part.dimensions, member_hours)
+            if set(hours).intersection(part.hours)
+        ]
+        awakened = referring_to(at_hours(part.facts, reopened).where(~is_new), new_members)
+        return (
+            star_join(part.facts.where(is_new).unionByName(awakened), part.dimensions)
+            .where(any_of(origin == batch_id for origin in origins))
+            .withColumns({alias: struct.dropFields(BATCH) for alias, struct in structs.items()})
+        )
+
+    slices = slices_of(Slice(facts, dimensions, touched))
+    wide = side_by_side(warehouse.spark, lambda part: (completed(part), part.hours), slices)
+    warehouse.batched(config.wide_table).add_slices(wide, batch_id)
 
 
 def run_on_landing(warehouse: Warehouse, config: StarConfig) -> DataStreamWriter:

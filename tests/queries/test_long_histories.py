@@ -89,3 +89,8 @@ def test_landed_hours_are_joined_and_stored_without_a_shuffle(plans_of):
     [landing_of_reruns] = [plan for plan in plans if "rerun_id" in plan]
     assert "dim_1" not in landing_of_reruns
     assert_joined_in_place([plan for plan in plans if plan != landing_of_reruns])
+
+
+def test_streams_are_joined_and_stored_without_a_shuffle(plans_of):
+    job, statement = streams.stream_wide_rows, streams.STREAM_WIDE_ROWS_SQL
+    assert_joined_in_place(plans_of(job, statement))
