@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.hours import EARLIEST_HOUR, HOUR, check_hour, is_hour_in
+from starloom.operators.sizing import broadcast_limit, expected_bytes
+from starloom.sources.folders import staged
 
 
 def hours_in(rows: DataFrame) -> list[str]:
@@ -36,8 +38,14 @@ def snapshot(rows: DataFrame, hour: str) -> DataFrame:
 
 
 def current_snapshot(rows: DataFrame) -> DataFrame:
-    """The rows of the table's own greatest hour, without the run key."""
-    return snapshot(rows, latest_hour(rows))
+    """The rows of the table's own greatest hour, without the run key.
+
+    The planner takes a filtered file for as large as all of it. So the snapshot of a large history
+    is staged, which lets a join broadcast it if its own size is within the session's limit.
+    """
+    current = snapshot(rows, latest_hour(rows))
+    seems_large = 0 < broadcast_limit(rows.sparkSession) < expected_bytes(current)
+    return staged(current) if seems_large else current
 
 
 def per_hour(spark: SparkSession, values: Mapping[str, Sequence], **types: str) -> DataFrame:

@@ -94,3 +94,8 @@ def test_landed_hours_are_joined_and_stored_without_a_shuffle(plans_of):
 def test_streams_are_joined_and_stored_without_a_shuffle(plans_of):
     job, statement = streams.stream_wide_rows, streams.STREAM_WIDE_ROWS_SQL
     assert_joined_in_place(plans_of(job, statement))
+
+
+def test_current_snapshots_are_broadcast_by_their_own_size(plans_of):
+    job, statement = joins.whole_table_star_join, joins.WHOLE_TABLE_STAR_JOIN_SQL
+    assert_joined_in_place(plans_of(job, statement))
