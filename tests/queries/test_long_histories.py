@@ -4,7 +4,7 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from starloom.queries import joins, streams
+from starloom.queries import history, joins, streams
 from tests.compare import assert_matches_sql
 from tests.helpers import settings
 
@@ -99,3 +99,8 @@ def test_streams_are_joined_and_stored_without_a_shuffle(plans_of):
 def test_current_snapshots_are_broadcast_by_their_own_size(plans_of):
     job, statement = joins.whole_table_star_join, joins.WHOLE_TABLE_STAR_JOIN_SQL
     assert_joined_in_place(plans_of(job, statement))
+
+
+def test_optional_and_earlier_snapshots_are_joined_without_a_shuffle(plans_of):
+    job, statement = history.configured_join_star_runs, history.CONFIGURED_JOIN_STAR_RUNS_SQL
+    assert_joined_in_place(plans_of(job, statement))
