@@ -109,3 +109,8 @@ def test_optional_and_earlier_snapshots_are_joined_without_a_shuffle(plans_of):
 def test_a_statement_gets_wide_rows_that_were_stored_without_a_shuffle(plans_of):
     plans = plans_of(history.sql_semantic_history, history.SQL_SEMANTIC_HISTORY_SQL)
     assert_joined_in_place([plan for plan in plans if "recent_id" not in plan])
+
+
+def test_a_backlog_is_joined_and_stored_without_a_shuffle(plans_of):
+    job, statement = history.catch_up_star_runs, history.CATCH_UP_STAR_RUNS_SQL
+    assert_joined_in_place(plans_of(job, statement))
