@@ -3,9 +3,14 @@
 import duckdb
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from starloom.operators.snapshots import hours_in
+from starloom.operators.star import flatten, star_join
+from starloom.plans.history import backfill_wide, history_of
 from starloom.queries import history, joins, streams
-from tests.compare import assert_matches_sql
+from starloom.queries.common import FACT, STAR, read_sources, read_star
+from tests.compare import assert_matches_sql, assert_rows
 from tests.helpers import settings
 
 HOUR_SQL = "'202403010' || hour"
@@ -114,3 +119,24 @@ def test_a_statement_gets_wide_rows_that_were_stored_without_a_shuffle(plans_of)
 def test_a_backlog_is_joined_and_stored_without_a_shuffle(plans_of):
     job, statement = history.catch_up_star_runs, history.CATCH_UP_STAR_RUNS_SQL
     assert_joined_in_place(plans_of(job, statement))
+
+
+def test_a_wide_history_is_joined_and_stored_without_a_shuffle(plans_of):
+    job, statement = history.backfill_wide_history, history.BACKFILL_WIDE_HISTORY_SQL
+    assert_joined_in_place(plans_of(job, statement))
+
+
+@pytest.mark.parametrize("limit", ["32k", "1k"], ids=["small snapshots", "large snapshots"])
+def test_a_backfill_that_failed_in_one_hour_can_be_restarted(spark, warehouse, tmp_path, limit):
+    folder = write_star(tmp_path)
+    tables, stored = read_sources(spark, folder), history_of(warehouse, STAR.wide_table)
+    hours = hours_in(tables[FACT])
+    fault = F.when(F.col("partition_time") == hours[2], F.raise_error("made-up fault"))
+    faulty = tables[FACT].withColumn("code2", fault.otherwise(F.col("code2")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        with pytest.raises(Exception, match="made-up fault"):
+            backfill_wide(warehouse, STAR, {**tables, FACT: faulty}, hours)
+        assert stored.hours() == [*hours[:2], hours[3]]
+        backfill_wide(warehouse, STAR, tables, hours, only_missing=True)
+    expected = flatten(star_join(*read_star(spark, folder)))
+    assert_rows(flatten(stored.read()).select(expected.columns), expected)
