@@ -8,7 +8,8 @@ and is shuffled only for those that are themselves beyond the limit.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
@@ -20,7 +21,7 @@ from starloom.functions.hours import HOUR
 from starloom.operators.sizing import broadcast_limit, expected_bytes
 from starloom.operators.snapshots import at_hours, hours_in
 from starloom.operators.star import Dimension, latest_snapshots
-from starloom.sources.folders import staged
+from starloom.sources.folders import staged, staging
 
 # Files that mix all hours are read once per slice, so more hours make longer slices.
 _MOST_SLICES = 24
@@ -103,3 +104,10 @@ def in_slices(
     spark = star.facts.sparkSession
     results = side_by_side(spark, lambda part: keep(compute(part)), slices, JOINS_AT_ONCE)
     return reduce(lambda rows, more: rows.union(more), results)
+
+
+@contextmanager
+def staging_in_slices(compute: Callable[[Slice], DataFrame], star: Slice) -> Iterator[DataFrame]:
+    """Like ``in_slices``, for rows that are needed only during a block, after which they go."""
+    with ExitStack() as scratch:
+        yield in_slices(compute, star, lambda rows: scratch.enter_context(staging(rows)))

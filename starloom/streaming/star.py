@@ -14,7 +14,7 @@ from starloom.execution import side_by_side
 from starloom.functions.columns import any_of, metric_columns, quoted
 from starloom.functions.hours import HOUR
 from starloom.operators.frames import stack, union_all
-from starloom.operators.slices import Slice, slices_of
+from starloom.operators.slices import Slice, slices_of, staging_in_slices
 from starloom.operators.snapshots import at_hours, hours_in
 from starloom.operators.star import Dimension, referring_to, star_join, weighted_join
 from starloom.operators.totals import combine_totals, key_name, totals
@@ -68,11 +68,16 @@ def add_to_totals(
     stored = warehouse.merged(table)
     reached = [hour for hour, label in stored.labels().items() if label == str(batch_id)]
     hours = sorted(set(hours_in(facts)).difference(reached, stored.expired_hours()))
-    own = totals(weighted_join(facts, dimensions, keys, hours), [HOUR, *keys], count=True)
-    if stored.attach():
-        both = union_all([at_hours(stored.read(), hours), own])
-        own = combine_totals(both, [HOUR, *map(key_name, keys)])
-    stored.replace(own, hours, label=str(batch_id))
+
+    def totals_of(part: Slice) -> DataFrame:
+        wide = weighted_join(part.facts, part.dimensions, keys, part.hours)
+        return totals(wide, [HOUR, *keys], count=True)
+
+    with staging_in_slices(totals_of, Slice(facts, dimensions, hours)) as own:
+        if stored.attach():
+            both = union_all([at_hours(stored.read(), hours), own])
+            own = combine_totals(both, [HOUR, *map(key_name, keys)])
+        stored.replace(own, hours, label=str(batch_id))
 
 
 def join_streams(warehouse: Warehouse, config: StarConfig, streams: Tables) -> DataStreamWriter:

@@ -140,3 +140,8 @@ def test_a_backfill_that_failed_in_one_hour_can_be_restarted(spark, warehouse, t
         backfill_wide(warehouse, STAR, tables, hours, only_missing=True)
     expected = flatten(star_join(*read_star(spark, folder)))
     assert_rows(flatten(stored.read()).select(expected.columns), expected)
+
+
+def test_streamed_facts_are_totalled_without_being_shuffled(plans_of):
+    job, statement = streams.stream_star_totals, streams.STREAM_STAR_TOTALS_SQL
+    assert_joined_in_place(plans_of(job, statement))
