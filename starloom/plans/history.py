@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from starloom.execution import cached, side_by_side
 from starloom.functions.columns import metric_columns
 from starloom.functions.hours import HOUR
 from starloom.operators.reruns import RERUN, Winners, newest_reruns, winning_rows, with_rerun_id
+from starloom.operators.slices import Slice, staging_in_slices
 from starloom.operators.snapshots import at_hours, hours_in, snapshot
 from starloom.operators.star import Dimension, weighted_join
 from starloom.operators.totals import ROW_COUNT, key_name, total_name, totals, totals_by_each
@@ -80,8 +82,14 @@ def backfill_semantic(
     elif semantic:
         paths = [path for table in semantic for path in (*table.group_by, *(table.metrics or ()))]
         facts, dimensions = tables[config.fact.name], dimensions_of(config, tables)
+        grouped = _with_metrics(semantic, facts)
+
+        def totals_of(part: Slice) -> DataFrame:
+            return _grouped(grouped, weighted_join(part.facts, part.dimensions, paths, part.hours))
+
         for step in _steps(hours, hours_per_step):
-            _store_grouped(warehouse, semantic, weighted_join(facts, dimensions, paths, step), step)
+            with staging_in_slices(totals_of, Slice(facts, dimensions, step)) as combined:
+                _store_grouped(warehouse, grouped, combined, step)
             log.info("stored %d hours of the semantic tables", len(step))
 
 
@@ -108,7 +116,8 @@ def backfill_runs(
         backfill_wide(warehouse, config, tables, step, hours_per_step=hours_per_step)
         wide = at_hours(history_of(warehouse, config.wide_table).read(), step)
         if grouped:
-            _store_grouped(warehouse, grouped, wide, step)
+            listed = _with_metrics(grouped, wide)
+            _store_grouped(warehouse, listed, _grouped(listed, wide), step)
         for name in queried:
             history_of(warehouse, name).load(_queried(config, name, wide, tables, step), step)
 
@@ -119,20 +128,26 @@ def _queried(
     return run_by_run(lambda at: semantic_rows(config, name, snapshot(wide, at), at, tables), hours)
 
 
+def _with_metrics(tables: Sequence[SemanticTable], rows: DataFrame) -> list[SemanticTable]:
+    """The tables, with all metrics of ``rows`` listed in those that name none."""
+    return [replace(t, metrics=metric_columns(rows)) if t.metrics is None else t for t in tables]
+
+
+def _grouped(tables: Sequence[SemanticTable], wide: DataFrame) -> DataFrame:
+    every_metric = list(dict.fromkeys(name for table in tables for name in table.metrics))
+    return totals_by_each(wide, {t.name: [HOUR, *t.group_by] for t in tables}, every_metric)
+
+
 def _store_grouped(
-    warehouse: Warehouse, tables: Sequence[SemanticTable], wide: DataFrame, hours: Sequence[str]
+    warehouse: Warehouse, tables: Sequence[SemanticTable], combined: DataFrame, hours: Sequence[str]
 ) -> None:
-    metrics = {t.name: metric_columns(wide) if t.metrics is None else t.metrics for t in tables}
-    every_metric = list(dict.fromkeys(name for names in metrics.values() for name in names))
-    groupings = {table.name: [HOUR, *table.group_by] for table in tables}
-    with cached(totals_by_each(wide, groupings, every_metric)) as combined:
-
-        def store(name: str) -> None:
-            columns = [*map(key_name, groupings[name]), ROW_COUNT, *map(total_name, metrics[name])]
-            own = combined.where(F.col("grouping") == name)
-            history_of(warehouse, name).load(own.select(*columns), hours)
+    def store(table: SemanticTable) -> None:
+        columns = [HOUR, *map(key_name, table.group_by), ROW_COUNT, *map(total_name, table.metrics)]
+        own = combined.where(F.col("grouping") == table.name)
+        history_of(warehouse, table.name).load(own.select(*columns), hours)
 
-        side_by_side(warehouse.spark, store, groupings)
+    with cached(combined):
+        side_by_side(warehouse.spark, store, tables)
 
 
 def _missing(hours: Sequence[str], *histories: HourlyTable) -> list[str]:

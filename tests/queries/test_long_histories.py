@@ -145,3 +145,8 @@ def test_a_backfill_that_failed_in_one_hour_can_be_restarted(spark, warehouse, t
 def test_streamed_facts_are_totalled_without_being_shuffled(plans_of):
     job, statement = streams.stream_star_totals, streams.STREAM_STAR_TOTALS_SQL
     assert_joined_in_place(plans_of(job, statement))
+
+
+def test_a_semantic_history_is_totalled_without_shuffling_facts(plans_of):
+    job, statement = history.backfill_semantic_history, history.BACKFILL_SEMANTIC_HISTORY_SQL
+    assert_joined_in_place(plans_of(job, statement))
