@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.execution import side_by_side
-from starloom.functions.columns import metric_columns
 from starloom.functions.hours import HOUR
 from starloom.operators.reruns import RERUN, newest_reruns, winning_rows
 from starloom.operators.snapshots import hours_in, per_hour
 from starloom.operators.star import flatten
-from starloom.operators.totals import ROW_COUNT, counts, total_name
+from starloom.operators.totals import ROW_COUNT, counts, totals
 from starloom.plans.history import backfill_semantic
 from starloom.queries.common import (
     FACT,
@@ -65,11 +64,10 @@ def compact_streamed_hours(
     files = {at: (len(before[at]), len(now), sum(now)) for at, now in table.file_sizes().items()}
     columns = dict.fromkeys(["files_before", "files_after", "stored_bytes"], "int64")
     facts = table.read()
-    hours = facts.groupBy(HOUR).agg(
-        F.count("*").alias(ROW_COUNT),
-        F.count_distinct("id").alias("distinct_ids"),
-        *(F.sum(metric).alias(total_name(metric)) for metric in metric_columns(facts)),
-    )
+    # In one aggregate with the totals, every id would be held with sums of its own.
+    ids = facts.groupBy(HOUR).agg(F.count_distinct("id").alias("distinct_ids"))
+    hours = totals(facts, [HOUR], count=True).join(ids, HOUR)
+    hours = with_first(hours, HOUR, ROW_COUNT, "distinct_ids")
     return hours.join(per_hour(spark, files, **columns), HOUR)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -24,6 +25,9 @@ _PART = "batches"
 _MERGED_MARK = "_MERGED"
 _PARTS_PER_LEVEL = 8
 
+# A write of several hours sorts each task's rows in memory, so only small hours share one.
+_SMALL_HOUR_BYTES = 8 * 2**20
+
 
 class _Part(NamedTuple):
     """A folder with an hour's rows from the micro-batches ``first`` to ``last``.
@@ -41,6 +45,10 @@ class _Part(NamedTuple):
         hour, name = (level.partition("=")[2] for level in path.split("/")[:2])
         return cls(hour, *map(int, name.split("-")))
 
+    @classmethod
+    def covering(cls, parts: Sequence[_Part]) -> _Part:
+        return parts[0]._replace(last=parts[-1].last, level=max(part.level for part in parts) + 1)
+
     def name(self) -> str:
         return f"{self.first}-{self.last}-{self.level}"
 
@@ -164,10 +172,22 @@ class BatchedTable(AccumulatedTable):
 
     def _merge(self, groups: Sequence[Sequence[_Part]], target_bytes: int) -> None:
         """Merge each group, consecutive folders of one hour, with one task per new file."""
-        merged = [
-            parts[0]._replace(last=parts[-1].last, level=max(part.level for part in parts) + 1)
-            for parts in groups
-        ]
+        small, writes = [], []
+        for parts in groups:
+            if sum(self._sizes(parts)) > _SMALL_HOUR_BYTES:
+                writes.append([parts])
+            else:
+                small.append(parts)
+        write = partial(self._write_merged, target_bytes=target_bytes)
+        side_by_side(self.spark, write, filter(None, [*writes, small]))
+        merged = list(map(_Part.covering, groups))
+        for part in merged:
+            self.folder.below(part.path()).write_text(_MERGED_MARK)
+        self._switch(map(_Part.path, merged), (part.path() for parts in groups for part in parts))
+
+    def _write_merged(self, groups: Sequence[Sequence[_Part]], target_bytes: int) -> None:
+        """Write the groups' new folders. A single one is named by constants, and needs no sort."""
+        merged = list(map(_Part.covering, groups))
         files = [math.ceil(sum(self._sizes(parts)) / target_bytes) for parts in groups]
         layout = {
             part.hour: (part.name(), count, end - count)
@@ -181,10 +201,9 @@ class BatchedTable(AccumulatedTable):
         )
         task = (F.col("_first") + F.pmod("_place", "_files")).cast("int")
         dealt = placed.repartitionById(sum(files), task).drop("_place", "_files", "_first")
+        if len(merged) == 1:
+            dealt = dealt.withColumns({HOUR: F.lit(merged[0].hour), _PART: F.lit(merged[0].name())})
         overwrite_partitions(dealt, self.folder, HOUR, _PART)
-        for part in merged:
-            self.folder.below(part.path()).write_text(_MERGED_MARK)
-        self._switch(map(_Part.path, merged), map(_Part.path, covered))
 
 
 def _full_levels(hours: Iterable[list[_Part]]) -> list[list[_Part]]:

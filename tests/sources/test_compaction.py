@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.plans.retention import expire_hours, folders_to_delete
+from starloom.sources import batched
 from starloom.sources.batched import BatchedTable
 from starloom.sources.folders import Folder
 from tests.compare import assert_rows
@@ -80,3 +81,19 @@ def test_an_expired_hour_stays_away_even_if_late_rows_come(spark, warehouse, tab
         assert table.hours() == [SECOND]
         assert_rows(stored(table), [row for row in streamed(3) if SECOND in row])
         table.detach()
+
+
+def test_large_hours_are_merged_without_sorting_their_rows(spark, table, monkeypatch):
+    written, write = [], batched.overwrite_partitions
+
+    def noting_write(rows, *target):
+        written.append(rows)
+        write(rows, *target)
+
+    monkeypatch.setattr(batched, "_SMALL_HOUR_BYTES", 0, raising=False)
+    monkeypatch.setattr(batched, "overwrite_partitions", noting_write)
+    assert table.compact() == [FIRST, SECOND]
+    statement = f"EXPLAIN INSERT INTO {table.name} BY NAME SELECT * FROM {{rows}}"
+    plans = [spark.sql(statement, rows=rows).first()[0] for rows in written]
+    assert plans and all("WriteFiles" in plan and "Sort" not in plan for plan in plans)
+    assert_rows(stored(table), streamed(2))
