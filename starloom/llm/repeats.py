@@ -161,16 +161,21 @@ def _cut_runs(
     return runs, texts
 
 
+def _is_later_copy(texts: pa.Array, ranks: np.ndarray) -> np.ndarray:
+    """Whether each run has the same bytes as one with a smaller rank."""
+    kinds = texts.dictionary_encode().indices.to_numpy()
+    earliest = np.full(len(kinds), _LAST_RANK)
+    np.minimum.at(earliest, kinds, ranks)
+    return ranks > earliest[kinds]
+
+
 def _parcels(runs: dict[str, np.ndarray], texts: pa.Array, hop: Hop, sender: int) -> pa.Table:
     """One parcel per address, and one without text, for any bucket, of the runs known to repeat.
 
     A run repeats if an earlier text among these has the same one. It need not be sorted, so a
     passage adds to its bucket once per sender however many copies it has.
     """
-    kinds = texts.dictionary_encode().indices.to_numpy()
-    earliest = np.full(len(kinds), _LAST_RANK)
-    np.minimum.at(earliest, kinds, runs["rank"])
-    is_repeat = runs["rank"] > earliest[kinds]
+    is_repeat = _is_later_copy(texts, runs["rank"])
     parcels = []
     for bucket, chosen in by_value(np.where(is_repeat, -1, hop.addresses(runs["home"], sender))):
         fields = {name: pack(runs[name][chosen], kind) for name, kind in _RUN_FIELDS.items()}
@@ -230,9 +235,17 @@ def tied_suffixes(data: bytes, starts: np.ndarray, depth: int) -> tuple[np.ndarr
 
 
 def _repeated(parcels: pa.Table, window: int) -> pa.Table:
-    """The spans covered by those windows of one bucket that an earlier text has too."""
+    """The spans covered by those windows of one bucket that an earlier text has too.
+
+    Copies of a run from different senders first meet here. Their suffixes would stay tied through
+    every pass, so only the earliest copy is sorted, and the later ones repeat as a whole.
+    """
     (known, _), (runs, data) = (_contents(part, _PLACE_FIELDS) for part in _known_and_open(parcels))
-    bounds = bounds_of(runs["length"])
+    texts = cut_bytes(data, bounds_of(runs["length"]))
+    is_copy = _is_later_copy(texts, runs["rank"])
+    copies = {name: values[is_copy] for name, values in runs.items()}
+    runs = {name: values[~is_copy] for name, values in runs.items()}
+    data, bounds = joined_bytes(texts.filter(~is_copy))
     suffixes = positions_in(bounds[:-1], runs["length"] - window + 1)
     suffixes, groups = tied_suffixes(data, suffixes, window)
     run_at = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), runs["length"])
@@ -244,7 +257,7 @@ def _repeated(parcels: pa.Table, window: int) -> pa.Table:
     found = {name: values[run_at[first]] for name, values in runs.items()}
     found["start"] = found["start"] + first - bounds[run_at[first]]
     found["length"] = last - first + window
-    spans = {name: np.concatenate([known[name], found[name]]) for name in _PLACE_FIELDS}
+    spans = {name: np.concatenate([known[name], copies[name], found[name]]) for name in found}
     spans["end"] = spans["start"] + spans.pop("length")
     return pa.table(spans)
 

@@ -73,6 +73,35 @@ def test_copies_and_periodic_texts_are_settled_before_the_shuffle():
     assert unpack_all(to_sort["length"]).sum() < runs["length"].sum() / 30
 
 
+def parcels_of(texts, ranks):
+    block = pa.record_batch({"text": texts, "rank": ranks, "variant": [0] * len(texts)})
+    return repeats._parcels(*repeats._cut_runs(block, 50, 1, np.empty(0)), hops.first_hop(1), 0)
+
+
+def covered_bytes(spans):
+    return {(x["rank"], at) for x in spans.to_pylist() for at in range(x["start"], x["end"])}
+
+
+def test_copies_from_different_blocks_are_sorted_once(monkeypatch):
+    text, sorted_counts = prose(1, 200).encode(), []
+
+    def counting_sort(data, starts, depth):
+        sorted_counts.append(len(starts))
+        return tied_suffixes(data, starts, depth)
+
+    monkeypatch.setattr(repeats, "tied_suffixes", counting_sort)
+    parcels = pa.concat_tables(parcels_of([text], [rank]) for rank in reversed(range(20)))
+    spans = repeats._repeated(parcels, 50)
+    assert covered_bytes(spans) == set(itertools.product(range(1, 20), range(len(text))))
+    assert sorted_counts == [len(text) - 49]
+
+
+def test_a_bucket_may_get_only_runs_that_are_known_to_repeat():
+    text = prose(1, 200).encode()
+    known, _ = repeats._known_and_open(parcels_of([text, text], [1, 2]))
+    assert covered_bytes(repeats._repeated(known, 50)) == {(2, at) for at in range(len(text))}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_text(spark, rows):
     assert_rows(remove_repeats(documents(spark, rows)), brute_force(rows))
